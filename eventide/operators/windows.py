@@ -100,7 +100,7 @@ def multi_report(views: DataFrame, key_sets: dict[str, Sequence[str]], ts: str =
                         dwell_ms().alias("_dwell"))
     sets = [[F.col("window_start"), *[F.col(k) for k in ks]] for ks in key_sets.values()]
     grouped = base.groupingSets(sets, "window_start", *all_keys).agg(
-        F.grouping_id(*all_keys).alias("_gid"),
+        F.grouping_id().alias("_gid"),
         F.count(F.lit(1)).alias("views"),
         F.sum("_dwell").alias("total_dwell_ms"),
     )
