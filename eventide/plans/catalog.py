@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventide.plans import windows
+from eventide.plans import clickstream, windows
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -21,4 +21,31 @@ JOBS: dict[str, Job] = {
     "bot_free_section_dwell": windows.bot_free_section_dwell,
     "variable_slide_windows": windows.variable_slide_windows,
     "ingestion_time_windows": windows.ingestion_time_windows,
+    "view_dwell": clickstream.view_dwell,
+    "long_reads": clickstream.long_reads,
+    "section_prefix_filter": clickstream.section_prefix_filter,
+    "section_dwell_report": clickstream.section_dwell_report,
+    "section_activity": clickstream.section_activity,
+    "section_total_last_sub": clickstream.section_total_last_sub,
+    "dwell_by_topic": clickstream.dwell_by_topic,
+    "merge_count": clickstream.merge_count,
+    "observe_feed_counters": clickstream.observe_feed_counters,
+    "route_by_device": clickstream.route_by_device,
+    "distinct_keywords": clickstream.distinct_keywords,
+    "distinct_sections": clickstream.distinct_sections,
+    "view_page_pairs": clickstream.view_page_pairs,
+    "view_page_urls": clickstream.view_page_urls,
+    "same_page_pair_counts": clickstream.same_page_pair_counts,
+    "page_author_enrichment": clickstream.page_author_enrichment,
+    "author_daily_dwell": clickstream.author_daily_dwell,
+    "prior_page": clickstream.prior_page,
+    "views_ordered_by_topic": clickstream.views_ordered_by_topic,
+    "reader_view_sequences": clickstream.reader_view_sequences,
+    "union_distinct_feeds": clickstream.union_distinct_feeds,
+    "union_all_feeds": clickstream.union_all_feeds,
+    "except_all_feeds": clickstream.except_all_feeds,
+    "except_distinct_feeds": clickstream.except_distinct_feeds,
+    "partition_by_expression": clickstream.partition_by_expression,
+    "daily_unique_readers_approx": clickstream.daily_unique_readers_approx,
+    "dwell_quantiles_approx": clickstream.dwell_quantiles_approx,
 }
