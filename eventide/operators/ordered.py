@@ -38,22 +38,31 @@ def _order_cols(order: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order]
 
 
-def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], value: Column,
-                bucket: Column, out: str) -> DataFrame:
-    """Inclusive cumulative sum of ``value`` per key in ``order`` (nulls add 0).
-
-    Rows equal in ``order`` are summed one at a time in an arbitrary order.
-    """
+def running_sums(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
+                 values: dict[str, Column], bucket: Column) -> DataFrame:
+    """Inclusive cumulative sums per key in ``order``, one output column per value
+    (nulls add 0). Rows equal in ``order`` are summed one at a time in an
+    arbitrary order."""
     keys = list(keys)
-    b = df.withColumn("_b", bucket).withColumn("_v", F.coalesce(value, F.lit(0)))
-    per_bucket = b.groupBy(*keys, "_b").agg(F.sum("_v").alias("_bs"))
-    carry = per_bucket.select(
-        *keys, "_b",
-        F.coalesce(F.sum("_bs").over(Window.partitionBy(*keys).orderBy("_b")
-                                     .rowsBetween(UNBOUNDED, -1)), F.lit(0)).alias("_carry"))
+    names = list(values)
+    b = df.withColumn("_b", bucket)
+    for i, n in enumerate(names):
+        b = b.withColumn(f"_v{i}", F.coalesce(values[n], F.lit(0)))
+    per_bucket = b.groupBy(*keys, "_b").agg(*[F.sum(f"_v{i}").alias(f"_bs{i}") for i in range(len(names))])
+    prior = Window.partitionBy(*keys).orderBy("_b").rowsBetween(UNBOUNDED, -1)
+    carry = per_bucket.select(*keys, "_b", *[
+        F.coalesce(F.sum(f"_bs{i}").over(prior), F.lit(0)).alias(f"_c{i}") for i in range(len(names))])
     joined = b.join(carry, [*keys, "_b"])
     w = Window.partitionBy(*keys, "_b").orderBy(*_order_cols(order)).rowsBetween(UNBOUNDED, 0)
-    return joined.withColumn(out, F.col("_carry") + F.sum("_v").over(w)).drop("_b", "_v", "_carry")
+    for i, n in enumerate(names):
+        joined = joined.withColumn(n, F.col(f"_c{i}") + F.sum(f"_v{i}").over(w))
+    return joined.drop("_b", *[f"_v{i}" for i in range(len(names))], *[f"_c{i}" for i in range(len(names))])
+
+
+def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], value: Column,
+                bucket: Column, out: str) -> DataFrame:
+    """Inclusive cumulative sum of ``value`` per key in ``order`` (nulls add 0)."""
+    return running_sums(df, keys, order, {out: value}, bucket)
 
 
 def row_number(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], bucket: Column,

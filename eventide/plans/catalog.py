@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventide.plans import clickstream, windows
+from eventide.plans import arrival, clickstream, sessions, windows
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -48,4 +48,21 @@ JOBS: dict[str, Job] = {
     "partition_by_expression": clickstream.partition_by_expression,
     "daily_unique_readers_approx": clickstream.daily_unique_readers_approx,
     "dwell_quantiles_approx": clickstream.dwell_quantiles_approx,
+    "running_dwell_sum": arrival.running_dwell_sum,
+    "count_window_sums": arrival.count_window_sums,
+    "sliding_count_sums": arrival.sliding_count_sums,
+    "discount_pair_average": arrival.discount_pair_average,
+    "classify_lateness": arrival.classify_lateness,
+    "late_row_report": arrival.late_row_report,
+    "late_window_updates": arrival.late_window_updates,
+    "marker_progress": arrival.marker_progress,
+    "periodic_progress": arrival.periodic_progress,
+    "flag_stale_rows": arrival.flag_stale_rows,
+    "flag_out_of_order": arrival.flag_out_of_order,
+    "count_or_window_end_panes": arrival.count_or_window_end_panes,
+    "subscriber_sessions": sessions.subscriber_sessions,
+    "session_entry_exit_pages": sessions.session_entry_exit_pages,
+    "machine_gap_sessions": sessions.machine_gap_sessions,
+    "explicit_session_counts": sessions.explicit_session_counts,
+    "count_or_idle_sums": sessions.count_or_idle_sums,
 }
