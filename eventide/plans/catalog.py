@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventide.plans import arrival, clickstream, sessions, windows
+from eventide.plans import arrival, clickstream, sensors, sessions, text, windows
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -65,4 +65,15 @@ JOBS: dict[str, Job] = {
     "machine_gap_sessions": sessions.machine_gap_sessions,
     "explicit_session_counts": sessions.explicit_session_counts,
     "count_or_idle_sums": sessions.count_or_idle_sums,
+    "threshold_alerts": sensors.threshold_alerts,
+    "sensor_rule_alerts": sensors.rule_checked_readings,
+    "machine_alert_rates": sensors.machine_alert_rates,
+    "machine_window_join": sensors.machine_window_join,
+    "reassemble_events": sensors.reassemble_events,
+    "section_window_join_total": sensors.section_window_join_total,
+    "discounted_prices": sensors.discounted_prices,
+    "hard_braking": sensors.hard_braking,
+    "hourly_hashtag_counts": text.hourly_hashtag_counts,
+    "frequent_hashtags": text.frequent_hashtags,
+    "word_count": text.word_count,
 }
