@@ -99,7 +99,7 @@ def ip_bucket(ip: ColumnOrName, n: int) -> Column:
     last = F.substring_index(ip, ".", -1)
     has_dot = F.coalesce(F.locate(".", ip, 2) > 0, F.lit(False))
     numeric = digits_only(last)
-    value = F.try_cast(last, "decimal(38,0)")
+    value = last.try_cast("decimal(38,0)")
     return (
         F.when(has_dot & numeric, F.pmod(value, F.lit(n)).cast("int"))
         .otherwise(F.lit(0))

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventide.plans import arrival, clickstream, sensors, sessions, text, windows
+from eventide.plans import arrival, clickstream, ingest, sensors, sessions, text, windows
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -76,4 +76,9 @@ JOBS: dict[str, Job] = {
     "hourly_hashtag_counts": text.hourly_hashtag_counts,
     "frequent_hashtags": text.frequent_hashtags,
     "word_count": text.word_count,
+    "ingest_feed_files": ingest.ingest_feed_files,
+    "ingest_marked_feed": ingest.ingest_marked_feed,
+    "ingest_slide_feed": ingest.ingest_slide_feed,
+    "upsert_articles": ingest.upsert_articles,
+    "publish_feed_by_ip": ingest.publish_feed_by_ip,
 }
