@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from eventide.plans import arrival, clickstream, ingest, sensors, sessions, text, windows
+from eventide.streaming import jobs as streams
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -66,7 +67,7 @@ JOBS: dict[str, Job] = {
     "explicit_session_counts": sessions.explicit_session_counts,
     "count_or_idle_sums": sessions.count_or_idle_sums,
     "threshold_alerts": sensors.threshold_alerts,
-    "sensor_rule_alerts": sensors.rule_checked_readings,
+    "sensor_rule_alerts": streams.sensor_rule_alerts_job,
     "machine_alert_rates": sensors.machine_alert_rates,
     "machine_window_join": sensors.machine_window_join,
     "reassemble_events": sensors.reassemble_events,
@@ -81,4 +82,10 @@ JOBS: dict[str, Job] = {
     "ingest_slide_feed": ingest.ingest_slide_feed,
     "upsert_articles": ingest.upsert_articles,
     "publish_feed_by_ip": ingest.publish_feed_by_ip,
+    "feed_window_report": streams.feed_window_report_job,
+    "union_feed_windows": streams.union_feed_windows_job,
+    "streaming_topic_totals": streams.streaming_topic_totals_job,
+    "streaming_hashtag_counts": streams.streaming_hashtag_counts_job,
+    "stream_long_reads": streams.stream_long_reads_job,
+    "processing_time_windows": streams.processing_time_windows_job,
 }
