@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventide.plans import arrival, clickstream, ingest, sensors, sessions, text, windows
+from eventide.plans import arrival, clickstream, custom, ingest, sensors, sessions, text, windows
 from eventide.streaming import jobs as streams
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -88,4 +88,10 @@ JOBS: dict[str, Job] = {
     "streaming_hashtag_counts": streams.streaming_hashtag_counts_job,
     "stream_long_reads": streams.stream_long_reads_job,
     "processing_time_windows": streams.processing_time_windows_job,
+    "map_rows": custom.map_rows,
+    "flat_map_rows": custom.flat_map_rows,
+    "map_partitions": custom.map_partitions,
+    "reduce_groups": custom.reduce_groups,
+    "combine_reduce": custom.combine_reduce,
+    "apply_window": custom.apply_window,
 }
