@@ -67,6 +67,7 @@ JOBS: dict[str, Job] = {
     "machine_gap_sessions": sessions.machine_gap_sessions,
     "explicit_session_counts": sessions.explicit_session_counts,
     "count_or_idle_sums": sessions.count_or_idle_sums,
+    "count_or_deadline_sums": sessions.count_or_deadline_sums,
     "threshold_alerts": sensors.threshold_alerts,
     "sensor_rule_alerts": streams.sensor_rule_alerts_job,
     "machine_alert_rates": sensors.machine_alert_rates,

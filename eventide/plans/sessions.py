@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions import dwell_ms
 from eventide.operators import ordered as O
+from eventide.operators.panes import deadline_panes
 from eventide.operators.sessions import with_gap_session
 from eventide.session import work_path
 from eventide.sources.tables import page_views, read_table
@@ -98,3 +99,15 @@ def count_or_idle_sums(spark: SparkSession, root: str, n: int = 3, idle_seconds:
     return panes.groupBy("uuid", (F.col("_offset") + F.col("_pane") + 1).alias("pane_no")).agg(
         F.min("start_ts").alias("first_start"), F.count(F.lit(1)).alias("views"),
         F.sum("_d").alias("total_dwell_ms"))
+
+
+def count_or_deadline_sums(spark: SparkSession, root: str, n: int = 3, deadline_seconds: int = 3) -> DataFrame:
+    """Per reader: a pane closes at ``n`` views or for the first view at or
+    after its opening view's start plus ``deadline_seconds``."""
+    views = page_views(spark, root).select(F.col("user.uuid").alias("uuid"), "start_ts", "arrival_ts", "seq",
+                                           dwell_ms().alias("dwell_ms"))
+    panes = deadline_panes(views, "uuid", ["start_ts", "arrival_ts", "seq"], "start_ts", n,
+                           deadline_seconds * SECOND_US)
+    return panes.groupBy("uuid", "pane_no").agg(
+        F.min("start_ts").alias("first_start"), F.count(F.lit(1)).alias("views"),
+        F.sum("dwell_ms").alias("total_dwell_ms"))
