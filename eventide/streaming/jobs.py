@@ -17,10 +17,11 @@ from eventide.operators import rules as K
 from eventide.operators import windows as W
 from eventide.plans.text import hashtag_lines
 from eventide.session import work_path
-from eventide.sources.tables import PAGE_VIEWS, read_table
+from eventide.sources.tables import PAGE_VIEWS, SCHEMAS, read_table
 from eventide.streaming.runner import run_available
 from eventide.streaming.sources import (
     signal_end_of_input,
+    stream_folder,
     stream_table,
     with_control,
 )
@@ -37,23 +38,38 @@ def window_report_stream(views: DataFrame, keys=SECTION_KEYS, size: str = "10 se
     return W.window_report(views.withWatermark("start_ts", delay), keys, "start_ts", size)
 
 
+def _source(spark: SparkSession, root: str, name: str, source: str | None,
+            files_per_trigger: int | None) -> DataFrame:
+    """The table replayed from ``root``, or the files landing in ``source``."""
+    if source:
+        return stream_folder(spark, source, SCHEMAS[name], files_per_trigger)
+    return stream_table(spark, root, name, files_per_trigger)
+
+
 def feed_window_report_job(spark: SparkSession, root: str, out: str | None = None,
                            size: str = "10 seconds", delay: str = "2 seconds",
-                           files_per_trigger: int | None = None) -> DataFrame:
-    """Read the view table as a stream, report 10-second windows per section and
-    sub-section with 2 seconds of allowed disorder, append closed windows to a
-    table, then close the last windows with an end-of-input marker."""
+                           files_per_trigger: int | None = None, source: str | None = None,
+                           final: bool = True) -> DataFrame:
+    """Read page views as a stream, report 10-second windows per section and
+    sub-section with 2 seconds of allowed disorder, and append each window
+    to a table once the watermark has passed it.
+
+    With ``final`` the input is complete after this run: an end-of-input
+    marker then closes the remaining windows. Running again with the same
+    ``out`` resumes from the checkpoint.
+    """
     out = out or work_path(spark, "feed_window_report")
-    views = with_control(spark, stream_table(spark, root, "page_views", files_per_trigger), f"{out}/control")
-    writer = window_report_stream(views, SECTION_KEYS, size, delay).writeStream.format("parquet") \
-        .option("path", f"{out}/windows").outputMode("append")
-    run_available(writer, f"{out}/checkpoint")
-    signal_end_of_input(spark, f"{out}/control", PAGE_VIEWS, "start_ts")
-    writer = window_report_stream(
-        with_control(spark, stream_table(spark, root, "page_views", files_per_trigger), f"{out}/control"),
-        SECTION_KEYS, size, delay).writeStream.format("parquet").option("path", f"{out}/windows") \
-        .outputMode("append")
-    run_available(writer, f"{out}/checkpoint")
+
+    def writer():
+        views = with_control(spark, _source(spark, root, "page_views", source, files_per_trigger),
+                             f"{out}/control")
+        return window_report_stream(views, SECTION_KEYS, size, delay).writeStream.format("parquet") \
+            .option("path", f"{out}/windows").outputMode("append")
+
+    run_available(writer(), f"{out}/checkpoint")
+    if final:
+        signal_end_of_input(spark, f"{out}/control", PAGE_VIEWS, "start_ts")
+        run_available(writer(), f"{out}/checkpoint")
     return spark.read.parquet(f"{out}/windows")
 
 
@@ -107,12 +123,12 @@ def _write_changes(path: str, fmt: str = "parquet", **options: str):
 
 
 def streaming_topic_totals_job(spark: SparkSession, root: str, out: str | None = None,
-                               files_per_trigger: int | None = None) -> DataFrame:
+                               files_per_trigger: int | None = None, source: str | None = None) -> DataFrame:
     """Per (page, section, topic) views and dwell kept up to date by SQL on the
     view stream; every micro-batch appends its updated totals to a change log,
     and the current totals are the latest entry per key."""
     out = out or work_path(spark, "streaming_topic_totals")
-    stream_table(spark, root, "page_views", files_per_trigger).createOrReplaceTempView("page_view_stream")
+    _source(spark, root, "page_views", source, files_per_trigger).createOrReplaceTempView("page_view_stream")
     totals = spark.sql("""
         SELECT page_id, section, topic, count(*) AS views,
                sum(unix_millis(end_ts) - unix_millis(start_ts)) AS total_dwell_ms
@@ -128,11 +144,11 @@ HASHTAG_SCHEMA = T.StructType([T.StructField("hour", T.StringType()), T.StructFi
 
 
 def streaming_hashtag_counts_job(spark: SparkSession, root: str, out: str | None = None,
-                                 files_per_trigger: int | None = None) -> DataFrame:
+                                 files_per_trigger: int | None = None, source: str | None = None) -> DataFrame:
     """Running counts per hour and tag from the tag-line stream, written as
     pipe-separated text (one folder of updated counts per micro-batch)."""
     out = out or work_path(spark, "streaming_hashtag_counts")
-    counts = hashtag_lines(stream_table(spark, root, "tag_posts", files_per_trigger)).groupBy("hour", "tag") \
+    counts = hashtag_lines(_source(spark, root, "tag_posts", source, files_per_trigger)).groupBy("hour", "tag") \
         .agg(F.count(F.lit(1)).alias("n"))
     writer = counts.writeStream.outputMode("update").foreachBatch(
         _write_changes(f"{out}/changes", "csv", sep="|", ignoreLeadingWhiteSpace="false",
@@ -146,10 +162,10 @@ def streaming_hashtag_counts_job(spark: SparkSession, root: str, out: str | None
 # ---------------------------------------------------------------- filters and routing
 
 def stream_long_reads_job(spark: SparkSession, root: str, out: str | None = None, min_ms: int = 6000,
-                          files_per_trigger: int | None = None) -> DataFrame:
+                          files_per_trigger: int | None = None, source: str | None = None) -> DataFrame:
     """Views longer than ``min_ms`` selected by SQL on the view stream and appended to a table."""
     out = out or work_path(spark, "stream_long_reads")
-    stream_table(spark, root, "page_views", files_per_trigger).createOrReplaceTempView("long_read_stream")
+    _source(spark, root, "page_views", source, files_per_trigger).createOrReplaceTempView("long_read_stream")
     selected = spark.sql(f"""
         SELECT seq, event_id, section, sub_section, topic,
                unix_millis(end_ts) - unix_millis(start_ts) AS dwell_ms
