@@ -50,6 +50,8 @@ JOBS: dict[str, Job] = {
     "partition_by_expression": clickstream.partition_by_expression,
     "daily_unique_readers_approx": clickstream.daily_unique_readers_approx,
     "dwell_quantiles_approx": clickstream.dwell_quantiles_approx,
+    "top_pages_by_dwell": clickstream.top_pages_by_dwell,
+    "section_hourly_readers": clickstream.section_hourly_readers,
     "running_dwell_sum": arrival.running_dwell_sum,
     "count_window_sums": arrival.count_window_sums,
     "sliding_count_sums": arrival.sliding_count_sums,

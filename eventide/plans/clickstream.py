@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -241,3 +241,32 @@ def dwell_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
     views = page_views(spark, root).where(F.col("end_ts").isNotNull())
     return A.approx_quantiles_by(views, ["section"], dwell_ms(), {"p50_ms": 0.5, "p95_ms": 0.95},
                                  accuracy=1000)
+
+
+def top_pages_by_dwell(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The ``k`` pages with the most reading time per UTC day (ties broken by page id).
+
+    Pages are totalled per day first, so the ranking window runs over one
+    row per (day, page) rather than over views.
+    """
+    views = page_views(spark, root).select(F.to_date("start_ts").alias("day"), "page_id",
+                                           dwell_ms().alias("_d"))
+    totals = views.groupBy("day", "page_id").agg(F.count(F.lit(1)).alias("views"),
+                                                 F.sum("_d").alias("total_dwell_ms"))
+    rank = F.row_number().over(Window.partitionBy("day").orderBy(
+        F.col("total_dwell_ms").desc_nulls_last(), F.col("page_id")))
+    return totals.withColumn("rank", rank).where(F.col("rank") <= k).select(
+        "day", "rank", "page_id", "views", "total_dwell_ms")
+
+
+def section_hourly_readers(spark: SparkSession, root: str) -> DataFrame:
+    """Exact distinct readers and views per section and hour of start time.
+
+    Distinct (hour, section, reader) triples are formed first (combined on
+    each map task), then counted per (hour, section).
+    """
+    views = page_views(spark, root).select(F.date_trunc("hour", "start_ts").alias("hour"), "section",
+                                           F.col("user.uuid").alias("uuid"))
+    per_reader = views.groupBy("hour", "section", "uuid").agg(F.count(F.lit(1)).alias("_n"))
+    return per_reader.groupBy("hour", "section").agg(F.count(F.lit(1)).alias("readers"),
+                                                     F.sum("_n").alias("views"))
