@@ -1,104 +1,199 @@
-"""Count-or-deadline panes as a chunked parallel scan.
-
-A pane opens at a row and takes the following rows of its key while it holds
-fewer than ``n`` rows and their time is before the opening time plus
-``deadline``; the next row opens a new pane. Where a pane ends depends on
-where the previous one began, so this is a sequential scan per key. To run a
-very active key on many tasks, its rows are cut into time chunks at least
-``deadline`` wide; then a pane can only carry over from the chunk just
-before, and its carried state is ``k``, the number of the previous chunk's
-last rows it already holds (0, 1 or ``n - 1``).
-
-1. Each chunk is scanned once for every possible incoming ``k``, giving a
-   small transfer table: outgoing ``k`` and panes opened.
-2. Per key, the transfer tables are folded in chunk order (one small row per
-   chunk), giving each chunk its real incoming ``k`` and pane offset.
-3. Each chunk is scanned again with its real state, numbering its rows' panes.
+"""Count-limited panes cut by a deadline or an idle gap, as a chunked parallel scan.
+
+Rows of a key are taken in order. A pane holds at most ``n`` rows; a row
+joins the open pane unless it is full or the row's time has reached
+
+* ``deadline``: the pane's opening time plus ``limit``, or
+* ``idle``: the pane's latest row time plus ``limit``;
+
+otherwise it opens a new pane. Where a pane ends depends on where the
+previous one began, so this is a sequential scan per key. To spread a very
+active key over many tasks, its rows are cut into time chunks and scanned in
+three passes:
+
+1. each chunk is summarised once: its first and last ``n - 1`` times, and
+   for every row ``j`` where a fresh scan could start (the rows before ``j``
+   having joined a pane carried in from earlier chunks) the panes it opens
+   and the state it leaves;
+2. per key, the small chunk summaries are folded in order, carrying the
+   exact open-pane state from chunk to chunk, which gives each chunk its
+   start row ``j`` and the number of panes before it;
+3. each chunk is scanned again from ``j`` to number its rows' panes.
+
+Passes 1 and 3 walk numpy arrays of sorted, clustered partitions, so the
+per-chunk cost is a few array slices rather than a pandas group.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventide.operators.ordered import time_bucket
-from eventide.operators.udf import apply_sorted_groups
 
+RULES = ("deadline", "idle")
 
-def _scan(ts: np.ndarray, prev_ts: list[int], k_in: int, n: int, deadline_us: int):
-    """Scan one chunk; returns (k_out, panes opened, pane index per row: 0 = incoming pane)."""
-    k = k_in
-    open_ts = prev_ts[-k_in] if 0 < k_in <= len(prev_ts) else None
-    if open_ts is None:
-        k = 0
-    opened = 0
+
+def _fresh_scan(ts: np.ndarray, n: int, limit: int, rule: str) -> tuple[int, int, int, np.ndarray]:
+    """Scan ``ts`` from an empty state: (open-pane rows, panes opened, anchor time, pane index per row)."""
+    k, anchor, opened = 0, 0, 0
     assign = np.empty(len(ts), dtype=np.int64)
-    for i, t in enumerate(ts):
-        if 0 < k < n and t < open_ts + deadline_us:
+    for i in range(len(ts)):
+        t = int(ts[i])
+        if 0 < k < n and t < anchor + limit:
             k += 1
+            if rule == "idle":
+                anchor = t
         else:
-            open_ts, k = int(t), 1
+            k, anchor = 1, t
             opened += 1
         assign[i] = opened
-    k_out = k if opened > 0 and k < n else 0
-    return k_out, opened, assign
-
-
-def deadline_panes(df: DataFrame, key: str, order: Sequence[str], ts: str, n: int = 3,
-                   deadline_us: int = 3_000_000, chunk_seconds: int = 60) -> DataFrame:
-    """Add ``pane_no`` (from 1 per key) to every row of ``df``."""
-    if chunk_seconds * 1_000_000 < deadline_us:
-        raise ValueError("chunks must be at least as wide as the deadline")
+    return (k if k < n else 0), opened, anchor, assign
+
+
+def _groups(keys: list[np.ndarray]) -> Iterator[tuple[int, int]]:
+    """(start, end) of runs of equal keys in sorted arrays."""
+    size = len(keys[0])
+    if not size:
+        return
+    change = np.zeros(size, dtype=bool)
+    change[0] = True
+    for k in keys:
+        change[1:] |= k[1:] != k[:-1]
+    starts = np.flatnonzero(change)
+    ends = np.append(starts[1:], size)
+    yield from zip(starts.tolist(), ends.tolist())
+
+
+def _by_sorted_groups(keys: list[str], fn: Callable[[pd.DataFrame, int, int], list],
+                      names: list[str]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """mapInPandas body: call ``fn(frame, start, end)`` per run of equal ``keys``,
+    holding back the run that may continue into the next batch."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        carry = None
+        for batch in batches:
+            if carry is not None:
+                batch = pd.concat([carry, batch], ignore_index=True)
+            if not len(batch):
+                continue
+            bounds = list(_groups([batch[k].to_numpy() for k in keys]))
+            last_start = bounds[-1][0]
+            rows: list = []
+            for a, b in bounds[:-1]:
+                rows.extend(fn(batch, a, b))
+            carry = batch.iloc[last_start:].reset_index(drop=True)
+            if rows:
+                yield pd.DataFrame.from_records(rows, columns=names)
+        if carry is not None and len(carry):
+            rows = fn(carry, 0, len(carry))
+            if rows:
+                yield pd.DataFrame.from_records(rows, columns=names)
+    return run
+
+
+def count_panes(df: DataFrame, key: str, order: Sequence[str], ts: str, n: int = 3, limit_us: int = 3_000_000,
+                rule: str = "deadline", chunk_seconds: int = 60, keep: Sequence[str] | None = None) -> DataFrame:
+    """Every row's ``pane_no`` (from 1 per key, in order), with ``key`` and the
+    ``keep`` columns (default: all columns; ``_t`` is the time in microseconds)."""
+    if rule not in RULES:
+        raise ValueError(f"rule must be one of {RULES}")
     order = list(order)
+    key_type = df.schema[key].dataType.simpleString()
     rows = df.withColumn("_chunk", time_bucket(ts, chunk_seconds)).withColumn("_t", F.unix_micros(ts))
-    # the last n - 1 times of each chunk, handed to the next non-empty chunk of the key
-    tails = rows.groupBy(key, "_chunk").agg(
-        F.array_sort(F.collect_list(F.struct(*[F.col(c) for c in order], F.col("_t")))).alias("_all"))
-    last_start = F.greatest(F.size("_all") - F.lit(n - 2), F.lit(1))
-    tails = tails.select(key, "_chunk",
-                         F.transform(F.slice("_all", last_start, F.lit(n - 1)), lambda s: s["_t"]).alias("_tail"))
-    prev = tails.select(key, "_chunk", F.lag("_tail").over(Window.partitionBy(key).orderBy("_chunk"))
-                        .alias("_prev"))
-    rows = rows.join(prev, [key, "_chunk"])
-
-    def transfer(group_key: tuple, chunk: pd.DataFrame) -> list[tuple]:
-        prev_ts = list(chunk["_prev"].iloc[0]) if chunk["_prev"].iloc[0] is not None else []
-        t = chunk["_t"].to_numpy()
-        out = []
-        for k_in in range(n):
-            k_out, opened, _ = _scan(t, prev_ts, k_in, n, deadline_us)
-            out.append((k_out, opened))
-        return [(group_key[0], int(group_key[1]), [o[0] for o in out], [o[1] for o in out])]
-
-    table = apply_sorted_groups(rows, [key, "_chunk"], transfer,
-                                f"{key} string, _chunk bigint, _k_out array<int>, _opened array<int>",
-                                order)
-
-    def fold(group_key: tuple, chunks: pd.DataFrame) -> list[tuple]:
-        k, offset, out = 0, 0, []
-        for c, k_out, opened in zip(chunks["_chunk"], chunks["_k_out"], chunks["_opened"]):
-            out.append((group_key[0], int(c), k, offset))
-            offset += int(opened[k])
-            k = int(k_out[k])
+    clustered = rows.repartition(key, "_chunk").sortWithinPartitions(key, "_chunk", *order)
+    m = n - 1
+
+    def summarise(frame: pd.DataFrame, a: int, b: int) -> list:
+        t = frame["_t"].to_numpy()[a:b]
+        table = [_fresh_scan(t[j:], n, limit_us, rule)[:3] for j in range(min(n, len(t)))]
+        return [(frame[key].iat[a], int(frame["_chunk"].iat[a]), len(t), t[:m].tolist(), t[-m:].tolist(),
+                 [x[0] for x in table], [x[1] for x in table], [x[2] for x in table])]
+
+    summary_names = [key, "_chunk", "_count", "_head", "_tail", "_k_out", "_opened", "_anchor"]
+    summaries = clustered.select(key, "_chunk", "_t").mapInPandas(
+        _by_sorted_groups([key, "_chunk"], summarise, summary_names),
+        f"{key} {key_type}, _chunk bigint, _count bigint, _head array<bigint>, _tail array<bigint>, "
+        "_k_out array<bigint>, _opened array<bigint>, _anchor array<bigint>")
+
+    def fold(frame: pd.DataFrame, a: int, b: int) -> list:
+        k, anchor, offset, out = 0, 0, 0, []
+        for i in range(a, b):
+            count, head = int(frame["_count"].iat[i]), frame["_head"].iat[i]
+            j = 0
+            while k and j < count and j < len(head) and k < n and int(head[j]) < anchor + limit_us:
+                k += 1
+                if rule == "idle":
+                    anchor = int(head[j])
+                j += 1
+            out.append((frame[key].iat[a], int(frame["_chunk"].iat[i]), j, offset))
+            if j < count:
+                k, anchor = int(frame["_k_out"].iat[i][j]), int(frame["_anchor"].iat[i][j])
+                offset += int(frame["_opened"].iat[i][j])
+            # else: every row joined the carried pane; k and anchor already moved on
+            if k >= n:
+                k = 0
         return out
 
-    states = apply_sorted_groups(table, [key], fold, f"{key} string, _chunk bigint, _k_in int, _offset bigint",
-                                 ["_chunk"])
-    rows = rows.join(states, [key, "_chunk"])
-    out_cols = [c for c in df.columns]
-
-    def number(group_key: tuple, chunk: pd.DataFrame) -> pd.DataFrame:
-        prev_ts = list(chunk["_prev"].iloc[0]) if chunk["_prev"].iloc[0] is not None else []
-        k_in, offset = int(chunk["_k_in"].iloc[0]), int(chunk["_offset"].iloc[0])
-        _, _, assign = _scan(chunk["_t"].to_numpy(), prev_ts, k_in, n, deadline_us)
-        result = chunk[out_cols].copy()
-        result["pane_no"] = offset + assign
-        return result
-
-    schema = T.StructType(list(df.schema.fields) + [T.StructField("pane_no", T.LongType())])
-    return apply_sorted_groups(rows, [key, "_chunk"], number, schema, order)
+    states = summaries.repartition(key).sortWithinPartitions(key, "_chunk").mapInPandas(
+        _by_sorted_groups([key], fold, [key, "_chunk", "_start", "_offset"]),
+        f"{key} {key_type}, _chunk bigint, _start bigint, _offset bigint")
+
+    out_cols = [key, *(keep if keep is not None else [c for c in df.columns if c != key])]
+
+    def number(frame: pd.DataFrame, a: int, b: int) -> np.ndarray:
+        t = frame["_t"].to_numpy()[a:b]
+        j, offset = int(frame["_start"].iat[a]), int(frame["_offset"].iat[a])
+        panes = np.full(len(t), offset, dtype=np.int64)
+        if j < len(t):
+            panes[j:] = offset + _fresh_scan(t[j:], n, limit_us, rule)[3]
+        return panes
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        carry = None
+
+        def emit(frame: pd.DataFrame, bounds: list[tuple[int, int]], upto: int) -> pd.DataFrame:
+            panes = np.empty(upto, dtype=np.int64)
+            for a, b in bounds:
+                panes[a:b] = number(frame, a, b)
+            out = frame.iloc[:upto][out_cols].reset_index(drop=True)
+            out["pane_no"] = panes
+            return out
+
+        for batch in batches:
+            if carry is not None:
+                batch = pd.concat([carry, batch], ignore_index=True)
+            if not len(batch):
+                continue
+            bounds = list(_groups([batch[key].to_numpy(), batch["_chunk"].to_numpy()]))
+            last_start = bounds[-1][0]
+            if last_start:
+                yield emit(batch, bounds[:-1], last_start)
+            carry = batch.iloc[last_start:].reset_index(drop=True)
+        if carry is not None and len(carry):
+            yield emit(carry, list(_groups([carry[key].to_numpy(), carry["_chunk"].to_numpy()])), len(carry))
+
+    joined = rows.join(states, [key, "_chunk"]).repartition(key, "_chunk").sortWithinPartitions(
+        key, "_chunk", *order)
+    fields = {f.name: f for f in rows.schema.fields}
+    schema = T.StructType([fields[c] for c in out_cols] + [T.StructField("pane_no", T.LongType())])
+    needed = list(dict.fromkeys([*out_cols, "_chunk", "_t", "_start", "_offset"]))
+    return joined.select(*needed, *[c for c in order if c not in needed]).mapInPandas(run, schema)
+
+
+def deadline_panes(df: DataFrame, key: str, order: Sequence[str], ts: str, n: int = 3,
+                   deadline_us: int = 3_000_000, chunk_seconds: int = 60,
+                   keep: Sequence[str] | None = None) -> DataFrame:
+    """Panes closed at ``n`` rows or at the opening row's time plus ``deadline_us``."""
+    return count_panes(df, key, order, ts, n, deadline_us, "deadline", chunk_seconds, keep)
+
+
+def idle_panes(df: DataFrame, key: str, order: Sequence[str], ts: str, n: int = 3,
+               idle_us: int = 3_000_000, chunk_seconds: int = 60,
+               keep: Sequence[str] | None = None) -> DataFrame:
+    """Panes closed at ``n`` rows or when the next row comes ``idle_us`` or more after the latest."""
+    return count_panes(df, key, order, ts, n, idle_us, "idle", chunk_seconds, keep)

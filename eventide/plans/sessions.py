@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions import dwell_ms
-from eventide.operators import ordered as O
-from eventide.operators.panes import deadline_panes
+from eventide.operators.panes import deadline_panes, idle_panes
 from eventide.operators.sessions import with_gap_session
 from eventide.session import work_path
 from eventide.sources.tables import page_views, read_table
@@ -78,27 +77,18 @@ def explicit_session_counts(spark: SparkSession, root: str, timeout_seconds: int
 
 def count_or_idle_sums(spark: SparkSession, root: str, n: int = 3, idle_seconds: int = 3) -> DataFrame:
     """Per reader: a pane closes at ``n`` views or when the next view starts at
-    least ``idle_seconds`` after the pane's latest one.
-
-    Idle cuts are gap sessions (split at a gap of ``idle_seconds`` or more);
-    inside a session panes are runs of ``n`` rows by position; pane numbers
-    continue across a reader's sessions through a prefix sum over sessions.
-    """
+    least ``idle_seconds`` after the pane's latest one."""
     views = page_views(spark, root).select(F.col("user.uuid").alias("uuid"), "start_ts", "arrival_ts",
-                                           "seq", dwell_ms().alias("_d"))
-    segs = with_gap_session(views, ["uuid"], "start_ts", idle_seconds * SECOND_US, split_on_equal=True,
-                            out="_seg")
-    order = ["start_ts", "arrival_ts", "seq"]
-    segs = O.row_number(segs, ["uuid", "_seg"], order, O.time_bucket("start_ts", 60), "_pos")
-    segs = segs.withColumn("_pane", F.floor((F.col("_pos") - 1) / n).cast("long"))
-    per_seg = segs.groupBy("uuid", "_seg").agg(F.max("_pane").alias("_last_pane"))
-    per_seg = O.running_sum(per_seg, ["uuid"], ["_seg"], F.col("_last_pane") + 1,
-                            O.time_bucket("_seg", 3600), "_upto")
-    per_seg = per_seg.select("uuid", "_seg", (F.col("_upto") - F.col("_last_pane") - 1).alias("_offset"))
-    panes = segs.join(per_seg, ["uuid", "_seg"])
-    return panes.groupBy("uuid", (F.col("_offset") + F.col("_pane") + 1).alias("pane_no")).agg(
-        F.min("start_ts").alias("first_start"), F.count(F.lit(1)).alias("views"),
-        F.sum("_d").alias("total_dwell_ms"))
+                                           "seq", dwell_ms().alias("dwell_ms"))
+    panes = idle_panes(views, "uuid", ["start_ts", "arrival_ts", "seq"], "start_ts", n,
+                       idle_seconds * SECOND_US, keep=["_t", "dwell_ms"])
+    return _pane_totals(panes)
+
+
+def _pane_totals(panes: DataFrame) -> DataFrame:
+    return panes.groupBy("uuid", "pane_no").agg(
+        F.timestamp_micros(F.min("_t")).alias("first_start"), F.count(F.lit(1)).alias("views"),
+        F.sum("dwell_ms").alias("total_dwell_ms"))
 
 
 def count_or_deadline_sums(spark: SparkSession, root: str, n: int = 3, deadline_seconds: int = 3) -> DataFrame:
@@ -107,7 +97,5 @@ def count_or_deadline_sums(spark: SparkSession, root: str, n: int = 3, deadline_
     views = page_views(spark, root).select(F.col("user.uuid").alias("uuid"), "start_ts", "arrival_ts", "seq",
                                            dwell_ms().alias("dwell_ms"))
     panes = deadline_panes(views, "uuid", ["start_ts", "arrival_ts", "seq"], "start_ts", n,
-                           deadline_seconds * SECOND_US)
-    return panes.groupBy("uuid", "pane_no").agg(
-        F.min("start_ts").alias("first_start"), F.count(F.lit(1)).alias("views"),
-        F.sum("dwell_ms").alias("total_dwell_ms"))
+                           deadline_seconds * SECOND_US, keep=["_t", "dwell_ms"])
+    return _pane_totals(panes)

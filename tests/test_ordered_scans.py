@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from eventide.operators import ordered as O
-from eventide.operators.panes import deadline_panes
+from eventide.operators.panes import deadline_panes, idle_panes
 from eventide.operators.sessions import with_gap_session
 
 BASE = dt.datetime(2025, 3, 3)
@@ -114,7 +114,7 @@ def test_gap_sessions(spark, raw, copies, split_on_equal):
 def test_deadline_panes(spark, raw, copies):
     rows = make_rows(raw, copies)
     df = frame(spark, rows).select("k", "t", "seq")
-    out = deadline_panes(df, "k", ["t", "seq"], "t", n=3, deadline_us=3_000_000, chunk_seconds=3)
+    out = deadline_panes(df, "k", ["t", "seq"], "t", n=3, deadline_us=3_000_000, chunk_seconds=1)
     got = sorted(tuple(r) for r in out.select("k", "seq", "pane_no").collect())
     want = []
     for k, rs in ordered_by_key(rows).items():
@@ -126,3 +126,23 @@ def test_deadline_panes(spark, raw, copies):
                 pane, count, opened = pane + 1, 1, r[1]
             want.append((k, r[2], pane))
     assert got == sorted(want)
+
+
+@settings_
+@given(rows_strategy, st.sets(st.integers(0, 29), max_size=4), st.integers(1, 5))
+def test_idle_panes(spark, raw, copies, chunk_seconds):
+    rows = make_rows(raw, copies)
+    df = frame(spark, rows).select("k", "t", "seq")
+    out = idle_panes(df, "k", ["t", "seq"], "t", n=3, idle_us=3_000_000, chunk_seconds=chunk_seconds)
+    got = sorted(tuple(r) for r in out.select("k", "seq", "pane_no").collect())
+    want = []
+    for k, rs in ordered_by_key(rows).items():
+        pane, count, latest = 0, 0, None
+        for r in rs:
+            if 0 < count < 3 and r[1] < latest + dt.timedelta(seconds=3):
+                count += 1
+            else:
+                pane, count = pane + 1, 1
+            latest = r[1]
+            want.append((k, r[2], pane))
+    assert got == sorted(want)
