@@ -80,9 +80,17 @@ def except_distinct(a: DataFrame, b: DataFrame) -> DataFrame:
     return a.subtract(b)
 
 
-def order_by(df: DataFrame, *cols: str) -> DataFrame:
-    """Global ascending order, nulls first (a range-partitioned sort)."""
-    return df.orderBy(*[F.col(c).asc_nulls_first() for c in cols])
+def order_by(df: DataFrame, *cols: str, spread: Sequence[str] = ()) -> DataFrame:
+    """Global ascending order, nulls first (a range-partitioned sort).
+
+    Rows equal in ``cols`` may come in any order; ``spread`` columns are
+    hashed into a final sort key so that a very common value is split over
+    several range partitions instead of landing in one.
+    """
+    keys = [F.col(c).asc_nulls_first() for c in cols]
+    if spread:
+        keys.append(F.xxhash64(*spread))
+    return df.orderBy(*keys)
 
 
 def sort_groups(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

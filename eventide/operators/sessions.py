@@ -1,19 +1,22 @@
 """Gap sessions: a key's rows split wherever its time jumps by more than a gap.
 
-Sessions are found on the distinct (key, time) values, so exact copies and
-rows sharing a timestamp never disagree about their session, and with the
-bucketed scans of :mod:`eventide.operators.ordered` a very active key is
-still spread over many tasks.
+The rows are shuffled once into (key, time bucket) partitions. Inside a
+bucket, a row starts a session when the previous row of its key is more than
+the gap before it; the first row of a bucket compares with the last time of
+the key's previous non-empty bucket, found with a window over the small
+per-bucket table, which also carries in the latest session start from
+earlier buckets. A very active key is thus spread over as many tasks as it
+has buckets. Rows with equal times always share a session.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventide.operators import ordered as O
+from eventide.operators.ordered import UNBOUNDED, time_bucket
 
 
 def with_gap_session(df: DataFrame, keys: Sequence[str], ts: str, gap_us: int,
@@ -26,11 +29,28 @@ def with_gap_session(df: DataFrame, keys: Sequence[str], ts: str, gap_us: int,
     when ``split_on_equal``).
     """
     keys = list(keys)
-    times = df.select(*keys, ts).distinct()
-    times = O.previous_value(times, keys, [ts], ts, O.time_bucket(ts, bucket_seconds), "_prev")
-    diff = F.unix_micros(F.col(ts)) - F.unix_micros(F.col("_prev"))
-    cut = diff >= F.lit(gap_us) if split_on_equal else diff > F.lit(gap_us)
-    times = times.withColumn("_new", F.when(F.col("_prev").isNull() | cut, F.col(ts)))
-    times = O.prior_max(times, keys, [ts], F.col("_new"), O.time_bucket(ts, bucket_seconds), "_last")
-    times = times.select(*keys, ts, F.coalesce("_new", "_last").alias(out))
-    return df.join(times, [*keys, ts])
+
+    def cut(later, earlier):
+        diff = F.unix_micros(later) - F.unix_micros(earlier)
+        return diff >= F.lit(gap_us) if split_on_equal else diff > F.lit(gap_us)
+
+    rows = df.withColumn("_b", time_bucket(ts, bucket_seconds))
+    in_bucket = Window.partitionBy(*keys, "_b").orderBy(ts)
+    rows = rows.withColumn("_prev", F.lag(ts).over(in_bucket))
+    rows = rows.withColumn("_local", F.when(F.col("_prev").isNotNull() & cut(F.col(ts), F.col("_prev")),
+                                            F.col(ts)))
+    buckets = rows.groupBy(*keys, "_b").agg(F.min(ts).alias("_first"), F.max(ts).alias("_last"),
+                                            F.max("_local").alias("_last_local"))
+    over_buckets = Window.partitionBy(*keys).orderBy("_b")
+    prev_last = F.lag("_last").over(over_buckets)
+    buckets = buckets.withColumn("_first_new", prev_last.isNull() | cut(F.col("_first"), prev_last))
+    own = F.greatest(F.col("_last_local"), F.when(F.col("_first_new"), F.col("_first")))
+    buckets = buckets.withColumn("_own", own)
+    buckets = buckets.select(*keys, "_b", "_first", "_first_new",
+                             F.max("_own").over(over_buckets.rowsBetween(UNBOUNDED, -1)).alias("_carry"))
+    rows = rows.join(buckets, [*keys, "_b"])
+    starts_here = F.col("_local").isNotNull() | ((F.col(ts) == F.col("_first")) & F.col("_first_new"))
+    rows = rows.withColumn("_start", F.when(starts_here, F.col(ts)))
+    running = F.max("_start").over(in_bucket.rangeBetween(UNBOUNDED, 0))
+    return rows.withColumn(out, F.greatest(running, F.col("_carry"))).drop(
+        "_b", "_prev", "_local", "_first", "_first_new", "_carry", "_start")

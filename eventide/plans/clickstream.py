@@ -172,7 +172,8 @@ def prior_page(spark: SparkSession, root: str, bucket_seconds: int = 3600) -> Da
 
 def views_ordered_by_topic(spark: SparkSession, root: str) -> DataFrame:
     """All views sorted by topic (code-point order, nulls first)."""
-    return R.order_by(page_views(spark, root).select("seq", "event_id", "topic"), "topic")
+    return R.order_by(page_views(spark, root).select("seq", "event_id", "topic"), "topic",
+                      spread=["seq", "event_id"])
 
 
 def reader_view_sequences(spark: SparkSession, root: str) -> DataFrame:
