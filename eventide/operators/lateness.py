@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions import epoch_window_start
@@ -50,8 +50,7 @@ def classify_lateness(df: DataFrame, source: str = "feed_id", order: Sequence[st
         label_lateness(with_p, progress, ts, size_us, lateness_us).alias("status")).drop("_pmax")
 
 
-def window_firings(labelled: DataFrame, source: str, order: Sequence[str], value: Column,
-                   bucket_seconds: int = 60) -> DataFrame:
+def window_firings(labelled: DataFrame, source: str, order: Sequence[str], value: Column) -> DataFrame:
     """Every firing of every (source, window) of a labelled frame.
 
     A window first fires with all its on-time rows (they all arrive before
@@ -63,13 +62,14 @@ def window_firings(labelled: DataFrame, source: str, order: Sequence[str], value
     rows = labelled.withColumn("_v", value)
     on_time = rows.where(F.col("status") == "on_time").groupBy(*key).agg(
         F.count(F.lit(1)).alias("_on_n"), F.count("_v").alias("_on_nn"), F.sum("_v").alias("_on_sum"))
+    # Late rows of one (source, window) arrive only while progress is within
+    # the allowed lateness of the window's end, so each group is bounded in
+    # time and a plain window over it stays small.
     late = rows.where(F.col("status") == "late")
-    bucket = O.time_bucket(order[0], bucket_seconds)
-    late = O.running_sums(late, key, order, {
-        "_k": F.lit(1).cast("long"),
-        "_k_nn": F.col("_v").isNotNull().cast("long"),
-        "_k_sum": F.col("_v"),
-    }, bucket)
+    so_far = Window.partitionBy(*key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    late = late.select(*key, F.count(F.lit(1)).over(so_far).alias("_k"),
+                       F.count("_v").over(so_far).alias("_k_nn"),
+                       F.coalesce(F.sum("_v").over(so_far), F.lit(0)).alias("_k_sum"))
     firsts = on_time.select(*key, F.lit(1).cast("long").alias("emission_no"),
                             F.col("_on_n").alias("views"),
                             F.when(F.col("_on_nn") > 0, F.col("_on_sum")).alias("total_dwell_ms"))

@@ -33,7 +33,7 @@ def test_lateness_scenarios(spark, delay, lateness, arrivals, emissions):
                                      "event_id bigint")
     labelled = L.classify_lateness(df, "feed_id", ("arrival_ts", "seq"), "start_ts", 5_000_000,
                                    delay * 1000, lateness * 1000, bucket_seconds=2)
-    fired = L.window_firings(labelled, "feed_id", ("arrival_ts", "seq"), F.col("event_id"), bucket_seconds=2)
+    fired = L.window_firings(labelled, "feed_id", ("arrival_ts", "seq"), F.col("event_id"))
     got = sorted((r.emission_no, r.views, r.total_dwell_ms) for r in
                  fired.where(F.col("window_start") == EPOCH).collect())
     want = [(i + 1, len(ids), sum(ids)) for i, ids in enumerate(emissions)]
