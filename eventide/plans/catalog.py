@@ -52,7 +52,7 @@ JOBS: dict[str, Job] = {
     "dwell_quantiles_approx": clickstream.dwell_quantiles_approx,
     "top_pages_by_dwell": clickstream.top_pages_by_dwell,
     "section_hourly_readers": clickstream.section_hourly_readers,
-    "running_dwell_sum": arrival.running_dwell_sum,
+    "running_dwell_sum": streams.running_dwell_sum_job,
     "count_window_sums": arrival.count_window_sums,
     "sliding_count_sums": arrival.sliding_count_sums,
     "discount_pair_average": arrival.discount_pair_average,
@@ -76,8 +76,8 @@ JOBS: dict[str, Job] = {
     "machine_window_join": sensors.machine_window_join,
     "reassemble_events": sensors.reassemble_events,
     "section_window_join_total": sensors.section_window_join_total,
-    "discounted_prices": sensors.discounted_prices,
-    "hard_braking": sensors.hard_braking,
+    "discounted_prices": stateful.discounted_prices_job,
+    "hard_braking": stateful.hard_braking_job,
     "hourly_hashtag_counts": text.hourly_hashtag_counts,
     "frequent_hashtags": text.frequent_hashtags,
     "word_count": text.word_count,

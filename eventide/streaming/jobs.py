@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventide.functions import dwell_ms
+from eventide.operators import ordered as O
 from eventide.operators import rules as K
 from eventide.operators import windows as W
 from eventide.plans.text import hashtag_lines
@@ -235,3 +237,38 @@ __all__ = [
     "stream_long_reads_job", "streaming_hashtag_counts_job", "streaming_topic_totals_job",
     "union_feed_windows_job", "window_report_stream",
 ]
+
+
+# ---------------------------------------------------------------- running sums
+
+def running_dwell_sum_job(spark: SparkSession, root: str, out: str | None = None,
+                          files_per_trigger: int | None = None, source: str | None = None) -> DataFrame:
+    """Cumulative dwell per section on the view stream, one output row per input view.
+
+    Each micro-batch computes its rows' running sums in arrival order with
+    the bucketed scan, adds the section totals of all earlier batches, and
+    writes both its rows and its own per-section sums under its batch id; a
+    replayed batch overwrites its own folders, so totals never double.
+    """
+    out = out or work_path(spark, "running_dwell_sum")
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select("seq", "section", "arrival_ts", dwell_ms().alias("_d"))
+        running = O.running_sum(rows, ["section"], ["arrival_ts", "seq"], F.col("_d"),
+                                O.time_bucket("arrival_ts", 60), "_run")
+        try:
+            earlier = spark.read.parquet(f"{out}/sums").where(F.col("batch_id") < batch_id) \
+                .groupBy("section").agg(F.sum("total").alias("_before"))
+        except Exception as err:
+            if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
+                raise
+            earlier = spark.createDataFrame([], "section string, _before bigint")
+        result = running.join(earlier, "section", "left").select(
+            "seq", "section", (F.col("_run") + F.coalesce("_before", F.lit(0))).alias("running_dwell_ms"))
+        result.write.mode("overwrite").parquet(f"{out}/rows/batch_id={batch_id}")
+        rows.groupBy("section").agg(F.coalesce(F.sum("_d"), F.lit(0)).alias("total")) \
+            .write.mode("overwrite").parquet(f"{out}/sums/batch_id={batch_id}")
+
+    stream = _source(spark, root, "page_views", source, files_per_trigger)
+    run_available(stream.writeStream.foreachBatch(step), f"{out}/checkpoint")
+    return spark.read.parquet(f"{out}/rows").select("seq", "section", "running_dwell_ms")

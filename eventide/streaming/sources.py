@@ -22,8 +22,12 @@ END_OF_INPUT_TIME = dt.datetime(9000, 1, 1, tzinfo=dt.timezone.utc)
 
 
 def stream_table(spark: SparkSession, root: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
-    """Replay table ``name`` stored under ``root`` as a stream with its fixed schema."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet")
+    """Replay table ``name`` stored under ``root`` as a stream with its fixed schema.
+
+    The stream takes ``<name>.parquet`` and any later file ``<name>-<part>.parquet``
+    that lands beside it.
+    """
+    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}{{,-*}}.parquet")
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return reader.parquet(root)

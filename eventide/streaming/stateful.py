@@ -202,3 +202,118 @@ def wait_for_rows(query, expected: int, poll_seconds: float, max_wait_seconds: f
             return
         time.sleep(poll_seconds / 4)
     raise TimeoutError(f"stream did not read {expected} rows in {max_wait_seconds} s")
+
+
+# ---------------------------------------------------------------- prices and discounts
+
+PRICE_OUTPUT = T.StructType([
+    T.StructField("kind", T.StringType()), T.StructField("event_id", T.LongType()),
+    T.StructField("item_id", T.LongType()), T.StructField("ts", T.TimestampType()),
+    T.StructField("amount", T.DoubleType()),
+])
+PRICE_STATE = "ts_us bigint, rank int, event_id bigint, price double"
+
+
+def merge_prices(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Per item: prices pass through and become the latest price; a discount
+    gives the latest price less its percentage (0 before any price, the price
+    itself when it is 0 or less). The latest price lives in keyed state."""
+    rows = pd.concat(list(chunks), ignore_index=True).sort_values(["ts_us", "rank", "event_id"], kind="stable")
+    latest = state.get if state.exists else None
+    out = []
+    for r in rows.itertuples(index=False):
+        ts = pd.Timestamp(int(r.ts_us), unit="us", tz="UTC")
+        if r.rank == 0:
+            out.append(("price", int(r.event_id), int(key[0]), ts, None if pd.isna(r.price) else float(r.price)))
+            if not pd.isna(r.price) and (latest is None or (int(r.ts_us), 0, int(r.event_id)) >= tuple(latest[:3])):
+                latest = (int(r.ts_us), 0, int(r.event_id), float(r.price))
+            continue
+        if pd.isna(r.pct):
+            amount = None
+        elif latest is None:
+            amount = 0.0
+        elif latest[3] <= 0:
+            amount = latest[3]
+        else:
+            p = latest[3]
+            amount = p - p * float(r.pct) / 100.0
+        out.append(("discount", int(r.event_id), int(key[0]), ts, amount))
+    if latest is not None:
+        state.update(latest)
+    yield pd.DataFrame.from_records(out, columns=PRICE_OUTPUT.names)
+
+
+def discounted_prices_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Price and discount streams merged per item with the latest price kept
+    in keyed state, so a restart continues with the prices already seen."""
+    out = out or work_path(spark, "discounted_prices")
+    prices = stream_table(spark, root, "item_prices").select(
+        "item_id", F.unix_micros("ts").alias("ts_us"), F.lit(0).alias("rank"),
+        F.col("price_id").alias("event_id"), "price", F.lit(None).cast("long").alias("pct"))
+    discounts = stream_table(spark, root, "item_discounts").select(
+        "item_id", F.unix_micros("ts").alias("ts_us"), F.lit(1).alias("rank"),
+        F.col("discount_id").alias("event_id"), F.lit(None).cast("double").alias("price"), "pct")
+    merged = map_with_state(prices.unionByName(discounts), ["item_id"], merge_prices, PRICE_OUTPUT,
+                            PRICE_STATE, "append")
+    run_available(merged.writeStream.format("parquet").option("path", f"{out}/rows").outputMode("append"),
+                  f"{out}/checkpoint")
+    return spark.read.parquet(f"{out}/rows")
+
+
+# ---------------------------------------------------------------- braking pattern
+
+BRAKING_OUTPUT = T.StructType([T.StructField(n, T.LongType()) for n in
+                               ["device_id", "speed_id", "brake_id", "slow_id", "speed_ts_ms", "brake_ts_ms",
+                                "slow_ts_ms"]])
+BRAKING_STATE = ("ts_ms array<bigint>, rank array<int>, reading_id array<bigint>, "
+                 "reading array<double>")
+
+
+def braking_matcher(fast: float = 65.0, brake: float = 5.0, slow: float = 60.0, within_ms: int = 10):
+    """State function per device: keep the readings of the last ``within_ms``
+    (and the latest one) as partial matches, and emit every speed → brake →
+    slow-down match that uses at least one newly arrived reading."""
+    def fn(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        new = pd.concat(list(chunks), ignore_index=True)[["ts_ms", "rank", "reading_id", "reading"]]
+        new["is_new"] = True
+        if state.exists:
+            ts, rank, rid, reading = state.get
+            old = pd.DataFrame({"ts_ms": list(ts), "rank": list(rank), "reading_id": list(rid),
+                                "reading": list(reading), "is_new": False})
+            rows = pd.concat([old, new], ignore_index=True)
+        else:
+            rows = new
+        rows = rows.sort_values(["ts_ms", "rank", "reading_id"], kind="stable").reset_index(drop=True)
+        t = rows["ts_ms"].to_numpy()
+        rk = rows["rank"].to_numpy()
+        val = rows["reading"].to_numpy(dtype=float)
+        fresh = rows["is_new"].to_numpy()
+        out = []
+        for i in range(len(rows) - 1):
+            if not (rk[i] == 0 and val[i] > fast and rk[i + 1] == 1 and val[i + 1] > brake):
+                continue
+            for c in range(i + 2, len(rows)):
+                if t[c] - t[i] >= within_ms:
+                    break
+                if rk[c] == 0 and val[c] < slow and (fresh[i] or fresh[i + 1] or fresh[c]):
+                    out.append((int(key[0]), int(rows["reading_id"].iat[i]), int(rows["reading_id"].iat[i + 1]),
+                                int(rows["reading_id"].iat[c]), int(t[i]), int(t[i + 1]), int(t[c])))
+        horizon = t.max() - within_ms
+        keep = rows[(rows["ts_ms"] > horizon) | (rows.index == len(rows) - 1)]
+        state.update((keep["ts_ms"].tolist(), keep["rank"].tolist(), keep["reading_id"].tolist(),
+                      keep["reading"].astype(float).tolist()))
+        yield pd.DataFrame.from_records(out, columns=BRAKING_OUTPUT.names)
+    return fn
+
+
+def hard_braking_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The braking pattern on the vehicle stream: partial matches are held in
+    keyed state between batches and restarts, and matches are appended."""
+    out = out or work_path(spark, "hard_braking")
+    readings = stream_table(spark, root, "vehicle_readings").select(
+        "device_id", "ts_ms", F.when(F.col("kind") == "speed", 0).otherwise(1).alias("rank"), "reading_id",
+        F.when(F.col("kind").isin("speed", "brake"), F.col("reading")).alias("reading"))
+    matches = map_with_state(readings, ["device_id"], braking_matcher(), BRAKING_OUTPUT, BRAKING_STATE, "append")
+    run_available(matches.writeStream.format("parquet").option("path", f"{out}/matches").outputMode("append"),
+                  f"{out}/checkpoint")
+    return spark.read.parquet(f"{out}/matches")

@@ -105,3 +105,53 @@ def test_feed_window_report_bounds(spark, small_root, scratch):
             assert i in ids
         assert row.views == len(ids)
     assert set(reported) <= set(by_window)
+
+
+def land_table_parts(df, cut_col, cut, folder, name):
+    """``df`` as ``<name>.parquet`` (rows before ``cut``) and ``<name>-2.parquet`` (the rest)."""
+    first = df.where(F.col(cut_col) < cut).toPandas()
+    second = df.where(F.col(cut_col) >= cut).toPandas()
+    return [(first, os.path.join(folder, f"{name}.parquet")), (second, os.path.join(folder, f"{name}-2.parquet"))]
+
+
+def test_discounts_and_braking_keep_state_across_restart(spark, small_root, scratch):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from eventide.plans import sensors
+    from eventide.streaming import stateful
+
+    root = os.path.join(scratch, "tables")
+    os.makedirs(root)
+    prices = read_table(spark, small_root, "item_prices")
+    cut = prices.selectExpr("percentile_approx(ts, 0.5)").first()[0]
+    readings = read_table(spark, small_root, "vehicle_readings")
+    cut_ms = readings.selectExpr("percentile_approx(ts_ms, 0.5)").first()[0]
+    staged = {
+        "item_prices": land_table_parts(prices, "ts", cut, root, "item_prices"),
+        "item_discounts": land_table_parts(read_table(spark, small_root, "item_discounts"), "ts", cut, root,
+                                           "item_discounts"),
+        "vehicle_readings": land_table_parts(readings, "ts_ms", cut_ms, root, "vehicle_readings"),
+    }
+
+    def land(i):
+        for name, parts in staged.items():
+            chunk, target = parts[i]
+            chunk = chunk.copy()
+            for col in chunk.columns:
+                if str(chunk[col].dtype).startswith("datetime64") and chunk[col].dt.tz is None:
+                    chunk[col] = chunk[col].dt.tz_localize("UTC")
+            pq.write_table(pa.Table.from_pandas(chunk, preserve_index=False), target, coerce_timestamps="us")
+
+    land(0)
+    out_d, out_b = os.path.join(scratch, "d"), os.path.join(scratch, "b")
+    stateful.discounted_prices_job(spark, root, out=out_d)
+    stateful.hard_braking_job(spark, root, out=out_b)
+    land(1)
+    got_d = stateful.discounted_prices_job(spark, root, out=out_d)
+    got_b = stateful.hard_braking_job(spark, root, out=out_b)
+    assert sorted(spark_rows(got_b), key=repr) == sorted(spark_rows(sensors.hard_braking(spark, small_root)),
+                                                          key=repr)
+    # both tables are cut at the same time, so each run sees every earlier event
+    assert sorted(spark_rows(got_d), key=repr) == sorted(
+        spark_rows(sensors.discounted_prices(spark, small_root)), key=repr)
