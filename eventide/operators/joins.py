@@ -82,3 +82,13 @@ def window_join_total(left: DataFrame, right: DataFrame, keys: Sequence[str], ts
         F.sum(F.col("_nl") * F.col("_nr")).alias("pairs"),
         F.sum(F.col("_nl") * F.col("_sr")).alias("right_dwell_ms"),
     )
+
+
+def join_broadcast(left: DataFrame, right: DataFrame, on: list[str], small: str = "right",
+                   how: str = "inner", max_rows: int = 1_000_000) -> DataFrame:
+    """Join with one side declared small: it is broadcast only after counting it
+    within ``max_rows``; a larger side falls back to a shuffled join."""
+    side = right if small == "right" else left
+    if side.count() <= max_rows:
+        side = F.broadcast(side)
+    return left.join(side, on, how) if small == "right" else side.join(right, on, how)

@@ -106,3 +106,10 @@ def partition_by_expr(df: DataFrame, n: int, expr: Column, name: str = "partitio
     """
     tagged = df.withColumn(name, expr.cast("int"))
     return tagged.repartitionById(n, F.col(name))
+
+
+def rebalance(df: DataFrame, n: int, by: Sequence[str] | None = None, seed: int = 42) -> DataFrame:
+    """Spread rows evenly over ``n`` partitions: round-robin, or by a seeded hash of ``by``."""
+    if by:
+        return df.repartition(n, F.xxhash64(*[F.col(c) for c in by], F.lit(seed)))
+    return df.repartition(n)

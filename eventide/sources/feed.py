@@ -142,4 +142,42 @@ def ingest_slide_feed(lines: DataFrame) -> DataFrame:
         F.when(slide > 0, slide).alias("slide_ms"))
 
 
-__all__ = ["FEED_LINES", "ingest_marked_feed", "ingest_page_views", "ingest_slide_feed", "read_feed_lines"]
+__all__ = ["FEED_LINES", "ingest_marked_feed", "ingest_page_views", "ingest_pages", "ingest_prices",
+           "ingest_readings", "ingest_slide_feed", "read_feed_lines"]
+
+
+def ingest_pages(lines: DataFrame) -> DataFrame:
+    """9-field page lines (``id|author|url|title|type|yyyyMMdd|section|sub|topic``)
+    to the page dimension. The whole line is lower-cased first, URL included;
+    lines with another field count or a bad id or date are left out."""
+    f = F.split(F.lower(F.col("line")), SEP, -1)
+    rows = lines.select(f.alias("_f"), F.size(f).alias("_n"))
+    date = F.when(F.get("_f", 5).rlike("^[0-9]{8}$"), F.try_to_timestamp(F.get("_f", 5), F.lit("yyyyMMdd")))
+    page_id = F.when(digits_only(F.get("_f", 0)), F.get("_f", 0).try_cast("bigint"))
+    out = rows.select(
+        page_id.alias("page_id"), F.get("_f", 1).alias("author"), F.get("_f", 2).alias("url"),
+        F.get("_f", 3).alias("title"), F.get("_f", 4).alias("content_type"),
+        F.to_date(date).alias("publish_date"), F.get("_f", 6).alias("section"),
+        F.get("_f", 7).alias("sub_section"), F.get("_f", 8).alias("topic"), F.col("_n"))
+    return out.where((F.col("_n") == 9) & F.col("page_id").isNotNull() & F.col("publish_date").isNotNull()) \
+        .drop("_n")
+
+
+def ingest_readings(lines: DataFrame) -> DataFrame:
+    """``machine|value|yyyyMMddHHmmss`` sensor lines to (machine, value, ts); bad lines are left out."""
+    f = F.split(F.col("line"), SEP, -1)
+    rows = lines.select(f.alias("_f"), F.size(f).alias("_n"))
+    out = rows.select(F.get("_f", 0).alias("machine"), F.get("_f", 1).try_cast("double").alias("value"),
+                      parse_compact_ts(F.get("_f", 2)).alias("ts"), "_n")
+    return out.where((F.col("_n") == 3) & F.col("ts").isNotNull() & F.col("value").isNotNull()).drop("_n")
+
+
+def ingest_prices(lines: DataFrame, kind: str = "price") -> DataFrame:
+    """``item|price`` lines to (item, price double), or ``item|pct`` lines to
+    (item, pct bigint) with ``kind="discount"``; bad lines are left out."""
+    f = F.split(F.col("line"), SEP, -1)
+    rows = lines.select(f.alias("_f"), F.size(f).alias("_n"))
+    value = (F.get("_f", 1).try_cast("double").alias("price") if kind == "price"
+             else F.when(digits_only(F.get("_f", 1)), F.get("_f", 1).try_cast("bigint")).alias("pct"))
+    out = rows.select(F.get("_f", 0).alias("item"), value, "_n")
+    return out.where((F.col("_n") == 2) & F.col(out.columns[1]).isNotNull()).drop("_n")

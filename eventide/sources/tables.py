@@ -130,3 +130,29 @@ def page_views(spark: SparkSession, root: str) -> DataFrame:
 
 def articles(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "articles")
+
+
+def from_rows(spark: SparkSession, rows: list[tuple], schema: T.StructType | str) -> DataFrame:
+    """A small in-memory table, such as a rule set, with an explicit schema."""
+    return spark.createDataFrame(rows, schema)
+
+
+def register_view(df: DataFrame, name: str, columns: list[str] | None = None) -> DataFrame:
+    """Expose ``df`` (batch or stream) to SQL as ``name``, optionally renaming its columns by position."""
+    named = df.toDF(*columns) if columns else df
+    named.createOrReplaceTempView(name)
+    return named
+
+
+def read_topic(spark: SparkSession, topic: str, servers: str, streaming: bool = False,
+               options: dict[str, str] | None = None) -> DataFrame:
+    """Kafka topic values as text lines (``line``), with the record key and timestamp.
+
+    Needs the Spark Kafka connector on the class path.
+    """
+    reader = spark.readStream if streaming else spark.read
+    reader = reader.format("kafka").option("kafka.bootstrap.servers", servers).option("subscribe", topic)
+    for k, v in (options or {}).items():
+        reader = reader.option(k, v)
+    return reader.load().selectExpr("CAST(key AS STRING) AS key", "CAST(value AS STRING) AS line",
+                                    "timestamp AS ingest_ts")
