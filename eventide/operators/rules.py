@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions import discounted
 from eventide.operators import ordered as O
+from eventide.operators.patterns import FOLLOWED_BY, NEXT, match_sequence
 
 # Fixed alert thresholds of the plain threshold check: temperature, then every other type.
 TEMPERATURE_THRESHOLD = 45
@@ -106,35 +107,22 @@ def apply_discounts(prices: DataFrame, discounts: DataFrame, key: str = "item_id
 
 
 def hard_braking(readings: DataFrame, fast: float = 65.0, brake: float = 5.0, slow: float = 60.0,
-                 within_ms: int = 10, bucket_seconds: int = 60) -> DataFrame:
+                 within_ms: int = 10) -> DataFrame:
     """Per device: a speed above ``fast``, at once (the very next row) a brake
     above ``brake``, then any later speed below ``slow``, all within ``within_ms``.
 
-    Rows are ordered by (ts_ms, speed before brake, reading_id). The (a, b)
-    pairs come from a bucketed previous-row lookup; the third step is an
-    equi-join on (device, time bucket of width ``within_ms``) plus a range
-    filter, so no pair of rows is compared outside a few milliseconds.
+    Rows are ordered by (ts_ms, speed before brake, reading_id); null
+    readings match no step.
     """
     rank = F.when(F.col("kind") == "speed", F.lit(0)).otherwise(F.lit(1))
     rows = readings.select("device_id", "reading_id", "kind", "reading", "ts_ms", rank.alias("_rank"))
-    rows = rows.withColumn("_row", F.struct("ts_ms", "_rank", "reading_id", "kind", "reading"))
-    bucket = F.floor(F.col("ts_ms") / F.lit(bucket_seconds * 1000)).cast("long")
-    linked = O.previous_value(rows, ["device_id"],
-                              ["ts_ms", "_rank", "reading_id"], "_row", bucket, "_prev")
-    pairs = linked.where((F.col("kind") == "brake") & (F.col("reading") > brake)
-                         & (F.col("_prev.kind") == "speed") & (F.col("_prev.reading") > fast))
-    pairs = pairs.select("device_id", F.col("_prev.reading_id").alias("speed_id"),
-                         F.col("_prev.ts_ms").alias("speed_ts_ms"),
-                         F.col("reading_id").alias("brake_id"), F.col("ts_ms").alias("brake_ts_ms"),
-                         F.col("_row").alias("_brake_row"))
-    width = within_ms
-    first_bucket = F.floor(F.col("speed_ts_ms") / width).cast("long")
-    pairs = pairs.withColumn("_tb", F.explode(F.array(first_bucket, first_bucket + 1)))
-    slows = rows.where((F.col("kind") == "speed") & (F.col("reading") < slow)).select(
-        "device_id", F.col("reading_id").alias("slow_id"), F.col("ts_ms").alias("slow_ts_ms"),
-        F.col("_row").alias("_slow_row"), F.floor(F.col("ts_ms") / width).cast("long").alias("_tb"))
-    matched = pairs.join(slows, ["device_id", "_tb"]).where(
-        (F.col("_slow_row") > F.col("_brake_row"))
-        & (F.col("slow_ts_ms") - F.col("speed_ts_ms") < within_ms))
-    return matched.select("device_id", "speed_id", "brake_id", "slow_id", "speed_ts_ms", "brake_ts_ms",
-                          "slow_ts_ms")
+    steps = [
+        ((F.col("kind") == "speed") & (F.col("reading") > fast), NEXT),
+        ((F.col("kind") == "brake") & (F.col("reading") > brake), NEXT),
+        ((F.col("kind") == "speed") & (F.col("reading") < slow), FOLLOWED_BY),
+    ]
+    m = match_sequence(rows, "device_id", ["ts_ms", "_rank", "reading_id"], "ts_ms", steps, within_ms, "reading_id")
+    return m.select("device_id", F.col("step0.reading_id").alias("speed_id"),
+                    F.col("step1.reading_id").alias("brake_id"), F.col("step2.reading_id").alias("slow_id"),
+                    F.col("step0.ts_ms").alias("speed_ts_ms"), F.col("step1.ts_ms").alias("brake_ts_ms"),
+                    F.col("step2.ts_ms").alias("slow_ts_ms"))

@@ -146,3 +146,30 @@ def test_idle_panes(spark, raw, copies, chunk_seconds):
             latest = r[1]
             want.append((k, r[2], pane))
     assert got == sorted(want)
+
+
+@settings_
+@given(st.lists(st.tuples(st.sampled_from(["a", "b"]), st.integers(0, 30), st.integers(0, 9)), min_size=1,
+                max_size=25))
+def test_match_sequence(spark, raw):
+    from eventide.operators.patterns import FOLLOWED_BY, NEXT, match_sequence
+    rows = [(k, t, i, v) for i, (k, t, v) in enumerate(raw)]
+    df = spark.createDataFrame(rows, "k string, t bigint, id bigint, v bigint")
+    steps = [(F.col("v") > 5, NEXT), (F.col("v") < 3, FOLLOWED_BY), (F.col("v") > 6, NEXT)]
+    out = match_sequence(df, "k", ["t", "id"], "t", steps, 8, "id", bucket_width=4)
+    got = sorted((r.step0.id, r.step1.id, r.step2.id) for r in out.collect())
+    want = []
+    by_key = {}
+    for r in sorted(rows, key=lambda r: (r[0], r[1], r[2])):
+        by_key.setdefault(r[0], []).append(r)
+    for rs in by_key.values():
+        for a in range(len(rs)):
+            if rs[a][3] <= 5:
+                continue
+            for b in range(a + 1, len(rs)):
+                if rs[b][3] >= 3 or rs[b][1] - rs[a][1] >= 8:
+                    continue
+                c = b + 1
+                if c < len(rs) and rs[c][3] > 6 and rs[c][1] - rs[a][1] < 8:
+                    want.append((rs[a][2], rs[b][2], rs[c][2]))
+    assert got == sorted(want)
