@@ -87,18 +87,19 @@ def union_feed_windows_job(spark: SparkSession, root: str, out: str | None = Non
         parts = []
         for k in range(feeds):
             feed = stream_table(spark, root, "page_views").where(F.col("feed_id") == k)
-            feed = with_control(spark, feed, f"{out}/control/feed={k}")
-            parts.append(feed.withWatermark("start_ts", delay))
+            markers = stream_folder(spark, f"{out}/control", PAGE_VIEWS).where(F.col("feed_id") == k)
+            parts.append(feed.unionByName(markers).withWatermark("start_ts", delay))
         merged = parts[0]
         for p in parts[1:]:
             merged = merged.unionByName(p)
         report = W.window_report(merged, ["section"], "start_ts", size)
         return report.select("section", "window_start", "window_end", "event_ids", "views", "total_dwell_ms")
 
+    # one control folder for all feeds, created once; each feed reads its own markers
+    spark.createDataFrame([], PAGE_VIEWS).write.mode("append").parquet(f"{out}/control")
     run_available(build().writeStream.format("parquet").option("path", f"{out}/windows").outputMode("append"),
                   f"{out}/checkpoint")
-    for k in range(feeds):
-        signal_end_of_input(spark, f"{out}/control/feed={k}", PAGE_VIEWS, "start_ts", [{"feed_id": k}])
+    signal_end_of_input(spark, f"{out}/control", PAGE_VIEWS, "start_ts", [{"feed_id": k} for k in range(feeds)])
     run_available(build().writeStream.format("parquet").option("path", f"{out}/windows").outputMode("append"),
                   f"{out}/checkpoint")
     return spark.read.parquet(f"{out}/windows")

@@ -42,10 +42,15 @@ def stream_folder(spark: SparkSession, path: str, schema: T.StructType,
     return reader.parquet(path)
 
 
-def with_control(spark: SparkSession, data: DataFrame, control_path: str) -> DataFrame:
-    """``data`` plus the end-of-input markers that later land in ``control_path``."""
-    # An empty write creates the folder (with a schema-only file) so the stream can watch it.
-    spark.createDataFrame([], data.schema).write.mode("append").parquet(control_path)
+def with_control(spark: SparkSession, data: DataFrame, control_path: str, create: bool = True) -> DataFrame:
+    """``data`` plus the end-of-input markers that later land in ``control_path``.
+
+    Several streams may share one control folder (create it once, then pass
+    ``create=False``) and pick their own markers with a filter.
+    """
+    if create:
+        # An empty write creates the folder (with a schema-only file) so the stream can watch it.
+        spark.createDataFrame([], data.schema).write.mode("append").parquet(control_path)
     return data.unionByName(stream_folder(spark, control_path, data.schema))
 
 
