@@ -189,21 +189,25 @@ PAGE_PROJECTION = ["page_id", "section", "sub_section", "topic"]
 
 
 def union_distinct_feeds(spark: SparkSession, root: str) -> DataFrame:
+    """Set union of the even and odd feeds' (page, section, sub-section, topic) rows, by position, without duplicates."""
     a, b = _even_odd_feeds(spark, root, PAGE_PROJECTION)
     return R.union_distinct(a, b)
 
 
 def union_all_feeds(spark: SparkSession, root: str) -> DataFrame:
+    """Bag union of the even and odd feeds' (page, section, sub-section, topic) rows."""
     a, b = _even_odd_feeds(spark, root, PAGE_PROJECTION)
     return R.union_all(a, b)
 
 
 def except_all_feeds(spark: SparkSession, root: str) -> DataFrame:
+    """Bag difference of the even minus the odd feed's page rows: max(n - m, 0) copies each."""
     a, b = _even_odd_feeds(spark, root, PAGE_PROJECTION)
     return R.except_all(a, b)
 
 
 def except_distinct_feeds(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct page rows of the even feed that the odd feed never has."""
     a, b = _even_odd_feeds(spark, root, PAGE_PROJECTION)
     return R.except_distinct(a, b)
 
