@@ -41,17 +41,31 @@ def ids_of(members: Column) -> Column:
 def window_report(views: DataFrame, keys: Sequence[str] = ("section", "sub_section"),
                   ts: str = "start_ts", size: str | int = "1 day", slide: str | int | None = None,
                   order: Sequence[str] = ARRIVAL_ORDER, id_col: str = "event_id",
-                  with_ids: bool = True, keep_members: bool = False) -> DataFrame:
+                  with_ids: bool = True, keep_members: bool = False,
+                  presort_seconds: int | None = None) -> DataFrame:
     """Per window and key: bounds, member ids in ``order``, views and total dwell.
 
     ``with_ids=False`` drops the id list, leaving only fixed-size aggregates;
     ``keep_members=True`` keeps the sortable member structs for a later rollup.
+    With ``presort_seconds`` (for long windows) the id lists are first built
+    and sorted per slice of ``order[0]`` in parallel and then concatenated in
+    slice order, so a large group's final step only appends sorted pieces.
     """
     w = F.window(ts, _dur(size), _dur(slide) if slide is not None else None)
-    aggs = dwell_aggs()
-    if with_ids or keep_members:
-        aggs.append(member_list(order, id_col).alias("_members"))
-    out = views.groupBy(w.alias("_w"), *keys).agg(*aggs)
+    need_list = with_ids or keep_members
+    if need_list and presort_seconds:
+        piece = F.floor(F.unix_seconds(F.col(order[0])) / F.lit(presort_seconds)).cast("long")
+        pieces = views.groupBy(w.alias("_w"), *keys, piece.alias("_p")).agg(
+            *dwell_aggs(), member_list(order, id_col).alias("_m"))
+        out = pieces.groupBy("_w", *keys).agg(
+            F.sum("views").alias("views"), F.sum("total_dwell_ms").alias("total_dwell_ms"),
+            F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("_p", "_m"))), lambda x: x["_m"]))
+            .alias("_members"))
+    else:
+        aggs = dwell_aggs()
+        if need_list:
+            aggs.append(member_list(order, id_col).alias("_members"))
+        out = views.groupBy(w.alias("_w"), *keys).agg(*aggs)
     cols = [F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"), *keys]
     if with_ids:
         cols.append(ids_of(F.col("_members")).alias("event_ids"))

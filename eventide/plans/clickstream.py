@@ -176,13 +176,21 @@ def views_ordered_by_topic(spark: SparkSession, root: str) -> DataFrame:
                       spread=["seq", "event_id"])
 
 
-def reader_view_sequences(spark: SparkSession, root: str) -> DataFrame:
-    """Each reader's page ids as one list ordered by start, event id and seq."""
-    views = page_views(spark, root)
-    per = views.groupBy(F.col("user.uuid").alias("uuid")).agg(
+def reader_view_sequences(spark: SparkSession, root: str, bucket_seconds: int = 3600) -> DataFrame:
+    """Each reader's page ids as one list ordered by start, event id and seq.
+
+    The list is built in two steps: sorted sub-lists per (reader, hour of
+    start) in parallel, then one concatenation of those pre-sorted pieces in
+    hour order per reader, so even a very active reader's final step only
+    appends arrays instead of sorting all of its views.
+    """
+    views = page_views(spark, root).select(F.col("user.uuid").alias("uuid"), "start_ts", "event_id", "seq",
+                                           "page_id", O.time_bucket("start_ts", bucket_seconds).alias("_b"))
+    pieces = views.groupBy("uuid", "_b").agg(
         F.array_sort(F.collect_list(F.struct("start_ts", "event_id", "seq", "page_id"))).alias("_v"))
-    return per.select("uuid", F.size("_v").cast("long").alias("views"),
-                      F.transform("_v", lambda s: s["page_id"]).alias("page_ids"))
+    per = pieces.groupBy("uuid").agg(F.array_sort(F.collect_list(F.struct("_b", "_v"))).alias("_pieces"))
+    pages = F.flatten(F.transform("_pieces", lambda p: F.transform(p["_v"], lambda v: v["page_id"])))
+    return per.select("uuid", F.size(pages).cast("long").alias("views"), pages.alias("page_ids"))
 
 
 PAGE_PROJECTION = ["page_id", "section", "sub_section", "topic"]
@@ -248,19 +256,24 @@ def dwell_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
                                  accuracy=1000)
 
 
-def top_pages_by_dwell(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+def top_pages_by_dwell(spark: SparkSession, root: str, k: int = 10, spread: int = 64) -> DataFrame:
     """The ``k`` pages with the most reading time per UTC day (ties broken by page id).
 
-    Pages are totalled per day first, so the ranking window runs over one
-    row per (day, page) rather than over views.
+    Pages are totalled per day first; the top ``k`` is then taken inside
+    ``spread`` hash buckets of pages per day, and the final ranking per day
+    runs over at most ``spread * k`` candidates.
     """
     views = page_views(spark, root).select(F.to_date("start_ts").alias("day"), "page_id",
                                            dwell_ms().alias("_d"))
     totals = views.groupBy("day", "page_id").agg(F.count(F.lit(1)).alias("views"),
                                                  F.sum("_d").alias("total_dwell_ms"))
-    rank = F.row_number().over(Window.partitionBy("day").orderBy(
-        F.col("total_dwell_ms").desc_nulls_last(), F.col("page_id")))
-    return totals.withColumn("rank", rank).where(F.col("rank") <= k).select(
+    best = [F.col("total_dwell_ms").desc_nulls_last(), F.col("page_id")]
+    bucket = F.pmod(F.xxhash64("page_id"), F.lit(spread))
+    local = totals.withColumn("_bucket", bucket).withColumn(
+        "_r", F.row_number().over(Window.partitionBy("day", "_bucket").orderBy(*best)))
+    candidates = local.where(F.col("_r") <= k).drop("_bucket", "_r")
+    rank = F.row_number().over(Window.partitionBy("day").orderBy(*best))
+    return candidates.withColumn("rank", rank).where(F.col("rank") <= k).select(
         "day", "rank", "page_id", "views", "total_dwell_ms")
 
 

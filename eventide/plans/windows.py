@@ -15,7 +15,8 @@ def window_report(spark: SparkSession, root: str, size: str = "1 day",
                   slide: str | None = None) -> DataFrame:
     """Per event-time window and (section, sub-section): bounds, event ids in
     arrival order, views and total dwell. Marker views count as data."""
-    return W.window_report(page_views(spark, root), SECTION_KEYS, "start_ts", size, slide)
+    return W.window_report(page_views(spark, root), SECTION_KEYS, "start_ts", size, slide,
+                           presort_seconds=3600)
 
 
 def tumbling_section_dwell(spark: SparkSession, root: str, size: str = "3 seconds") -> DataFrame:
