@@ -9,7 +9,7 @@ from eventide.plans import catalog
 from tests.compare import assert_same, duck
 from tests.conftest import data_root
 
-NAMES = plans.reference_sql_names()
+NAMES = plans.sql_job_names()
 
 
 @pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
@@ -17,4 +17,4 @@ NAMES = plans.reference_sql_names()
 def test_job_matches_sql(spark, name, dataset):
     root = os.path.join(data_root(), dataset)
     job = catalog.JOBS[name]
-    assert_same(job(spark, root), duck(root), plans.reference_sql(name))
+    assert_same(job(spark, root), duck(root), plans.job_sql(name))
