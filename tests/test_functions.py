@@ -2,8 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from eventide.functions import (
     device_class,
     discounted,
@@ -81,4 +79,3 @@ def test_window_start_alignment(spark):
     from eventide.functions import epoch_window_start
     df = spark.createDataFrame([(dt.datetime(2025, 3, 3, 0, 0, 4, 999000),)], "t timestamp")
     assert df.select(epoch_window_start("t", 5_000_000)).first()[0] == dt.datetime(2025, 3, 3, 0, 0, 0)
-    assert df.select(F.lit(1)).count() == 1
