@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from eventide.plans import arrival, clickstream, custom, ingest, sensors, sessions, text, windows
 from eventide.streaming import jobs as streams
 from eventide.streaming import stateful
+from eventide.streaming import windows as swindows
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -32,7 +33,7 @@ JOBS: dict[str, Job] = {
     "dwell_by_topic": clickstream.dwell_by_topic,
     "merge_count": clickstream.merge_count,
     "observe_feed_counters": clickstream.observe_feed_counters,
-    "route_by_device": clickstream.route_by_device,
+    "route_by_device": swindows.route_by_device_job,
     "distinct_keywords": clickstream.distinct_keywords,
     "distinct_sections": clickstream.distinct_sections,
     "view_page_pairs": clickstream.view_page_pairs,

@@ -155,3 +155,45 @@ def test_discounts_and_braking_keep_state_across_restart(spark, small_root, scra
     # both tables are cut at the same time, so each run sees every earlier event
     assert sorted(spark_rows(got_d), key=repr) == sorted(
         spark_rows(sensors.discounted_prices(spark, small_root)), key=repr)
+
+
+def run_to_table(spark, df, out, mode="append"):
+    from eventide.streaming.runner import run_available
+    run_available(df.writeStream.format("parquet").option("path", f"{out}/rows").outputMode(mode),
+                  f"{out}/checkpoint")
+    return spark.read.parquet(f"{out}/rows")
+
+
+def test_native_stream_windows_match_batch(spark, small_root, scratch):
+    from eventide.sources.tables import PAGE_VIEWS
+    from eventide.streaming import windows as SW
+    from eventide.streaming.sources import signal_end_of_input, stream_table, with_control
+
+    control = os.path.join(scratch, "control")
+    views = with_control(spark, stream_table(spark, small_root, "page_views"), control)
+    signal_end_of_input(spark, control, PAGE_VIEWS, "start_ts")
+    sums = run_to_table(spark, SW.window_sums_stream(views, ["section"], "start_ts", "15 seconds", "5 seconds"),
+                        os.path.join(scratch, "sums"))
+    want = W.window_sum(page_views(spark, small_root), ["section"], "start_ts", "15 seconds", "5 seconds")
+    got = sums.where(F.col("section").isNotNull())
+    assert sorted(spark_rows(got), key=repr) == sorted(spark_rows(want), key=repr)
+
+    views = with_control(spark, stream_table(spark, small_root, "page_views"), control)
+    # keep null subscribers (the end-of-input marker has none) and drop only empty ones
+    subs = views.select("start_ts", "end_ts", F.col("user.subscriber_id").alias("subscriber_id")).where(
+        F.col("subscriber_id").isNull() | (F.col("subscriber_id") != ""))
+    sessions = run_to_table(spark, SW.sessions_stream(subs, ["subscriber_id"], "start_ts", "5 seconds"),
+                            os.path.join(scratch, "sessions"))
+    from eventide.plans import sessions as batch_sessions
+    want = batch_sessions.subscriber_sessions(spark, small_root, out=os.path.join(scratch, "batch_sessions"))
+    want = want.select("subscriber_id", "session_start", "session_end", "views", "total_dwell_ms")
+    got = sessions.where(F.col("subscriber_id").isNotNull())
+    assert sorted(spark_rows(got), key=repr) == sorted(spark_rows(want), key=repr)
+
+
+def test_route_stream_writes_each_route(spark, small_root, scratch):
+    from eventide.streaming.windows import route_by_device_job
+    out = os.path.join(scratch, "routes")
+    got = route_by_device_job(spark, small_root, out=out)
+    assert sorted(p for p in os.listdir(f"{out}/routes") if p.startswith("route=")) == ["route=b", "route=m"]
+    assert got.count() == page_views(spark, small_root).count()
