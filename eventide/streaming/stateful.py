@@ -317,3 +317,54 @@ def hard_braking_job(spark: SparkSession, root: str, out: str | None = None) ->
     run_available(matches.writeStream.format("parquet").option("path", f"{out}/matches").outputMode("append"),
                   f"{out}/checkpoint")
     return spark.read.parquet(f"{out}/matches")
+
+
+# ---------------------------------------------------------------- count windows
+
+COUNT_STATE = "rows bigint, values array<bigint>"
+
+
+def count_window_state(n: int, step: int, key_name: str, value_name: str = "total_dwell_ms",
+                       position_name: str = "window_no"):
+    """State function for count windows per key in ``order`` (``_o1``, ``_o2``).
+
+    With ``step == n`` it emits the sum of every complete run of ``n`` rows
+    and keeps only the unfinished run; otherwise it emits, at every row whose
+    number is a multiple of ``step``, the sum of the last ``n`` rows (nulls
+    skipped; null when none). The state holds the row count and the last
+    ``n - 1`` values.
+    """
+    def fn(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        rows = pd.concat(list(chunks), ignore_index=True).sort_values(["_o1", "_o2"], kind="stable")
+        count, recent = (int(state.get[0]), list(state.get[1])) if state.exists else (0, [])
+        out = []
+        for v in rows["_v"].tolist():
+            count += 1
+            recent.append(None if pd.isna(v) else int(v))
+            if step == n:
+                if count % n == 0:
+                    vals = [x for x in recent[-n:] if x is not None]
+                    out.append((key[0], count // n, sum(vals) if vals else None))
+                    recent = []
+            else:
+                recent = recent[-n:]
+                if count % step == 0:
+                    vals = [x for x in recent if x is not None]
+                    out.append((key[0], count, sum(vals) if vals else None))
+        keep = recent[-(n - 1):] if n > 1 and step != n else recent
+        state.update((count, keep))
+        yield pd.DataFrame.from_records(out, columns=[key_name, position_name, value_name])
+    return fn
+
+
+def count_windows_stream(stream: DataFrame, key: str, order: Sequence[str], value, n: int, step: int | None = None,
+                         position_name: str | None = None) -> DataFrame:
+    """Count windows on a stream with keyed state (``step`` defaults to ``n``, tumbling)."""
+    step = step or n
+    position_name = position_name or ("window_no" if step == n else "row_no")
+    rows = stream.select(F.col(key), F.col(order[0]).alias("_o1"), F.col(order[1]).alias("_o2"),
+                         value.alias("_v"))
+    key_type = stream.schema[key].dataType.simpleString()
+    schema = f"{key} {key_type}, {position_name} bigint, total_dwell_ms bigint"
+    return map_with_state(rows, [key], count_window_state(n, step, key, "total_dwell_ms", position_name),
+                          schema, COUNT_STATE, "append")

@@ -197,3 +197,20 @@ def test_route_stream_writes_each_route(spark, small_root, scratch):
     got = route_by_device_job(spark, small_root, out=out)
     assert sorted(p for p in os.listdir(f"{out}/routes") if p.startswith("route=")) == ["route=b", "route=m"]
     assert got.count() == page_views(spark, small_root).count()
+
+
+def test_count_windows_on_a_stream(spark, small_root, scratch):
+    from eventide.plans import arrival
+    from eventide.streaming.sources import stream_table
+    from eventide.streaming.stateful import count_windows_stream
+
+    views = stream_table(spark, small_root, "page_views")
+    tumbling = run_to_table(spark, count_windows_stream(views, "section", ["arrival_ts", "seq"], dwell_ms(), 3),
+                            os.path.join(scratch, "tumbling"))
+    assert sorted(spark_rows(tumbling), key=repr) == sorted(spark_rows(arrival.count_window_sums(spark, small_root)),
+                                                            key=repr)
+    views = stream_table(spark, small_root, "page_views")
+    sliding = run_to_table(spark, count_windows_stream(views, "section", ["arrival_ts", "seq"], dwell_ms(), 3, 2),
+                           os.path.join(scratch, "sliding"))
+    assert sorted(spark_rows(sliding), key=repr) == sorted(
+        spark_rows(arrival.sliding_count_sums(spark, small_root)), key=repr)
