@@ -137,31 +137,37 @@ def count_hits(df: DataFrame, key: str, ts: str, size: str | int, slide: str | i
                     F.col("_w.end").alias("window_end"), "hits"))
 
 
-def variable_slide_windows(views: DataFrame, keys: Sequence[str] = ("section", "sub_section"),
-                           ts: str = "start_ts", size_ms: int = 10_000,
-                           slide_col: str = "slide_ms", default_slide_ms: int = 10_000,
-                           order: Sequence[str] = ARRIVAL_ORDER, id_col: str = "event_id") -> DataFrame:
-    """Window report where every row picks its own slide.
+def frame_variable_slides(views: DataFrame, ts: str = "start_ts", size_ms: int = 10_000,
+                          slide_col: str = "slide_ms", default_slide_ms: int = 10_000) -> DataFrame:
+    """Every row once per window its own slide puts it in, with ``window_start``/``window_end``.
 
     A row with slide ``d`` joins the windows ``[s, s + size)`` for every
-    multiple ``s`` of ``d`` with ``ts - size < s <= ts``; windows of different
-    slides with equal bounds are one window. The windows of a row are
-    generated with ``sequence`` (about ``size / d`` per row), so the work is a
-    native explode followed by an ordinary keyed aggregate.
+    multiple ``s`` of ``d`` with ``ts - size < s <= ts`` (about ``size / d``
+    windows, generated with ``sequence``; none when the slide exceeds the size
+    and no multiple fits).
     """
     size_us = size_ms * 1000
     d = F.coalesce(F.col(slide_col), F.lit(default_slide_ms)) * F.lit(1000)
     t = F.unix_micros(F.col(ts))
     last = t - F.pmod(t, d)
-    # offsets k = 0..kmax with last - k*d > t - size; none when the slide exceeds the size
+    # offsets k = 0..kmax with last - k*d > t - size
     kmax = F.floor((last - t + F.lit(size_us - 1)) / d).cast("long")
     ks = F.when(kmax >= 0, F.sequence(F.lit(0).cast("long"), kmax)).otherwise(
         F.array().cast("array<bigint>"))
     exploded = views.select("*", F.explode(ks).alias("_k"), last.alias("_last"), d.alias("_d"))
     starts = F.col("_last") - F.col("_k") * F.col("_d")
-    framed = exploded.select(
+    return exploded.select(
         "*", F.timestamp_micros(starts).alias("window_start"),
-        F.timestamp_micros(starts + F.lit(size_us)).alias("window_end"))
+        F.timestamp_micros(starts + F.lit(size_us)).alias("window_end")).drop("_k", "_last", "_d")
+
+
+def variable_slide_windows(views: DataFrame, keys: Sequence[str] = ("section", "sub_section"),
+                           ts: str = "start_ts", size_ms: int = 10_000,
+                           slide_col: str = "slide_ms", default_slide_ms: int = 10_000,
+                           order: Sequence[str] = ARRIVAL_ORDER, id_col: str = "event_id") -> DataFrame:
+    """Window report where every row picks its own slide; windows of different
+    slides with equal bounds are one window."""
+    framed = frame_variable_slides(views, ts, size_ms, slide_col, default_slide_ms)
     out = framed.groupBy("window_start", "window_end", *keys).agg(
         *dwell_aggs(), member_list(order, id_col).alias("_members"))
     return out.select("window_start", "window_end", *keys, ids_of(F.col("_members")).alias("event_ids"),

@@ -67,3 +67,26 @@ def route_by_device_job(spark: SparkSession, root: str, out: str | None = None)
         .outputMode("append")
     run_available(writer, f"{out}/checkpoint")
     return spark.read.parquet(f"{out}/routes").select("seq", "event_id", "device_type", "route")
+
+
+def with_ingestion_time(df: DataFrame, name: str = "ingest_ts") -> DataFrame:
+    """Stamp each row of a file source (batch or stream) with the time its file
+    landed, so every branch of a job agrees on a row's ingestion-time window."""
+    return df.withColumn(name, F.col("_metadata.file_modification_time"))
+
+
+def variable_slide_windows_stream(stream: DataFrame, keys: Sequence[str] = ("section", "sub_section"),
+                                  ts: str = "start_ts", size_ms: int = 10_000, slide_col: str = "slide_ms",
+                                  default_slide_ms: int = 10_000, delay: str = "2 seconds") -> DataFrame:
+    """Per-row-slide window report on a stream.
+
+    Rows are spread over their windows as in batch; the watermark is placed
+    on ``window_end`` so a window is emitted once the largest window end seen
+    minus ``delay`` has passed it.
+    """
+    framed = W.frame_variable_slides(stream, ts, size_ms, slide_col, default_slide_ms)
+    framed = framed.withWatermark("window_end", delay)
+    out = framed.groupBy("window_start", "window_end", *keys).agg(
+        *W.dwell_aggs(), W.member_list(W.ARRIVAL_ORDER, "event_id").alias("_members"))
+    return out.select("window_start", "window_end", *keys, W.ids_of(F.col("_members")).alias("event_ids"),
+                      "views", "total_dwell_ms")

@@ -214,3 +214,21 @@ def test_count_windows_on_a_stream(spark, small_root, scratch):
                            os.path.join(scratch, "sliding"))
     assert sorted(spark_rows(sliding), key=repr) == sorted(
         spark_rows(arrival.sliding_count_sums(spark, small_root)), key=repr)
+
+
+def test_variable_slides_and_ingestion_time_on_a_stream(spark, small_root, scratch):
+    from eventide.plans import windows as batch_windows
+    from eventide.sources.tables import PAGE_VIEWS
+    from eventide.streaming import windows as SW
+    from eventide.streaming.sources import signal_end_of_input, stream_table, with_control
+
+    control = os.path.join(scratch, "control")
+    views = with_control(spark, stream_table(spark, small_root, "page_views"), control)
+    signal_end_of_input(spark, control, PAGE_VIEWS, "start_ts")
+    got = run_to_table(spark, SW.variable_slide_windows_stream(views), os.path.join(scratch, "slides"))
+    got = got.where(F.col("section").isNotNull())
+    want = batch_windows.variable_slide_windows(spark, small_root)
+    assert sorted(spark_rows(got), key=repr) == sorted(spark_rows(want), key=repr)
+
+    stamped = SW.with_ingestion_time(spark.read.parquet(f"{small_root}/page_views.parquet"))
+    assert stamped.where(F.col("ingest_ts").isNull()).count() == 0
