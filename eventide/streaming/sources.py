@@ -18,7 +18,8 @@ from pyspark.sql import types as T
 
 from eventide.sources.tables import SCHEMAS
 
-END_OF_INPUT_TIME = dt.datetime(9000, 1, 1, tzinfo=dt.timezone.utc)
+# Far beyond any real event, yet inside the range of pandas nanosecond timestamps.
+END_OF_INPUT_TIME = dt.datetime(2200, 1, 1, tzinfo=dt.timezone.utc)
 
 
 def stream_table(spark: SparkSession, root: str, name: str, files_per_trigger: int | None = None) -> DataFrame:

@@ -368,3 +368,69 @@ def count_windows_stream(stream: DataFrame, key: str, order: Sequence[str], valu
     schema = f"{key} {key_type}, {position_name} bigint, total_dwell_ms bigint"
     return map_with_state(rows, [key], count_window_state(n, step, key, "total_dwell_ms", position_name),
                           schema, COUNT_STATE, "append")
+
+
+# ---------------------------------------------------------------- count-or-time panes
+
+PANE_STATE = "k int, anchor_us bigint, first_us bigint, views bigint, known bigint, total bigint, pane_no bigint"
+
+
+def pane_state(n: int, limit_us: int, rule: str, key_name: str):
+    """State function for count-or-time panes per key, rows in (``_t``, ``_o1``, ``_o2``) order.
+
+    A pane closes when it holds ``n`` rows, when a row comes at or after its
+    anchor plus ``limit_us`` (``rule="idle"``: the latest row; ``"deadline"``:
+    the opening row), or when the watermark passes that instant (an
+    event-time timeout), which also closes the last pane at end of input.
+    """
+    columns = [key_name, "pane_no", "first_start", "views", "total_dwell_ms"]
+
+    def pane_row(key, st):
+        return (key, st["pane_no"], pd.Timestamp(st["first_us"], unit="us", tz="UTC"), st["views"],
+                st["total"] if st["known"] else None)
+
+    def fn(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        names = ["k", "anchor_us", "first_us", "views", "known", "total", "pane_no"]
+        st = dict(zip(names, state.get)) if state.exists else {"k": 0, "anchor_us": 0, "first_us": 0, "views": 0,
+                                                               "known": 0, "total": 0, "pane_no": 0}
+        out = []
+        if state.hasTimedOut:
+            if st["k"]:
+                out.append(pane_row(key[0], st))
+                st["k"] = 0
+        else:
+            rows = pd.concat(list(chunks), ignore_index=True).sort_values(["_t", "_o1", "_o2"], kind="stable")
+            for t, d in zip(rows["_t"].tolist(), rows["_d"].tolist()):
+                t = int(t)
+                if 0 < st["k"] < n and t < st["anchor_us"] + limit_us:
+                    st["k"] += 1
+                    st["views"] += 1
+                    if rule == "idle":
+                        st["anchor_us"] = t
+                else:
+                    if st["k"]:
+                        out.append(pane_row(key[0], st))
+                    st.update(k=1, anchor_us=t, first_us=t, views=1, known=0, total=0, pane_no=st["pane_no"] + 1)
+                if not pd.isna(d):
+                    st["known"] += 1
+                    st["total"] += int(d)
+                if st["k"] == n:
+                    out.append(pane_row(key[0], st))
+                    st["k"] = 0
+        state.update(tuple(st[c] for c in names))
+        if st["k"]:
+            state.setTimeoutTimestamp(st["anchor_us"] // 1000 + limit_us // 1000)
+        yield pd.DataFrame.from_records(out, columns=columns)
+    return fn
+
+
+def panes_stream(stream: DataFrame, key: str, order: Sequence[str], ts: str, value, n: int = 3,
+                 limit_us: int = 3_000_000, rule: str = "idle", delay: str = "0 seconds") -> DataFrame:
+    """Count-or-time panes per key on a stream (keyed state with event-time timeouts)."""
+    rows = stream.withWatermark(ts, delay).select(
+        F.col(key), F.col(ts), F.unix_micros(ts).alias("_t"), F.col(order[0]).alias("_o1"), F.col(order[1]).alias("_o2"),
+        value.alias("_d"))
+    key_type = stream.schema[key].dataType.simpleString()
+    schema = f"{key} {key_type}, pane_no bigint, first_start timestamp, views bigint, total_dwell_ms bigint"
+    return map_with_state(rows, [key], pane_state(n, limit_us, rule, key), schema, PANE_STATE, "append",
+                          GroupStateTimeout.EventTimeTimeout)

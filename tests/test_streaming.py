@@ -232,3 +232,20 @@ def test_variable_slides_and_ingestion_time_on_a_stream(spark, small_root, scrat
 
     stamped = SW.with_ingestion_time(spark.read.parquet(f"{small_root}/page_views.parquet"))
     assert stamped.where(F.col("ingest_ts").isNull()).count() == 0
+
+
+def test_panes_on_a_stream(spark, small_root, scratch):
+    from eventide.plans import sessions as batch_sessions
+    from eventide.sources.tables import PAGE_VIEWS
+    from eventide.streaming.sources import signal_end_of_input, stream_table, with_control
+    from eventide.streaming.stateful import panes_stream
+
+    for rule, batch in [("idle", batch_sessions.count_or_idle_sums), ("deadline", batch_sessions.count_or_deadline_sums)]:
+        control = os.path.join(scratch, f"control_{rule}")
+        views = with_control(spark, stream_table(spark, small_root, "page_views"), control)
+        signal_end_of_input(spark, control, PAGE_VIEWS, "start_ts")
+        views = views.withColumn("uuid", F.col("user.uuid"))
+        got = run_to_table(spark, panes_stream(views, "uuid", ["arrival_ts", "seq"], "start_ts", dwell_ms(),
+                                               rule=rule), os.path.join(scratch, rule))
+        got = got.where(F.col("uuid").isNotNull())
+        assert sorted(spark_rows(got), key=repr) == sorted(spark_rows(batch(spark, small_root)), key=repr), rule
