@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from eventide.functions import dwell_ms
+from eventide.functions import dwell_ms, epoch_window_start
 from eventide.session import work_path
 from eventide.streaming.runner import run_available
 from eventide.streaming.sources import stream_table
@@ -434,3 +434,49 @@ def panes_stream(stream: DataFrame, key: str, order: Sequence[str], ts: str, val
     schema = f"{key} {key_type}, pane_no bigint, first_start timestamp, views bigint, total_dwell_ms bigint"
     return map_with_state(rows, [key], pane_state(n, limit_us, rule, key), schema, PANE_STATE, "append",
                           GroupStateTimeout.EventTimeTimeout)
+
+
+WINDOW_PANE_STATE = "pending bigint, known bigint, total bigint, pane_no bigint, end_us bigint"
+
+
+def window_pane_state(n: int, key_name: str):
+    """State function per (key, window): a pane every ``n`` rows, and the
+    remainder when the watermark passes the window's end (event-time timeout)."""
+    def fn(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        pending, known, total, pane_no, end_us = state.get if state.exists else (0, 0, 0, 0, None)
+        out = []
+        if state.hasTimedOut:
+            if pending:
+                out.append((key[0], key[1], pane_no + 1, pending, total if known else None))
+            state.remove()
+        else:
+            rows = pd.concat(list(chunks), ignore_index=True).sort_values(["_t", "_o1", "_o2"], kind="stable")
+            end_us = int(rows["_end"].iloc[0])
+            for d in rows["_d"].tolist():
+                pending += 1
+                if not pd.isna(d):
+                    known += 1
+                    total += int(d)
+                if pending == n:
+                    pane_no += 1
+                    out.append((key[0], key[1], pane_no, pending, total if known else None))
+                    pending, known, total = 0, 0, 0
+            state.update((pending, known, total, pane_no, end_us))
+            state.setTimeoutTimestamp(end_us // 1000)
+        yield pd.DataFrame.from_records(out, columns=[key_name, "window_start", "pane_no", "views",
+                                                      "total_dwell_ms"])
+    return fn
+
+
+def window_panes_stream(stream: DataFrame, key: str, order: Sequence[str], ts: str, value, size_us: int,
+                        n: int = 3, delay: str = "0 seconds") -> DataFrame:
+    """Panes of ``n`` rows inside each tumbling event-time window per key, the rest at window end."""
+    start = epoch_window_start(ts, size_us)
+    rows = stream.withWatermark(ts, delay).select(
+        F.col(key), start.alias("window_start"), F.col(ts), F.unix_micros(ts).alias("_t"),
+        (F.unix_micros(start) + F.lit(size_us)).alias("_end"),
+        F.col(order[0]).alias("_o1"), F.col(order[1]).alias("_o2"), value.alias("_d"))
+    key_type = stream.schema[key].dataType.simpleString()
+    schema = f"{key} {key_type}, window_start timestamp, pane_no bigint, views bigint, total_dwell_ms bigint"
+    return map_with_state(rows, [key, "window_start"], window_pane_state(n, key), schema, WINDOW_PANE_STATE,
+                          "append", GroupStateTimeout.EventTimeTimeout)

@@ -249,3 +249,19 @@ def test_panes_on_a_stream(spark, small_root, scratch):
                                                rule=rule), os.path.join(scratch, rule))
         got = got.where(F.col("uuid").isNotNull())
         assert sorted(spark_rows(got), key=repr) == sorted(spark_rows(batch(spark, small_root)), key=repr), rule
+
+
+def test_window_panes_on_a_stream(spark, small_root, scratch):
+    from eventide.plans import arrival
+    from eventide.sources.tables import PAGE_VIEWS
+    from eventide.streaming.sources import signal_end_of_input, stream_table, with_control
+    from eventide.streaming.stateful import window_panes_stream
+
+    control = os.path.join(scratch, "control")
+    views = with_control(spark, stream_table(spark, small_root, "page_views"), control)
+    signal_end_of_input(spark, control, PAGE_VIEWS, "start_ts")
+    got = run_to_table(spark, window_panes_stream(views, "section", ["arrival_ts", "seq"], "start_ts", dwell_ms(),
+                                                  10_000_000), os.path.join(scratch, "panes"))
+    got = got.where(F.col("section").isNotNull())
+    want = arrival.count_or_window_end_panes(spark, small_root)
+    assert sorted(spark_rows(got), key=repr) == sorted(spark_rows(want), key=repr)
