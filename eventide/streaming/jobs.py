@@ -107,14 +107,14 @@ def union_feed_windows_job(spark: SparkSession, root: str, out: str | None = Non
 
 # ---------------------------------------------------------------- updating totals
 
-def _latest_per_key(log: DataFrame, keys: list[str]) -> DataFrame:
+def latest_per_key(log: DataFrame, keys: list[str]) -> DataFrame:
     """Latest row per key of a change log written batch by batch."""
     cols = [c for c in log.columns if c not in keys and c != "batch_id"]
     latest = F.max_by(F.struct(*cols), F.col("batch_id"))
     return log.groupBy(*keys).agg(latest.alias("_r")).select(*keys, *[F.col(f"_r.{c}").alias(c) for c in cols])
 
 
-def _write_changes(path: str, fmt: str = "parquet", **options: str):
+def write_changes(path: str, fmt: str = "parquet", **options: str):
     """foreachBatch writer: each batch's updated rows go to ``batch_id=<id>``;
     a replayed batch overwrites its own folder, so replays never double count."""
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -137,9 +137,9 @@ def streaming_topic_totals_job(spark: SparkSession, root: str, out: str | None =
                sum(unix_millis(end_ts) - unix_millis(start_ts)) AS total_dwell_ms
         FROM page_view_stream
         GROUP BY page_id, section, topic""")
-    writer = totals.writeStream.outputMode("update").foreachBatch(_write_changes(f"{out}/changes"))
+    writer = totals.writeStream.outputMode("update").foreachBatch(write_changes(f"{out}/changes"))
     run_available(writer, f"{out}/checkpoint")
-    return _latest_per_key(spark.read.parquet(f"{out}/changes"), ["page_id", "section", "topic"])
+    return latest_per_key(spark.read.parquet(f"{out}/changes"), ["page_id", "section", "topic"])
 
 
 HASHTAG_SCHEMA = T.StructType([T.StructField("hour", T.StringType()), T.StructField("tag", T.StringType()),
@@ -154,12 +154,12 @@ def streaming_hashtag_counts_job(spark: SparkSession, root: str, out: str | None
     counts = hashtag_lines(_source(spark, root, "tag_posts", source, files_per_trigger)).groupBy("hour", "tag") \
         .agg(F.count(F.lit(1)).alias("n"))
     writer = counts.writeStream.outputMode("update").foreachBatch(
-        _write_changes(f"{out}/changes", "csv", sep="|", ignoreLeadingWhiteSpace="false",
+        write_changes(f"{out}/changes", "csv", sep="|", ignoreLeadingWhiteSpace="false",
                        ignoreTrailingWhiteSpace="false"))
     run_available(writer, f"{out}/checkpoint")
     log = (spark.read.schema(HASHTAG_SCHEMA).option("sep", "|").option("ignoreLeadingWhiteSpace", "false")
            .option("ignoreTrailingWhiteSpace", "false").csv(f"{out}/changes"))
-    return _latest_per_key(log, ["hour", "tag"])
+    return latest_per_key(log, ["hour", "tag"])
 
 
 # ---------------------------------------------------------------- filters and routing

@@ -265,3 +265,20 @@ def test_window_panes_on_a_stream(spark, small_root, scratch):
     got = got.where(F.col("section").isNotNull())
     want = arrival.count_or_window_end_panes(spark, small_root)
     assert sorted(spark_rows(got), key=repr) == sorted(spark_rows(want), key=repr)
+
+
+def test_late_updates_stream_settles_on_batch_totals(spark, small_root, scratch):
+    from eventide.streaming import jobs as stream_jobs
+    from eventide.streaming.runner import run_available
+    from eventide.streaming.sources import stream_table
+    from eventide.streaming.windows import late_updates_stream
+
+    views = stream_table(spark, small_root, "page_views")
+    updates = late_updates_stream(views, ["feed_id"], "start_ts", "1 hour", 600, 1800)
+    out = os.path.join(scratch, "late")
+    run_available(updates.writeStream.outputMode("update").foreachBatch(
+        stream_jobs.write_changes(f"{out}/changes")), f"{out}/checkpoint")
+    got = stream_jobs.latest_per_key(spark.read.parquet(f"{out}/changes"), ["feed_id", "window_start"])
+    want = W.window_sum(page_views(spark, small_root), ["feed_id"], "start_ts", "1 hour")
+    cols = ["feed_id", "window_start", "window_end", "views", "total_dwell_ms"]
+    assert sorted(spark_rows(got.select(*cols)), key=repr) == sorted(spark_rows(want.select(*cols)), key=repr)
