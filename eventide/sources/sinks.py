@@ -11,12 +11,15 @@ from pyspark.sql import types as T
 from eventide.functions import format_compact_ts, ip_bucket
 
 
+NULL_TEXT = "\\N"
+
+
 def write_delimited(df: DataFrame, path: str, sep: str = "|", header: bool = False) -> None:
     """Delimited text, overwriting ``path``. Values are written as they are:
-    surrounding spaces are kept, nulls become empty fields and empty strings
-    are quoted."""
+    surrounding spaces are kept, nulls are written as ``\\N`` and empty
+    strings as an empty quoted field, so the two stay apart when read back."""
     (df.write.mode("overwrite")
-     .option("sep", sep).option("header", str(header).lower())
+     .option("sep", sep).option("header", str(header).lower()).option("nullValue", NULL_TEXT)
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
      .csv(path))
 
@@ -25,6 +28,7 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: st
                    header: bool = False) -> DataFrame:
     """Read back what :func:`write_delimited` wrote, with a fixed schema."""
     return (spark.read.schema(schema).option("sep", sep).option("header", str(header).lower())
+            .option("nullValue", NULL_TEXT).option("emptyValue", "")
             .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
             .option("mode", "FAILFAST").csv(path))
 

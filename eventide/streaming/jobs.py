@@ -19,6 +19,7 @@ from eventide.operators import rules as K
 from eventide.operators import windows as W
 from eventide.plans.text import hashtag_lines
 from eventide.session import work_path
+from eventide.sources.sinks import NULL_TEXT
 from eventide.sources.tables import PAGE_VIEWS, SCHEMAS, read_table
 from eventide.streaming.runner import run_available
 from eventide.streaming.sources import (
@@ -155,10 +156,11 @@ def streaming_hashtag_counts_job(spark: SparkSession, root: str, out: str | None
         .agg(F.count(F.lit(1)).alias("n"))
     writer = counts.writeStream.outputMode("update").foreachBatch(
         write_changes(f"{out}/changes", "csv", sep="|", ignoreLeadingWhiteSpace="false",
-                       ignoreTrailingWhiteSpace="false"))
+                      ignoreTrailingWhiteSpace="false", nullValue=NULL_TEXT))
     run_available(writer, f"{out}/checkpoint")
     log = (spark.read.schema(HASHTAG_SCHEMA).option("sep", "|").option("ignoreLeadingWhiteSpace", "false")
-           .option("ignoreTrailingWhiteSpace", "false").csv(f"{out}/changes"))
+           .option("ignoreTrailingWhiteSpace", "false").option("nullValue", NULL_TEXT).option("emptyValue", "")
+           .csv(f"{out}/changes"))
     return latest_per_key(log, ["hour", "tag"])
 
 
