@@ -235,11 +235,6 @@ def processing_time_windows_job(spark: SparkSession, root: str, out: str | None
                          W.ids_of(F.col("_m")).alias("event_ids"), "views", "total_dwell_ms")
 
 
-__all__ = [
-    "feed_window_report_job", "processing_time_windows_job", "sensor_rule_alerts_job",
-    "stream_long_reads_job", "streaming_hashtag_counts_job", "streaming_topic_totals_job",
-    "union_feed_windows_job", "window_report_stream",
-]
 
 
 # ---------------------------------------------------------------- running sums
