@@ -112,12 +112,24 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 
+def use_utc(spark: SparkSession) -> None:
+    """Make the session evaluate dates, hours and time texts in UTC."""
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read table ``name`` stored under ``root`` with its fixed schema."""
+    """Read table ``name`` stored under ``root`` with its fixed schema.
+
+    All stored times are UTC instants and the jobs' days, hours and
+    ``yyyyMMddHHmmss`` texts are UTC too, so the session time zone is set to
+    UTC here.
+    """
+    use_utc(spark)
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])

@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from eventide.sources.tables import SCHEMAS
+from eventide.sources.tables import SCHEMAS, use_utc
 
 # Far beyond any real event, yet inside the range of pandas nanosecond timestamps.
 END_OF_INPUT_TIME = dt.datetime(2200, 1, 1, tzinfo=dt.timezone.utc)
@@ -28,6 +28,7 @@ def stream_table(spark: SparkSession, root: str, name: str, files_per_trigger: i
     The stream takes ``<name>.parquet`` and any later file ``<name>-<part>.parquet``
     that lands beside it.
     """
+    use_utc(spark)
     reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}{{,-*}}.parquet")
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
