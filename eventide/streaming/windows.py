@@ -90,3 +90,61 @@ def variable_slide_windows_stream(stream: DataFrame, keys: Sequence[str] = ("sec
         *W.dwell_aggs(), W.member_list(W.ARRIVAL_ORDER, "event_id").alias("_members"))
     return out.select("window_start", "window_end", *keys, W.ids_of(F.col("_members")).alias("event_ids"),
                       "views", "total_dwell_ms")
+
+
+def window_join_stream(left: DataFrame, right: DataFrame, keys: Sequence[str], left_ts: str, right_ts: str,
+                       size: str, delay: str = "0 seconds") -> DataFrame:
+    """Stream-stream join of rows with equal keys in the same tumbling window.
+
+    Both sides carry a watermark and join on ``(keys, window)``; the window
+    equality bounds how long Spark keeps each side's rows in state.
+    """
+    lw = left.withWatermark(left_ts, delay).withColumn("_w", F.window(left_ts, size))
+    rw = right.withWatermark(right_ts, delay).withColumn("_w", F.window(right_ts, size))
+    joined = lw.join(rw, [*keys, "_w"])
+    return joined.withColumn("window_start", F.col("_w.start")).drop("_w")
+
+
+def machine_window_join_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Temperature and pressure streams of the machines joined per machine and one-second window."""
+    out = out or work_path(spark, "machine_window_join")
+    readings = stream_table(spark, root, "machine_readings")
+    temp = readings.where(F.col("sensor_type") == "temperature").select(
+        "machine", F.col("reading_id").alias("temp_reading_id"), F.col("value").alias("temperature"),
+        F.col("ts").alias("_tts"))
+    pres = stream_table(spark, root, "machine_readings").where(F.col("sensor_type") == "pressure").select(
+        "machine", F.col("reading_id").alias("pressure_reading_id"), F.col("value").alias("pressure"),
+        F.col("ts").alias("_pts"))
+    pairs = window_join_stream(temp, pres, ["machine"], "_tts", "_pts", "1 second").select(
+        "machine", "window_start", "temp_reading_id", "pressure_reading_id", "temperature", "pressure")
+    run_available(pairs.writeStream.format("parquet").option("path", f"{out}/pairs").outputMode("append"),
+                  f"{out}/checkpoint")
+    return spark.read.parquet(f"{out}/pairs")
+
+
+def window_rollup_stream(views: DataFrame, size: str = "10 seconds", delay: str = "2 seconds") -> DataFrame:
+    """Chained stream aggregation: sub-section window reports, then their merge
+    into section reports, each stage in append mode on the window's event time."""
+    first = views.withWatermark("start_ts", delay).groupBy(
+        F.window("start_ts", size).alias("_w"), "section", "sub_section").agg(
+        *W.dwell_aggs(), W.member_list().alias("_members"))
+    second = first.groupBy(F.window(F.window_time("_w"), size).alias("_w2"), "section").agg(
+        F.array_sort(F.flatten(F.collect_list("_members"))).alias("_m"),
+        F.sum("views").alias("views"), F.sum("total_dwell_ms").alias("total_dwell_ms"))
+    return second.select("section", F.col("_w2.start").alias("window_start"),
+                         F.col("_w2.end").alias("window_end"), W.ids_of(F.col("_m")).alias("event_ids"),
+                         "views", "total_dwell_ms")
+
+
+def reassemble_events_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Two projections of the view stream joined back on event id within 100 ms windows."""
+    out = out or work_path(spark, "reassemble_events")
+    left = stream_table(spark, root, "page_views").select("event_id", "page_id", "section",
+                                                          F.col("start_ts").alias("_lts"))
+    right = stream_table(spark, root, "page_views").select("event_id", "sub_section", "topic", "end_ts",
+                                                           F.col("start_ts").alias("_rts"))
+    joined = window_join_stream(left, right, ["event_id"], "_lts", "_rts", "100 milliseconds").select(
+        "event_id", "page_id", "section", "sub_section", "topic", F.col("_lts").alias("start_ts"), "end_ts")
+    run_available(joined.writeStream.format("parquet").option("path", f"{out}/rows").outputMode("append"),
+                  f"{out}/checkpoint")
+    return spark.read.parquet(f"{out}/rows")

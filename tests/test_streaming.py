@@ -282,3 +282,30 @@ def test_late_updates_stream_settles_on_batch_totals(spark, small_root, scratch)
     want = W.window_sum(page_views(spark, small_root), ["feed_id"], "start_ts", "1 hour")
     cols = ["feed_id", "window_start", "window_end", "views", "total_dwell_ms"]
     assert sorted(spark_rows(got.select(*cols)), key=repr) == sorted(spark_rows(want.select(*cols)), key=repr)
+
+
+def test_stream_window_join_and_chained_rollup(spark, small_root, scratch):
+    from eventide.plans import sensors
+    from eventide.plans import windows as batch_windows
+    from eventide.sources.tables import PAGE_VIEWS
+    from eventide.streaming import windows as SW
+    from eventide.streaming.sources import signal_end_of_input, stream_table, with_control
+
+    got = SW.machine_window_join_job(spark, small_root, out=os.path.join(scratch, "join"))
+    assert sorted(spark_rows(got), key=repr) == sorted(spark_rows(sensors.machine_window_join(spark, small_root)),
+                                                       key=repr)
+    control = os.path.join(scratch, "control")
+    views = with_control(spark, stream_table(spark, small_root, "page_views"), control)
+    signal_end_of_input(spark, control, PAGE_VIEWS, "start_ts")
+    rolled = run_to_table(spark, SW.window_rollup_stream(views), os.path.join(scratch, "rollup"))
+    rolled = rolled.where(F.col("section").isNotNull())
+    want = batch_windows.window_rollup(spark, small_root)
+    assert sorted(spark_rows(rolled), key=repr) == sorted(spark_rows(want), key=repr)
+
+
+def test_reassemble_events_stream(spark, small_root, scratch):
+    from eventide.plans import sensors
+    from eventide.streaming import windows as SW
+    got = SW.reassemble_events_job(spark, small_root, out=os.path.join(scratch, "re"))
+    assert sorted(spark_rows(got), key=repr) == sorted(spark_rows(sensors.reassemble_events(spark, small_root)),
+                                                       key=repr)
