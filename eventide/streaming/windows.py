@@ -97,10 +97,14 @@ def window_join_stream(left: DataFrame, right: DataFrame, keys: Sequence[str], l
     """Stream-stream join of rows with equal keys in the same tumbling window.
 
     Both sides carry a watermark and join on ``(keys, window)``; the window
-    equality bounds how long Spark keeps each side's rows in state.
+    equality bounds how long Spark keeps each side's rows in state. The window
+    becomes each side's only event-time column; the original times come back
+    as ``<ts>_us`` microseconds.
     """
-    lw = left.withWatermark(left_ts, delay).withColumn("_w", F.window(left_ts, size))
-    rw = right.withWatermark(right_ts, delay).withColumn("_w", F.window(right_ts, size))
+    lw = (left.withWatermark(left_ts, delay).withColumn("_w", F.window(left_ts, size))
+          .withColumn(f"{left_ts}_us", F.unix_micros(left_ts)).drop(left_ts))
+    rw = (right.withWatermark(right_ts, delay).withColumn("_w", F.window(right_ts, size))
+          .withColumn(f"{right_ts}_us", F.unix_micros(right_ts)).drop(right_ts))
     joined = lw.join(rw, [*keys, "_w"])
     return joined.withColumn("window_start", F.col("_w.start")).drop("_w")
 
@@ -144,7 +148,8 @@ def reassemble_events_job(spark: SparkSession, root: str, out: str | None = None
     right = stream_table(spark, root, "page_views").select("event_id", "sub_section", "topic", "end_ts",
                                                            F.col("start_ts").alias("_rts"))
     joined = window_join_stream(left, right, ["event_id"], "_lts", "_rts", "100 milliseconds").select(
-        "event_id", "page_id", "section", "sub_section", "topic", F.col("_lts").alias("start_ts"), "end_ts")
+        "event_id", "page_id", "section", "sub_section", "topic",
+        F.timestamp_micros("_lts_us").alias("start_ts"), "end_ts")
     run_available(joined.writeStream.format("parquet").option("path", f"{out}/rows").outputMode("append"),
                   f"{out}/checkpoint")
     return spark.read.parquet(f"{out}/rows")
