@@ -10,27 +10,28 @@ from eventide.functions import dwell_ms, epoch_window_start
 from eventide.operators import counting as C
 from eventide.operators import lateness as L
 from eventide.operators import ordered as O
-from eventide.session import work_path
+from eventide.session import scan_bucket_seconds, work_path
 from eventide.sources.tables import page_views, read_table
 
 ARRIVAL = ["arrival_ts", "seq"]
 MINUTE_US = 60_000_000
 
 
-def _arrival_bucket(seconds: int = 60):
-    return O.time_bucket("arrival_ts", seconds)
+def _arrival_bucket(spark: SparkSession):
+    return O.time_bucket("arrival_ts", scan_bucket_seconds(spark))
 
 
 def running_dwell_sum(spark: SparkSession, root: str) -> DataFrame:
     """Cumulative dwell per section, one output per view in arrival order."""
     views = page_views(spark, root).select("seq", "section", "arrival_ts", dwell_ms().alias("_d"))
-    out = O.running_sum(views, ["section"], ARRIVAL, F.col("_d"), _arrival_bucket(), "running_dwell_ms")
+    out = O.running_sum(views, ["section"], ARRIVAL, F.col("_d"), _arrival_bucket(spark),
+                        "running_dwell_ms")
     return out.select("seq", "section", "running_dwell_ms")
 
 
 def _numbered_sections(spark: SparkSession, root: str) -> DataFrame:
     views = page_views(spark, root).select("section", "arrival_ts", "seq", dwell_ms().alias("_d"))
-    return O.row_number(views, ["section"], ARRIVAL, _arrival_bucket(), "_rn")
+    return O.row_number(views, ["section"], ARRIVAL, _arrival_bucket(spark), "_rn")
 
 
 def count_window_sums(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
@@ -58,7 +59,8 @@ def classify_lateness(spark: SparkSession, root: str) -> DataFrame:
     """Each view labelled on_time, late or dropped for its hour window (per-source progress,
     10 minutes delay, 30 minutes allowed lateness)."""
     labelled = L.classify_lateness(page_views(spark, root).select("seq", "event_id", "feed_id",
-                                                                  "start_ts", "arrival_ts"))
+                                                                  "start_ts", "arrival_ts"),
+                                   bucket_seconds=scan_bucket_seconds(spark))
     return labelled.select("seq", "event_id", "feed_id", "window_start", "status")
 
 
@@ -72,7 +74,7 @@ def late_row_report(spark: SparkSession, root: str, out: str | None = None) -> D
     returned as read back.
     """
     out = out or work_path(spark, "late_row_report")
-    labelled = L.classify_lateness(page_views(spark, root))
+    labelled = L.classify_lateness(page_views(spark, root), bucket_seconds=scan_bucket_seconds(spark))
     labelled.write.mode("overwrite").partitionBy("status").parquet(f"{out}/labelled")
     stored = spark.read.parquet(f"{out}/labelled")
     counts = stored.groupBy("feed_id", "window_start", "status").agg(F.count(F.lit(1)).alias("rows"))
@@ -88,7 +90,7 @@ def dropped_rows(spark: SparkSession, report_folder: str) -> DataFrame:
 def late_window_updates(spark: SparkSession, root: str) -> DataFrame:
     """Every firing of every (source, hour window): on-time firing, then one per late row."""
     views = page_views(spark, root).select("feed_id", "start_ts", "end_ts", "arrival_ts", "seq")
-    labelled = L.classify_lateness(views)
+    labelled = L.classify_lateness(views, bucket_seconds=scan_bucket_seconds(spark))
     firings = L.window_firings(labelled, "feed_id", ARRIVAL, dwell_ms())
     return firings.select("feed_id", "window_start", "emission_no", "views", "total_dwell_ms")
 
@@ -97,7 +99,7 @@ def marker_progress(spark: SparkSession, root: str, size_us: int = MINUTE_US) ->
     """Progress moved only by marker views; each view on time or late against it."""
     views = page_views(spark, root).select("seq", "feed_id", "start_ts", "arrival_ts", "is_marker")
     marked = F.when(F.coalesce(F.col("is_marker"), F.lit(False)), F.col("start_ts"))
-    out = L.with_progress(views, "feed_id", ARRIVAL, marked, "progress_ts", _arrival_bucket())
+    out = L.with_progress(views, "feed_id", ARRIVAL, marked, "progress_ts", _arrival_bucket(spark))
     e = L.window_last_instant_us("start_ts", size_us)
     on_time = F.col("progress_ts").isNull() | (F.unix_micros("progress_ts") < e)
     return out.select("seq", "feed_id", "progress_ts", on_time.alias("on_time"))
@@ -106,7 +108,7 @@ def marker_progress(spark: SparkSession, root: str, size_us: int = MINUTE_US) ->
 def periodic_progress(spark: SparkSession, root: str, n: int = 5, size_us: int = MINUTE_US) -> DataFrame:
     """Progress moved at every ``n``-th row of a source to the maximum start so far."""
     views = page_views(spark, root).select("seq", "feed_id", "start_ts", "arrival_ts")
-    numbered = O.row_number(views, ["feed_id"], ARRIVAL, _arrival_bucket(), "_rn")
+    numbered = O.row_number(views, ["feed_id"], ARRIVAL, _arrival_bucket(spark), "_rn")
     numbered = numbered.withColumn("_blk", F.floor((F.col("_rn") - 1) / n).cast("long"))
     blocks = numbered.groupBy("feed_id", "_blk").agg(F.max("start_ts").alias("_bmax"),
                                                       F.min("arrival_ts").alias("_first_arrival"))
@@ -128,7 +130,7 @@ def flag_stale_rows(spark: SparkSession, root: str, lag_seconds: int = 5) -> Dat
 def flag_out_of_order(spark: SparkSession, root: str) -> DataFrame:
     """Views older than one the same source delivered before them."""
     views = page_views(spark, root).select("seq", "feed_id", "event_id", "start_ts", "arrival_ts")
-    out = L.with_progress(views, "feed_id", ARRIVAL, F.col("start_ts"), "_pmax", _arrival_bucket())
+    out = L.with_progress(views, "feed_id", ARRIVAL, F.col("start_ts"), "_pmax", _arrival_bucket(spark))
     flag = F.coalesce(F.col("start_ts") < F.col("_pmax"), F.lit(False))
     return out.select("seq", "feed_id", "event_id", flag.alias("out_of_order"))
 

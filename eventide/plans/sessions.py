@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from eventide.functions import dwell_ms
 from eventide.operators.panes import deadline_panes, idle_panes
 from eventide.operators.sessions import with_gap_session
-from eventide.session import work_path
+from eventide.session import pane_chunk_seconds, work_path
 from eventide.sources.tables import page_views, read_table
 
 SECOND_US = 1_000_000
@@ -81,7 +81,7 @@ def count_or_idle_sums(spark: SparkSession, root: str, n: int = 3, idle_seconds:
     views = page_views(spark, root).select(F.col("user.uuid").alias("uuid"), "start_ts", "arrival_ts",
                                            "seq", dwell_ms().alias("dwell_ms"))
     panes = idle_panes(views, "uuid", ["start_ts", "arrival_ts", "seq"], "start_ts", n,
-                       idle_seconds * SECOND_US, keep=["_t", "dwell_ms"])
+                       idle_seconds * SECOND_US, pane_chunk_seconds(spark), keep=["_t", "dwell_ms"])
     return _pane_totals(panes)
 
 
@@ -97,5 +97,5 @@ def count_or_deadline_sums(spark: SparkSession, root: str, n: int = 3, deadline_
     views = page_views(spark, root).select(F.col("user.uuid").alias("uuid"), "start_ts", "arrival_ts", "seq",
                                            dwell_ms().alias("dwell_ms"))
     panes = deadline_panes(views, "uuid", ["start_ts", "arrival_ts", "seq"], "start_ts", n,
-                           deadline_seconds * SECOND_US, keep=["_t", "dwell_ms"])
+                           deadline_seconds * SECOND_US, pane_chunk_seconds(spark), keep=["_t", "dwell_ms"])
     return _pane_totals(panes)

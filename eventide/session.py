@@ -68,3 +68,13 @@ def _conf(spark: SparkSession, key: str) -> str | None:
         return value
     value = spark.sparkContext.getConf().get(key, None)
     return value or None
+
+
+def scan_bucket_seconds(spark: SparkSession, default: int = 60) -> int:
+    """Width of the time buckets of the ordered scans (``eventide.scan.bucketSeconds``)."""
+    return int(spark.conf.get("eventide.scan.bucketSeconds", str(default)))
+
+
+def pane_chunk_seconds(spark: SparkSession, default: int = 60) -> int:
+    """Width of the chunks of the pane scans (``eventide.scan.chunkSeconds``)."""
+    return int(spark.conf.get("eventide.scan.chunkSeconds", str(default)))
