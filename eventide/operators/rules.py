@@ -22,12 +22,19 @@ def alert_status(value: Column, threshold: Column, below: bool = True) -> Column
     return F.when(value.isNull(), F.lit(None).cast("string")).when(hit, F.lit("ALERT")).otherwise(F.lit("NORMAL"))
 
 
-def threshold_alerts(readings: DataFrame) -> DataFrame:
-    """Each reading against the fixed threshold of its type (exact type match)."""
-    threshold = F.when(F.col("sensor_type") == "temperature", F.lit(TEMPERATURE_THRESHOLD)) \
-        .otherwise(F.lit(OTHER_THRESHOLD)).cast("int")
-    return readings.select("*", threshold.alias("threshold")).withColumn(
-        "status", alert_status(F.col("value"), F.col("threshold")))
+def threshold_alerts(readings: DataFrame, thresholds: dict[str, int] | None = None,
+                     default: int = OTHER_THRESHOLD, below: bool = True) -> DataFrame:
+    """Each reading against the fixed threshold of its type (exact type match).
+
+    ``thresholds`` maps sensor types to thresholds (default: temperature 45);
+    every other type gets ``default``.
+    """
+    table = {"temperature": TEMPERATURE_THRESHOLD} if thresholds is None else thresholds
+    threshold = F.lit(default)
+    for kind, value in table.items():
+        threshold = F.when(F.col("sensor_type") == kind, F.lit(value)).otherwise(threshold)
+    return readings.select("*", threshold.cast("int").alias("threshold")).withColumn(
+        "status", alert_status(F.col("value"), F.col("threshold"), below))
 
 
 def rule_ranges(rules: DataFrame, key: str = "sensor_type", start: str = "valid_from") -> DataFrame:
@@ -38,7 +45,7 @@ def rule_ranges(rules: DataFrame, key: str = "sensor_type", start: str = "valid_
 
 def apply_rules(readings: DataFrame, rules: DataFrame, key: str = "sensor_type", ts: str = "ts",
                 order: str = "reading_id", broadcast_limit: int = BROADCAST_RULES_LIMIT,
-                bucket_seconds: int = 3600) -> DataFrame:
+                bucket_seconds: int = 3600, below: bool = True) -> DataFrame:
     """Attach the rule in force at each reading (same type, latest ``valid_from <= ts``)
     and its status: NORULE before the first rule, else ALERT below the threshold.
 
@@ -51,7 +58,7 @@ def apply_rules(readings: DataFrame, rules: DataFrame, key: str = "sensor_type",
     """
     rule_cols = rules.select(key, "rule_id", "threshold", "valid_from")
     status = F.when(F.col("rule_id").isNull(), F.lit("NORULE")).otherwise(
-        alert_status(F.col("value"), F.col("threshold")))
+        alert_status(F.col("value"), F.col("threshold"), below))
     if rule_cols.count() <= broadcast_limit:
         r = rule_ranges(rule_cols, key).select(
             F.col(key).alias("_rk"), "rule_id", "threshold", F.col("valid_from").alias("_from"), "_valid_to")

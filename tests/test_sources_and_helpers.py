@@ -57,3 +57,13 @@ def test_rebalance(spark):
     assert rebalance(df, 7).rdd.getNumPartitions() == 7
     sizes = rebalance(df, 4, ["id"]).groupBy(F.spark_partition_id()).count().collect()
     assert len(sizes) == 4 and sum(r[1] for r in sizes) == 1000
+
+
+def test_threshold_table_and_direction(spark):
+    from eventide.operators.rules import threshold_alerts
+    df = spark.createDataFrame([("humidity", 30.0), ("temperature", 50.0), ("vibration", None)],
+                               "sensor_type string, value double")
+    got = [(r.threshold, r.status) for r in threshold_alerts(df, {"humidity": 40}, 100, below=False).collect()]
+    assert got == [(40, "NORMAL"), (100, "NORMAL"), (100, None)]
+    got = [(r.threshold, r.status) for r in threshold_alerts(df).collect()]
+    assert got == [(450, "ALERT"), (45, "NORMAL"), (450, None)]
