@@ -105,11 +105,18 @@ def marker_progress(spark: SparkSession, root: str, size_us: int = MINUTE_US) ->
     return out.select("seq", "feed_id", "progress_ts", on_time.alias("on_time"))
 
 
-def periodic_progress(spark: SparkSession, root: str, n: int = 5, size_us: int = MINUTE_US) -> DataFrame:
-    """Progress moved at every ``n``-th row of a source to the maximum start so far."""
+def periodic_progress(spark: SparkSession, root: str, n: int = 5, size_us: int = MINUTE_US,
+                      first_number: int = 1) -> DataFrame:
+    """Progress moved at every ``n``-th row of a source to the maximum start so far.
+
+    Rows are numbered from ``first_number`` in arrival order (1 as a serial
+    source counts, 0 as parallel sources do); progress moves after each row
+    whose number is a multiple of ``n``.
+    """
     views = page_views(spark, root).select("seq", "feed_id", "start_ts", "arrival_ts")
     numbered = O.row_number(views, ["feed_id"], ARRIVAL, _arrival_bucket(spark), "_rn")
-    numbered = numbered.withColumn("_blk", F.floor((F.col("_rn") - 1) / n).cast("long"))
+    number = F.col("_rn") - 1 + F.lit(first_number)
+    numbered = numbered.withColumn("_blk", F.floor((number - 1) / n).cast("long"))
     blocks = numbered.groupBy("feed_id", "_blk").agg(F.max("start_ts").alias("_bmax"),
                                                       F.min("arrival_ts").alias("_first_arrival"))
     blocks = O.prior_max(blocks, ["feed_id"], ["_blk"], F.col("_bmax"),

@@ -84,3 +84,21 @@ def test_late_window_updates_match_replay(spark, dataset):
         (F.unix_millis("end_ts") - F.unix_millis("start_ts")).alias("dwell")).toPandas()
     want = replay_firings(views, 3_600_000_000, 600_000_000, 1_800_000_000)
     assert got == want
+
+
+def test_periodic_progress_numbering_from_zero(spark, small_root):
+    views = spark.read.parquet(f"{small_root}/page_views.parquet").select(
+        "seq", "feed_id", F.unix_micros("start_ts").alias("t"), "arrival_ts").toPandas()
+    views = views.sort_values(["arrival_ts", "seq"], kind="stable")
+    want = []
+    for feed, rows in views.groupby("feed_id"):
+        progress, top = None, None
+        for number, r in enumerate(rows.itertuples(index=False)):
+            end = r.t - r.t % 60_000_000 + 60_000_000 - 1000
+            want.append((int(r.seq), int(feed), progress, progress is None or progress < end))
+            top = r.t if top is None else max(top, r.t)
+            if number % 5 == 0:
+                progress = top
+    got = arrival.periodic_progress(spark, small_root, first_number=0).select(
+        "seq", "feed_id", F.unix_micros("progress_ts").alias("p"), "on_time").collect()
+    assert sorted((tuple(r) for r in got), key=repr) == sorted(want, key=repr)
