@@ -109,7 +109,8 @@ def reduce_groups(df: DataFrame, keys: Sequence[str], fn: Callable[[Frame], Fram
                   split_by: Column | None = None) -> DataFrame:
     """Apply ``fn`` to each group of ``keys``, its rows sorted by ``order``.
 
-    With ``split_by`` (a column that does not decrease along ``order``, such
+    ``fn`` returns a pandas DataFrame or a list of row tuples in ``schema``
+    order. With ``split_by`` (a column that does not decrease along ``order``, such
     as a time bucket) each group is first reduced slice by slice, and the
     slices' outputs, in slice order, are reduced again per group. That needs
     ``fn`` to be a reduction whose output rows have the input's columns (sums,
@@ -127,11 +128,13 @@ def reduce_groups(df: DataFrame, keys: Sequence[str], fn: Callable[[Frame], Fram
     else:
         slice_schema = f"{schema}, _slice bigint"
 
-    def first(key: tuple, rows: Frame) -> Frame:
+    def first(key: tuple, rows: Frame):
         part = fn(rows.drop(columns=["_slice"]))
-        return part.assign(_slice=int(key[-1]))
+        if isinstance(part, pd.DataFrame):
+            return part.assign(_slice=int(key[-1]))
+        return [(*row, int(key[-1])) for row in part]
 
-    def second(_key: tuple, rows: Frame) -> Frame:
+    def second(_key: tuple, rows: Frame):
         return fn(rows.drop(columns=["_slice"]))
 
     partial = apply_sorted_groups(sliced, [*keys, "_slice"], first, slice_schema, order)

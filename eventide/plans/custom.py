@@ -81,17 +81,15 @@ def map_partitions(spark: SparkSession, root: str) -> DataFrame:
 SECTION_TOTAL_SCHEMA = "section string, sub_section string, views bigint, total_dwell_ms bigint"
 
 
-def section_total(group: pd.DataFrame) -> pd.DataFrame:
+def section_total(group: pd.DataFrame) -> list[tuple]:
     """Example group function: views and total dwell of one (section, sub-section) group.
 
     Its output has its input's columns, so it also reduces its own partial
     results (nulls are skipped; the total is null when no row has a dwell).
     """
     dwell = group["total_dwell_ms"]
-    total = dwell.sum() if dwell.notna().any() else None
-    return pd.DataFrame({"section": group["section"].iloc[:1], "sub_section": group["sub_section"].iloc[:1],
-                         "views": [int(group["views"].sum())],
-                         "total_dwell_ms": pd.array([total], dtype="Int64")})
+    total = int(dwell.sum()) if dwell.notna().any() else None
+    return [(group["section"].iat[0], group["sub_section"].iat[0], int(group["views"].sum()), total)]
 
 
 def reduce_groups(spark: SparkSession, root: str) -> DataFrame:
@@ -110,18 +108,25 @@ def _without_start(group: pd.DataFrame) -> pd.DataFrame:
 
 def section_partials(batch: pd.DataFrame) -> pd.DataFrame:
     """Example combine function: views and dwell per section and sub-section of a batch."""
-    dwell = _dwell_ms(batch)
     frame = pd.DataFrame({"section": batch["section"], "sub_section": batch["sub_section"],
-                          "views": np.ones(len(batch), dtype="int64"), "total_dwell_ms": dwell})
-    return pd.concat([section_total(g) for _, g in frame.groupby(["section", "sub_section"], sort=False)]
-                     or [frame.iloc[:0]], ignore_index=True)
+                          "views": np.ones(len(batch), dtype="int64"), "total_dwell_ms": _dwell_ms(batch)})
+    return section_merge(frame)
+
+
+def section_merge(partials: pd.DataFrame) -> pd.DataFrame:
+    """Example merge function: partial rows to one row per (section, sub-section)."""
+    grouped = partials.groupby(["section", "sub_section"], sort=False, dropna=False)
+    out = grouped.agg(views=("views", "sum"), total_dwell_ms=("total_dwell_ms", lambda d: d.sum(min_count=1)))
+    out = out.reset_index()
+    out["total_dwell_ms"] = out["total_dwell_ms"].astype("Int64")
+    return out[["section", "sub_section", "views", "total_dwell_ms"]]
 
 
 def combine_reduce(spark: SparkSession, root: str) -> DataFrame:
     """A caller's partial aggregate per partition and final merge per key:
     views and dwell per section and sub-section."""
     views = page_views(spark, root).select("section", "sub_section", "start_ts", "end_ts")
-    return U.combine_reduce(views, ["section", "sub_section"], section_partials, section_total,
+    return U.combine_reduce(views, ["section", "sub_section"], section_partials, section_merge,
                             SECTION_TOTAL_SCHEMA)
 
 
