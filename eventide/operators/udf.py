@@ -44,6 +44,15 @@ def map_partitions(df: DataFrame, setup: Callable[[], object],
     return df.mapInPandas(run, schema)
 
 
+def python_partitions(df: DataFrame) -> int:
+    """Partitions for a Python stage: at least the shuffle-partition setting and
+    the cluster's cores. An explicit count is not merged by adaptive
+    execution, which would otherwise pack small inputs into a few Python tasks."""
+    spark = df.sparkSession
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions", "200")),
+               spark.sparkContext.defaultParallelism)
+
+
 def _key_mask(frame: Frame, keys: list[str], values: tuple) -> pd.Series:
     """Rows of ``frame`` whose ``keys`` equal ``values``, nulls matching nulls."""
     mask = pd.Series(True, index=frame.index)
@@ -67,7 +76,7 @@ def apply_sorted_groups(df: DataFrame, keys: Sequence[str], fn: Callable[[tuple,
     """
     keys = list(keys)
     order = list(order)
-    clustered = df.repartition(*keys).sortWithinPartitions(*keys, *order)
+    clustered = df.repartition(python_partitions(df), *keys).sortWithinPartitions(*keys, *order)
     names = (schema if isinstance(schema, T.StructType)
              else df.sparkSession.createDataFrame([], schema).schema).names
 
