@@ -67,3 +67,16 @@ def test_threshold_table_and_direction(spark):
     assert got == [(40, "NORMAL"), (100, "NORMAL"), (100, None)]
     got = [(r.threshold, r.status) for r in threshold_alerts(df).collect()]
     assert got == [(450, "ALERT"), (45, "NORMAL"), (450, None)]
+
+
+def test_rule_lookup_fallback_equals_broadcast(spark, odd_root):
+    from eventide.operators.rules import apply_rules
+    from eventide.sources.tables import read_table
+    from tests.compare import spark_rows
+
+    readings = read_table(spark, odd_root, "machine_readings")
+    rules = read_table(spark, odd_root, "alert_rules")
+    cols = ["reading_id", "machine", "sensor_type", "value", "rule_id", "threshold", "status"]
+    broadcast = apply_rules(readings, rules).select(*cols)
+    merged = apply_rules(readings, rules, broadcast_limit=0).select(*cols)
+    assert sorted(spark_rows(merged), key=repr) == sorted(spark_rows(broadcast), key=repr)
