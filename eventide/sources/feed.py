@@ -21,9 +21,9 @@ def read_feed_lines(spark: SparkSession, path: str, streaming: bool = False,
                     files_per_batch: int | None = None) -> DataFrame:
     """Text files under ``path`` as (file_name, line_no, line); ``line_no`` is 1-based.
 
-    Batch reads keep each file's line numbers by numbering the lines of a
-    file in one task (``wholetext`` off, one file per split). Streams carry
-    the file name and leave the line number null.
+    Batch reads take each file whole (one row per file) and number its lines,
+    so a single file is read by one task and must fit in one row (below 2 GB).
+    Streams carry the file name and leave the line number null.
     """
     if streaming:
         reader = spark.readStream.format("text")
@@ -32,7 +32,7 @@ def read_feed_lines(spark: SparkSession, path: str, streaming: bool = False,
         raw = reader.load(path)
         return raw.select(F.col("_metadata.file_path").alias("file_name"),
                           F.lit(None).cast("long").alias("line_no"), F.col("value").alias("line"))
-    raw = spark.read.option("wholetext", "true").text(path)
+    raw = spark.read.text(path, wholetext=True)
     lines = raw.select(F.col("_metadata.file_path").alias("file_name"),
                        F.posexplode(F.split(F.regexp_replace("value", "\n$", ""), "\n", -1)))
     return lines.select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"),

@@ -48,3 +48,17 @@ def test_every_line_is_ingested_or_quarantined(spark, odd_root, scratch):
 def test_marked_feed_rejects_are_kept(spark, odd_root):
     accepted, rejected = feed.ingest_marked_feed(read_table(spark, odd_root, "feed_lines"))
     assert accepted.count() + rejected.count() == read_table(spark, odd_root, "feed_lines").count()
+
+
+def test_read_feed_lines_numbers_each_file(spark, scratch):
+    folder = os.path.join(scratch, "feed")
+    os.makedirs(folder)
+    # made-up feed files: one ends with a newline and holds an empty line, one does not
+    with open(os.path.join(folder, "a.psv"), "w") as f:
+        f.write("1|x\n\n3|z\n")
+    with open(os.path.join(folder, "b.psv"), "w") as f:
+        f.write("7|q\n8|r")
+    rows = feed.read_feed_lines(spark, folder).collect()
+    got = sorted((os.path.basename(r.file_name), r.line_no, r.line) for r in rows)
+    assert got == [("a.psv", 1, "1|x"), ("a.psv", 2, ""), ("a.psv", 3, "3|z"), ("b.psv", 1, "7|q"),
+                   ("b.psv", 2, "8|r")]
