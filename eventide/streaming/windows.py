@@ -28,8 +28,17 @@ def window_sums_stream(stream: DataFrame, keys: Sequence[str], ts: str, size: st
 
 def hits_stream(stream: DataFrame, key: str, ts: str, size: str, slide: str, above: int,
                 delay: str = "0 seconds") -> DataFrame:
-    """Keys with more than ``above`` rows per sliding window."""
-    return W.count_hits(stream.withWatermark(ts, delay), key, ts, size, slide, above)
+    """Keys with more than ``above`` rows per sliding window.
+
+    Null keys are dropped after the aggregate, not before it: a filter
+    before it could be pushed below the watermark and drop the end-of-input
+    marker, which has no key.
+    """
+    w = F.window(ts, size, slide)
+    counts = stream.withWatermark(ts, delay).groupBy(F.col(key), w.alias("_w")).agg(
+        F.count(F.lit(1)).alias("hits"))
+    return counts.where(F.col(key).isNotNull() & (F.col("hits") > above)).select(
+        key, F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"), "hits")
 
 
 def sessions_stream(stream: DataFrame, keys: Sequence[str], ts: str, gap: str,

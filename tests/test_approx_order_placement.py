@@ -78,3 +78,49 @@ def test_route_by_device_writes_each_route(spark, small_root, scratch):
     mobile = spark.read.parquet(f"{out}/route=m")
     assert mobile.where(F.lower("device_type") != "mobile").count() == 0
     assert df.count() == spark.read.parquet(f"{small_root}/page_views.parquet").count()
+
+
+def test_sort_groups_clusters_and_orders(spark, small_root):
+    from eventide.operators.relational import sort_groups
+    views = spark.read.parquet(f"{small_root}/page_views.parquet").select("section", "start_ts", "seq")
+    rows = sort_groups(views, ["section"], ["start_ts", "seq"]).select(
+        F.spark_partition_id().alias("p"), "section", "start_ts", "seq").collect()
+    parts = {}
+    for r in rows:
+        parts.setdefault(r.p, []).append((r.section, r.start_ts, r.seq))
+    homes = {}
+    for p, items in parts.items():
+        assert items == sorted(items)
+        for section, _, _ in items:
+            assert homes.setdefault(section, p) == p
+
+
+def test_project_user_and_split_routes(spark, small_root):
+    from eventide.operators.relational import project_user, route_by_device, split_routes
+    views = spark.read.parquet(f"{small_root}/page_views.parquet")
+    lifted = project_user(views, "uuid", "ip_address").select("uuid", "ip_address", "user")
+    assert lifted.where(F.col("uuid") != F.col("user.uuid")).count() == 0
+    routes = split_routes(route_by_device(views))
+    assert set(routes) == {"m", "b"}
+    assert sum(df.count() for df in routes.values()) == views.count()
+
+
+def test_hits_stream_matches_batch(spark, small_root, scratch):
+    from eventide.plans import windows as batch_windows
+    from eventide.sources.tables import PAGE_VIEWS
+    from eventide.streaming import windows as SW
+    from eventide.streaming.runner import run_available
+    from eventide.streaming.sources import signal_end_of_input, stream_table, with_control
+
+    control = os.path.join(scratch, "control")
+    views = with_control(spark, stream_table(spark, small_root, "page_views"), control)
+    signal_end_of_input(spark, control, PAGE_VIEWS, "start_ts")
+    hits = SW.hits_stream(views.select(F.col("user.ip_address").alias("ip_address"), "start_ts"),
+                          "ip_address", "start_ts", "5 seconds", "2 seconds", 5)
+    out = os.path.join(scratch, "hits")
+    run_available(hits.writeStream.format("parquet").option("path", f"{out}/rows").outputMode("append"),
+                  f"{out}/checkpoint")
+    got = spark.read.parquet(f"{out}/rows")
+    want = batch_windows.detect_bots(spark, small_root)
+    from tests.compare import spark_rows
+    assert sorted(spark_rows(got), key=repr) == sorted(spark_rows(want), key=repr)
