@@ -30,14 +30,15 @@ def hits_stream(stream: DataFrame, key: str, ts: str, size: str, slide: str, abo
                 delay: str = "0 seconds") -> DataFrame:
     """Keys with more than ``above`` rows per sliding window.
 
-    Null keys are dropped after the aggregate, not before it: a filter
-    before it could be pushed below the watermark and drop the end-of-input
-    marker, which has no key.
+    Null keys are dropped after the aggregate by one condition that also
+    needs the aggregated count, so the optimizer cannot push it below the
+    watermark, where it would drop the end-of-input marker (which has no key).
     """
     w = F.window(ts, size, slide)
     counts = stream.withWatermark(ts, delay).groupBy(F.col(key), w.alias("_w")).agg(
         F.count(F.lit(1)).alias("hits"))
-    return counts.where(F.col(key).isNotNull() & (F.col("hits") > above)).select(
+    keep = F.when(F.col(key).isNull(), F.lit(False)).otherwise(F.col("hits") > above)
+    return counts.where(keep).select(
         key, F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"), "hits")
 
 
