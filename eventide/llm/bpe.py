@@ -14,8 +14,10 @@ from eventide.llm.common import read_table, text_bytes
 
 #: A chunk ends where the hash of four bytes has this many zero bits: every 256 bytes on average.
 CUT_BITS = 8
-#: Bytes of text whose ids a Python worker remembers, for chunks and for words.
-MEMO_BYTES = 16 << 20
+#: Bytes of chunks and of words whose ids a Python worker remembers.
+CHUNK_BYTES, WORD_BYTES = 16 << 20, 8 << 20
+#: Bytes of text that are cut into words at once.
+STEP_BYTES = 1 << 20
 _encoders: dict[str, ChunkEncoder] = {}
 
 
@@ -46,6 +48,11 @@ class ChunkEncoder:
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Little-endian 32-bit ids of each text."""
+        step = np.cumsum([len(t) for t in texts]) // STEP_BYTES
+        at = [0, *(np.flatnonzero(np.diff(step)) + 1).tolist(), len(texts)]
+        return [ids for i, j in zip(at, at[1:]) for ids in self._encode(texts[i:j])]
+
+    def _encode(self, texts: list[bytes]) -> list[bytes]:
         cut = [_chunks(t if b"<|" in t else t.lower()) for t in texts]  # special tokens are told by case
         new = {c for chunks in cut for c in chunks} - self.chunks.keys()
         parts = {c: _edges(c) for c in new}
@@ -80,8 +87,8 @@ class ChunkEncoder:
 
     def _forget(self, added: int) -> None:
         self.held[0] += added
-        for k, memo in enumerate((self.chunks, self.words)):
-            if self.held[k] > MEMO_BYTES // (1, 4)[k]:
+        for k, (memo, most) in enumerate(((self.chunks, CHUNK_BYTES), (self.words, WORD_BYTES))):
+            if self.held[k] > most:
                 memo.clear()
                 self.held[k] = 0
 

@@ -21,7 +21,7 @@ def texts():
         None, "", " ", "word", "nospace" * 30_000, "<|startoftext|>Hello<|ENDOFTEXT|> <|endoftext|>", "it's DON'T we'll", "0" * 5000, "\x00 a\x00b"]
 
 
-def test_ids_and_text_equal_those_of_whole_texts(spark, monkeypatch):
+def test_ids_and_text_equal_those_of_whole_texts(spark):
     tokenizer = Tokenizer.from_file(PATH)
     tokenizer.no_truncation()
     tokenizer.no_padding()
@@ -34,7 +34,8 @@ def test_ids_and_text_equal_those_of_whole_texts(spark, monkeypatch):
 
 
 def test_forgetting_changes_nothing(monkeypatch):
-    monkeypatch.setattr(bpe, "MEMO_BYTES", 4000)
+    for limit in ("CHUNK_BYTES", "WORD_BYTES", "STEP_BYTES"):
+        monkeypatch.setattr(bpe, limit, 4000)
     coder, rows = bpe.ChunkEncoder(open(PATH, encoding="utf-8").read()), [(t or "").encode() for t in texts()]
     assert [coder.encode([t])[0] for t in rows] == coder.encode(rows)
 
