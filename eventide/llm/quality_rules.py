@@ -167,21 +167,31 @@ def _pruned(rows: DataFrame, rule: list[Test], min_precision: float, min_rows: i
     return rule[:-max(scores)[1]] if scores else []
 
 
-def judge(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def learn_from_labels(counted: DataFrame, labels: DataFrame) -> list[list[Test]]:
+    """Rules from the rows of ``counted(doc_id, <counts>)`` that pass the base test and have a label; quality 0 is bad."""
+    bad = labels.where("quality is not null").groupBy("doc_id").agg((F.min("quality") == 0).alias("bad"))
+    return learn_rules(cut(counted.where(~base_failed()).join(bad, "doc_id")))
+
+
+def decide(counted: DataFrame, rules: list[list[Test]]) -> DataFrame:
+    """``counted`` with ``base_failed`` and ``kept``: not failed, and no rule finds it bad."""
+    return counted.withColumn("base_failed", base_failed()).withColumn("kept", ~base_failed() & ~covered_by(rules))
+
+
+def counts_of(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and the counts of each row, stored."""
+    return cut(with_statistics(docs.select("doc_id", "text")).drop("text"))
+
+
+def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` with their counts, ``base_failed`` and ``kept``, by rules learned from ``labels(doc_id, quality)``.
 
-    Quality 0 is bad, any other good. Rules learn from the labelled documents
-    that pass the base test. A null or empty text fails it. Without labels the
-    base test decides alone. All rows come back, repeated ones and those with a
-    null id too. Columns named like a new one are replaced.
+    A null or empty text fails the base test. Without labels the base test
+    decides alone. All rows come back, repeated ones and those with a null id
+    too. Columns named like a new one are replaced. Texts are read twice, which
+    costs less than moving them.
     """
-    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    known = cut(with_statistics(rows.select("id", "text").join(
-        labels.where("quality is not null").groupBy(F.col("doc_id").alias("id")).agg((F.min("quality") == 0).alias("bad")), "id")).drop("id", "text"))
-    rules = learn_rules(known.where(~base_failed()))
-    out = with_statistics(rows).withColumn("base_failed", base_failed())
-    out = out.withColumn("kept", ~F.col("base_failed") & ~covered_by(rules))
-    return with_columns(out, "row", [*COUNTS, "base_failed", "kept"])
+    return decide(with_statistics(docs), learn_from_labels(counts_of(docs), labels))
 
 
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -192,5 +202,6 @@ def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: the counts, whether it fails the base test and whether it is kept."""
-    return judge(read_table(spark, folder, "documents"), read_table(spark, folder, "labels")).select(
+    counted = counts_of(read_table(spark, folder, "documents"))
+    return decide(counted, learn_from_labels(counted, read_table(spark, folder, "labels"))).select(
         "doc_id", *COUNTS, "base_failed", "kept")
