@@ -15,7 +15,7 @@ from eventide.llm.common import read_table, text_bytes
 #: A chunk ends where the hash of four bytes has this many zero bits: every 256 bytes on average.
 CUT_BITS = 8
 #: Bytes of chunks and of words whose ids a Python worker remembers.
-CHUNK_BYTES, WORD_BYTES = 16 << 20, 8 << 20
+CHUNK_BYTES, WORD_BYTES = 4 << 20, 6 << 20
 #: Bytes of text that are cut into words at once.
 STEP_BYTES = 1 << 20
 _encoders: dict[str, ChunkEncoder] = {}
@@ -32,6 +32,7 @@ class ChunkEncoder:
     """
 
     def __init__(self, tokenizer_json: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)

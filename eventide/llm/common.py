@@ -12,7 +12,17 @@ from pyspark.sql import functions as F
 from eventide.session import checkpoint_root
 
 
+#: Bytes of a batch that Spark hands to Python; rows may hold very long texts.
+BATCH_BYTES = 8 << 20
+
+
+def small_batches(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table of ``folder``; texts go to Python in small batches from now on."""
+    small_batches(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
