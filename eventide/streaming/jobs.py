@@ -23,7 +23,10 @@ from eventide.sources.sinks import NULL_TEXT
 from eventide.sources.tables import PAGE_VIEWS, SCHEMAS, read_table
 from eventide.streaming.runner import run_available
 from eventide.streaming.sources import (
+    record_closed,
+    require_open,
     signal_end_of_input,
+    stored_rows,
     stream_folder,
     stream_table,
     with_control,
@@ -59,9 +62,11 @@ def feed_window_report_job(spark: SparkSession, root: str, out: str | None = Non
 
     With ``final`` the input is complete after this run: an end-of-input
     marker then closes the remaining windows. Running again with the same
-    ``out`` resumes from the checkpoint.
+    ``out`` resumes from the checkpoint. While input still grows, pass
+    ``final=False``; new input after a final run raises an error.
     """
     out = out or work_path(spark, "feed_window_report")
+    require_open(spark, out, stored_rows(spark, root, "page_views", source))
 
     def writer():
         views = with_control(spark, _source(spark, root, "page_views", source, files_per_trigger),
@@ -71,17 +76,20 @@ def feed_window_report_job(spark: SparkSession, root: str, out: str | None = Non
 
     run_available(writer(), f"{out}/checkpoint")
     if final:
+        record_closed(spark, out, stored_rows(spark, root, "page_views", source))
         signal_end_of_input(spark, f"{out}/control", PAGE_VIEWS, "start_ts")
         run_available(writer(), f"{out}/checkpoint")
     return spark.read.parquet(f"{out}/windows")
 
 
 def union_feed_windows_job(spark: SparkSession, root: str, out: str | None = None, feeds: int = 8,
-                           size: str = "1 minute", delay: str = "2 seconds") -> DataFrame:
+                           size: str = "1 minute", delay: str = "2 seconds", final: bool = True) -> DataFrame:
     """Each feed read as its own stream with its own watermark; the union is
     windowed per section, and Spark's minimum-watermark policy lets the
-    slowest feed set overall progress."""
+    slowest feed set overall progress. ``final`` is as in
+    :func:`feed_window_report_job`."""
     out = out or work_path(spark, "union_feed_windows")
+    require_open(spark, out, stored_rows(spark, root, "page_views"))
     spark.conf.set("spark.sql.streaming.multipleWatermarkPolicy", "min")
 
     def build():
@@ -100,9 +108,11 @@ def union_feed_windows_job(spark: SparkSession, root: str, out: str | None = Non
     spark.createDataFrame([], PAGE_VIEWS).write.mode("append").parquet(f"{out}/control")
     run_available(build().writeStream.format("parquet").option("path", f"{out}/windows").outputMode("append"),
                   f"{out}/checkpoint")
-    signal_end_of_input(spark, f"{out}/control", PAGE_VIEWS, "start_ts", [{"feed_id": k} for k in range(feeds)])
-    run_available(build().writeStream.format("parquet").option("path", f"{out}/windows").outputMode("append"),
-                  f"{out}/checkpoint")
+    if final:
+        record_closed(spark, out, stored_rows(spark, root, "page_views"))
+        signal_end_of_input(spark, f"{out}/control", PAGE_VIEWS, "start_ts", [{"feed_id": k} for k in range(feeds)])
+        run_available(build().writeStream.format("parquet").option("path", f"{out}/windows").outputMode("append"),
+                      f"{out}/checkpoint")
     return spark.read.parquet(f"{out}/windows")
 
 

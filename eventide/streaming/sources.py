@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -25,14 +26,39 @@ END_OF_INPUT_TIME = dt.datetime(2200, 1, 1, tzinfo=dt.timezone.utc)
 def stream_table(spark: SparkSession, root: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
     """Replay table ``name`` stored under ``root`` as a stream with its fixed schema.
 
-    The stream takes ``<name>.parquet`` and any later file ``<name>-<part>.parquet``
-    that lands beside it.
+    The stream takes ``<name>.parquet``, a file or a folder of part files, and
+    any later ``<name>-<part>.parquet`` that lands beside it.
     """
     use_utc(spark)
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}{{,-*}}.parquet")
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(root)
+    return stream_folder(spark, _stored(root, name), SCHEMAS[name], files_per_trigger)
+
+
+def _stored(root: str, name: str) -> str:
+    return f"{root}/{name}{{,-*}}.parquet"
+
+
+def require_open(spark: SparkSession, out: str, rows: DataFrame) -> None:
+    """Fail if the run in ``out`` was closed and ``rows``, its input, has changed since.
+
+    The end-of-input marker has moved the watermark past every event, so new
+    rows would be dropped without a word.
+    """
+    try:
+        closed = spark.read.parquet(f"{out}/closed").first()[0]
+    except AnalysisException:  # never closed
+        return
+    if closed != rows.count():
+        raise ValueError(f"the input of {out} was closed by an earlier run; use a new folder, or final=False while input still grows")
+
+
+def record_closed(spark: SparkSession, out: str, rows: DataFrame) -> None:
+    """Note how many rows the closed input of the run in ``out`` has."""
+    spark.createDataFrame([(rows.count(),)], "rows bigint").coalesce(1).write.mode("overwrite").parquet(f"{out}/closed")
+
+
+def stored_rows(spark: SparkSession, root: str, name: str, source: str | None = None) -> DataFrame:
+    """What :func:`stream_table`, or a stream of the files in ``source``, reads, as a batch."""
+    return spark.read.schema(SCHEMAS[name]).parquet(source or _stored(root, name))
 
 
 def stream_folder(spark: SparkSession, path: str, schema: T.StructType,
