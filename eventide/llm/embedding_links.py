@@ -123,7 +123,7 @@ def _recall(vectors: DataFrame, roots: DataFrame, size: int, least: float) -> fl
 
 
 def _links_within(members: DataFrame, size: int, least: float) -> DataFrame:
-    """``(id, n_links)``: the lists enlarged to the whole component, compared in blocks."""
+    """``(id, n_links)``: the lists enlarged to the whole component, compared in blocks; ``n`` vectors are equal to a member."""
     blocks = F.ceil(F.count("*") / BLOCK).cast("int")
     groups = members.groupBy("component").agg(blocks.alias("blocks"))
     dealt = (members.join(groups, "component").withColumn("own", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
@@ -134,22 +134,23 @@ def _links_within(members: DataFrame, size: int, least: float) -> DataFrame:
     def count(batches):
         for table in whole_groups(batches, by, 4096):
             ids, own, x = table.column("id").to_numpy(), table.column("own").to_numpy(), _matrix(table.column("v"), size)
-            i, j = table.column("i").to_numpy(), table.column("j").to_numpy()
+            i, j, same = (table.column(c).to_numpy() for c in ("i", "j", "n"))
             at, n = np.append(np.flatnonzero(key_starts(table, by)), len(ids)), np.zeros(len(ids), np.int64)
             for a, b in zip(at, at[1:]):
                 near = x[a:b] @ x[a:b].T >= least
                 np.fill_diagonal(near, False)
-                n[a:b] = (near & ((i[a] == j[a]) | (own[a:b, None] != own[a:b]))).sum(1)
+                n[a:b] = (near & ((i[a] == j[a]) | (own[a:b, None] != own[a:b]))) @ same[a:b]
             yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(n)], ["id", "n"])
 
-    return (dealt.select(*by, "own", "id", "v").repartition(*by).sortWithinPartitions(*by).mapInArrow(count, "id bigint, n bigint")
+    return (dealt.select(*by, "own", "id", "n", "v").repartition(*by).sortWithinPartitions(*by).mapInArrow(count, "id bigint, n bigint")
             .groupBy("id").agg(F.sum("n").alias("n_links")))
 
 
 def near_vectors(rows: DataFrame, least: float = 0.95, recall: float = 0.98, rounds: int = 4) -> DataFrame:
     """``(vec_id, n_links, component_id, kept)`` of every row of ``rows(vec_id, embedding)``.
 
-    Vectors link at a cosine of ``least`` or more. Neighbour lists start from
+    Vectors link at a cosine of ``least`` or more. Equal vectors are one node
+    of the graph and are counted, not compared. Neighbour lists start from
     sorted random projections and are refined through neighbours of
     neighbours; their links make components. A list that is full may miss
     links, so each vector is then compared with its whole component. Each round
@@ -165,18 +166,23 @@ def near_vectors(rows: DataFrame, least: float = 0.95, recall: float = 0.98, rou
     if usual is None:
         return packed.select(F.col("id").alias("vec_id"), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"), F.lit(True).alias("kept"))
     size = usual.n // 8
-    vectors = cut(packed.where(F.col("id").isNotNull() & (F.octet_length("v") == usual.n)).groupBy("id").agg(F.min("v").alias("v")))
+    vectors = cut(packed.where(F.col("id").isNotNull() & (F.octet_length("v") == usual.n)).groupBy("id").agg(F.min("v").alias("v")).withColumn("same", F.md5("v")))
+    nodes = cut(vectors.groupBy("same").agg(F.min("id").alias("id"), F.count("*").alias("n"), F.min("v").alias("v")))
+    points = nodes.select("id", "v")
     graph = None
     for seed in range(rounds):
-        fresh = _lists(_first_graph(vectors, size, 8, seed))
-        graph = cut(_refined(cut(fresh if graph is None else _lists(graph.unionByName(fresh))), vectors, size))
+        fresh = _lists(_first_graph(points, size, 8, seed))
+        graph = cut(_refined(cut(fresh if graph is None else _lists(graph.unionByName(fresh))), points, size))
         roots = cut(connected_components(graph.where(F.col("cosine") >= least).select("a", "b")))
-        if _recall(vectors, roots, size, least) >= recall:
+        if _recall(points, roots, size, least) >= recall:
             break
     tops = roots.select(F.col("component").alias("node"), "component").distinct()
-    members = cut(roots.unionByName(tops).withColumnRenamed("node", "id"))
-    links = _links_within(members.join(vectors, "id"), size, least)
-    return (packed.select("id").join(members, "id", "left").join(links, "id", "left").select(
+    members = roots.unionByName(tops).withColumnRenamed("node", "id")
+    links = _links_within(members.join(nodes, "id"), size, least)
+    found = nodes.select("same", "id", "n").join(members, "id", "left").join(links, "id", "left").select(
+        "same", (F.coalesce("n_links", F.lit(0)) + F.col("n") - 1).alias("n_links"), F.coalesce("component", "id").alias("component"))
+    placed = vectors.select("id", "same").join(found, "same")
+    return (packed.select("id").join(placed, "id", "left").select(
         F.col("id").alias("vec_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component", "id").alias("component_id"))
         .withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True))))
 
