@@ -53,6 +53,8 @@ JOBS: dict[str, Job] = {
     "dwell_quantiles_approx": clickstream.dwell_quantiles_approx,
     "top_pages_by_dwell": clickstream.top_pages_by_dwell,
     "section_hourly_readers": clickstream.section_hourly_readers,
+    "referrer_section_mix": clickstream.referrer_section_mix,
+    "reader_retention": clickstream.reader_retention,
     "running_dwell_sum": streams.running_dwell_sum_job,
     "count_window_sums": arrival.count_window_sums,
     "sliding_count_sums": arrival.sliding_count_sums,
@@ -67,6 +69,7 @@ JOBS: dict[str, Job] = {
     "count_or_window_end_panes": arrival.count_or_window_end_panes,
     "subscriber_sessions": sessions.subscriber_sessions,
     "session_entry_exit_pages": sessions.session_entry_exit_pages,
+    "session_dwell_quantiles": sessions.session_dwell_quantiles,
     "machine_gap_sessions": sessions.machine_gap_sessions,
     "explicit_session_counts": sessions.explicit_session_counts,
     "count_or_idle_sums": sessions.count_or_idle_sums,
@@ -81,6 +84,7 @@ JOBS: dict[str, Job] = {
     "hard_braking": stateful.hard_braking_job,
     "hourly_hashtag_counts": text.hourly_hashtag_counts,
     "frequent_hashtags": text.frequent_hashtags,
+    "trending_hashtags": text.trending_hashtags,
     "word_count": text.word_count,
     "ingest_feed_files": ingest.ingest_feed_files,
     "ingest_marked_feed": ingest.ingest_marked_feed,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -226,7 +226,7 @@ def partition_by_expression(spark: SparkSession, root: str, n: int = 4,
     write each partition to its own output and return them read back."""
     views = page_views(spark, root).select("seq", "page_id")
     expr = F.pmod(F.floor(F.col("page_id") / F.lit(8 // n)), F.lit(n))
-    placed = R.partition_by_expr(views, n, expr)
+    placed = views.withColumn("partition", expr.cast("int"))
     out = out or work_path(spark, "partition_by_expression")
     sinks.write_routed(placed, out, "partition")
     return spark.read.parquet(out).select("seq", "page_id", F.col("partition").cast("int"))
@@ -288,3 +288,31 @@ def section_hourly_readers(spark: SparkSession, root: str) -> DataFrame:
     per_reader = views.groupBy("hour", "section", "uuid").agg(F.count(F.lit(1)).alias("_n"))
     return per_reader.groupBy("hour", "section").agg(F.count(F.lit(1)).alias("readers"),
                                                      F.sum("_n").alias("views"))
+
+
+def referrer_host(referrer: str = "referrer") -> Column:
+    """Lower-cased host of a web address, without user and port; other text as it is, empty text null."""
+    text = F.btrim(F.lower(referrer))
+    host = F.regexp_extract(text, r"^https?://([^/?#]*)", 1)
+    host = F.regexp_replace(F.regexp_replace(host, "(?s)^.*@", ""), r":[0-9]*\z", "")
+    return F.nullif(F.when(text.rlike("^https?://"), host).otherwise(text), F.lit(""))
+
+
+def referrer_section_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Views and distinct readers per referrer host and section."""
+    views = page_views(spark, root).select(referrer_host().alias("referrer_host"), "section",
+                                           F.col("user.uuid").alias("uuid"))
+    per_reader = views.groupBy("referrer_host", "section", "uuid").agg(F.count(F.lit(1)).alias("_n"))
+    return per_reader.groupBy("referrer_host", "section").agg(F.sum("_n").alias("views"),
+                                                              F.count("uuid").alias("readers"))
+
+
+def reader_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Readers by the UTC day of their first view, and how many of them are back on each later day."""
+    views = page_views(spark, root).select(F.col("user.uuid").alias("uuid"), F.to_date("start_ts").alias("day"))
+    readers = views.where("uuid is not null and day is not null").groupBy("uuid").agg(
+        F.min("day").alias("cohort_day"), F.collect_set("day").alias("days"))
+    active = readers.select("cohort_day", F.explode("days").alias("day")).groupBy(
+        "cohort_day", F.date_diff("day", "cohort_day").alias("day_no")).agg(F.count(F.lit(1)).alias("active_readers"))
+    cohort = F.max(F.when(F.col("day_no") == 0, F.col("active_readers"))).over(Window.partitionBy("cohort_day"))
+    return active.select("cohort_day", "day_no", cohort.alias("cohort_readers"), "active_readers")

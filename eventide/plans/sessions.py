@@ -54,6 +54,19 @@ def session_entry_exit_pages(spark: SparkSession, root: str, gap_seconds: int =
         F.count(F.lit(1)).alias("views"))
 
 
+def session_dwell_quantiles(spark: SparkSession, root: str, gap_seconds: int = 5, accuracy: int = 10_000) -> DataFrame:
+    """Approximate median and 95th percentile of dwell per subscriber session.
+
+    The rank error is at most one in ``accuracy``, so short sessions are exact.
+    """
+    views = _subscriber_views(spark, root, gap_seconds * SECOND_US).withColumn("_d", dwell_ms())
+    return views.groupBy("subscriber_id", "session_start").agg(
+        F.count(F.lit(1)).alias("views"), F.count("_d").alias("timed_views"),
+        F.percentile_approx("_d", [0.5, 0.95], accuracy).alias("_q")).select(
+        "subscriber_id", "session_start", "views", "timed_views",
+        F.get("_q", F.lit(0)).alias("p50_ms"), F.get("_q", F.lit(1)).alias("p95_ms"))
+
+
 def machine_gap_sessions(spark: SparkSession, root: str, gap_minutes: int = 10) -> DataFrame:
     """Readings and their sum per machine over sessions split at more than ``gap_minutes``."""
     gap_us = gap_minutes * 60 * SECOND_US

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.functions import hour_and_tag, tokens
@@ -26,6 +26,19 @@ def frequent_hashtags(spark: SparkSession, root: str, above: int = 1) -> DataFra
     return hourly_hashtag_counts(spark, root).where(F.col("n") > above)
 
 
+def trending_hashtags(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The ``k`` tags of each hour that gained most lines over the clock hour before."""
+    counts = hashtag_lines(read_table(spark, root, "tag_posts")).where(
+        F.col("hour").rlike("^[0-9]{10}$") & (F.col("tag") != "")).groupBy("hour", "tag").agg(F.count(F.lit(1)).alias("n"))
+    timed = counts.withColumn("_t", F.try_to_timestamp("hour", F.lit("yyyyMMddHH"))).where("_t is not null")
+    by_tag = Window.partitionBy("tag").orderBy("_t")
+    follows = F.lag("_t").over(by_tag) == F.col("_t") - F.expr("interval 1 hour")
+    gained = timed.withColumn("previous_n", F.when(follows, F.lag("n").over(by_tag)).otherwise(0)).withColumn(
+        "gain", F.col("n") - F.col("previous_n")).where("gain > 0")
+    rank = F.row_number().over(Window.partitionBy("hour").orderBy(F.desc("gain"), F.desc("n"), "tag"))
+    return gained.withColumn("rank", rank).where(F.col("rank") <= k).select("hour", "rank", "tag", "n", "previous_n", "gain")
+
+
 def word_count(spark: SparkSession, root: str, prefix: str = "w") -> DataFrame:
     """Occurrences of every ``prefix_word`` token of the post bodies (single-space split)."""
     posts = read_table(spark, root, "tag_posts")

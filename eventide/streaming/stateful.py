@@ -18,7 +18,9 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from eventide.functions import dwell_ms, epoch_window_start
+from eventide.operators.rules import apply_discounts
 from eventide.session import work_path
+from eventide.sources.tables import SCHEMAS
 from eventide.streaming.runner import run_available
 from eventide.streaming.sources import stream_table
 
@@ -169,7 +171,7 @@ def flush_idle_windows_job(spark: SparkSession, root: str, out: str | None = Non
     of processing time has all its open windows closed by its timeout.
 
     Runs on a processing-time trigger so that timeouts fire in batches
-    without data, waits until the input has been quiet long enough, then stops.
+    without data, and stops when all input is read and no window is open.
     """
     out = out or work_path(spark, "flush_idle_windows")
     views = stream_table(spark, root, "page_views").withWatermark("start_ts", delay).select(
@@ -180,84 +182,50 @@ def flush_idle_windows_job(spark: SparkSession, root: str, out: str | None = Non
              .option("checkpointLocation", f"{out}/checkpoint").outputMode("append")
              .trigger(processingTime=f"{int(poll_seconds * 1000)} milliseconds").start())
     try:
-        # Timeouts keep scheduling batches without data, so wait on the
-        # progress reports for every input row instead of processAllAvailable.
-        wait_for_rows(query, spark.read.parquet(f"{root}/page_views.parquet").count(), poll_seconds)
-        time.sleep(idle_ms / 1000 + 3 * poll_seconds)
+        wait_until_flushed(query, spark.read.parquet(f"{root}/page_views.parquet").count(), poll_seconds)
     finally:
         query.stop()
     return spark.read.parquet(f"{out}/windows")
 
 
-def wait_for_rows(query, expected: int, poll_seconds: float, max_wait_seconds: float = 3600) -> None:
-    """Block until the query's progress reports account for ``expected`` input rows."""
+def wait_until_flushed(query, expected: int, poll_seconds: float) -> None:
+    """Block until the query has read ``expected`` rows and holds no keyed state.
+
+    Timeouts keep scheduling batches without data, so this follows the
+    progress reports instead of ``processAllAvailable``.
+    """
     seen: dict[int, int] = {}
-    deadline = time.time() + max_wait_seconds
-    while time.time() < deadline:
+    while True:
         if query.exception():
             raise query.exception()
-        for progress in query.recentProgress:
-            seen[progress["batchId"]] = progress["numInputRows"]
-        if sum(seen.values()) >= expected:
-            return
+        if not query.isActive:
+            raise RuntimeError("the stream was stopped before its windows were closed")
+        reports = query.recentProgress
+        for progress in reports:
+            seen[progress["batchId"]] = max(progress["numInputRows"], seen.get(progress["batchId"], 0))
+        if sum(seen.values()) >= expected and reports:
+            states = reports[-1]["stateOperators"]
+            if states and not any(s["numRowsTotal"] for s in states):
+                return
         time.sleep(poll_seconds / 4)
-    raise TimeoutError(f"stream did not read {expected} rows in {max_wait_seconds} s")
 
 
 # ---------------------------------------------------------------- prices and discounts
 
-PRICE_OUTPUT = T.StructType([
-    T.StructField("kind", T.StringType()), T.StructField("event_id", T.LongType()),
-    T.StructField("item_id", T.LongType()), T.StructField("ts", T.TimestampType()),
-    T.StructField("amount", T.DoubleType()),
-])
-PRICE_STATE = "ts_us bigint, rank int, event_id bigint, price double"
-
-
-def merge_prices(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per item: prices pass through and become the latest price; a discount
-    gives the latest price less its percentage (0 before any price, the price
-    itself when it is 0 or less). The latest price lives in keyed state."""
-    rows = pd.concat(list(chunks), ignore_index=True).sort_values(["ts_us", "rank", "event_id"], kind="stable")
-    latest = state.get if state.exists else None
-    out = []
-    for r in rows.itertuples(index=False):
-        ts = pd.Timestamp(int(r.ts_us), unit="us", tz="UTC")
-        if r.rank == 0:
-            out.append(("price", int(r.event_id), int(key[0]), ts, None if pd.isna(r.price) else float(r.price)))
-            if not pd.isna(r.price) and (latest is None or (int(r.ts_us), 0, int(r.event_id)) >= tuple(latest[:3])):
-                latest = (int(r.ts_us), 0, int(r.event_id), float(r.price))
-            continue
-        if pd.isna(r.pct):
-            amount = None
-        elif latest is None:
-            amount = 0.0
-        elif latest[3] <= 0:
-            amount = latest[3]
-        else:
-            p = latest[3]
-            amount = p - p * float(r.pct) / 100.0
-        out.append(("discount", int(r.event_id), int(key[0]), ts, amount))
-    if latest is not None:
-        state.update(latest)
-    yield pd.DataFrame.from_records(out, columns=PRICE_OUTPUT.names)
-
-
 def discounted_prices_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Price and discount streams merged per item with the latest price kept
-    in keyed state, so a restart continues with the prices already seen."""
+    """Price and discount streams merged per item in the order of their events.
+
+    Each run keeps the rows that are new; the merge reads all that were kept,
+    so a price that lands after discounts of its own period still counts for
+    them, and a restart knows every earlier price.
+    """
     out = out or work_path(spark, "discounted_prices")
-    prices = stream_table(spark, root, "item_prices").select(
-        "item_id", F.unix_micros("ts").alias("ts_us"), F.lit(0).alias("rank"),
-        F.col("price_id").alias("event_id"), "price", F.lit(None).cast("long").alias("pct"))
-    discounts = stream_table(spark, root, "item_discounts").select(
-        "item_id", F.unix_micros("ts").alias("ts_us"), F.lit(1).alias("rank"),
-        F.col("discount_id").alias("event_id"), F.lit(None).cast("double").alias("price"), "pct")
-    merged = map_with_state(prices.unionByName(discounts), ["item_id"], merge_prices, PRICE_OUTPUT,
-                            PRICE_STATE, "append")
-    run_available(merged.writeStream.format("parquet").option("path", f"{out}/rows").outputMode("append"),
-                  f"{out}/checkpoint")
-    return spark.read.parquet(f"{out}/rows")
+    kept = {}
+    for name in ("item_prices", "item_discounts"):
+        run_available(stream_table(spark, root, name).writeStream.format("parquet").option("path", f"{out}/{name}")
+                      .outputMode("append"), f"{out}/checkpoint/{name}")
+        kept[name] = spark.read.schema(SCHEMAS[name]).parquet(f"{out}/{name}")
+    return apply_discounts(kept["item_prices"], kept["item_discounts"])
 
 
 # ---------------------------------------------------------------- braking pattern

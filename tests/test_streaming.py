@@ -309,3 +309,27 @@ def test_reassemble_events_stream(spark, small_root, scratch):
     got = SW.reassemble_events_job(spark, small_root, out=os.path.join(scratch, "re"))
     assert sorted(spark_rows(got), key=repr) == sorted(spark_rows(sensors.reassemble_events(spark, small_root)),
                                                        key=repr)
+
+
+def test_prices_that_land_after_their_discounts_still_count(spark, small_root, scratch):
+    from eventide.plans import sensors
+    from eventide.streaming import stateful
+
+    root, out = os.path.join(scratch, "tables"), os.path.join(scratch, "out")
+    prices = read_table(spark, small_root, "item_prices")
+    early = F.pmod("price_id", F.lit(2)) == 0
+    read_table(spark, small_root, "item_discounts").write.parquet(f"{root}/item_discounts.parquet")
+    prices.where(early).write.parquet(f"{root}/item_prices.parquet")
+    stateful.discounted_prices_job(spark, root, out=out)
+    prices.where(~early).write.parquet(f"{root}/item_prices-late.parquet")
+    got = stateful.discounted_prices_job(spark, root, out=out)
+    assert sorted(spark_rows(got), key=repr) == sorted(spark_rows(sensors.discounted_prices(spark, small_root)), key=repr)
+
+
+def test_idle_windows_hold_every_view_in_time(spark, small_root):
+    from eventide.streaming import stateful
+
+    got = stateful.flush_idle_windows_job(spark, small_root)
+    views = read_table(spark, small_root, "page_views")
+    assert got.agg(F.sum("views")).first()[0] == views.count()
+    assert got.agg(F.sum("total_dwell_ms")).first()[0] == views.agg(F.sum(dwell_ms())).first()[0]
