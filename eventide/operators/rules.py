@@ -78,7 +78,9 @@ def apply_rules(readings: DataFrame, rules: DataFrame, key: str = "sensor_type",
                          O.time_bucket(ts, bucket_seconds), "_in_force")
     out = merged.where(F.col("_rank") == 1).select(
         *cols, F.col("_in_force.rule_id").alias("rule_id"), F.col("_in_force.threshold").alias("threshold"))
-    return out.withColumn("status", status)
+    untyped = readings.where(F.col(key).isNull()).select(  # no rule, and no key to merge by
+        *cols, F.lit(None).cast("int").alias("rule_id"), F.lit(None).cast("int").alias("threshold"))
+    return out.unionByName(untyped).withColumn("status", status)
 
 
 def apply_discounts(prices: DataFrame, discounts: DataFrame, key: str = "item_id",

@@ -75,6 +75,7 @@ def test_rule_lookup_fallback_equals_broadcast(spark, odd_root):
     from tests.compare import spark_rows
 
     readings = read_table(spark, odd_root, "machine_readings")
+    readings = readings.unionByName(readings.limit(1).withColumn("sensor_type", F.lit(None).cast("string")))
     rules = read_table(spark, odd_root, "alert_rules")
     cols = ["reading_id", "machine", "sensor_type", "value", "rule_id", "threshold", "status"]
     broadcast = apply_rules(readings, rules).select(*cols)
