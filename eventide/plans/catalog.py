@@ -77,6 +77,7 @@ JOBS: dict[str, Job] = {
     "threshold_alerts": sensors.threshold_alerts,
     "sensor_rule_alerts": streams.sensor_rule_alerts_job,
     "machine_alert_rates": sensors.machine_alert_rates,
+    "machine_alert_episodes": sensors.machine_alert_episodes,
     "machine_window_join": sensors.machine_window_join,
     "reassemble_events": sensors.reassemble_events,
     "section_window_join_total": sensors.section_window_join_total,

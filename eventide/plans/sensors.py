@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions import epoch_window_start
 from eventide.operators import joins as J
+from eventide.operators import ordered as O
 from eventide.operators import rules as K
 from eventide.sources.tables import page_views, read_table
 
@@ -36,6 +37,24 @@ def machine_alert_rates(spark: SparkSession, root: str, size_us: int = 3600 * SE
         F.count_if(F.col("status") == "NORULE").alias("norule"))
 
 
+def machine_alert_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of neighbouring alerts of a machine's sensor, one row per run.
+
+    Alerts with the same number of other readings before them form a run.
+    """
+    readings = read_table(spark, root, "machine_readings").where("value is not null").distinct()
+    checked = K.apply_rules(readings, read_table(spark, root, "alert_rules"))
+    keys = ["machine", "sensor_type"]
+    calm = F.when(F.col("status") == "ALERT", 0).otherwise(1)
+    runs = O.running_sums(checked, keys, ["ts", "reading_id"], {"_calm": calm}, O.time_bucket("ts", 3600))
+    first = F.min(F.struct("ts", "reading_id"))
+    return runs.where("status = 'ALERT'").groupBy(*keys, "_calm").agg(
+        first.alias("_f"), F.max("ts").alias("end_ts"), F.count(F.lit(1)).alias("readings"),
+        F.min("value").alias("lowest_value")).select(
+        F.col("_f.reading_id").alias("first_reading_id"), *keys, F.col("_f.ts").alias("start_ts"), "end_ts",
+        "readings", "lowest_value")
+
+
 def machine_window_join(spark: SparkSession, root: str, size_us: int = SECOND_US) -> DataFrame:
     """Temperature and pressure readings of a machine paired within each one-second window."""
     readings = read_table(spark, root, "machine_readings")
