@@ -55,6 +55,7 @@ JOBS: dict[str, Job] = {
     "section_hourly_readers": clickstream.section_hourly_readers,
     "referrer_section_mix": clickstream.referrer_section_mix,
     "reader_retention": clickstream.reader_retention,
+    "next_page_suggestions": clickstream.next_page_suggestions,
     "running_dwell_sum": streams.running_dwell_sum_job,
     "count_window_sums": arrival.count_window_sums,
     "sliding_count_sums": arrival.sliding_count_sums,

@@ -170,6 +170,20 @@ def prior_page(spark: SparkSession, root: str, bucket_seconds: int = 3600) -> Da
     return out.select("uuid", "seq", F.col("start_ts").alias("access_ts"), "page_id", "prior_page_id")
 
 
+def next_page_suggestions(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """For every page, the ``k`` pages that most readers open right after it."""
+    views = page_views(spark, root).select(F.col("user.uuid").alias("uuid"), "seq", "event_id", "start_ts",
+                                           F.col("page_id").alias("next_page_id")).where("uuid is not null")
+    steps = O.previous_value(views, ["uuid"], ["start_ts", "event_id", "seq"], "next_page_id",
+                             O.time_bucket("start_ts", 3600), "page_id").where("page_id != next_page_id")
+    per_reader = steps.groupBy("page_id", "next_page_id", "uuid").agg(F.count(F.lit(1)).alias("_n"))
+    pairs = per_reader.groupBy("page_id", "next_page_id").agg(F.count(F.lit(1)).alias("readers"),
+                                                              F.sum("_n").alias("steps"))
+    best = Window.partitionBy("page_id").orderBy(F.desc("readers"), F.desc("steps"), "next_page_id")
+    return pairs.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
+        "page_id", "rank", "next_page_id", "readers", "steps")
+
+
 def views_ordered_by_topic(spark: SparkSession, root: str) -> DataFrame:
     """All views sorted by topic (code-point order, nulls first)."""
     return R.order_by(page_views(spark, root).select("seq", "event_id", "topic"), "topic",
