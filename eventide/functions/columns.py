@@ -26,12 +26,12 @@ def dwell_ms(start: ColumnOrName = "start_ts", end: ColumnOrName = "end_ts") ->
 
 def digits_only(c: ColumnOrName) -> Column:
     """True when the text is one or more ASCII decimal digits and nothing else."""
-    return F.coalesce(_col(c).rlike("^[0-9]+$"), F.lit(False))
+    return F.coalesce(_col(c).rlike(r"^[0-9]+\z"), F.lit(False))
 
 
 def compact_digits(c: ColumnOrName) -> Column:
     """True when the text is exactly 14 ASCII digits."""
-    return F.coalesce(_col(c).rlike("^[0-9]{14}$"), F.lit(False))
+    return F.coalesce(_col(c).rlike(r"^[0-9]{14}\z"), F.lit(False))
 
 
 def parse_compact_ts(c: ColumnOrName) -> Column:

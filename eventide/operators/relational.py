@@ -53,6 +53,12 @@ def distinct_pairs(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.select(*cols).distinct()
 
 
+def first_row(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """One row per ``key``: the one that comes first in ``order``; exact copies are one row."""
+    row = F.min_by(F.struct(*[F.col(c) for c in df.columns if c != key]), F.struct(*[F.col(c) for c in order]))
+    return df.groupBy(key).agg(row.alias("_first")).select(key, "_first.*")
+
+
 def distinct_items(df: DataFrame, array_col: str, name: str) -> DataFrame:
     """Distinct non-empty items over all arrays of ``array_col``."""
     return (df.select(F.explode(F.col(array_col)).alias(name))

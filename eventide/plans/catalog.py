@@ -56,6 +56,8 @@ JOBS: dict[str, Job] = {
     "referrer_section_mix": clickstream.referrer_section_mix,
     "reader_retention": clickstream.reader_retention,
     "next_page_suggestions": clickstream.next_page_suggestions,
+    "revision_readership": clickstream.revision_readership,
+    "front_page_to_long_read": clickstream.front_page_to_long_read,
     "running_dwell_sum": streams.running_dwell_sum_job,
     "count_window_sums": arrival.count_window_sums,
     "sliding_count_sums": arrival.sliding_count_sums,
@@ -92,6 +94,8 @@ JOBS: dict[str, Job] = {
     "ingest_marked_feed": ingest.ingest_marked_feed,
     "ingest_slide_feed": ingest.ingest_slide_feed,
     "upsert_articles": ingest.upsert_articles,
+    "clean_view_table": ingest.clean_view_table,
+    "nightly_view_load": ingest.nightly_view_load,
     "publish_feed_by_ip": ingest.publish_feed_by_ip,
     "feed_window_report": streams.feed_window_report_job,
     "union_feed_windows": streams.union_feed_windows_job,

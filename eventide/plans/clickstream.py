@@ -330,3 +330,45 @@ def reader_retention(spark: SparkSession, root: str) -> DataFrame:
         "cohort_day", F.date_diff("day", "cohort_day").alias("day_no")).agg(F.count(F.lit(1)).alias("active_readers"))
     cohort = F.max(F.when(F.col("day_no") == 0, F.col("active_readers"))).over(Window.partitionBy("cohort_day"))
     return active.select("cohort_day", "day_no", cohort.alias("cohort_readers"), "active_readers")
+
+
+def first_arrivals(views: DataFrame, *columns: str | Column) -> DataFrame:
+    """``event_id`` and ``columns`` of every view as it first arrived."""
+    return R.first_row(views.select("event_id", "arrival_ts", "seq", *columns), "event_id", ["arrival_ts", "seq"]).drop(
+        "arrival_ts", "seq")
+
+
+def revision_readership(spark: SparkSession, root: str) -> DataFrame:
+    """Views, readers and dwell of every article version from its revision to the page's next one."""
+    later = F.lead("revised_ts").over(Window.partitionBy("page_id").orderBy("revised_ts"))
+    versions = articles(spark, root).dropDuplicates(["page_id", "revised_ts"]).select(
+        "page_id", "revised_ts", later.alias("replaced_ts"), "title", "author")
+    views = first_arrivals(page_views(spark, root), "page_id", "start_ts", F.col("user.uuid").alias("uuid"), dwell_ms().alias("_d"))
+    current = (F.col("start_ts") >= F.col("revised_ts")) & F.coalesce(F.col("start_ts") < F.col("replaced_ts"), F.lit(True))
+    hits = views.join(versions.select("page_id", "revised_ts", "replaced_ts"), "page_id").where(current)
+    per_reader = hits.groupBy("page_id", "revised_ts", "uuid").agg(F.count(F.lit(1)).alias("_n"), F.sum("_d").alias("_d"))
+    totals = per_reader.groupBy("page_id", "revised_ts").agg(
+        F.sum("_n").alias("views"), F.count("uuid").alias("readers"), F.sum("_d").alias("total_dwell_ms"))
+    return versions.join(totals, ["page_id", "revised_ts"], "left").na.fill(0, ["views", "readers"])
+
+
+def front_page_to_long_read(spark: SparkSession, root: str, front_page: int = 1, min_ms: int = 6000,
+                            within_minutes: int = 30) -> DataFrame:
+    """Front page, directly followed by another page, and the first long read after that, per reader.
+
+    Both later steps are looked up by scans over each reader's views from the
+    last to the first, so a reader with many views costs no pairs of views.
+    """
+    views = first_arrivals(page_views(spark, root), "page_id", F.col("user.uuid").alias("uuid"), dwell_ms().alias("_d"),
+                           F.unix_millis("start_ts").alias("_ms")).where("uuid is not null")
+    # Negated, the order runs backwards: the greatest of the rows before is the nearest one after.
+    back = views.select("uuid", "event_id", "page_id", "_d", (-F.col("_ms")).alias("_t"), (-F.col("event_id")).alias("_e"))
+    hour = F.floor(F.col("_t") / F.lit(3_600_000)).cast("long")
+    long_read = F.when(F.col("_d") > min_ms, F.struct("_t", "_e"))
+    reads = O.prior_max(back, ["uuid"], ["_t", "_e"], long_read, hour, "_read")
+    steps = O.previous_value(reads.withColumn("_view", F.struct("event_id", "page_id", "_read")), ["uuid"], ["_t", "_e"],
+                             "_view", hour, "_next")
+    found = steps.where((F.col("page_id") == front_page) & (F.col("_next.page_id") != front_page)).select(
+        F.col("event_id").alias("front_event_id"), "uuid", F.col("_next.event_id").alias("next_event_id"),
+        (-F.col("_next._read._e")).alias("read_event_id"), (F.col("_t") - F.col("_next._read._t")).alias("elapsed_ms"))
+    return found.where(F.col("elapsed_ms") < within_minutes * 60_000)

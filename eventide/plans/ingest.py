@@ -7,9 +7,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.functions import dwell_ms
 from eventide.operators.joins import latest_version
+from eventide.operators.relational import first_row
 from eventide.session import work_path
 from eventide.sources import feed, sinks
+from eventide.sources.parts import add_part, all_parts, last_part
 from eventide.sources.tables import articles, page_views, read_table
 
 log = logging.getLogger(__name__)
@@ -53,6 +56,28 @@ def ingest_slide_feed(spark: SparkSession, root: str) -> DataFrame:
     return feed.ingest_slide_feed(read_table(spark, root, "feed_lines"))
 
 
+def _keep_aside(spark: SparkSession, read: tuple[DataFrame, DataFrame], name: str, out: str | None) -> DataFrame:
+    """The valid rows; the lines that failed are written to ``out/quarantine``."""
+    valid, bad = read
+    bad.write.mode("overwrite").parquet(f"{out or work_path(spark, name)}/quarantine")
+    return valid
+
+
+def ingest_page_lines(spark: SparkSession, lines: DataFrame, out: str | None = None) -> DataFrame:
+    """Typed rows of the page dimension from text lines (``line``); bad lines are kept aside."""
+    return _keep_aside(spark, feed.ingest_pages(lines), "ingest_pages", out)
+
+
+def ingest_reading_lines(spark: SparkSession, lines: DataFrame, out: str | None = None) -> DataFrame:
+    """Typed machine readings from text lines with their ``reading_id`` and ``sensor_type``; bad lines are kept aside."""
+    return _keep_aside(spark, feed.ingest_readings(lines, ["reading_id", "sensor_type"]), "ingest_readings", out)
+
+
+def ingest_price_lines(spark: SparkSession, lines: DataFrame, out: str | None = None) -> DataFrame:
+    """Typed prices and discounts from text lines with their ``kind`` and ``line_id``; bad lines are kept aside."""
+    return _keep_aside(spark, feed.ingest_prices(lines, F.col("kind"), ["kind", "line_id"]), "ingest_prices", out)
+
+
 def lower_articles(rows: DataFrame) -> DataFrame:
     """Page rows as the page reader stores them: every text column lower-cased."""
     return rows.select(*[F.lower(c).alias(c) if c in ARTICLE_TEXT else F.col(c) for c in ARTICLE_COLUMNS])
@@ -61,24 +86,15 @@ def lower_articles(rows: DataFrame) -> DataFrame:
 def merge_articles(spark: SparkSession, incoming: DataFrame, table: str) -> DataFrame:
     """Merge article revisions into the dimension stored at ``table``.
 
-    The current table and the incoming rows are combined and each page keeps
+    The current rows and the incoming ones are combined and each page keeps
     its row with the greatest ``revised_ts``, so an older revision never
     replaces a newer one and merging the same rows again changes nothing. The
-    merged result is checkpointed (materialised in the checkpoint folder)
-    before it overwrites ``table``, because Spark cannot overwrite a path it
-    is still reading from.
+    result is written beside the current rows and takes their place when complete.
     """
     rows = lower_articles(incoming)
-    try:
-        current = spark.read.parquet(table).select(*ARTICLE_COLUMNS)
-        rows = current.unionByName(rows)
-    except Exception as err:  # the table does not exist yet
-        if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
-            raise
-    merged = latest_version(rows, "page_id", "revised_ts", ARTICLE_COLUMNS[1:]).select(*ARTICLE_COLUMNS)
-    merged = merged.checkpoint(eager=True)
-    merged.write.mode("overwrite").parquet(table)
-    return spark.read.parquet(table)
+    merged = latest_version(last_part(spark, table, rows.schema).unionByName(rows), "page_id", "revised_ts",
+                            ARTICLE_COLUMNS[1:]).select(*ARTICLE_COLUMNS)
+    return spark.read.parquet(add_part(spark, merged, table))
 
 
 def upsert_articles(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
@@ -87,6 +103,63 @@ def upsert_articles(spark: SparkSession, root: str, table: str | None = None) ->
     return merge_articles(spark, articles(spark, root), table)
 
 
+def clean_views(views: DataFrame) -> DataFrame:
+    """Page views with lower-cased section names without outer spaces, the reader's id and the dwell."""
+    names = [F.btrim(F.lower(c)).alias(c) for c in ("section", "sub_section")]
+    return views.select("event_id", "seq", "page_id", *names, F.col("user.uuid").alias("uuid"), "start_ts", "end_ts",
+                        dwell_ms().alias("dwell_ms"), "arrival_ts")
+
+
+def merge_clean_views(spark: SparkSession, incoming: DataFrame, table: str) -> DataFrame:
+    """Merge page views into the clean table stored at ``table``: per event the row that arrived first.
+
+    A row that arrived later never replaces an earlier one, so batches may be
+    merged in any order, and merging the same rows again changes nothing.
+    """
+    rows = clean_views(incoming)
+    merged = first_row(last_part(spark, table, rows.schema).unionByName(rows), "event_id", ["arrival_ts", "seq"])
+    return spark.read.parquet(add_part(spark, merged, table))
+
+
+def clean_view_table(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """One row per page view, free of copies and redeliveries, with comparable section names."""
+    return merge_clean_views(spark, page_views(spark, root), table or work_path(spark, "clean_views"))
+
+
+def load_feed_lines(spark: SparkSession, lines: DataFrame, pages: DataFrame, out: str) -> DataFrame:
+    """Add the views in ``lines`` that are not stored yet to ``out/views``, and report per file.
+
+    Of the valid lines of an event the first by file name and line number is
+    loaded, unless an earlier run has loaded one. Bad lines go to
+    ``out/quarantine`` with their reason. Files are taken whole: running
+    again on the same files adds nothing and gives the same report.
+    ``unknown_pages`` counts loaded views whose page is not in ``pages``.
+    """
+    valid, bad = feed.ingest_page_views(lines)
+    loaded = all_parts(spark, f"{out}/views", valid.schema)
+    first = first_row(valid, "event_id", ["file_name", "line_no"]).select(valid.columns)
+    add_part(spark, first.join(loaded, "event_id", "left_anti").select(valid.columns), f"{out}/views")
+    known_bad = all_parts(spark, f"{out}/quarantine", bad.schema)
+    add_part(spark, bad.join(known_bad, ["file_name", "line_no"], "left_anti").select(bad.columns), f"{out}/quarantine")
+
+    n = F.count(F.lit(1))
+    rejected = all_parts(spark, f"{out}/quarantine", bad.schema).groupBy("file_name").agg(n.alias("rejected"))
+    known = pages.select("page_id").distinct().withColumn("_known", F.lit(True))
+    per_page = all_parts(spark, f"{out}/views", valid.schema).groupBy("file_name", "page_id").agg(n.alias("_n"))
+    stored = per_page.join(known, "page_id", "left").groupBy("file_name").agg(
+        F.sum("_n").alias("loaded"), F.sum(F.when(F.col("_known").isNull(), F.col("_n"))).alias("unknown_pages"))
+    report = (lines.groupBy("file_name").agg(n.alias("lines")).join(rejected, "file_name", "left")
+              .join(stored, "file_name", "left").na.fill(0, ["rejected", "loaded", "unknown_pages"]))
+    return report.select("file_name", "lines", "rejected", (F.col("lines") - F.col("rejected") - F.col("loaded")).alias("repeated"),
+                         "loaded", "unknown_pages")
+
+
+def nightly_view_load(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Load the raw feed files into the stored view table, each view once, and report per file."""
+    return load_feed_lines(spark, read_table(spark, root, "feed_lines"), articles(spark, root),
+                           out or work_path(spark, "nightly_view_load"))
+
+
 def publish_records(spark: SparkSession, root: str, partitions: int = 4) -> DataFrame:
     """Page views as topic records: key = reader address, value = the 13-field
     line, partition = last octet of the address modulo ``partitions``."""

@@ -8,6 +8,8 @@ its file, line number and the first failing reason.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,8 +41,8 @@ def read_feed_lines(spark: SparkSession, path: str, streaming: bool = False,
                         F.col("col").alias("line"))
 
 
-def _fields(lines: DataFrame) -> DataFrame:
-    f = F.split(F.col("line"), SEP, -1)
+def _fields(lines: DataFrame, text: Column | None = None) -> DataFrame:
+    f = F.split(F.col("line") if text is None else text, SEP, -1)
     return lines.select("*", f.alias("_f"), F.size(f).alias("_n"))
 
 
@@ -70,6 +72,15 @@ def _first_reason(checks: list[tuple[Column, str]]) -> Column:
     return reason
 
 
+def _checked(fields: DataFrame, checks: list[tuple[Column, str]], keep: Sequence[str],
+             columns: list[Column]) -> tuple[DataFrame, DataFrame]:
+    """(typed rows of the lines that pass, the other lines with the first reason), both with ``keep``."""
+    checked = fields.withColumn("_reason", _first_reason(checks))
+    valid = checked.where(F.col("_reason").isNull()).select(*keep, *columns)
+    bad = checked.where(F.col("_reason").isNotNull()).select(*keep, "line", F.col("_reason").alias("reason"))
+    return valid, bad
+
+
 def _view_columns() -> list[Column]:
     return [
         _id(0).alias("event_id"), _id(1).alias("page_id"), _field(2).alias("referrer"),
@@ -87,11 +98,7 @@ def ingest_page_views(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     A valid line has at least 13 fields (extra ones ignored), digit-only
     event and page ids and two valid 14-digit ``yyyyMMddHHmmss`` times.
     """
-    checked = _fields(lines).withColumn("_reason", _first_reason(_view_checks()))
-    valid = checked.where(F.col("_reason").isNull()).select("file_name", "line_no", *_view_columns())
-    bad = checked.where(F.col("_reason").isNotNull()).select("file_name", "line_no", "line",
-                                                             F.col("_reason").alias("reason"))
-    return valid, bad
+    return _checked(_fields(lines), _view_checks(), ["file_name", "line_no"], _view_columns())
 
 
 def ingest_marked_feed(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -146,38 +153,38 @@ __all__ = ["FEED_LINES", "ingest_marked_feed", "ingest_page_views", "ingest_page
            "ingest_readings", "ingest_slide_feed", "read_feed_lines"]
 
 
-def ingest_pages(lines: DataFrame) -> DataFrame:
-    """9-field page lines (``id|author|url|title|type|yyyyMMdd|section|sub|topic``)
-    to the page dimension. The whole line is lower-cased first, URL included;
-    lines with another field count or a bad id or date are left out."""
-    f = F.split(F.lower(F.col("line")), SEP, -1)
-    rows = lines.select(f.alias("_f"), F.size(f).alias("_n"))
-    date = F.when(F.get("_f", 5).rlike("^[0-9]{8}$"), F.try_to_timestamp(F.get("_f", 5), F.lit("yyyyMMdd")))
-    page_id = F.when(digits_only(F.get("_f", 0)), F.get("_f", 0).try_cast("bigint"))
-    out = rows.select(
-        page_id.alias("page_id"), F.get("_f", 1).alias("author"), F.get("_f", 2).alias("url"),
-        F.get("_f", 3).alias("title"), F.get("_f", 4).alias("content_type"),
-        F.to_date(date).alias("publish_date"), F.get("_f", 6).alias("section"),
-        F.get("_f", 7).alias("sub_section"), F.get("_f", 8).alias("topic"), F.col("_n"))
-    return out.where((F.col("_n") == 9) & F.col("page_id").isNotNull() & F.col("publish_date").isNotNull()) \
-        .drop("_n")
-
-
-def ingest_readings(lines: DataFrame) -> DataFrame:
-    """``machine|value|yyyyMMddHHmmss`` sensor lines to (machine, value, ts); bad lines are left out."""
-    f = F.split(F.col("line"), SEP, -1)
-    rows = lines.select(f.alias("_f"), F.size(f).alias("_n"))
-    out = rows.select(F.get("_f", 0).alias("machine"), F.get("_f", 1).try_cast("double").alias("value"),
-                      parse_compact_ts(F.get("_f", 2)).alias("ts"), "_n")
-    return out.where((F.col("_n") == 3) & F.col("ts").isNotNull() & F.col("value").isNotNull()).drop("_n")
-
-
-def ingest_prices(lines: DataFrame, kind: str = "price") -> DataFrame:
-    """``item|price`` lines to (item, price double), or ``item|pct`` lines to
-    (item, pct bigint) with ``kind="discount"``; bad lines are left out."""
-    f = F.split(F.col("line"), SEP, -1)
-    rows = lines.select(f.alias("_f"), F.size(f).alias("_n"))
-    value = (F.get("_f", 1).try_cast("double").alias("price") if kind == "price"
-             else F.when(digits_only(F.get("_f", 1)), F.get("_f", 1).try_cast("bigint")).alias("pct"))
-    out = rows.select(F.get("_f", 0).alias("item"), value, "_n")
-    return out.where((F.col("_n") == 2) & F.col(out.columns[1]).isNotNull()).drop("_n")
+def ingest_pages(lines: DataFrame, keep: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """Page lines (``id|author|url|title|type|yyyyMMdd|section|sub|topic``) to
+    (rows of the page dimension, quarantined lines with a reason).
+
+    The whole line is lower-cased first, URL included; fields after the ninth
+    are ignored. ``keep`` names columns of ``lines`` that stay beside the rows.
+    """
+    date = F.when(_field(5).rlike(r"^[0-9]{8}\z"), F.try_to_timestamp(_field(5), F.lit("yyyyMMdd"))).cast("date")
+    checks = [(F.col("_n") < 9, "too few fields"), (_id(0).isNull(), "bad page id"), (date.isNull(), "bad date")]
+    columns = [_id(0).alias("page_id"), _field(1).alias("author"), _field(2).alias("url"), _field(3).alias("title"),
+               _field(4).alias("content_type"), date.alias("publish_date"), _field(6).alias("section"),
+               _field(7).alias("sub_section"), _field(8).alias("topic")]
+    return _checked(_fields(lines, F.lower("line")), checks, keep, columns)
+
+
+def ingest_readings(lines: DataFrame, keep: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """``machine|value|yyyyMMddHHmmss`` sensor lines to (machine, value, ts) rows
+    and quarantined lines with a reason; further fields are ignored."""
+    value, ts = _field(1).try_cast("double"), parse_compact_ts(_field(2))
+    checks = [(F.col("_n") < 3, "too few fields"), (value.isNull(), "bad value"), (ts.isNull(), "bad time")]
+    return _checked(_fields(lines), checks, keep, [_field(0).alias("machine"), value.alias("value"), ts.alias("ts")])
+
+
+def ingest_prices(lines: DataFrame, kind: Column | str = "price", keep: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """``item|price`` and ``item|pct`` lines to (item, price double, pct bigint)
+    rows and quarantined lines with a reason.
+
+    ``kind``, a text or a column, says which of the two a line is: ``price``
+    (any number) or ``discount`` (a whole number, perhaps negative).
+    """
+    is_price = F.lit(kind) == "price"
+    price = F.when(is_price, _field(1).try_cast("double"))
+    pct = F.when(~is_price & _field(1).rlike(r"^[+-]?[0-9]+\z"), _field(1).try_cast("bigint"))
+    checks = [(F.col("_n") < 2, "too few fields"), (F.coalesce(price, pct).isNull(), "bad amount")]
+    return _checked(_fields(lines), checks, keep, [_field(0).alias("item"), price.alias("price"), pct.alias("pct")])

@@ -16,7 +16,7 @@ def lines(spark, values):
 
 def test_ingest_pages_lower_cases_whole_line(spark):
     # made-up page lines, one with a bad date and one with too few fields
-    df = ingest_pages(lines(spark, [
+    df, bad = ingest_pages(lines(spark, [
         "101|Ann Writer|HTTP://News.Example/A|Big Title|Article|20250301|Politics|Local|Votes",
         "102|x|u|t|blog|2025-03-01|a|b|c",
         "103|too|few",
@@ -26,15 +26,19 @@ def test_ingest_pages_lower_cases_whole_line(spark):
     r = rows[0]
     assert (r.page_id, r.author, r.url, r.section) == (101, "ann writer", "http://news.example/a", "politics")
     assert r.publish_date == dt.date(2025, 3, 1)
+    assert {(b.line, b.reason) for b in bad.collect()} == {("102|x|u|t|blog|2025-03-01|a|b|c", "bad date"), ("103|too|few", "too few fields")}
 
 
 def test_ingest_readings_and_prices(spark):
-    got = ingest_readings(lines(spark, ["MX-1|41.5|20250303000001", "MX-2|abc|20250303000001", "bad"])).collect()
-    assert [(r.machine, r.value) for r in got] == [("MX-1", 41.5)]
-    prices = ingest_prices(lines(spark, ["i1|97", "i2|x", "i3|98.5"])).collect()
-    assert [(r.item, r.price) for r in prices] == [("i1", 97.0), ("i3", 98.5)]
-    pct = ingest_prices(lines(spark, ["i1|25", "i2|-3", "i3|10"]), "discount").collect()
-    assert [(r.item, r.pct) for r in pct] == [("i1", 25), ("i3", 10)]
+    # made-up lines, some of them corrupted
+    got, bad = ingest_readings(lines(spark, ["MX-1|41.5|20250303000001", "MX-2|abc|20250303000001", "MX-3|1|2025030300000", "bad"]))
+    assert [(r.machine, r.value) for r in got.collect()] == [("MX-1", 41.5)]
+    assert [r.reason for r in bad.collect()] == ["bad value", "bad time", "too few fields"]
+    prices, _ = ingest_prices(lines(spark, ["i1|97", "i2|x", "i3|98.5"]))
+    assert [(r.item, r.price) for r in prices.collect()] == [("i1", 97.0), ("i3", 98.5)]
+    pct, bad = ingest_prices(lines(spark, ["i1|25", "i2|-3", "i3|1.5", "i4|"]), "discount")
+    assert [(r.item, r.pct) for r in pct.collect()] == [("i1", 25), ("i2", -3)]
+    assert [r.reason for r in bad.collect()] == ["bad amount", "bad amount"]
 
 
 def test_from_rows_and_views(spark):
