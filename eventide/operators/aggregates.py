@@ -67,14 +67,15 @@ def observe_counts(df: DataFrame, name: str, counters: dict[str, Column]) -> tup
     return df.observe(obs, *[c.alias(k) for k, c in counters.items()]), obs
 
 
-def approx_distinct_by(df: DataFrame, keys: Sequence[str | Column], value: Column,
-                       name: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ distinct counts per key (fixed-size sketch per group).
+def approx_distinct_by(df: DataFrame, keys: Sequence[str | Column], value: Column, name: str,
+                       log2_entries: int = 12) -> DataFrame:
+    """Distinct counts per key from theta sketches (fixed-size sketch per group).
 
-    With ``rsd=0.01`` the relative standard error is about 1 %, and small
-    groups are counted exactly by the sketch's sparse form.
+    A sketch keeps up to 2 ** ``log2_entries`` hashes: groups with fewer distinct
+    values are counted exactly, larger ones with a standard error of about
+    1.6 % at the default size.
     """
-    return df.groupBy(*keys).agg(F.approx_count_distinct(value, rsd).alias(name))
+    return df.groupBy(*keys).agg(F.theta_sketch_estimate(F.theta_sketch_agg(value, log2_entries)).alias(name))
 
 
 def approx_quantiles_by(df: DataFrame, keys: Sequence[str], value: Column,

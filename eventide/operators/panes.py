@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventide.operators.ordered import time_bucket
+from eventide.operators.udf import whole_groups
 
 RULES = ("deadline", "idle")
 
@@ -72,25 +73,12 @@ def _groups(keys: list[np.ndarray]) -> Iterator[tuple[int, int]]:
 
 def _by_sorted_groups(keys: list[str], fn: Callable[[pd.DataFrame, int, int], list],
                       names: list[str]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """mapInPandas body: call ``fn(frame, start, end)`` per run of equal ``keys``,
-    holding back the run that may continue into the next batch."""
+    """mapInPandas body: call ``fn(frame, start, end)`` per run of equal ``keys``."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        carry = None
-        for batch in batches:
-            if carry is not None:
-                batch = pd.concat([carry, batch], ignore_index=True)
-            if not len(batch):
-                continue
-            bounds = list(_groups([batch[k].to_numpy() for k in keys]))
-            last_start = bounds[-1][0]
+        for frame in whole_groups(batches, keys):
             rows: list = []
-            for a, b in bounds[:-1]:
-                rows.extend(fn(batch, a, b))
-            carry = batch.iloc[last_start:].reset_index(drop=True)
-            if rows:
-                yield pd.DataFrame.from_records(rows, columns=names)
-        if carry is not None and len(carry):
-            rows = fn(carry, 0, len(carry))
+            for a, b in _groups([frame[k].to_numpy() for k in keys]):
+                rows.extend(fn(frame, a, b))
             if rows:
                 yield pd.DataFrame.from_records(rows, columns=names)
     return run
@@ -154,28 +142,9 @@ def count_panes(df: DataFrame, key: str, order: Sequence[str], ts: str, n: int =
         return panes
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        carry = None
-
-        def emit(frame: pd.DataFrame, bounds: list[tuple[int, int]], upto: int) -> pd.DataFrame:
-            panes = np.empty(upto, dtype=np.int64)
-            for a, b in bounds:
-                panes[a:b] = number(frame, a, b)
-            out = frame.iloc[:upto][out_cols].reset_index(drop=True)
-            out["pane_no"] = panes
-            return out
-
-        for batch in batches:
-            if carry is not None:
-                batch = pd.concat([carry, batch], ignore_index=True)
-            if not len(batch):
-                continue
-            bounds = list(_groups([batch[key].to_numpy(), batch["_chunk"].to_numpy()]))
-            last_start = bounds[-1][0]
-            if last_start:
-                yield emit(batch, bounds[:-1], last_start)
-            carry = batch.iloc[last_start:].reset_index(drop=True)
-        if carry is not None and len(carry):
-            yield emit(carry, list(_groups([carry[key].to_numpy(), carry["_chunk"].to_numpy()])), len(carry))
+        for frame in whole_groups(batches, [key, "_chunk"]):
+            panes = [number(frame, a, b) for a, b in _groups([frame[key].to_numpy(), frame["_chunk"].to_numpy()])]
+            yield frame[out_cols].assign(pane_no=np.concatenate(panes))
 
     joined = rows.join(states, [key, "_chunk"]).repartition(key, "_chunk").sortWithinPartitions(
         key, "_chunk", *order)

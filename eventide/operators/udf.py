@@ -53,7 +53,7 @@ def python_partitions(df: DataFrame) -> int:
                spark.sparkContext.defaultParallelism)
 
 
-def _key_mask(frame: Frame, keys: list[str], values: tuple) -> pd.Series:
+def _key_mask(frame: Frame, keys: Sequence[str], values: tuple) -> pd.Series:
     """Rows of ``frame`` whose ``keys`` equal ``values``, nulls matching nulls."""
     mask = pd.Series(True, index=frame.index)
     for k, v in zip(keys, values):
@@ -62,6 +62,27 @@ def _key_mask(frame: Frame, keys: list[str], values: tuple) -> pd.Series:
     return mask
 
 
+def whole_groups(batches: Iterator[Frame], keys: Sequence[str]) -> Iterator[Frame]:
+    """Cut batches sorted by ``keys`` anew, so that no group is spread over two frames.
+
+    The pieces of a long group are kept as they come and joined once.
+    """
+    held: list[Frame] = []
+    for batch in batches:
+        if not len(batch):
+            continue
+        key = tuple(batch[k].iloc[-1] for k in keys)
+        last = _key_mask(batch, keys, key)
+        if not (held and last.all() and _key_mask(held[0].iloc[:1], keys, key).all()):
+            ready = [f for f in (*held, batch[~last]) if len(f)]
+            if ready:
+                yield pd.concat(ready, ignore_index=True)
+            held = []
+        held.append(batch[last])
+    if held:
+        yield pd.concat(held, ignore_index=True)
+
+
 def apply_sorted_groups(df: DataFrame, keys: Sequence[str], fn: Callable[[tuple, Frame], Frame],
                         schema: T.StructType | str, order: Sequence[str] = ()) -> DataFrame:
     """Apply ``fn(key, rows)`` to every group of ``keys``, rows sorted by ``order``.
@@ -96,19 +117,8 @@ def apply_sorted_groups(df: DataFrame, keys: Sequence[str], fn: Callable[[tuple,
             yield pd.concat(frames, ignore_index=True)
 
     def run(batches: Iterator[Frame]) -> Iterator[Frame]:
-        carry: Frame | None = None
-        for batch in batches:
-            if carry is not None and len(carry):
-                batch = pd.concat([carry, batch], ignore_index=True)
-            if not len(batch):
-                continue
-            last = _key_mask(batch, keys, tuple(batch[keys].iloc[-1]))
-            carry = batch[last]
-            ready = batch[~last]
-            if len(ready):
-                yield from groups(ready)
-        if carry is not None and len(carry):
-            yield from groups(carry)
+        for frame in whole_groups(batches, keys):
+            yield from groups(frame)
 
     return clustered.mapInPandas(run, schema)
 

@@ -67,26 +67,22 @@ def classify_lateness(spark: SparkSession, root: str) -> DataFrame:
 def late_row_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Counts of on-time, late and dropped views per source and window.
 
-    The labelled views are written once, partitioned by status, so the
-    dropped rows sit in their own folder (``labelled/status=dropped``) for
-    inspection and the counts are computed from the written table rather
-    than by labelling twice. The counts are written to ``counts`` and
-    returned as read back.
+    The labels are written once as a narrow table; the counts come from it,
+    and so do the arrival numbers by which the dropped views are picked out
+    and kept whole in ``dropped`` for inspection.
     """
     out = out or work_path(spark, "late_row_report")
-    labelled = L.classify_lateness(page_views(spark, root), bucket_seconds=scan_bucket_seconds(spark))
-    labelled.write.mode("overwrite").partitionBy("status").parquet(f"{out}/labelled")
-    stored = spark.read.parquet(f"{out}/labelled")
+    views = page_views(spark, root)
+    labels = L.classify_lateness(views.select("seq", "feed_id", "start_ts", "arrival_ts"), bucket_seconds=scan_bucket_seconds(spark))
+    labels.select("seq", "feed_id", "window_start", "status").write.mode("overwrite").partitionBy("status").parquet(f"{out}/labels")
+    stored = spark.read.parquet(f"{out}/labels")
+    dropped = stored.where(F.col("status") == "dropped").select("seq", "window_start").distinct()
+    views.join(dropped, "seq").write.mode("overwrite").parquet(f"{out}/dropped")
     counts = stored.groupBy("feed_id", "window_start", "status").agg(F.count(F.lit(1)).alias("rows"))
     counts.write.mode("overwrite").parquet(f"{out}/counts")
     return spark.read.parquet(f"{out}/counts")
 
 
-def dropped_rows(spark: SparkSession, report_folder: str) -> DataFrame:
-    """The dropped views kept aside by :func:`late_row_report` (a pruned partition read)."""
-    return spark.read.parquet(f"{report_folder}/labelled").where(F.col("status") == "dropped")
-
-
 def late_window_updates(spark: SparkSession, root: str) -> DataFrame:
     """Every firing of every (source, hour window): on-time firing, then one per late row."""
     views = page_views(spark, root).select("feed_id", "start_ts", "end_ts", "arrival_ts", "seq")

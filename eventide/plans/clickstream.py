@@ -246,21 +246,10 @@ def partition_by_expression(spark: SparkSession, root: str, n: int = 4,
     return spark.read.parquet(out).select("seq", "page_id", F.col("partition").cast("int"))
 
 
-def daily_unique_readers_approx(spark: SparkSession, root: str, exact_below: int = 150) -> DataFrame:
-    """Approximate distinct readers per UTC day and section.
-
-    A HyperLogLog++ sketch per group gives the estimate; groups whose
-    estimate is at most ``exact_below`` are recounted exactly from the rows
-    of those groups only, so small dashboards tiles show true counts.
-    """
-    views = page_views(spark, root).select(F.to_date("start_ts").alias("day"), "section",
-                                           F.col("user.uuid").alias("uuid"))
-    approx = A.approx_distinct_by(views, ["day", "section"], F.col("uuid"), "readers")
-    small = approx.where(F.col("readers") <= exact_below).select("day", "section")
-    exact = (views.join(small, ["day", "section"], "left_semi")
-             .groupBy("day", "section").agg(F.count_distinct("uuid").alias("_exact")))
-    return (approx.join(exact, ["day", "section"], "left")
-            .select("day", "section", F.coalesce("_exact", "readers").cast("long").alias("readers")))
+def daily_unique_readers_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct readers per UTC day and section; exact up to a few thousand readers."""
+    views = page_views(spark, root).select(F.to_date("start_ts").alias("day"), "section", F.col("user.uuid").alias("uuid"))
+    return A.approx_distinct_by(views, ["day", "section"], F.col("uuid"), "readers")
 
 
 def dwell_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:

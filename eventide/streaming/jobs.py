@@ -19,7 +19,7 @@ from eventide.operators import rules as K
 from eventide.operators import windows as W
 from eventide.plans.text import hashtag_lines
 from eventide.session import work_path
-from eventide.sources.sinks import NULL_TEXT
+from eventide.sources.sinks import NULL_TEXT, topic_records
 from eventide.sources.tables import PAGE_VIEWS, SCHEMAS, read_table
 from eventide.streaming.runner import run_available
 from eventide.streaming.sources import (
@@ -191,6 +191,24 @@ def stream_long_reads_job(spark: SparkSession, root: str, out: str | None = None
     return spark.read.parquet(f"{out}/rows")
 
 
+def publish_feed_job(spark: SparkSession, root: str, out: str | None = None, partitions: int = 4, servers: str | None = None,
+                     topic: str = "page_views", files_per_trigger: int | None = None, source: str | None = None) -> DataFrame | None:
+    """Publish the view stream to the message topic, keyed by reader address.
+
+    Without ``servers`` the records go to one folder per topic partition and
+    are returned as read back; there a restart neither loses nor repeats one.
+    Kafka may receive the records of an interrupted batch twice.
+    """
+    out = out or work_path(spark, f"topic_stream_{topic}")
+    records = topic_records(_source(spark, root, "page_views", source, files_per_trigger), partitions)
+    if servers:
+        run_available(records.writeStream.format("kafka").option("kafka.bootstrap.servers", servers).option("topic", topic),
+                      f"{out}/checkpoint")
+        return None
+    run_available(records.writeStream.format("parquet").option("path", f"{out}/rows").partitionBy("partition"), f"{out}/checkpoint")
+    return spark.read.parquet(f"{out}/rows")
+
+
 def sensor_rule_alerts_job(spark: SparkSession, root: str, out: str | None = None,
                            rules_root: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
     """Check the reading stream against the rule table as it stands at each

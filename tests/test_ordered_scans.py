@@ -173,3 +173,17 @@ def test_match_sequence(spark, raw):
                 if c < len(rs) and rs[c][3] > 6 and rs[c][1] - rs[a][1] < 8:
                     want.append((rs[a][2], rs[b][2], rs[c][2]))
     assert got == sorted(want)
+
+
+def test_whole_groups_joins_split_groups():
+    import pandas as pd
+
+    from eventide.operators.udf import whole_groups
+
+    frame = pd.DataFrame({"a": [None, None, None, "x", "x", "y", "y", "y", "y", "z"], "b": [1, 1, 2, 2, 2, 2, 2, 2, 2, 2], "n": range(10)})
+    for size in range(1, 11):
+        pieces = [frame.iloc[i:i + size] for i in range(0, 10, size)]
+        got = list(whole_groups(iter([*pieces, frame.iloc[:0]]), ["a", "b"]))
+        assert [n for f in got for n in f["n"]] == list(range(10))
+        groups = [key for f in got for key in f.fillna("none").groupby(["a", "b"]).groups]
+        assert len(groups) == len(set(groups)) == 5

@@ -4,6 +4,8 @@ import os
 
 import pytest
 
+from eventide.plans import ingest
+from eventide.sources.sinks import topic_records
 from eventide.sources.tables import SCHEMAS
 from eventide.streaming import jobs
 from eventide.streaming.runner import run_available
@@ -36,3 +38,13 @@ def test_new_input_after_a_closed_run_is_an_error(spark, small_root, folders):
     spark.read.parquet(f"{small_root}/page_views.parquet").limit(5).write.parquet(f"{folders}/page_views-more.parquet")
     with pytest.raises(ValueError, match="closed"):
         jobs.feed_window_report_job(spark, folders, out=out)
+
+
+def test_published_stream_continues_after_a_restart(spark, small_root, folders):
+    out = f"{folders}/topic"
+    jobs.publish_feed_job(spark, folders, out=out, files_per_trigger=1)
+    more = spark.read.parquet(f"{small_root}/page_views.parquet").where("seq % 7 = 0")
+    more.write.parquet(f"{folders}/page_views-more.parquet")
+    records = jobs.publish_feed_job(spark, folders, out=out)
+    both = ingest.publish_records(spark, small_root).unionAll(topic_records(more))
+    assert sorted(spark_rows(records), key=repr) == sorted(spark_rows(both), key=repr)
