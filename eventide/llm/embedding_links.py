@@ -122,6 +122,64 @@ def _recall(vectors: DataFrame, roots: DataFrame, size: int, least: float) -> fl
     return hit / n if n else 1.0
 
 
+def _bridges(graph: DataFrame, roots: DataFrame, points: DataFrame, size: int, least: float) -> DataFrame | None:
+    """Pairs ``(a, b)`` of components that a link joins which no list had room for; None if no list is full of links.
+
+    Such a link has a full list at both ends. Components are balls around their
+    smallest vector that hold those ends; all balls are compared, and the
+    vectors of those near enough to touch are compared with each other.
+    """
+    full = graph.where(F.col("cosine") >= least).groupBy(F.col("a").alias("id")).count().where(F.col("count") >= LIST)
+    ends = cut(full.select("id").join(_members(roots), "id"))
+    if ends.isEmpty():
+        return None
+    centres = ends.select(F.col("component").alias("id")).distinct().join(points, "id").select(F.col("id").alias("component"), F.col("v").alias("centre"))
+
+    @arrow_udf("double")
+    def angle(a: pa.Array, b: pa.Array) -> pa.Array:
+        return pa.array(np.arccos(np.clip((_matrix(a, size) * _matrix(b, size)).sum(1), -1, 1)))
+
+    radii = (ends.join(points, "id").join(centres, "component").groupBy("component")
+             .agg(F.max(angle("v", "centre")).alias("radius"), F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")))
+    balls = cut(radii.join(centres, "component"))
+    blocks = -(-balls.count() // BLOCK)
+    dealt = (balls.withColumn("own", F.pmod(F.xxhash64("component"), F.lit(blocks)).cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+             .select(F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "component", "radius", "blocks", F.col("centre").alias("v")))
+
+    def touching(batches):
+        for table in whole_groups(batches, ["i", "j"], 1):
+            ids, r, n, x = *(table.column(c).to_numpy() for c in ("component", "radius", "blocks")), _matrix(table.column("v"), size)
+            at = np.append(np.flatnonzero(key_starts(table, ["i", "j"])), len(ids))
+            for a, b in zip(at, at[1:]):
+                apart = np.arccos(np.clip(x[a:b] @ x[a:b].T, -1, 1))
+                p, q = np.nonzero((apart <= r[a:b, None] + r[a:b] + np.arccos(least) + 1e-6) & (ids[a:b, None] < ids[a:b]))
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (ids[a + p], ids[a + q], n[a + p], n[a + q])], ["a", "b", "of_a", "of_b"])
+
+    pairs = cut(dealt.repartition("i", "j").sortWithinPartitions("i", "j")
+                .mapInArrow(touching, "a bigint, b bigint, of_a int, of_b int").distinct())
+    own = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    sides = (pairs.join(ends.withColumnRenamed("component", "a"), "a").select("a", "b", "id", F.lit(0).alias("side"), own("of_a").alias("i"), every("of_b").alias("j"))
+             .unionByName(pairs.join(ends.withColumnRenamed("component", "b"), "b").select("a", "b", "id", F.lit(1).alias("side"), own("of_b").alias("j"), every("of_a").alias("i"))))
+    by = ["a", "b", "i", "j"]
+
+    def linked(batches):
+        for table in whole_groups(batches, by, 4096):
+            a, b, side, x = *(table.column(c).to_numpy() for c in ("a", "b", "side")), _matrix(table.column("v"), size)
+            at = np.append(np.flatnonzero(key_starts(table, by)), len(a))
+            met = [i for i, j in zip(at, at[1:]) if (x[i:j][side[i:j] == 0] @ x[i:j][side[i:j] == 1].T >= least).any()]
+            yield pa.RecordBatch.from_arrays([pa.array(a[met]), pa.array(b[met])], ["a", "b"])
+
+    return sides.join(points, "id").repartition(*by).sortWithinPartitions(*by).mapInArrow(linked, "a bigint, b bigint").distinct()
+
+
+def _members(roots: DataFrame) -> DataFrame:
+    """``(id, component)`` of every vector with a link, the smallest of each component included."""
+    tops = roots.select(F.col("component").alias("id"), "component").distinct()
+    return roots.withColumnRenamed("node", "id").unionByName(tops)
+
+
 def _links_within(members: DataFrame, size: int, least: float) -> DataFrame:
     """``(id, n_links)``: the lists enlarged to the whole component, compared in blocks; ``n`` vectors are equal to a member."""
     blocks = F.ceil(F.count("*") / BLOCK).cast("int")
@@ -153,7 +211,9 @@ def near_vectors(rows: DataFrame, least: float = 0.95, recall: float = 0.98, rou
     of the graph and are counted, not compared. Neighbour lists start from
     sorted random projections and are refined through neighbours of
     neighbours; their links make components. A list that is full may miss
-    links, so each vector is then compared with its whole component. Each round
+    links, so components with full lists are compared with each other and
+    joined where they link, and each vector is then compared with its whole
+    component. Each round
     is audited against all links of a few vectors, and up to ``rounds`` more
     are made, from new projections, until ``recall`` is reached.
 
@@ -174,10 +234,12 @@ def near_vectors(rows: DataFrame, least: float = 0.95, recall: float = 0.98, rou
         fresh = _lists(_first_graph(points, size, 8, seed))
         graph = cut(_refined(cut(fresh if graph is None else _lists(graph.unionByName(fresh))), points, size))
         roots = cut(connected_components(graph.where(F.col("cosine") >= least).select("a", "b")))
+        bridges = _bridges(graph, roots, points, size, least)
+        if bridges is not None:
+            roots = cut(connected_components(roots.toDF("a", "b").unionByName(bridges)))
         if _recall(points, roots, size, least) >= recall:
             break
-    tops = roots.select(F.col("component").alias("node"), "component").distinct()
-    members = roots.unionByName(tops).withColumnRenamed("node", "id")
+    members = _members(roots)
     links = _links_within(members.join(nodes, "id"), size, least)
     found = nodes.select("same", "id", "n").join(members, "id", "left").join(links, "id", "left").select(
         "same", (F.coalesce("n_links", F.lit(0)) + F.col("n") - 1).alias("n_links"), F.coalesce("component", "id").alias("component"))

@@ -28,5 +28,16 @@ def test_links_match_brute_force(spark, monkeypatch):
     assert sum(found[i].component_id == low[i] for i in ids) >= 0.98 * len(ids)
 
 
+def test_links_between_groups_of_near_copies(spark, monkeypatch):
+    """Each vector's nearest are all of its own group; the links to the other group count too."""
+    monkeypatch.setattr(embedding_links, "BLOCK", 16)
+    rng = np.random.default_rng(5)
+    a, b, far = np.linalg.qr(rng.standard_normal((32, 3)))[0].T
+    centres = [a, 0.955 * a + (1 - 0.955 ** 2) ** 0.5 * b, far]
+    x = np.concatenate([c + 0.002 * rng.standard_normal((50, 32)) for c in centres])
+    got = embedding_links.near_vectors(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in got} == {i: (99, 0) if i < 100 else (49, 100) for i in range(150)}
+
+
 def test_empty_table(spark):
     assert embedding_links.near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).collect() == []
