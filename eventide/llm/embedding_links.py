@@ -13,8 +13,8 @@ from eventide.llm.components import connected_components
 
 #: Neighbours in a list, rows of a sorted projection compared at once, and vectors of a component compared in one task.
 LIST, WINDOW, BLOCK = 8, 64, 1024
-#: Vectors whose links are all looked up to measure recall.
-AUDIT = 256
+#: To measure recall: vectors whose links are all looked up at once, vectors with links that are enough, and blocks asked at least for them.
+AUDIT, SEEN, FEWEST = 2048, 200, 8
 
 
 def _matrix(column, size: int) -> np.ndarray:
@@ -54,7 +54,8 @@ def _emit(out: list) -> pa.RecordBatch:
 
 
 def _first_graph(vectors: DataFrame, size: int, tables: int, seed: int) -> DataFrame:
-    """Neighbours among rows that lie close in the order of random projections' signs."""
+    """Neighbours among rows that lie close in the order of random projections' signs; each seed looks twice as far as the one before."""
+    window = WINDOW << seed
     planes = np.random.default_rng(seed).standard_normal((size, tables * 62))
 
     @arrow_udf("array<bigint>")
@@ -63,11 +64,11 @@ def _first_graph(vectors: DataFrame, size: int, tables: int, seed: int) -> DataF
         return pa.array((bits @ (1 << np.arange(61, -1, -1))).tolist(), pa.list_(pa.int64()))
 
     def compare(batches):
-        for table in whole_groups(batches, ["part"], WINDOW * 16):
+        for table in whole_groups(batches, ["part"], window * 16):
             ids, x = table.column("id").to_numpy(), _matrix(table.column("v"), size)
             out: list = []
-            for i in range(0, max(1, len(ids) - WINDOW // 2), WINDOW // 2):
-                _nearest(ids[i:i + WINDOW], x[i:i + WINDOW], out)
+            for i in range(0, max(1, len(ids) - window // 2), window // 2):
+                _nearest(ids[i:i + window], x[i:i + window], out)
             yield _emit(out)
 
     # A part is a short run of the order, so that no run of like vectors meets in one task.
@@ -101,25 +102,41 @@ def _refined(graph: DataFrame, vectors: DataFrame, size: int) -> DataFrame:
     return _lists(graph.unionByName(found))
 
 
-def _recall(vectors: DataFrame, roots: DataFrame, size: int, least: float) -> float:
-    """Of all links of some vectors, the part whose ends are in one component."""
-    asked = vectors.orderBy(F.xxhash64("id")).limit(AUDIT).collect()
-    if not asked:
-        return 1.0
-    own = np.array([r.id for r in asked])
-    x = _matrix(pa.array([bytes(r.v) for r in asked]), size)
+def _recall(points: DataFrame, roots: DataFrame, size: int, least: float) -> float | None:
+    """Of all links of some vectors, the part whose ends are in one component; None if no link was seen.
 
-    def search(batches):
-        for b in batches:
-            ids = b.column("id").to_numpy()
-            i, j = np.nonzero(_matrix(b.column("v"), size) @ x.T >= least)
-            apart = ids[i] != own[j]
-            yield pa.RecordBatch.from_arrays([pa.array(ids[i][apart]), pa.array(own[j][apart])], ["a", "b"])
-
-    root = lambda c: roots.select(F.col("node").alias(c), F.col("component").alias(f"root_{c}"))
-    links = vectors.mapInArrow(search, "a bigint, b bigint").join(root("a"), "a", "left").join(root("b"), "b", "left")
-    hit, n = links.agg(F.count_if(F.coalesce("root_a", "a") == F.coalesce("root_b", "b")), F.count("*")).first()
-    return hit / n if n else 1.0
+    Blocks of vectors are asked until ``SEEN`` of them have links, or 1 % of the
+    table was asked, and ``FEWEST`` blocks at least. Pairs count as much as large
+    groups: the result is the lower of the mean over links and that over vectors.
+    """
+    placed = points.join(_members(roots), "id", "left").select("id", "v", F.coalesce("component", "id").alias("component"))
+    blocks = -(-points.count() // AUDIT)
+    links, hits = np.zeros(0), np.zeros(0)
+    most = min(blocks, max(FEWEST, blocks // 100))
+    for block in range(most):
+        asked = placed.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == block).collect()
+        if not asked:
+            continue
+        own, root = np.array([r.id for r in asked]), np.array([r.component for r in asked])
+        x = _matrix(pa.array([bytes(r.v) for r in asked]), size)
+
+        def search(batches, own=own, root=root, x=x):
+            n = np.zeros((2, len(own)), np.int64)
+            for b in batches:
+                ids, at, v = b.column("id").to_numpy(), b.column("component").to_numpy(), _matrix(b.column("v"), size)
+                for i in range(0, len(ids), BLOCK):
+                    near = (v[i:i + BLOCK] @ x.T >= least) & (ids[i:i + BLOCK, None] != own)
+                    n += near.sum(0), (near & (at[i:i + BLOCK, None] == root)).sum(0)
+            k = np.flatnonzero(n[0])
+            yield pa.RecordBatch.from_arrays([pa.array(k), pa.array(n[0][k]), pa.array(n[1][k])], ["k", "links", "hits"])
+
+        found = placed.mapInArrow(search, "k bigint, links bigint, hits bigint").groupBy("k").agg(F.sum("links").alias("links"), F.sum("hits").alias("hits")).collect()
+        links, hits = np.append(links, [r.links for r in found]), np.append(hits, [r.hits for r in found])
+        if len(links) >= SEEN:
+            break
+    if not len(links):
+        return 1.0 if most == blocks else None
+    return float(min(hits.sum() / links.sum(), (hits / links).mean()))
 
 
 def _bridges(graph: DataFrame, roots: DataFrame, points: DataFrame, size: int, least: float) -> DataFrame | None:
@@ -213,9 +230,10 @@ def near_vectors(rows: DataFrame, least: float = 0.95, recall: float = 0.98, rou
     neighbours; their links make components. A list that is full may miss
     links, so components with full lists are compared with each other and
     joined where they link, and each vector is then compared with its whole
-    component. Each round
-    is audited against all links of a few vectors, and up to ``rounds`` more
-    are made, from new projections, until ``recall`` is reached.
+    component. Each round is audited against all links of some vectors. Up to
+    ``rounds`` are made, from new projections, until ``recall`` is reached; it
+    is an error if it is not. Where links are too rare to be seen by the audit,
+    all rounds are made.
 
     Null, zero, non-finite and odd-sized vectors have no links; the usual size
     is that of most rows. Repeated ids count as one vector, their first in
@@ -237,8 +255,11 @@ def near_vectors(rows: DataFrame, least: float = 0.95, recall: float = 0.98, rou
         bridges = _bridges(graph, roots, points, size, least)
         if bridges is not None:
             roots = cut(connected_components(roots.toDF("a", "b").unionByName(bridges)))
-        if _recall(points, roots, size, least) >= recall:
+        reached = _recall(points, roots, size, least)
+        if reached is not None and reached >= recall:
             break
+    if reached is not None and reached < recall:
+        raise RuntimeError(f"{reached:.1%} of the links were found in {rounds} rounds, less than {recall:.1%}; allow more rounds")
     members = _members(roots)
     links = _links_within(members.join(nodes, "id"), size, least)
     found = nodes.select("same", "id", "n").join(members, "id", "left").join(links, "id", "left").select(

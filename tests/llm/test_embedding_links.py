@@ -1,6 +1,7 @@
 """Vector links against brute force on small made-up vectors."""
 
 import numpy as np
+import pytest
 
 from eventide.llm import embedding_links
 from tests.llm.test_simhash import closure
@@ -39,5 +40,21 @@ def test_links_between_groups_of_near_copies(spark, monkeypatch):
     assert {r.vec_id: (r.n_links, r.component_id) for r in got} == {i: (99, 0) if i < 100 else (49, 100) for i in range(150)}
 
 
+def test_audit_sees_rare_links(spark):
+    x = np.random.default_rng(3).standard_normal((3000, 16))
+    x[1] = x[0] + 0.01
+    points = spark.createDataFrame([(i, bytearray(v.tobytes())) for i, v in enumerate(x)], "id long, v binary")
+    roots = spark.createDataFrame([], "node long, component long")
+    assert embedding_links._recall(points, roots, 16, 0.95) == 0
+    assert embedding_links._recall(points, spark.createDataFrame([(1, 0)], roots.schema), 16, 0.95) == 1
+    assert embedding_links._recall(points.where("id > 0"), roots, 16, 0.95) == 1
+
+
+def test_too_few_links_found_is_an_error(spark):
+    table = spark.createDataFrame([(i, [1.0, i / 100]) for i in range(5)], "vec_id long, embedding array<double>")
+    with pytest.raises(RuntimeError, match="more rounds"):
+        embedding_links.near_vectors(table, recall=1.01, rounds=1)
+
+
 def test_empty_table(spark):
     assert embedding_links.near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).collect() == []
