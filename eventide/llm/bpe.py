@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,8 @@ CUT_BITS = 8
 CHUNK_BYTES, WORD_BYTES = 4 << 20, 6 << 20
 #: Bytes of text that are cut into words at once.
 STEP_BYTES = 1 << 20
+#: What small letters would change: special tokens are told by case, and some marks join a small letter but not its capital. No mark is below U+0300 or in U+2000-203F.
+CASED = re.compile(rb"<\||[A-Z](?!\xe2\x80)[\xcc-\xff]")
 _encoders: dict[str, ChunkEncoder] = {}
 
 
@@ -54,7 +57,7 @@ class ChunkEncoder:
         return [ids for i, j in zip(at, at[1:]) for ids in self._encode(texts[i:j])]
 
     def _encode(self, texts: list[bytes]) -> list[bytes]:
-        cut = [_chunks(t if b"<|" in t else t.lower()) for t in texts]  # special tokens are told by case
+        cut = [_chunks(t if CASED.search(t) else t.lower()) for t in texts]
         new = {c for chunks in cut for c in chunks} - self.chunks.keys()
         parts = {c: _edges(c) for c in new}
         broken = [_broken_words(chunks, parts, self.chunks) for chunks in cut]

@@ -18,7 +18,8 @@ def texts():
     odd = ["".join(rng.choices(letters, k=rng.randrange(1, 3000))) for _ in range(60)]
     shared = "a passage that many texts share, word for word. " * 40
     return odd + [shared + x[:50] for x in odd] + [
-        None, "", " ", "word", "nospace" * 30_000, "<|startoftext|>Hello<|ENDOFTEXT|> <|endoftext|>", "it's DON'T we'll", "0" * 5000, "\x00 a\x00b"]
+        None, "", " ", "word", "nospace" * 30_000, "<|startoftext|>Hello<|ENDOFTEXT|> <|endoftext|>", "it's DON'T we'll", "0" * 5000, "\x00 a\x00b",
+        "T\u0308 a", "H\u0331", "xJ\u030c", "W\u030a b", "Y\u030a", "T\u0323\u0308", "T\u0591\u0308", "L\u2019\u00e9t\u00e9", "\u00dcBER GR\u00d6SSE"]
 
 
 def test_ids_and_text_equal_those_of_whole_texts(spark):
