@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from eventide.llm.licenses import licenses
+from eventide.llm.licenses import licenses, recognise
 from eventide.llm.mixing import mix, mixed_documents
 from eventide.llm.resampling import nth_largest, resample
 
@@ -71,3 +71,73 @@ def test_licences(spark):
     docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(cases)], "doc_id int, text string")
     for r in docs.select("doc_id", licenses("text").alias("f")).collect():
         assert r.f.licenses == cases[r.doc_id][1], cases[r.doc_id][0][:80]
+
+
+APACHE = """# Licensed under the Apache License, Version 2.0 (the "License");
+# you may not use this file except in compliance with the License.
+# You may obtain a copy of the License at
+#
+#     http://www.apache.org/licenses/LICENSE-2.0
+#
+# Unless required by applicable law or agreed to in writing, software
+# distributed under the License is distributed on an "AS IS" BASIS,
+# WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+# See the License for the specific language governing permissions and
+# limitations under the License.
+"""
+MIT = """MIT License
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+"""
+GPL = """    This program is free software: you can redistribute it and/or modify
+    it under the terms of the GNU General Public License as published by
+    the Free Software Foundation, either version 3 of the License, or
+    (at your option) any later version.
+
+    This program is distributed in the hope that it will be useful,
+    but WITHOUT ANY WARRANTY; without even the implied warranty of
+    MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+    GNU General Public License for more details.
+
+    You should have received a copy of the GNU General Public License
+    along with this program.  If not, see <https://www.gnu.org/licenses/>.
+"""
+MPL = """/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at https://mozilla.org/MPL/2.0/. */
+"""
+BSD = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+"""
+ENDORSE = """
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""
+
+
+@pytest.mark.parametrize("notice, names", [
+    (APACHE, ["Apache-2.0"]), (MIT, ["MIT"]), (MIT.partition("\n\n")[2], ["MIT"]), (GPL, ["GPL-3-or-later"]), (MPL, ["MPL-2.0"]), (BSD, ["BSD-2-Clause"]),
+    (BSD + ENDORSE, ["BSD-3-Clause"]), (BSD + ENDORSE.replace("the copyright holder", "Some University"), ["BSD-3-Clause"]),
+    (GPL.replace("software:", "software;").replace("version 3", "version 2"), ["GPL-2-or-later"]), (GPL.replace("GNU General", "GNU Lesser General"), ["LGPL-3-or-later"]),
+    ("// SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note) OR MIT\nint x;", ["GPL-2", "MIT"]), ("# SPDX-License-Identifier: Apache-2.0\nimport os", ["Apache-2.0"]),
+])
+def test_standard_notices(notice, names):
+    for text in (notice, "\n\n".join(" ".join(p.replace("#", " ").split()) for p in notice.replace("#\n", "\n").split("\n\n"))):
+        found, _, unknown = recognise(text.encode())
+        assert (found, unknown) == (names, 0), text
