@@ -245,22 +245,20 @@ def processing_time_windows_job(spark: SparkSession, root: str, out: str | None
                                 size: str = "10 seconds", files_per_trigger: int | None = None) -> DataFrame:
     """Window report by wall-clock processing time: every micro-batch stamps its
     rows with the time it runs and appends its partial report; the report is
-    the merge of those parts per window and key."""
+    the merge of those parts per window and key. It lists no event ids: a batch
+    has one time, so a window can hold all views of a section."""
     out = out or work_path(spark, "processing_time_windows")
 
     def report(batch: DataFrame, batch_id: int) -> None:
         stamped = batch.withColumn("processing_ts", F.current_timestamp())
-        part = W.window_report(stamped, SECTION_KEYS, "processing_ts", size, with_ids=False, keep_members=True)
+        part = W.window_report(stamped, SECTION_KEYS, "processing_ts", size, with_ids=False)
         part.write.mode("overwrite").parquet(f"{out}/parts/batch_id={batch_id}")
 
     run_available(stream_table(spark, root, "page_views", files_per_trigger).writeStream.foreachBatch(report),
                   f"{out}/checkpoint")
     parts = spark.read.parquet(f"{out}/parts")
-    merged = parts.groupBy("window_start", "window_end", *SECTION_KEYS).agg(
-        F.array_sort(F.flatten(F.collect_list("_members"))).alias("_m"),
+    return parts.groupBy("window_start", "window_end", *SECTION_KEYS).agg(
         F.sum("views").alias("views"), F.sum("total_dwell_ms").alias("total_dwell_ms"))
-    return merged.select("window_start", "window_end", *SECTION_KEYS,
-                         W.ids_of(F.col("_m")).alias("event_ids"), "views", "total_dwell_ms")
 
 
 

@@ -333,3 +333,11 @@ def test_idle_windows_hold_every_view_in_time(spark, small_root):
     views = read_table(spark, small_root, "page_views")
     assert got.agg(F.sum("views")).first()[0] == views.count()
     assert got.agg(F.sum("total_dwell_ms")).first()[0] == views.agg(F.sum(dwell_ms())).first()[0]
+
+
+def test_processing_time_windows_hold_every_view_and_no_lists(spark, small_root, scratch):
+    got = jobs.processing_time_windows_job(spark, small_root, out=os.path.join(scratch, "out"))
+    assert got.columns == ["window_start", "window_end", "section", "sub_section", "views", "total_dwell_ms"]
+    keys = ["section", "sub_section"]
+    totals = got.groupBy(*keys).agg(F.sum("views").alias("views"), F.sum("total_dwell_ms").alias("total_dwell_ms"))
+    assert sorted(spark_rows(totals), key=repr) == sorted(spark_rows(page_views(spark, small_root).groupBy(*keys).agg(*W.dwell_aggs())), key=repr)
