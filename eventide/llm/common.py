@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.session import checkpoint_root
@@ -14,6 +14,8 @@ from eventide.session import checkpoint_root
 
 #: Bytes of a batch that Spark hands to Python; rows may hold very long texts.
 BATCH_BYTES = 8 << 20
+#: Where ``monotonically_increasing_id`` keeps the partition.
+PART_BITS = 33
 
 
 def small_batches(spark: SparkSession) -> None:
@@ -38,6 +40,30 @@ def with_columns(df: DataFrame, row: str, new: list[str]) -> DataFrame:
     return df.select(*[F.col(row).getField(f).alias(f) for f in fields], *new)
 
 
+def in_order(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """``rows`` sorted by ``keys`` over all partitions and stored; ``at`` ascends in that order.
+
+    ``at >> PART_BITS`` is the row's partition and the lower bits its place in it.
+    """
+    ordered = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    return cut(ordered.withColumn("at", F.monotonically_increasing_id()))
+
+
+def numbered(rows: DataFrame, keys: list[str], group: str) -> DataFrame:
+    """``rows`` with ``pos``, their place from 0 among the rows of their ``group`` by ``keys``, and ``n``, the group's size.
+
+    Each partition counts its rows of each group, and the counts are added up
+    over partitions, so that a large group is numbered by many tasks. ``group``
+    must not be null.
+    """
+    placed = in_order(rows, [group, *keys]).withColumn("part", F.shiftright("at", PART_BITS))
+    earlier = Window.partitionBy(group).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (placed.groupBy("part", group).agg(F.min("at").alias("first"), F.count("*").alias("here"))
+              .withColumn("before", F.coalesce(F.sum("here").over(earlier), F.lit(0)))
+              .withColumn("n", F.sum("here").over(Window.partitionBy(group))))
+    return placed.join(starts, ["part", group]).withColumn("pos", F.col("at") - F.col("first") + F.col("before")).drop("part", "at", "first", "here", "before")
+
+
 def text_bytes(column: pa.Array) -> list[bytes]:
     """UTF-8 bytes of each text, empty for null."""
     return [x or b"" for x in column.cast(pa.large_binary()).to_pylist()]
