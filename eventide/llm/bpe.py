@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import os
 import re
 
@@ -48,13 +49,17 @@ class ChunkEncoder:
         self.held = [0, 0]
 
     def _plain(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Little-endian 32-bit ids of each text."""
         step = np.cumsum([len(t) for t in texts]) // STEP_BYTES
         at = [0, *(np.flatnonzero(np.diff(step)) + 1).tolist(), len(texts)]
-        return [ids for i, j in zip(at, at[1:]) for ids in self._encode(texts[i:j])]
+        gc.disable()  # it would walk all remembered words again and again, and they hold no cycles
+        try:
+            return [ids for i, j in zip(at, at[1:]) for ids in self._encode(texts[i:j])]
+        finally:
+            gc.enable()
 
     def _encode(self, texts: list[bytes]) -> list[bytes]:
         cut = [_chunks(t if CASED.search(t) else t.lower()) for t in texts]
@@ -177,8 +182,21 @@ def decode(ids: Column | str, tokenizer: str | None = None) -> Column:
     return text(ids)
 
 
+def round_trip(text: Column | str, tokenizer: str | None = None) -> Column:
+    """``ids`` of each text as by :func:`encode`, and the ``text`` that :func:`decode` makes of them."""
+    spec = _tokenizer_json(tokenizer)
+
+    @arrow_udf("struct<ids:binary,text:string>")
+    def both(texts: pa.Array) -> pa.Array:
+        encoder = _encoder(spec)
+        ids = encoder.encode(text_bytes(texts))
+        return pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(encoder.decode(ids), pa.string())], ["ids", "text"])
+
+    return both.asNondeterministic()(text)  # never computed twice for its two fields
+
+
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: number of tokens and digests of its ids and of the text decoded from them."""
-    docs = read_table(spark, folder, "documents").select("doc_id", encode("text").alias("ids"))
+    docs = read_table(spark, folder, "documents").select("doc_id", round_trip("text").alias("found")).select("doc_id", "found.*")
     return docs.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-                       F.sha2("ids", 256).alias("ids_sha256"), F.sha2(decode("ids"), 256).alias("decoded_sha256"))
+                       F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))

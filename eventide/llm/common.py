@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventide.session import checkpoint_root
+from eventide.session import checkpoint_root, work_path
 
 
 #: Bytes of a batch that Spark hands to Python; rows may hold very long texts.
@@ -34,6 +34,13 @@ def cut(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` computed once and written as Parquet to the shared folder, which takes less room than a checkpoint."""
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def with_columns(df: DataFrame, row: str, new: list[str]) -> DataFrame:
     """The fields of struct column ``row`` followed by columns ``new``, which replace fields of the same name."""
     fields = [f for f in df.schema[row].dataType.names if f.lower() not in {n.lower() for n in new}]

@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.common import cut, read_table, text_bytes
+from eventide.llm.common import cut, read_table, stored, text_bytes
 
 #: Bytes of context, and the byte that stands around each text.
 ORDER, EDGE = 4, b"\xff"
@@ -75,11 +75,6 @@ def _lowered(texts: pa.ChunkedArray | pa.Array) -> list[bytes]:
     return [t.lower() for t in text_bytes(texts)]
 
 
-def _count(batches):
-    for b in batches:
-        yield from _parts(_lowered(b.column("text")), b.column("held_out").to_numpy(zero_copy_only=False), 0)
-
-
 def _wanted(table: pa.Table) -> pa.Table:
     block = table.column("block")[0].as_py()
     return pa.Table.from_batches(_parts(_lowered(table.column("text")), table.column("held_out").to_numpy(), block))
@@ -133,12 +128,18 @@ def score(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Da
     with a null id are learned from.
 
     The counts grow with the corpus and never meet in one place: texts are
-    dealt into blocks, each block asks for the entries that its texts need,
-    and gets them by a join.
+    dealt into blocks by id and text. Each block lists the codes of its texts
+    with its own training counts, these are added up to the model, and the
+    block gets the entries that it listed by a join.
     """
     held = F.coalesce(F.pmod(F.crc32(F.col(id_col).cast("string")), F.lit(5)) == 1, F.lit(False))
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), held.alias("held_out"))
-    counts = cut(rows.mapInArrow(_count, PART).groupBy("kind", "code").agg(F.sum("n").alias("n")))
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = 1 + size // BLOCK_BYTES
+    # Far more partitions than blocks, so that few blocks share a task.
+    placed = rows.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(blocks)).cast("int")).repartition(4 * blocks, "block")
+    asked = stored(placed.groupBy("block").applyInArrow(_wanted, PART), "text-codes")
+    counts = cut(asked.groupBy("kind", "code").agg(F.sum("n").alias("n")))
     words = counts.where("kind = 1 and n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     pairs = np.zeros((256, 256))
     for code, n in counts.where("kind = 0").groupBy(F.col("code").bitwiseAND(F.lit(0xFFFF))).agg(F.sum("n")).collect():
@@ -153,9 +154,7 @@ def score(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Da
              .applyInArrow(solve, "kind int, code bigint, value double"))
     model = grams.unionByName(counts.where("kind = 1 and n > 0").select("kind", "code", F.col("n").cast("double").alias("value")))
 
-    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    placed = rows.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(1 + size // BLOCK_BYTES)).cast("int"))
-    answers = placed.groupBy("block").applyInArrow(_wanted, PART).drop("n").join(model, ["kind", "code"])
+    answers = asked.drop("n").join(model, ["kind", "code"])
     found = placed.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(_scored, SCORES.format(docs.schema[id_col].dataType.simpleString()))
     norm = log10(words[0] + 0.5 * (words[1] + 1))
     return found.select("id", "held_out", "n_tokens", "n_known", F.lit(words[0]).cast("long").alias("train_tokens"),

@@ -27,11 +27,11 @@ def test_ids_and_text_equal_those_of_whole_texts(spark):
     tokenizer.no_truncation()
     tokenizer.no_padding()
     rows = list(enumerate(texts()))
-    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(2).select("doc_id", bpe.encode("text").alias("ids"))
-    for r in docs.select("*", bpe.decode("ids").alias("back")).collect():
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(2).select("doc_id", bpe.encode("text").alias("ids"), bpe.round_trip("text").alias("found"))
+    for r in docs.select("doc_id", "ids", "found", bpe.decode("ids").alias("back")).collect():
         want = tokenizer.encode(rows[r.doc_id][1] or "", add_special_tokens=False).ids
         assert np.frombuffer(r.ids, "<u4").tolist() == want, rows[r.doc_id][1][:80]
-        assert r.back == tokenizer.decode(want, skip_special_tokens=False)
+        assert r.back == r.found.text == tokenizer.decode(want, skip_special_tokens=False) and r.found.ids == r.ids
 
 
 def test_forgetting_changes_nothing(monkeypatch):
