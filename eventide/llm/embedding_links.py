@@ -13,8 +13,8 @@ from eventide.llm.components import connected_components
 
 #: Neighbours in a list, rows of a sorted projection compared at once, and vectors of a component compared in one task.
 LIST, WINDOW, BLOCK = 8, 64, 1024
-#: To measure recall: vectors whose links are all looked up at once, vectors with links that are enough, and blocks asked at least for them.
-AUDIT, SEEN, FEWEST = 2048, 200, 8
+#: To measure recall: vectors whose links are all looked up at once, and the part of the ids that is asked, those divisible by it.
+AUDIT, EVERY = 2048, 100
 
 
 def _matrix(column, size: int) -> np.ndarray:
@@ -102,19 +102,23 @@ def _refined(graph: DataFrame, vectors: DataFrame, size: int) -> DataFrame:
     return _lists(graph.unionByName(found))
 
 
-def _recall(points: DataFrame, roots: DataFrame, size: int, least: float) -> float | None:
-    """Of all links of some vectors, the part whose ends are in one component; None if no link was seen.
+def _recall(vectors: DataFrame, points: DataFrame, roots: DataFrame, size: int, least: float) -> float:
+    """Of all links of the vectors whose id is divisible by ``EVERY``, the part whose ends are in one component.
 
-    Blocks of vectors are asked until ``SEEN`` of them have links, or 1 % of the
-    table was asked, and ``FEWEST`` blocks at least. Pairs count as much as large
-    groups: the result is the lower of the mean over links and that over vectors.
+    If these have no links, the ids that leave a remainder of 1 are asked, and
+    so on, until links are seen or all vectors were asked. Pairs count as much
+    as large groups: the result is the lower of the mean over links and that
+    over vectors.
     """
-    placed = points.join(_members(roots), "id", "left").select("id", "v", F.coalesce("component", "id").alias("component"))
-    blocks = -(-points.count() // AUDIT)
+    placed = cut(points.join(_members(roots), "id", "left").select("id", "v", F.coalesce("component", "id").alias("component")))
+    asked_of = vectors.select("same", F.pmod("id", F.lit(EVERY)).alias("rest")).join(vectors.groupBy("same").agg(F.min("id").alias("id")), "same")
+    asked_of = cut(asked_of.groupBy("id").agg(F.min("rest").alias("rest")).join(placed, "id"))
+    sizes = {r.rest: r["count"] for r in asked_of.groupBy("rest").count().collect()}
     links, hits = np.zeros(0), np.zeros(0)
-    most = min(blocks, max(FEWEST, blocks // 100))
-    for block in range(most):
-        asked = placed.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == block).collect()
+    for rest, block, blocks in [(r, k, -(-sizes[r] // AUDIT)) for r in sorted(sizes) for k in range(-(-sizes[r] // AUDIT))]:
+        if block == 0 and len(links):
+            break
+        asked = asked_of.where((F.col("rest") == rest) & (F.pmod(F.xxhash64("id"), F.lit(blocks)) == block)).collect()
         if not asked:
             continue
         own, root = np.array([r.id for r in asked]), np.array([r.component for r in asked])
@@ -132,11 +136,7 @@ def _recall(points: DataFrame, roots: DataFrame, size: int, least: float) -> flo
 
         found = placed.mapInArrow(search, "k bigint, links bigint, hits bigint").groupBy("k").agg(F.sum("links").alias("links"), F.sum("hits").alias("hits")).collect()
         links, hits = np.append(links, [r.links for r in found]), np.append(hits, [r.hits for r in found])
-        if len(links) >= SEEN:
-            break
-    if not len(links):
-        return 1.0 if most == blocks else None
-    return float(min(hits.sum() / links.sum(), (hits / links).mean()))
+    return float(min(hits.sum() / links.sum(), (hits / links).mean())) if len(links) else 1.0
 
 
 def _bridges(graph: DataFrame, roots: DataFrame, points: DataFrame, size: int, least: float) -> DataFrame | None:
@@ -230,10 +230,9 @@ def near_vectors(rows: DataFrame, least: float = 0.95, recall: float = 0.98, rou
     neighbours; their links make components. A list that is full may miss
     links, so components with full lists are compared with each other and
     joined where they link, and each vector is then compared with its whole
-    component. Each round is audited against all links of some vectors. Up to
-    ``rounds`` are made, from new projections, until ``recall`` is reached; it
-    is an error if it is not. Where links are too rare to be seen by the audit,
-    all rounds are made.
+    component. Each round is audited: all vectors whose id is divisible by 100
+    are compared with the whole table. Up to ``rounds`` are made, from new
+    projections, until ``recall`` is reached; it is an error if it is not.
 
     Null, zero, non-finite and odd-sized vectors have no links; the usual size
     is that of most rows. Repeated ids count as one vector, their first in
@@ -255,10 +254,10 @@ def near_vectors(rows: DataFrame, least: float = 0.95, recall: float = 0.98, rou
         bridges = _bridges(graph, roots, points, size, least)
         if bridges is not None:
             roots = cut(connected_components(roots.toDF("a", "b").unionByName(bridges)))
-        reached = _recall(points, roots, size, least)
-        if reached is not None and reached >= recall:
+        reached = _recall(vectors, points, roots, size, least)
+        if reached >= recall:
             break
-    if reached is not None and reached < recall:
+    if reached < recall:
         raise RuntimeError(f"{reached:.1%} of the links were found in {rounds} rounds, less than {recall:.1%}; allow more rounds")
     members = _members(roots)
     links = _links_within(members.join(nodes, "id"), size, least)

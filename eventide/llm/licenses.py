@@ -18,8 +18,14 @@ GNU = {
     "OnlyOf": "free software you can redistribute it and or modify it under the terms of the {} public license as published by the free software foundation version $ of the license",
     "See": "see the {} public license for more details",
     "Copy": "you should have received a copy of the {} public license along with this program",
+    "CopyLibrary": "you should have received a copy of the {} public license along with this library",
     "URL": "if not see https www gnu org licenses",
 }
+#: Creative Commons licences, as their notices spell them out.
+COMMONS = {
+    "BY": "attribution", "BY-SA": "attribution sharealike", "BY-NC": "attribution noncommercial", "BY-ND": "attribution noderivatives",
+    "BY-NC-SA": "attribution noncommercial sharealike", "BY-NC-ND": "attribution noncommercial noderivatives",
+}
 #: Identifiers of licence sentences, and the sentences after normalising; "$" takes a version.
 SENTENCES = {
     "Apache": "licensed under the apache license version $",
@@ -50,6 +56,20 @@ SENTENCES = {
     "BSDSource": "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer",
     "BSDBinary": "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution",
     **{kind + name: text.format(full) for kind, full in (("GPL", "gnu general"), ("LGPL", "gnu lesser general"), ("AGPL", "gnu affero general")) for name, text in GNU.items()},
+    "GNUAddress": "if not write to the free software foundation inc $ franklin street fifth floor boston ma $ $ usa",
+    "ApacheASF": "the asf licenses this file to you under the apache license version $ the license",
+    "ApacheMembers": "licensed to the apache software foundation asf under one or more contributor license agreements",
+    "ISC": "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies",
+    "ISCOld": "permission to use copy modify and distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies",
+    "EPL": "this program and the accompanying materials are made available under the terms of the eclipse public license $ which is available at https www eclipse org legal epl $",
+    "EPLHttp": "this program and the accompanying materials are made available under the terms of the eclipse public license $ which is available at http www eclipse org legal epl $",
+    "EPLVersion": "this program and the accompanying materials are made available under the terms of the eclipse public license v $ which is available at http www eclipse org legal epl $",
+    "EPL1": "this program and the accompanying materials are made available under the terms of the eclipse public license v1 $ which accompanies this distribution and is available at http www eclipse org legal epl v10 html",
+    "Boost": "distributed under the boost software license version $",
+    "BoostCopy": "see accompanying file license 1 0 txt or copy at http www boost org license 1 0 txt",
+    "BoostCopies": "see accompanying file license 1 0 txt or copy at https www boost org license 1 0 txt",
+    "Unlicense": "this is free and unencumbered software released into the public domain",
+    **{f"{article}-{area}-{name}": f"licensed under {article} creative commons {words} $ {area} license" for article in ("a", "the") for area in ("international", "unported", "generic") for name, words in COMMONS.items()},
     "CC-BY": "licensed under cc by $",
     "CC-BY-SA": "licensed under cc by sa $",
     "CC-BY-NC": "licensed under cc by nc $",
@@ -62,18 +82,22 @@ RULES = [
     (("GPLFree", "GPLOrLater"), "GPL-{}-or-later"), (("BSDGrant", "BSDEndorse"), "BSD-3-Clause"), (("MITGrant", "MITNotice"), "MIT"),
     (("Apache", "ApacheNoUse", "ApacheObtain", "AsIs"), "Apache-{}"), (("Apache",), "Apache-{}"), (("MITName",), "MIT"), (("MITGrant",), "MIT"),
     (("GPL",), "GPL-{}"), (("GPLFree",), "GPL"), (("GPLWrong",), "GPL"), (("LGPL",), "LGPL-{}"), (("MPL",), "MPL-{}"), (("BSDGrant",), "BSD-2-Clause"),
+    (("ApacheASF",), "Apache-{}"), (("ISC",), "ISC"), (("ISCOld",), "ISC"), (("EPL",), "EPL-{}"), (("EPLHttp",), "EPL-{}"), (("EPLVersion",), "EPL-{}"), (("EPL1",), "EPL-1.{}"),
+    (("Boost",), "BSL-{}"), (("Unlicense",), "Unlicense"),
+    *(((f"{article}-{area}-{name}",), f"CC-{name}-{{}}") for article in ("a", "the") for area in ("international", "unported", "generic") for name in COMMONS),
     (("CC-BY",), "CC-BY-{}"), (("CC-BY-SA",), "CC-BY-SA-{}"), (("CC-BY-NC",), "CC-BY-NC-{}"), (("CC-BY-ND",), "CC-BY-ND-{}"),
 ]
 #: Sentences that go with a licence but don't name one.
-ASIDE = {"ApacheURL", "ApacheURLs", "ApacheObtainURL", "ApacheObtainURLs", "AsIsWhole", "ApacheSee", "BSDSource", "BSDBinary", *(kind + name for kind in ("GPL", "LGPL", "AGPL") for name in ("See", "Copy", "URL"))}
-LEAD = re.compile(r"^(this (work|file|software|program|document|project) is |(it|all content) is |source code )")
+ASIDE = {"ApacheURL", "ApacheURLs", "ApacheObtainURL", "ApacheObtainURLs", "AsIsWhole", "ApacheSee", "BSDSource", "BSDBinary", "GNUAddress", "ApacheMembers", "BoostCopy", "BoostCopies",
+         *(kind + name for kind in ("GPL", "LGPL", "AGPL") for name in ("See", "Copy", "CopyLibrary", "URL"))}
+LEAD = re.compile(r"^(this (work|file|software|program|library|document|project) is |(it|all content) is |source code )")
 VERSION = re.compile(r"\b\d+(?:\.\d+)*\b")
 HOLDER = re.compile(r"^neither the name of .{1,200}? nor\b")
 #: Beginnings that may still become a known sentence: a lead, or a holder's name.
 OPEN = re.compile(r"(this|it|all|source)( \w+){0,2}|neither the name of .{1,200}")
 CUT = re.compile(rb"(?<=[.:;!?])\s+|\n\s*\n|\n(?=[\s#*/]*[A-Z])")
 SPDX = re.compile(rb"(SPDX-License-Identifier:[ \t]*[(\w.+-]+\)*(?:[ \t]+(?:AND|OR|WITH)[ \t]+[(\w.+-]+\)*)*)")
-HINT = re.compile(rb"licen[sc]e|permission|redistribut|endorse|free software|any later version", re.I)
+HINT = re.compile(rb"licen[sc]e|permission|redistribut|endorse|free software|unencumbered|any later version", re.I)
 FOUND = "struct<licenses: array<string>, sentences: array<string>, n_unknown: int>"
 
 
@@ -143,7 +167,7 @@ def recognise(text: bytes) -> tuple[list[str], list[str], int]:
 
 
 def licenses(text: str):
-    """Column of :func:`recognise` for each text; nothing is found in a null or empty one."""
+    """Column of :func:`recognise` for each text, which is read whole however long; nothing is found in a null or empty one."""
     @arrow_udf(FOUND)
     def scan(texts: pa.Array) -> pa.Array:
         rows = [recognise(t) for t in text_bytes(texts)]

@@ -11,6 +11,7 @@ from pyspark.sql.functions import arrow_udf
 from eventide.llm.common import cut, read_table, text_bytes, with_columns
 
 PAIRS = 1 << 16
+SPACES = " \t\n\x0b\f\r"
 TARGETS = {"en": 0.4, "de": 0.2, "fr": 0.2, "es": 0.2}
 
 
@@ -77,13 +78,15 @@ def rate_column(shares: str, steps: list[list[float]]):
     return F.aggregate(past, F.lit(1.0), lambda r, g: F.greatest(F.lit(0.0), r - along(g)))
 
 
-def fit_rates(rows: DataFrame, targets: np.ndarray, tolerance: float = 1e-4, max_steps: int = 40) -> list[list[float]]:
+def fit_rates(rows: DataFrame, targets: np.ndarray, tolerance: float = 1e-4, max_steps: int = 200) -> list[list[float]]:
     """Gradient steps of the least-squares fit of nonnegative rates on ``rows(tokens, shares)``.
 
     The rows' rates follow from the steps, one number for each domain, so
     nothing but these is kept between passes and each pass brings back one sum
     for each domain. Steps are scaled by the domains' own curvature, and start
-    from rate 1, so rates stay as near to 1 as the targets allow.
+    from rate 1, so rates stay as near to 1 as the targets allow. They end when
+    all targets are met, or when steps no longer bring the sums nearer, as
+    where no rates can meet the targets. A fit that does neither is an error.
     """
     d = len(targets)
     cross = rows.agg(F.sum("tokens"), *[F.sum(F.col("tokens") * F.get("shares", F.lit(i)) * F.get("shares", F.lit(j))) for i in range(d) for j in range(d)]).first()
@@ -93,14 +96,17 @@ def fit_rates(rows: DataFrame, targets: np.ndarray, tolerance: float = 1e-4, max
     scale = 1 / np.maximum(np.diag(curve), 1e-12)
     scale /= max(1e-12, np.linalg.eigvals(curve * np.sqrt(np.outer(scale, scale))).real.max())
     steps: list[list[float]] = []
-    while len(steps) < max_steps:
+    before = np.inf
+    while True:
         rate = rate_column("shares", steps)
         sums = rows.select("tokens", "shares", rate.alias("rate")).agg(*[F.sum(F.col("rate") * F.col("tokens") * F.get("shares", F.lit(i))) for i in range(d)]).first()
         off = np.array(sums, float) / cross[0] - targets
-        if np.abs(off).max() < tolerance:
-            break
+        if np.abs(off).max() < tolerance or np.abs(off - before).max() < tolerance / 1000:
+            return steps
+        if len(steps) == max_steps:
+            raise RuntimeError(f"the token sums are still {np.abs(off).max():.2%} off their targets after {max_steps} steps; allow more")
+        before = off
         steps.append((off * scale).tolist())
-    return steps
 
 
 def mix(docs: DataFrame, targets: dict[str, float] | None = None, id_col: str = "doc_id", text_col: str = "text",
@@ -118,8 +124,9 @@ def mix(docs: DataFrame, targets: dict[str, float] | None = None, id_col: str =
     targets = targets or TARGETS
     domains = sorted(r[0] for r in docs.where(F.col(domain_col).isin(list(targets))).select(domain_col).distinct().collect())
     rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    words = F.size(F.split(F.btrim("text"), "[\\x09-\\x0D ]+"))
-    tokens = F.when(F.coalesce(F.btrim("text"), F.lit("")) == "", 0).otherwise(words).cast("long")
+    inner = F.btrim("text", F.lit(SPACES))
+    words = F.size(F.split(inner, "[\\x09-\\x0D ]+"))
+    tokens = F.when(F.coalesce(inner, F.lit("")) == "", 0).otherwise(words).cast("long")
     if not domains:
         out = rows.select("row", tokens.alias("tokens"), F.array().cast("array<double>").alias("shares"), F.lit(1.0).alias("rate"), F.lit(1).alias("copies"))
         return with_columns(out, "row", ["tokens", "shares", "rate", "copies"])

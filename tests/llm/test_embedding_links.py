@@ -3,6 +3,8 @@
 import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
+
 from eventide.llm import embedding_links
 from tests.llm.test_simhash import closure
 
@@ -45,9 +47,10 @@ def test_audit_sees_rare_links(spark):
     x[1] = x[0] + 0.01
     points = spark.createDataFrame([(i, bytearray(v.tobytes())) for i, v in enumerate(x)], "id long, v binary")
     roots = spark.createDataFrame([], "node long, component long")
-    assert embedding_links._recall(points, roots, 16, 0.95) == 0
-    assert embedding_links._recall(points, spark.createDataFrame([(1, 0)], roots.schema), 16, 0.95) == 1
-    assert embedding_links._recall(points.where("id > 0"), roots, 16, 0.95) == 1
+    own = points.withColumn("same", F.col("id").cast("string"))
+    assert embedding_links._recall(own, points, roots, 16, 0.95) == 0
+    assert embedding_links._recall(own, points, spark.createDataFrame([(1, 0)], roots.schema), 16, 0.95) == 1
+    assert embedding_links._recall(own.where("id > 0"), points.where("id > 0"), roots, 16, 0.95) == 1
 
 
 def test_too_few_links_found_is_an_error(spark):

@@ -2,10 +2,11 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from eventide.llm.licenses import licenses, recognise
-from eventide.llm.mixing import mix, mixed_documents
+from eventide.llm.mixing import fit_rates, mix, mixed_documents, rate_column
 from eventide.llm.resampling import nth_largest, resample
 
 LETTERS = {"en": "thewasing ", "de": "dßüicher ", "fr": "éèauxle "}
@@ -37,6 +38,23 @@ def test_expected_tokens_meet_targets(spark):
     assert copied.columns == docs.columns and copied.count() == sum(r.copies for r in got)
 
 
+def test_tokens_are_words(spark):
+    texts = ["\n", "a b\n", "\t a\x0bb \r\n c", "", None, "one", "\u00a0 x"]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    got = {r.doc_id: r.tokens for r in mix(docs).collect()}
+    assert got == {i: len((t or "").encode().split()) for i, t in enumerate(texts)}
+
+
+def test_unreachable_targets_end_as_near_as_can_be(spark):
+    rows = spark.createDataFrame([(10, [0.5, 0.5])] * 4, "tokens long, shares array<double>")
+    steps = fit_rates(rows, np.array([0.9, 0.1]))
+    rate = rows.select(rate_column("shares", steps)).first()[0]
+    assert rate == pytest.approx(1, abs=1e-3)
+    mixed = spark.createDataFrame([(10, [0.9, 0.1]), (10, [0.4, 0.6])], "tokens long, shares array<double>")
+    with pytest.raises(RuntimeError, match="allow more"):
+        fit_rates(mixed, np.array([0.5, 0.5]), max_steps=1)
+
+
 def test_mixing_without_rows_or_labels(spark):
     assert mix(spark.createDataFrame([], "doc_id long, text string, lang string")).collect() == []
     assert mix(spark.createDataFrame([(1, "a b", None)], "doc_id long, text string, lang string")).first().copies == 1
@@ -124,6 +142,49 @@ modification, are permitted provided that the following conditions are met:
    this list of conditions and the following disclaimer in the documentation
    and/or other materials provided with the distribution.
 """
+LGPL = """ * This library is free software; you can redistribute it and/or
+ * modify it under the terms of the GNU Lesser General Public
+ * License as published by the Free Software Foundation; either
+ * version 2.1 of the License, or (at your option) any later version.
+ *
+ * This library is distributed in the hope that it will be useful,
+ * but WITHOUT ANY WARRANTY; without even the implied warranty of
+ * MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the GNU
+ * Lesser General Public License for more details.
+ *
+ * You should have received a copy of the GNU Lesser General Public
+ * License along with this library; if not, write to the Free Software
+ * Foundation, Inc., 51 Franklin Street, Fifth Floor, Boston, MA  02110-1301  USA
+"""
+MEMBERS = """# Licensed to the Apache Software Foundation (ASF) under one
+# or more contributor license agreements.  See the NOTICE file
+# distributed with this work for additional information
+# regarding copyright ownership.  The ASF licenses this file
+# to you under the Apache License, Version 2.0 (the
+# "License"); you may not use this file except in compliance
+# with the License.  You may obtain a copy of the License at
+#
+#   http://www.apache.org/licenses/LICENSE-2.0
+#
+# Unless required by applicable law or agreed to in writing,
+# software distributed under the License is distributed on an
+# "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY
+# KIND, either express or implied.  See the License for the
+# specific language governing permissions and limitations
+# under the License.
+"""
+ISC = """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.
+"""
+EPL = """This program and the accompanying materials are made available under the
+terms of the Eclipse Public License 2.0 which is available at
+https://www.eclipse.org/legal/epl-2.0/
+"""
+BOOST = """// Distributed under the Boost Software License, Version 1.0.
+// (See accompanying file LICENSE_1_0.txt or copy at
+// http://www.boost.org/LICENSE_1_0.txt)
+"""
 ENDORSE = """
 3. Neither the name of the copyright holder nor the names of its
    contributors may be used to endorse or promote products derived from
@@ -135,6 +196,10 @@ ENDORSE = """
     (APACHE, ["Apache-2.0"]), (MIT, ["MIT"]), (MIT.partition("\n\n")[2], ["MIT"]), (GPL, ["GPL-3-or-later"]), (MPL, ["MPL-2.0"]), (BSD, ["BSD-2-Clause"]),
     (BSD + ENDORSE, ["BSD-3-Clause"]), (BSD + ENDORSE.replace("the copyright holder", "Some University"), ["BSD-3-Clause"]),
     (GPL.replace("software:", "software;").replace("version 3", "version 2"), ["GPL-2-or-later"]), (GPL.replace("GNU General", "GNU Lesser General"), ["LGPL-3-or-later"]),
+    (LGPL, ["LGPL-2.1-or-later"]), (MEMBERS, ["Apache-2.0"]), (ISC, ["ISC"]), (ISC.replace("and/or", "and"), ["ISC"]), (EPL, ["EPL-2.0"]), (BOOST, ["BSL-1.0"]),
+    ("This is free and unencumbered software released into the public domain.\n", ["Unlicense"]),
+    ("This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0\nInternational License.", ["CC-BY-NC-SA-4.0"]),
+    ("This work is licensed under the Creative Commons Attribution 3.0 Unported License.", ["CC-BY-3.0"]),
     ("// SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note) OR MIT\nint x;", ["GPL-2", "MIT"]), ("# SPDX-License-Identifier: Apache-2.0\nimport os", ["Apache-2.0"]),
 ])
 def test_standard_notices(notice, names):
