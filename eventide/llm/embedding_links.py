@@ -105,18 +105,17 @@ def _refined(graph: DataFrame, vectors: DataFrame, size: int) -> DataFrame:
 def _recall(vectors: DataFrame, points: DataFrame, roots: DataFrame, size: int, least: float) -> float:
     """Of all links of the vectors whose id is divisible by ``EVERY``, the part whose ends are in one component.
 
-    If these have no links, the ids that leave a remainder of 1 are asked, and
-    so on, until links are seen or all vectors were asked. Pairs count as much
-    as large groups: the result is the lower of the mean over links and that
-    over vectors.
+    If these have no links, the others are asked too, block by block, until
+    links are seen. Pairs count as much as large groups: the result is the lower
+    of the mean over links and that over vectors.
     """
     placed = cut(points.join(_members(roots), "id", "left").select("id", "v", F.coalesce("component", "id").alias("component")))
-    asked_of = vectors.select("same", F.pmod("id", F.lit(EVERY)).alias("rest")).join(vectors.groupBy("same").agg(F.min("id").alias("id")), "same")
+    asked_of = vectors.select("same", F.pmod("id", F.lit(EVERY)).cast("boolean").alias("rest")).join(vectors.groupBy("same").agg(F.min("id").alias("id")), "same")
     asked_of = cut(asked_of.groupBy("id").agg(F.min("rest").alias("rest")).join(placed, "id"))
     sizes = {r.rest: r["count"] for r in asked_of.groupBy("rest").count().collect()}
     links, hits = np.zeros(0), np.zeros(0)
     for rest, block, blocks in [(r, k, -(-sizes[r] // AUDIT)) for r in sorted(sizes) for k in range(-(-sizes[r] // AUDIT))]:
-        if block == 0 and len(links):
+        if rest and len(links):
             break
         asked = asked_of.where((F.col("rest") == rest) & (F.pmod(F.xxhash64("id"), F.lit(blocks)) == block)).collect()
         if not asked:
