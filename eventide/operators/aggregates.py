@@ -73,9 +73,11 @@ def approx_distinct_by(df: DataFrame, keys: Sequence[str | Column], value: Colum
 
     A sketch keeps up to 2 ** ``log2_entries`` hashes: groups with fewer distinct
     values are counted exactly, larger ones with a standard error of about
-    1.6 % at the default size.
+    1.6 % at the default size. Values are counted as text; the sketch would skip
+    an empty one, so each gets a character in front.
     """
-    return df.groupBy(*keys).agg(F.theta_sketch_estimate(F.theta_sketch_agg(value, log2_entries)).alias(name))
+    text = F.concat(F.lit("="), value.cast("string"))
+    return df.groupBy(*keys).agg(F.theta_sketch_estimate(F.theta_sketch_agg(text, log2_entries)).alias(name))
 
 
 def approx_quantiles_by(df: DataFrame, keys: Sequence[str], value: Column,

@@ -15,7 +15,8 @@ arrival time) and compute in three steps:
 
 The join in step 3 and its window share the (key, bucket) hash partitioning,
 so Spark adds no exchange between them. ``bucket`` must not decrease along
-``order`` within a key. Key columns must be non-null.
+``order`` within a key. Rows with a null key column are a key of their own:
+the key columns are compared as one struct, whose null fields are equal.
 """
 
 from __future__ import annotations
@@ -34,6 +35,11 @@ def time_bucket(ts: str | Column, width_seconds: int = 60) -> Column:
     return F.floor(F.unix_micros(c) / F.lit(width_seconds * 1_000_000)).cast("long")
 
 
+def as_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``df`` with the key columns as one column ``_key`` that is never null."""
+    return df.withColumn("_key", F.struct(*keys))
+
+
 def _order_cols(order: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order]
 
@@ -43,7 +49,7 @@ def running_sums(df: DataFrame, keys: Sequence[str], order: Sequence[str | Colum
     """Inclusive cumulative sums per key in ``order``, one output column per value
     (nulls add 0). Rows equal in ``order`` are summed one at a time in an
     arbitrary order."""
-    keys = list(keys)
+    df, keys = as_key(df, keys), ["_key"]
     names = list(values)
     b = df.withColumn("_b", bucket)
     for i, n in enumerate(names):
@@ -56,7 +62,7 @@ def running_sums(df: DataFrame, keys: Sequence[str], order: Sequence[str | Colum
     w = Window.partitionBy(*keys, "_b").orderBy(*_order_cols(order)).rowsBetween(UNBOUNDED, 0)
     for i, n in enumerate(names):
         joined = joined.withColumn(n, F.col(f"_c{i}") + F.sum(f"_v{i}").over(w))
-    return joined.drop("_b", *[f"_v{i}" for i in range(len(names))], *[f"_c{i}" for i in range(len(names))])
+    return joined.drop("_key", "_b", *[f"_v{i}" for i in range(len(names))], *[f"_c{i}" for i in range(len(names))])
 
 
 def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], value: Column,
@@ -79,7 +85,7 @@ def prior_max(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
     Rows equal in every ``order`` column are not earlier than each other, so
     exact copies get the same result. Null when there is no earlier non-null value.
     """
-    keys = list(keys)
+    df, keys = as_key(df, keys), ["_key"]
     ocols = _order_cols(order)
     b = df.withColumn("_b", bucket).withColumn("_v", value)
     per_bucket = b.groupBy(*keys, "_b").agg(F.max("_v").alias("_bm"))
@@ -95,7 +101,7 @@ def prior_max(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
     peers = Window.partitionBy(*keys, "_b", *ocols)
     joined = joined.withColumn("_in", F.min("_pre").over(peers)["v"])
     return joined.withColumn(out, F.greatest(F.col("_carry"), F.col("_in"))).drop(
-        "_b", "_v", "_carry", "_pre", "_in")
+        "_key", "_b", "_v", "_carry", "_pre", "_in")
 
 
 def previous_value(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], value: str,
@@ -105,7 +111,7 @@ def previous_value(df: DataFrame, keys: Sequence[str], order: Sequence[str | Col
     Inside a bucket this is ``lag``; the first row of a bucket takes the last
     value of the key's closest earlier non-empty bucket.
     """
-    keys = list(keys)
+    df, keys = as_key(df, keys), ["_key"]
     ocols = _order_cols(order)
     b = df.withColumn("_b", bucket)
     names = [f"_o{i}" for i in range(len(ocols))]
@@ -121,4 +127,4 @@ def previous_value(df: DataFrame, keys: Sequence[str], order: Sequence[str | Col
     if default is not None:
         from_carry = F.when(F.col("_carry").isNull(), default).otherwise(from_carry)
     prev = F.when(first_in_bucket, from_carry).otherwise(F.lag(value).over(in_bucket))
-    return joined.withColumn(out, prev).drop("_b", "_carry", *names)
+    return joined.withColumn(out, prev).drop("_key", "_b", "_carry", *names)

@@ -1,15 +1,14 @@
-"""Count-limited panes cut by a deadline or an idle gap, as a chunked parallel scan.
+"""Count-limited panes cut by a deadline or an idle gap.
 
 Rows of a key are taken in order. A pane holds at most ``n`` rows; a row
-joins the open pane unless it is full or the row's time has reached
+joins the open pane unless it is full or the row's time has reached the
+pane's latest row time (idle) or opening time (deadline) plus a limit.
 
-* ``deadline``: the pane's opening time plus ``limit``, or
-* ``idle``: the pane's latest row time plus ``limit``;
-
-otherwise it opens a new pane. Where a pane ends depends on where the
-previous one began, so this is a sequential scan per key. To spread a very
-active key over many tasks, its rows are cut into time chunks and scanned in
-three passes:
+Idle panes are gap sessions cut into runs of ``n`` rows, and use the scans
+for these. Where a deadline pane ends depends on where the previous one
+began, so this is a sequential scan per key. To spread a very active key
+over many tasks, its rows are cut into time chunks and scanned in three
+passes:
 
 1. each chunk is summarised once: its first and last ``n - 1`` times, and
    for every row ``j`` where a fresh scan could start (the rows before ``j``
@@ -34,13 +33,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventide.operators.ordered import time_bucket
+from eventide.operators.ordered import row_number, running_sum, time_bucket
+from eventide.operators.sessions import with_gap_session
 from eventide.operators.udf import whole_groups
 
-RULES = ("deadline", "idle")
-
 
-def _fresh_scan(ts: np.ndarray, n: int, limit: int, rule: str) -> tuple[int, int, int, np.ndarray]:
+def _fresh_scan(ts: np.ndarray, n: int, limit: int) -> tuple[int, int, int, np.ndarray]:
     """Scan ``ts`` from an empty state: (open-pane rows, panes opened, anchor time, pane index per row)."""
     k, anchor, opened = 0, 0, 0
     assign = np.empty(len(ts), dtype=np.int64)
@@ -48,8 +46,6 @@ def _fresh_scan(ts: np.ndarray, n: int, limit: int, rule: str) -> tuple[int, int
         t = int(ts[i])
         if 0 < k < n and t < anchor + limit:
             k += 1
-            if rule == "idle":
-                anchor = t
         else:
             k, anchor = 1, t
             opened += 1
@@ -84,21 +80,25 @@ def _by_sorted_groups(keys: list[str], fn: Callable[[pd.DataFrame, int, int], li
     return run
 
 
-def count_panes(df: DataFrame, key: str, order: Sequence[str], ts: str, n: int = 3, limit_us: int = 3_000_000,
-                rule: str = "deadline", chunk_seconds: int = 60, keep: Sequence[str] | None = None) -> DataFrame:
-    """Every row's ``pane_no`` (from 1 per key, in order), with ``key`` and the
-    ``keep`` columns (default: all columns; ``_t`` is the time in microseconds)."""
-    if rule not in RULES:
-        raise ValueError(f"rule must be one of {RULES}")
+def deadline_panes(df: DataFrame, key: str, order: Sequence[str], ts: str, n: int = 3, deadline_us: int = 3_000_000,
+                   chunk_seconds: int = 60, keep: Sequence[str] | None = None) -> DataFrame:
+    """Every row's ``pane_no`` (from 1 per key, in order), with ``key`` and the ``keep``
+    columns (default: all columns; ``_t`` is the time in microseconds).
+
+    Panes close at ``n`` rows or at the opening row's time plus ``deadline_us``.
+    Rows with a null key are a key of their own.
+    """
+    out_cols = [key, *(keep if keep is not None else [c for c in df.columns if c != key])]
+    df = df.withColumn("_key", F.coalesce(F.concat(F.lit("="), F.col(key).cast("string")), F.lit("")))
+    key, key_type, limit_us = "_key", "string", deadline_us
     order = list(order)
-    key_type = df.schema[key].dataType.simpleString()
     rows = df.withColumn("_chunk", time_bucket(ts, chunk_seconds)).withColumn("_t", F.unix_micros(ts))
     clustered = rows.repartition(key, "_chunk").sortWithinPartitions(key, "_chunk", *order)
     m = n - 1
 
     def summarise(frame: pd.DataFrame, a: int, b: int) -> list:
         t = frame["_t"].to_numpy()[a:b]
-        table = [_fresh_scan(t[j:], n, limit_us, rule)[:3] for j in range(min(n, len(t)))]
+        table = [_fresh_scan(t[j:], n, limit_us)[:3] for j in range(min(n, len(t)))]
         return [(frame[key].iat[a], int(frame["_chunk"].iat[a]), len(t), t[:m].tolist(), t[-m:].tolist(),
                  [x[0] for x in table], [x[1] for x in table], [x[2] for x in table])]
 
@@ -115,8 +115,6 @@ def count_panes(df: DataFrame, key: str, order: Sequence[str], ts: str, n: int =
             j = 0
             while k and j < count and j < len(head) and k < n and int(head[j]) < anchor + limit_us:
                 k += 1
-                if rule == "idle":
-                    anchor = int(head[j])
                 j += 1
             out.append((frame[key].iat[a], int(frame["_chunk"].iat[i]), j, offset))
             if j < count:
@@ -131,14 +129,12 @@ def count_panes(df: DataFrame, key: str, order: Sequence[str], ts: str, n: int =
         _by_sorted_groups([key], fold, [key, "_chunk", "_start", "_offset"]),
         f"{key} {key_type}, _chunk bigint, _start bigint, _offset bigint")
 
-    out_cols = [key, *(keep if keep is not None else [c for c in df.columns if c != key])]
-
     def number(frame: pd.DataFrame, a: int, b: int) -> np.ndarray:
         t = frame["_t"].to_numpy()[a:b]
         j, offset = int(frame["_start"].iat[a]), int(frame["_offset"].iat[a])
         panes = np.full(len(t), offset, dtype=np.int64)
         if j < len(t):
-            panes[j:] = offset + _fresh_scan(t[j:], n, limit_us, rule)[3]
+            panes[j:] = offset + _fresh_scan(t[j:], n, limit_us)[3]
         return panes
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -150,19 +146,18 @@ def count_panes(df: DataFrame, key: str, order: Sequence[str], ts: str, n: int =
         key, "_chunk", *order)
     fields = {f.name: f for f in rows.schema.fields}
     schema = T.StructType([fields[c] for c in out_cols] + [T.StructField("pane_no", T.LongType())])
-    needed = list(dict.fromkeys([*out_cols, "_chunk", "_t", "_start", "_offset"]))
+    needed = list(dict.fromkeys([*out_cols, key, "_chunk", "_t", "_start", "_offset"]))
     return joined.select(*needed, *[c for c in order if c not in needed]).mapInPandas(run, schema)
 
 
-def deadline_panes(df: DataFrame, key: str, order: Sequence[str], ts: str, n: int = 3,
-                   deadline_us: int = 3_000_000, chunk_seconds: int = 60,
-                   keep: Sequence[str] | None = None) -> DataFrame:
-    """Panes closed at ``n`` rows or at the opening row's time plus ``deadline_us``."""
-    return count_panes(df, key, order, ts, n, deadline_us, "deadline", chunk_seconds, keep)
-
+def idle_panes(df: DataFrame, key: str, order: Sequence[str], ts: str, n: int = 3, idle_us: int = 3_000_000,
+               chunk_seconds: int = 60) -> DataFrame:
+    """``df`` with every row's ``pane_no`` (from 1 per key, in order).
 
-def idle_panes(df: DataFrame, key: str, order: Sequence[str], ts: str, n: int = 3,
-               idle_us: int = 3_000_000, chunk_seconds: int = 60,
-               keep: Sequence[str] | None = None) -> DataFrame:
-    """Panes closed at ``n`` rows or when the next row comes ``idle_us`` or more after the latest."""
-    return count_panes(df, key, order, ts, n, idle_us, "idle", chunk_seconds, keep)
+    Panes close at ``n`` rows or when the next row comes ``idle_us`` or more
+    after the latest. Rows with a null key are a key of their own.
+    """
+    rows = with_gap_session(df, [key], ts, idle_us, split_on_equal=True, out="_session")
+    rows = row_number(rows, [key, "_session"], order, time_bucket(ts, chunk_seconds), "_place")
+    opens = ((F.col("_place") - 1) % n == 0).cast("long")
+    return running_sum(rows, [key], order, opens, time_bucket(ts, chunk_seconds), "pane_no").drop("_session", "_place")

@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventide.operators.ordered import UNBOUNDED, time_bucket
+from eventide.operators.ordered import UNBOUNDED, as_key, time_bucket
 
 
 def with_gap_session(df: DataFrame, keys: Sequence[str], ts: str, gap_us: int,
@@ -26,9 +26,9 @@ def with_gap_session(df: DataFrame, keys: Sequence[str], ts: str, gap_us: int,
 
     A session starts at a key's first time and wherever the next distinct
     time is more than ``gap_us`` after the previous one (at least ``gap_us``
-    when ``split_on_equal``).
+    when ``split_on_equal``). Rows with a null key column are a key of their own.
     """
-    keys = list(keys)
+    df, keys = as_key(df, keys), ["_key"]
 
     def cut(later, earlier):
         diff = F.unix_micros(later) - F.unix_micros(earlier)
@@ -53,4 +53,4 @@ def with_gap_session(df: DataFrame, keys: Sequence[str], ts: str, gap_us: int,
     rows = rows.withColumn("_start", F.when(starts_here, F.col(ts)))
     running = F.max("_start").over(in_bucket.rangeBetween(UNBOUNDED, 0))
     return rows.withColumn(out, F.greatest(running, F.col("_carry"))).drop(
-        "_b", "_prev", "_local", "_first", "_first_new", "_carry", "_start")
+        "_key", "_b", "_prev", "_local", "_first", "_first_new", "_carry", "_start")

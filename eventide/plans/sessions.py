@@ -94,13 +94,13 @@ def count_or_idle_sums(spark: SparkSession, root: str, n: int = 3, idle_seconds:
     views = page_views(spark, root).select(F.col("user.uuid").alias("uuid"), "start_ts", "arrival_ts",
                                            "seq", dwell_ms().alias("dwell_ms"))
     panes = idle_panes(views, "uuid", ["start_ts", "arrival_ts", "seq"], "start_ts", n,
-                       idle_seconds * SECOND_US, pane_chunk_seconds(spark), keep=["_t", "dwell_ms"])
+                       idle_seconds * SECOND_US, pane_chunk_seconds(spark))
     return _pane_totals(panes)
 
 
 def _pane_totals(panes: DataFrame) -> DataFrame:
     return panes.groupBy("uuid", "pane_no").agg(
-        F.timestamp_micros(F.min("_t")).alias("first_start"), F.count(F.lit(1)).alias("views"),
+        F.min("start_ts").alias("first_start"), F.count(F.lit(1)).alias("views"),
         F.sum("dwell_ms").alias("total_dwell_ms"))
 
 
@@ -110,5 +110,5 @@ def count_or_deadline_sums(spark: SparkSession, root: str, n: int = 3, deadline_
     views = page_views(spark, root).select(F.col("user.uuid").alias("uuid"), "start_ts", "arrival_ts", "seq",
                                            dwell_ms().alias("dwell_ms"))
     panes = deadline_panes(views, "uuid", ["start_ts", "arrival_ts", "seq"], "start_ts", n,
-                           deadline_seconds * SECOND_US, pane_chunk_seconds(spark), keep=["_t", "dwell_ms"])
+                           deadline_seconds * SECOND_US, pane_chunk_seconds(spark), keep=["start_ts", "dwell_ms"])
     return _pane_totals(panes)

@@ -11,9 +11,9 @@ WITH RECURSIVE r AS (
          CASE WHEN s.k < 3 AND r.t < s.open_t + 3000000 THEN s.pane ELSE s.pane + 1 END,
          CASE WHEN s.k < 3 AND r.t < s.open_t + 3000000 THEN s.open_t ELSE r.t END,
          CASE WHEN s.k < 3 AND r.t < s.open_t + 3000000 THEN s.k + 1 ELSE 1 END
-  FROM s JOIN r ON r.uuid = s.uuid AND r.rn = s.rn + 1
+  FROM s JOIN r ON r.uuid IS NOT DISTINCT FROM s.uuid AND r.rn = s.rn + 1
 )
 SELECT r.uuid, CAST(s.pane AS BIGINT) AS pane_no, min(r.start_ts) AS first_start, count(*) AS views,
        sum(r.d) AS total_dwell_ms
-FROM r JOIN s ON r.uuid = s.uuid AND r.rn = s.rn
+FROM r JOIN s ON r.uuid IS NOT DISTINCT FROM s.uuid AND r.rn = s.rn
 GROUP BY 1, 2
