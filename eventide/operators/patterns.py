@@ -2,12 +2,15 @@
 
 A pattern is a list of steps. Step 0 picks the rows that can start a match;
 each later step either must be the very next row of the key (``"next"``) or
-may be any later row (``"followed_by"``), and every row of a match must lie
-strictly less than ``within`` after the first. All matches are reported.
+may be any later row (``"followed_by"``) or must be the first later row of a
+kind (``"next_of"``, with a second condition that tells the kind). Every row of
+a match must lie strictly less than ``within`` after the first. All matches are
+reported.
 
 Strict steps follow a row's successor link (found with the bucketed
-previous-row scan, then joined on row identity); relaxed steps join on the
-key and a time bucket ``within`` wide, keeping only later rows inside the
+previous-row scan, then joined on row identity), and so do steps of a kind,
+whose link is found by the same kind of scan backwards; relaxed steps join on
+the key and a time bucket ``within`` wide, keeping only later rows inside the
 bound. No step compares rows outside a few buckets of each other.
 """
 
@@ -22,38 +25,49 @@ from eventide.operators import ordered as O
 
 NEXT = "next"
 FOLLOWED_BY = "followed_by"
+NEXT_OF = "next_of"
 
 
-def match_sequence(df: DataFrame, key: str, order: Sequence[str], ts: str, steps: Sequence[tuple[Column, str]],
-                   within: int, id_col: str, bucket_width: int = 60_000) -> DataFrame:
+def match_sequence(df: DataFrame, key: str, order: Sequence[str], ts: str, steps: Sequence[tuple],
+                   within: int, id_col: str, bucket_width: int = 60_000, keep: Sequence[str] = ()) -> DataFrame:
     """Every match of ``steps`` per ``key``: one struct column ``step<i>`` per step
-    holding the row's order columns, ``ts`` and ``id_col``.
+    holding the row's order columns, ``ts``, ``id_col`` and the ``keep`` columns.
 
     ``ts`` is a numeric time (for example epoch milliseconds) and ``within``
-    and ``bucket_width`` are in its unit; rows are ordered by ``order``, which
-    must end with a unique column.
+    and ``bucket_width`` are in its unit. Conditions are columns or SQL. Rows are ordered by ``order``, which
+    must end with a unique column and, for ``"next_of"`` steps, be all integers.
+    Rows with a null key match nothing.
     """
     order = list(order)
-    fields = list(dict.fromkeys([*order, ts, id_col]))
+    fields = list(dict.fromkeys([*order, ts, id_col, *keep]))
+    # Per "next_of" step, each row's first later row of the kind, as its negated order columns.
+    onward = {i: f"_to{i}" for i, (_, kind, *_) in enumerate(steps) if i and kind == NEXT_OF}
+    for i, name in onward.items():
+        place = F.when(steps[i][2], F.struct(*[(-F.col(c)).alias(c) for c in order]))
+        df = O.prior_max(df, [key], [-F.col(c) for c in order], place, -F.floor(F.col(ts) / F.lit(bucket_width)).cast("long"), name)
     rows = df.withColumn("_row", F.struct(*[F.col(c) for c in fields]))
-    flags = [F.coalesce(cond, F.lit(False)).alias(f"_s{i}") for i, (cond, _) in enumerate(steps)]
-    rows = rows.select(key, "_row", *flags)
-    if any(kind == NEXT for _, kind in steps[1:]):
-        linked = O.previous_value(rows.select(key, "_row", *[f"_s{i}" for i in range(len(steps))],
+    flags = [F.coalesce(F.expr(cond) if isinstance(cond, str) else cond, F.lit(False)).alias(f"_s{i}") for i, (cond, *_) in enumerate(steps)]
+    rows = rows.select(key, "_row", *flags, *onward.values())
+    if any(kind == NEXT for _, kind, *_ in steps[1:]):
+        linked = O.previous_value(rows.select(key, "_row", *[f"_s{i}" for i in range(len(steps))], *onward.values(),
                                               *[F.col(f"_row.{c}").alias(f"_o_{c}") for c in order]),
                                   [key], [f"_o_{c}" for c in order], "_row",
                                   F.floor(F.col(f"_row.{ts}") / F.lit(bucket_width)).cast("long"), "_prev")
         rows = linked.drop(*[f"_o_{c}" for c in order])
     else:
         rows = rows.withColumn("_prev", F.lit(None))
-    matches = rows.where(F.col("_s0")).select(key, F.col("_row").alias("step0"))
-    for i, (_, kind) in enumerate(steps[1:], start=1):
-        cand = rows.where(F.col(f"_s{i}")).select(key, F.col("_row").alias(f"step{i}"), "_prev")
+    link = lambda i: [F.col(onward[i]).alias("_onward")] if i in onward else []
+    matches = rows.where(F.col("_s0")).select(key, F.col("_row").alias("step0"), *link(1))
+    for i, (_, kind, *_) in enumerate(steps[1:], start=1):
+        cand = rows.where(F.col(f"_s{i}")).select(key, F.col("_row").alias(f"step{i}"), "_prev", *link(i + 1))
         start_ts = F.col(f"step0.{ts}")
         if kind == NEXT:
             matches = matches.withColumn("_link", F.col(f"step{i - 1}"))
             cand = cand.withColumnRenamed("_prev", "_link")
             joined = matches.join(cand, [key, "_link"]).drop("_link")
+        elif kind == NEXT_OF:
+            place = F.struct(*[(-F.col(f"step{i}.{c}")).alias(c) for c in order])
+            joined = matches.withColumnRenamed("_onward", "_link").join(cand.drop("_prev").withColumn("_link", place), [key, "_link"]).drop("_link")
         elif kind == FOLLOWED_BY:
             first_bucket = F.floor(start_ts / F.lit(within)).cast("long")
             spread = matches.withColumn("_tb", F.explode(F.array(first_bucket, first_bucket + 1)))

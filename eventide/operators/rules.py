@@ -12,8 +12,6 @@ from eventide.operators.patterns import FOLLOWED_BY, NEXT, match_sequence
 # Fixed alert thresholds of the plain threshold check: temperature, then every other type.
 TEMPERATURE_THRESHOLD = 45
 OTHER_THRESHOLD = 450
-# Above this many rules the as-of lookup stops broadcasting the rule table.
-BROADCAST_RULES_LIMIT = 1_000_000
 
 
 def alert_status(value: Column, threshold: Column, below: bool = True) -> Column:
@@ -44,43 +42,28 @@ def rule_ranges(rules: DataFrame, key: str = "sensor_type", start: str = "valid_
 
 
 def apply_rules(readings: DataFrame, rules: DataFrame, key: str = "sensor_type", ts: str = "ts",
-                order: str = "reading_id", broadcast_limit: int = BROADCAST_RULES_LIMIT,
-                bucket_seconds: int = 3600, below: bool = True) -> DataFrame:
-    """Attach the rule in force at each reading (same type, latest ``valid_from <= ts``)
-    and its status: NORULE before the first rule, else ALERT below the threshold.
-
-    When the rule table holds at most ``broadcast_limit`` rows (counted
-    first), its validity ranges are broadcast and each reading finds its
-    range in a map-side join. Beyond that, rules and readings are merged in
-    time order per type (a rule first on a tie) and each reading takes the
-    latest earlier rule through a bucketed prior-maximum, which spreads a
-    busy type over many tasks.
+                bucket_seconds: int = 86_400, below: bool = True) -> DataFrame:
+    """Attach the rule in force at each reading (same type, latest ``valid_from <= ts``, on a tie
+    the greatest id) and its status: NORULE before the first rule, else ALERT below the threshold.
+
+    The time that each rule is in force is cut into buckets, as far as there are
+    readings, and readings join on type and bucket. So a reading meets only the
+    rules of its own bucket, however many there are, and a busy type is spread
+    over many tasks. Readings without a type or time have no rule.
     """
-    rule_cols = rules.select(key, "rule_id", "threshold", "valid_from")
     status = F.when(F.col("rule_id").isNull(), F.lit("NORULE")).otherwise(
         alert_status(F.col("value"), F.col("threshold"), below))
-    if rule_cols.count() <= broadcast_limit:
-        r = rule_ranges(rule_cols, key).select(
-            F.col(key).alias("_rk"), "rule_id", "threshold", F.col("valid_from").alias("_from"), "_valid_to")
-        in_range = (F.col(ts) >= F.col("_from")) & (F.col("_valid_to").isNull() | (F.col(ts) < F.col("_valid_to")))
-        joined = readings.join(F.broadcast(r), (readings[key] == F.col("_rk")) & in_range, "left")
-        return joined.withColumn("status", status).drop("_rk", "_from", "_valid_to")
-    cols = readings.columns
-    tagged_rules = rule_cols.select(
-        F.col(key), F.col("valid_from").alias(ts), F.lit(0).alias("_rank"),
-        F.col("rule_id").cast("long").alias("_id"),
-        F.struct(F.col("valid_from"), F.col("rule_id"), F.col("threshold")).alias("_rule"))
-    tagged = readings.select("*", F.lit(1).alias("_rank"), F.col(order).cast("long").alias("_id"),
-                             F.lit(None).cast("struct<valid_from:timestamp,rule_id:int,threshold:int>")
-                             .alias("_rule"))
-    merged = tagged.unionByName(tagged_rules, allowMissingColumns=True)
-    merged = O.prior_max(merged, [key], [ts, "_rank", "_id"], F.col("_rule"),
-                         O.time_bucket(ts, bucket_seconds), "_in_force")
-    out = merged.where(F.col("_rank") == 1).select(
-        *cols, F.col("_in_force.rule_id").alias("rule_id"), F.col("_in_force.threshold").alias("threshold"))
-    untyped = readings.where(F.col(key).isNull()).select(  # no rule, and no key to merge by
-        *cols, F.lit(None).cast("int").alias("rule_id"), F.lit(None).cast("int").alias("threshold"))
-    return out.unionByName(untyped).withColumn("status", status)
+    bucket = lambda t: O.time_bucket(t, bucket_seconds)
+    first, last = readings.agg(F.min(bucket(ts)), F.max(bucket(ts))).first()
+    ranges = rule_ranges(rules.select(key, "rule_id", "threshold", "valid_from"), key)
+    start = F.greatest(bucket("valid_from"), F.lit(first).cast("long"))
+    end = F.least(bucket("_valid_to"), F.lit(last).cast("long"))
+    index = ranges.where(start <= end).select(
+        F.col(key).alias("_rk"), "rule_id", "threshold", F.col("valid_from").alias("_from"), "_valid_to",
+        F.explode(F.sequence(start, end)).alias("_rb"))
+    in_range = (F.col(ts) >= F.col("_from")) & (F.col("_valid_to").isNull() | (F.col(ts) < F.col("_valid_to")))
+    joined = readings.join(index, (readings[key] == F.col("_rk")) & (bucket(ts) == F.col("_rb")) & in_range, "left")
+    return joined.withColumn("status", status).drop("_rk", "_from", "_valid_to", "_rb")
 
 
 def apply_discounts(prices: DataFrame, discounts: DataFrame, key: str = "item_id",
@@ -113,23 +96,26 @@ def apply_discounts(prices: DataFrame, discounts: DataFrame, key: str = "item_id
     return events.select("kind", "event_id", key, "ts", amount.alias("amount"))
 
 
-def hard_braking(readings: DataFrame, fast: float = 65.0, brake: float = 5.0, slow: float = 60.0,
-                 within_ms: int = 10) -> DataFrame:
-    """Per device: a speed above ``fast``, at once (the very next row) a brake
-    above ``brake``, then any later speed below ``slow``, all within ``within_ms``.
+#: A speed above 65, at once (the very next row) a brake above 5, then any later speed below 60, all within 10 ms.
+BRAKING = {
+    "key": "device_id", "order": ["ts_ms", "_rank", "reading_id"], "ts": "ts_ms", "within": 10, "id_col": "reading_id",
+    "steps": [("kind = 'speed' and reading > 65", NEXT), ("kind = 'brake' and reading > 5", NEXT), ("kind = 'speed' and reading < 60", FOLLOWED_BY)],
+}
 
-    Rows are ordered by (ts_ms, speed before brake, reading_id); null
-    readings match no step.
-    """
+
+def braking_rows(readings: DataFrame) -> DataFrame:
+    """Vehicle readings as the braking pattern reads them: at one time, speeds come before brakes."""
     rank = F.when(F.col("kind") == "speed", F.lit(0)).otherwise(F.lit(1))
-    rows = readings.select("device_id", "reading_id", "kind", "reading", "ts_ms", rank.alias("_rank"))
-    steps = [
-        ((F.col("kind") == "speed") & (F.col("reading") > fast), NEXT),
-        ((F.col("kind") == "brake") & (F.col("reading") > brake), NEXT),
-        ((F.col("kind") == "speed") & (F.col("reading") < slow), FOLLOWED_BY),
-    ]
-    m = match_sequence(rows, "device_id", ["ts_ms", "_rank", "reading_id"], "ts_ms", steps, within_ms, "reading_id")
-    return m.select("device_id", F.col("step0.reading_id").alias("speed_id"),
-                    F.col("step1.reading_id").alias("brake_id"), F.col("step2.reading_id").alias("slow_id"),
-                    F.col("step0.ts_ms").alias("speed_ts_ms"), F.col("step1.ts_ms").alias("brake_ts_ms"),
-                    F.col("step2.ts_ms").alias("slow_ts_ms"))
+    return readings.select("device_id", "reading_id", "kind", "reading", "ts_ms", rank.alias("_rank"))
+
+
+def braking_columns(matches: DataFrame) -> DataFrame:
+    """Ids and times of the three readings of each match."""
+    steps = list(enumerate(("speed", "brake", "slow")))
+    return matches.select("device_id", *[F.col(f"step{i}.reading_id").alias(f"{name}_id") for i, name in steps],
+                          *[F.col(f"step{i}.ts_ms").alias(f"{name}_ts_ms") for i, name in steps])
+
+
+def hard_braking(readings: DataFrame) -> DataFrame:
+    """Every match of the braking pattern per device; null readings match no step."""
+    return braking_columns(match_sequence(braking_rows(readings), **BRAKING))

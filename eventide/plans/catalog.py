@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventide.plans import arrival, clickstream, custom, ingest, sensors, sessions, text, windows
 from eventide.streaming import jobs as streams
-from eventide.streaming import stateful
+from eventide.streaming import patterns, stateful
 from eventide.streaming import windows as swindows
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -85,7 +85,8 @@ JOBS: dict[str, Job] = {
     "reassemble_events": sensors.reassemble_events,
     "section_window_join_total": sensors.section_window_join_total,
     "discounted_prices": stateful.discounted_prices_job,
-    "hard_braking": stateful.hard_braking_job,
+    "hard_braking": patterns.hard_braking_job,
+    "machine_fault_warnings": patterns.machine_fault_warnings_job,
     "hourly_hashtag_counts": text.hourly_hashtag_counts,
     "frequent_hashtags": text.frequent_hashtags,
     "trending_hashtags": text.trending_hashtags,

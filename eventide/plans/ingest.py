@@ -7,7 +7,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.functions import dwell_ms
+from eventide.functions import dwell_ms, epoch_window_start
+from eventide.operators import ordered as O
+from eventide.operators import windows as W
 from eventide.operators.joins import latest_version
 from eventide.operators.relational import first_row
 from eventide.session import work_path
@@ -17,6 +19,8 @@ from eventide.sources.tables import articles, page_views, read_table
 
 log = logging.getLogger(__name__)
 
+# Lines of a file whose progress is found in one task.
+MARKER_LINES = 100_000
 ARTICLE_TEXT = ["author", "url", "title", "content_type", "section", "sub_section", "topic"]
 ARTICLE_COLUMNS = ["page_id", "author", "url", "title", "content_type", "publish_date", "section",
                    "sub_section", "topic", "revised_ts"]
@@ -78,6 +82,26 @@ def ingest_price_lines(spark: SparkSession, lines: DataFrame, out: str | None =
     return _keep_aside(spark, feed.ingest_prices(lines, F.col("kind"), ["kind", "line_id"]), "ingest_prices", out)
 
 
+def marked_feed_windows(spark: SparkSession, lines: DataFrame, out: str | None = None, size_us: int = 10_000_000) -> DataFrame:
+    """Window report of mixed feed files (``file_name, line_no, line``) whose markers tell how far each file has come.
+
+    A view is late if an earlier marker of its file has reached the last
+    millisecond of the view's window. Late views and rejected lines are written
+    to ``out/late`` and ``out/quarantine``, with their file and line number, and
+    views without a section are not reported.
+    """
+    out = out or work_path(spark, "marked_feed_windows")
+    accepted = _keep_aside(spark, feed.ingest_marked_feed(lines), "marked_feed_windows", out)
+    marked = O.prior_max(accepted, ["file_name"], ["line_no"], F.when(F.col("is_marker"), F.col("start_ts")),
+                         F.floor(F.col("line_no") / MARKER_LINES).cast("long"), "progress")
+    end_us = F.unix_micros(epoch_window_start("start_ts", size_us)) + F.lit(size_us)
+    late = F.coalesce(F.unix_micros("progress") >= end_us - 1000, F.lit(False))
+    marked.where("is_data").withColumn("late", late).write.mode("overwrite").partitionBy("late").parquet(f"{out}/views")
+    views = spark.read.schema(marked.schema.add("late", "boolean")).parquet(f"{out}/views")
+    views.where("late").drop("late").write.mode("overwrite").parquet(f"{out}/late")
+    return W.window_report(views.where("not late and section != ''"), size=size_us // 1000, order=("file_name", "line_no"))
+
+
 def lower_articles(rows: DataFrame) -> DataFrame:
     """Page rows as the page reader stores them: every text column lower-cased."""
     return rows.select(*[F.lower(c).alias(c) if c in ARTICLE_TEXT else F.col(c) for c in ARTICLE_COLUMNS])

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.functions import digits_only, parse_compact_ts, split_keywords
@@ -23,22 +23,31 @@ def read_feed_lines(spark: SparkSession, path: str, streaming: bool = False,
                     files_per_batch: int | None = None) -> DataFrame:
     """Text files under ``path`` as (file_name, line_no, line); ``line_no`` is 1-based.
 
-    Batch reads take each file whole (one row per file) and number its lines,
-    so a single file is read by one task and must fit in one row (below 2 GB).
-    Streams carry the file name and leave the line number null.
+    Only a line feed ends a line. Large files are read in splits by many tasks.
+    A stream gives (file_name, split_start, line) instead: it takes files whole,
+    so :func:`number_lines` can number the lines of each micro-batch.
     """
-    if streaming:
-        reader = spark.readStream.format("text")
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        raw = reader.load(path)
-        return raw.select(F.col("_metadata.file_path").alias("file_name"),
-                          F.lit(None).cast("long").alias("line_no"), F.col("value").alias("line"))
-    raw = spark.read.text(path, wholetext=True)
-    lines = raw.select(F.col("_metadata.file_path").alias("file_name"),
-                       F.posexplode(F.split(F.regexp_replace("value", "\n$", ""), "\n", -1)))
-    return lines.select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"),
-                        F.col("col").alias("line"))
+    reader = spark.readStream if streaming else spark.read
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    raw = reader.format("text").option("lineSep", "\n").load(path)
+    lines = raw.select(F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("split_start"),
+                       F.col("value").alias("line"))
+    return lines if streaming else number_lines(lines)
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """(file_name, line_no, line) from lines as a scan gives them, with the start of their split.
+
+    The lines of each split are counted and the counts added up along each
+    file. The table of counts has one row for each split, some 128 MB of
+    input, and is small enough to be sent to all tasks.
+    """
+    placed = lines.withColumn("_at", F.monotonically_increasing_id())
+    counts = placed.groupBy("file_name", "split_start").agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("file_name").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select("file_name", "split_start", (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first") + 1).alias("_shift"))
+    return placed.join(F.broadcast(starts), ["file_name", "split_start"]).select("file_name", (F.col("_at") + F.col("_shift")).alias("line_no"), "line")
 
 
 def _fields(lines: DataFrame, text: Column | None = None) -> DataFrame:
@@ -150,7 +159,7 @@ def ingest_slide_feed(lines: DataFrame) -> DataFrame:
 
 
 __all__ = ["FEED_LINES", "ingest_marked_feed", "ingest_page_views", "ingest_pages", "ingest_prices",
-           "ingest_readings", "ingest_slide_feed", "read_feed_lines"]
+           "ingest_readings", "ingest_slide_feed", "number_lines", "read_feed_lines"]
 
 
 def ingest_pages(lines: DataFrame, keep: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:

@@ -172,6 +172,7 @@ def flush_idle_windows_job(spark: SparkSession, root: str, out: str | None = Non
 
     Runs on a processing-time trigger so that timeouts fire in batches
     without data, and stops when all input is read and no window is open.
+    Running again with the same ``out`` takes in new files only, if any.
     """
     out = out or work_path(spark, "flush_idle_windows")
     views = stream_table(spark, root, "page_views").withWatermark("start_ts", delay).select(
@@ -182,31 +183,28 @@ def flush_idle_windows_job(spark: SparkSession, root: str, out: str | None = Non
              .option("checkpointLocation", f"{out}/checkpoint").outputMode("append")
              .trigger(processingTime=f"{int(poll_seconds * 1000)} milliseconds").start())
     try:
-        wait_until_flushed(query, spark.read.parquet(f"{root}/page_views.parquet").count(), poll_seconds)
+        wait_until_flushed(query, poll_seconds)
     finally:
         query.stop()
     return spark.read.parquet(f"{out}/windows")
 
 
-def wait_until_flushed(query, expected: int, poll_seconds: float) -> None:
-    """Block until the query has read ``expected`` rows and holds no keyed state.
+def wait_until_flushed(query, poll_seconds: float) -> None:
+    """Block until the query waits for new input and holds no keyed state.
 
-    Timeouts keep scheduling batches without data, so this follows the
-    progress reports instead of ``processAllAvailable``.
+    Timeouts keep scheduling batches while there is state, so
+    ``processAllAvailable`` would not return.
     """
-    seen: dict[int, int] = {}
     while True:
         if query.exception():
             raise query.exception()
         if not query.isActive:
             raise RuntimeError("the stream was stopped before its windows were closed")
-        reports = query.recentProgress
-        for progress in reports:
-            seen[progress["batchId"]] = max(progress["numInputRows"], seen.get(progress["batchId"], 0))
-        if sum(seen.values()) >= expected and reports:
-            states = reports[-1]["stateOperators"]
-            if states and not any(s["numRowsTotal"] for s in states):
-                return
+        status = query.status
+        idle = not status["isDataAvailable"] and not status["isTriggerActive"]
+        last = query.lastProgress if idle else None
+        if last and not any(s["numRowsTotal"] for s in last["stateOperators"]):
+            return
         time.sleep(poll_seconds / 4)
 
 
@@ -228,65 +226,6 @@ def discounted_prices_job(spark: SparkSession, root: str, out: str | None = None
     return apply_discounts(kept["item_prices"], kept["item_discounts"])
 
 
-# ---------------------------------------------------------------- braking pattern
-
-BRAKING_OUTPUT = T.StructType([T.StructField(n, T.LongType()) for n in
-                               ["device_id", "speed_id", "brake_id", "slow_id", "speed_ts_ms", "brake_ts_ms",
-                                "slow_ts_ms"]])
-BRAKING_STATE = ("ts_ms array<bigint>, rank array<int>, reading_id array<bigint>, "
-                 "reading array<double>")
-
-
-def braking_matcher(fast: float = 65.0, brake: float = 5.0, slow: float = 60.0, within_ms: int = 10):
-    """State function per device: keep the readings of the last ``within_ms``
-    (and the latest one) as partial matches, and emit every speed → brake →
-    slow-down match that uses at least one newly arrived reading."""
-    def fn(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        new = pd.concat(list(chunks), ignore_index=True)[["ts_ms", "rank", "reading_id", "reading"]]
-        new["is_new"] = True
-        if state.exists:
-            ts, rank, rid, reading = state.get
-            old = pd.DataFrame({"ts_ms": list(ts), "rank": list(rank), "reading_id": list(rid),
-                                "reading": list(reading), "is_new": False})
-            rows = pd.concat([old, new], ignore_index=True)
-        else:
-            rows = new
-        rows = rows.sort_values(["ts_ms", "rank", "reading_id"], kind="stable").reset_index(drop=True)
-        t = rows["ts_ms"].to_numpy()
-        rk = rows["rank"].to_numpy()
-        val = rows["reading"].to_numpy(dtype=float)
-        fresh = rows["is_new"].to_numpy()
-        out = []
-        for i in range(len(rows) - 1):
-            if not (rk[i] == 0 and val[i] > fast and rk[i + 1] == 1 and val[i + 1] > brake):
-                continue
-            for c in range(i + 2, len(rows)):
-                if t[c] - t[i] >= within_ms:
-                    break
-                if rk[c] == 0 and val[c] < slow and (fresh[i] or fresh[i + 1] or fresh[c]):
-                    out.append((int(key[0]), int(rows["reading_id"].iat[i]), int(rows["reading_id"].iat[i + 1]),
-                                int(rows["reading_id"].iat[c]), int(t[i]), int(t[i + 1]), int(t[c])))
-        horizon = t.max() - within_ms
-        keep = rows[(rows["ts_ms"] > horizon) | (rows.index == len(rows) - 1)]
-        state.update((keep["ts_ms"].tolist(), keep["rank"].tolist(), keep["reading_id"].tolist(),
-                      keep["reading"].astype(float).tolist()))
-        yield pd.DataFrame.from_records(out, columns=BRAKING_OUTPUT.names)
-    return fn
-
-
-def hard_braking_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """The braking pattern on the vehicle stream: partial matches are held in
-    keyed state between batches and restarts, and matches are appended."""
-    out = out or work_path(spark, "hard_braking")
-    readings = stream_table(spark, root, "vehicle_readings").select(
-        "device_id", "ts_ms", F.when(F.col("kind") == "speed", 0).otherwise(1).alias("rank"), "reading_id",
-        F.when(F.col("kind").isin("speed", "brake"), F.col("reading")).alias("reading"))
-    matches = map_with_state(readings, ["device_id"], braking_matcher(), BRAKING_OUTPUT, BRAKING_STATE, "append")
-    run_available(matches.writeStream.format("parquet").option("path", f"{out}/matches").outputMode("append"),
-                  f"{out}/checkpoint")
-    return spark.read.parquet(f"{out}/matches")
-
-
 # ---------------------------------------------------------------- count windows
 
 COUNT_STATE = "rows bigint, values array<bigint>"

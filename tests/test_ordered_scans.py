@@ -187,3 +187,19 @@ def test_whole_groups_joins_split_groups():
         assert [n for f in got for n in f["n"]] == list(range(10))
         groups = [key for f in got for key in f.fillna("none").groupby(["a", "b"]).groups]
         assert len(groups) == len(set(groups)) == 5
+
+
+@settings_
+@given(st.lists(st.tuples(st.sampled_from(["a", "b"]), st.integers(0, 30), st.integers(0, 9)), min_size=1, max_size=25))
+def test_next_of_a_kind(spark, raw):
+    from eventide.operators.patterns import NEXT, NEXT_OF, match_sequence
+    rows = [(k, t, i, v) for i, (k, t, v) in enumerate(raw)]
+    df = spark.createDataFrame(rows, "k string, t bigint, id bigint, v bigint")
+    steps = [("v > 5", NEXT), ("v in (0, 1)", NEXT_OF, F.col("v") < 4)]
+    got = sorted((r.step0.id, r.step1.id) for r in match_sequence(df, "k", ["t", "id"], "t", steps, 8, "id", bucket_width=4).collect())
+    want = []
+    for a in rows:
+        later = sorted((r for r in rows if r[0] == a[0] and r[1:3] > a[1:3] and r[3] < 4), key=lambda r: r[1:3])
+        if a[3] > 5 and later and later[0][3] < 2 and later[0][1] - a[1] < 8:
+            want.append((a[2], later[0][2]))
+    assert got == sorted(want)

@@ -9,6 +9,7 @@ from eventide.functions import composite_key
 from eventide.plans import ingest
 from eventide.sources import feed, sinks
 from eventide.sources.tables import read_table
+from eventide.streaming.runner import run_available
 
 SCHEMA = T.StructType([T.StructField("a", T.StringType()), T.StructField("n", T.LongType())])
 
@@ -62,3 +63,26 @@ def test_read_feed_lines_numbers_each_file(spark, scratch):
     got = sorted((os.path.basename(r.file_name), r.line_no, r.line) for r in rows)
     assert got == [("a.psv", 1, "1|x"), ("a.psv", 2, ""), ("a.psv", 3, "3|z"), ("b.psv", 1, "7|q"),
                    ("b.psv", 2, "8|r")]
+
+
+def test_line_numbers_survive_splits(spark, scratch):
+    """Made-up files that are read in many splits; a lone carriage return ends no line."""
+    folder = os.path.join(scratch, "split")
+    os.makedirs(folder)
+    texts = {"a.txt": "".join(f"line {i}\r" + "x" * (i % 90) + ("\n" if i % 7 else "\n\n") for i in range(3000)), "b.txt": "one\n", "c.txt": "é\n" * 999 + "end"}
+    for name, text in texts.items():
+        with open(os.path.join(folder, name), "w", newline="") as f:
+            f.write(text)
+    want = [(n, i, line) for n, t in texts.items() for i, line in enumerate(t.removesuffix("\n").split("\n"), 1)]
+    kept = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    try:
+        rows = feed.read_feed_lines(spark, folder)
+        assert spark.read.text(folder).rdd.getNumPartitions() > 20
+        assert sorted((os.path.basename(r.file_name), r.line_no, r.line) for r in rows.collect()) == want
+        streamed = []
+        number = lambda batch, _: streamed.extend(feed.number_lines(batch).collect())
+        run_available(feed.read_feed_lines(spark, folder, streaming=True, files_per_batch=2).writeStream.foreachBatch(number), os.path.join(scratch, "checkpoint"))
+        assert sorted((os.path.basename(r.file_name), r.line_no, r.line) for r in streamed) == want
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", kept)

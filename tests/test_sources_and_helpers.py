@@ -73,7 +73,7 @@ def test_threshold_table_and_direction(spark):
     assert got == [(450, "ALERT"), (45, "NORMAL"), (450, None)]
 
 
-def test_rule_lookup_fallback_equals_broadcast(spark, odd_root):
+def test_rule_buckets_do_not_matter(spark, odd_root):
     from eventide.operators.rules import apply_rules
     from eventide.sources.tables import read_table
     from tests.compare import spark_rows
@@ -82,6 +82,8 @@ def test_rule_lookup_fallback_equals_broadcast(spark, odd_root):
     readings = readings.unionByName(readings.limit(1).withColumn("sensor_type", F.lit(None).cast("string")))
     rules = read_table(spark, odd_root, "alert_rules")
     cols = ["reading_id", "machine", "sensor_type", "value", "rule_id", "threshold", "status"]
-    broadcast = apply_rules(readings, rules).select(*cols)
-    merged = apply_rules(readings, rules, broadcast_limit=0).select(*cols)
-    assert sorted(spark_rows(merged), key=repr) == sorted(spark_rows(broadcast), key=repr)
+    days = apply_rules(readings, rules).select(*cols)
+    minutes = apply_rules(readings, rules, bucket_seconds=60).select(*cols)
+    assert days.count() == readings.count()
+    assert sorted(spark_rows(minutes), key=repr) == sorted(spark_rows(days), key=repr)
+    assert apply_rules(readings.limit(0), rules).count() == 0

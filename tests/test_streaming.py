@@ -119,7 +119,7 @@ def test_discounts_and_braking_keep_state_across_restart(spark, small_root, scra
     import pyarrow.parquet as pq
 
     from eventide.plans import sensors
-    from eventide.streaming import stateful
+    from eventide.streaming import patterns, stateful
 
     root = os.path.join(scratch, "tables")
     os.makedirs(root)
@@ -146,10 +146,10 @@ def test_discounts_and_braking_keep_state_across_restart(spark, small_root, scra
     land(0)
     out_d, out_b = os.path.join(scratch, "d"), os.path.join(scratch, "b")
     stateful.discounted_prices_job(spark, root, out=out_d)
-    stateful.hard_braking_job(spark, root, out=out_b)
+    patterns.hard_braking_job(spark, root, out=out_b)
     land(1)
     got_d = stateful.discounted_prices_job(spark, root, out=out_d)
-    got_b = stateful.hard_braking_job(spark, root, out=out_b)
+    got_b = patterns.hard_braking_job(spark, root, out=out_b)
     assert sorted(spark_rows(got_b), key=repr) == sorted(spark_rows(sensors.hard_braking(spark, small_root)),
                                                           key=repr)
     # both tables are cut at the same time, so each run sees every earlier event
@@ -326,11 +326,16 @@ def test_prices_that_land_after_their_discounts_still_count(spark, small_root, s
     assert sorted(spark_rows(got), key=repr) == sorted(spark_rows(sensors.discounted_prices(spark, small_root)), key=repr)
 
 
-def test_idle_windows_hold_every_view_in_time(spark, small_root):
+def test_idle_windows_hold_every_view_in_time(spark, small_root, scratch):
     from eventide.streaming import stateful
 
-    got = stateful.flush_idle_windows_job(spark, small_root)
-    views = read_table(spark, small_root, "page_views")
+    views, root, out = read_table(spark, small_root, "page_views"), os.path.join(scratch, "tables"), os.path.join(scratch, "out")
+    views.where("seq % 3 > 0").coalesce(1).write.parquet(f"{root}/page_views.parquet")
+    first = stateful.flush_idle_windows_job(spark, root, out).agg(F.sum("views")).first()[0]
+    assert first == views.where("seq % 3 > 0").count()
+    assert stateful.flush_idle_windows_job(spark, root, out).agg(F.sum("views")).first()[0] == first  # nothing new
+    views.where("seq % 3 = 0").coalesce(1).write.parquet(f"{root}/page_views-2.parquet")
+    got = stateful.flush_idle_windows_job(spark, root, out)
     assert got.agg(F.sum("views")).first()[0] == views.count()
     assert got.agg(F.sum("total_dwell_ms")).first()[0] == views.agg(F.sum(dwell_ms())).first()[0]
 
@@ -341,3 +346,23 @@ def test_processing_time_windows_hold_every_view_and_no_lists(spark, small_root,
     keys = ["section", "sub_section"]
     totals = got.groupBy(*keys).agg(F.sum("views").alias("views"), F.sum("total_dwell_ms").alias("total_dwell_ms"))
     assert sorted(spark_rows(totals), key=repr) == sorted(spark_rows(page_views(spark, small_root).groupBy(*keys).agg(*W.dwell_aggs())), key=repr)
+
+
+def test_fault_warnings_under_any_split(spark, small_root, scratch):
+    """Made-up readings with many alerts; open matches outlive runs and batches, and copies arrive again."""
+    from eventide.streaming.patterns import machine_fault_warnings_job
+
+    kind = F.element_at(F.array(*map(F.lit, ["temperature", "pressure", "temperature", "humidity"])), ((F.xxhash64("id") % 4 + 4) % 4 + 1).cast("int"))
+    readings = spark.range(1200).select(
+        F.col("id").alias("reading_id"), F.concat(F.lit("M"), F.col("id") % 3).alias("machine"), kind.alias("sensor_type"),
+        F.when(F.col("id") % 50 != 0, F.when(F.xxhash64("id", F.lit(1)) % 3 == 0, 1e6).otherwise(-1e6)).alias("value"),
+        F.timestamp_seconds(1741300000 + F.col("id") * 97).alias("ts"))
+    results = []
+    for parts in (1, 2, 5):
+        root, out = os.path.join(scratch, f"tables{parts}"), os.path.join(scratch, f"out{parts}")
+        for i in range(parts):
+            part = readings.where((F.col("reading_id") >= i * 1200 / parts - 5) & (F.col("reading_id") < (i + 1) * 1200 / parts))
+            part.coalesce(1).write.parquet(f"{root}/machine_readings-{i}.parquet")
+            got = machine_fault_warnings_job(spark, root, out, rules_root=small_root)
+        results.append(sorted(spark_rows(got)))
+    assert len(results[0]) > 20 and results[0] == results[1] == results[2]
