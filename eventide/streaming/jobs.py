@@ -19,6 +19,7 @@ from eventide.operators import rules as K
 from eventide.operators import windows as W
 from eventide.plans.text import hashtag_lines
 from eventide.session import work_path
+from eventide.sources.parts import add_part, last_part
 from eventide.sources.sinks import NULL_TEXT, topic_records
 from eventide.sources.tables import PAGE_VIEWS, SCHEMAS, read_table
 from eventide.streaming.runner import run_available
@@ -118,13 +119,28 @@ def union_feed_windows_job(spark: SparkSession, root: str, out: str | None = Non
 
 # ---------------------------------------------------------------- updating totals
 
-def latest_per_key(log: DataFrame, keys: list[str]) -> DataFrame:
-    """Latest row per key of a change log written batch by batch."""
-    cols = [c for c in log.columns if c not in keys and c != "batch_id"]
+def latest_per_key(log: DataFrame, keys: list[str], with_batch: bool = False) -> DataFrame:
+    """Latest row per key of a change log written batch by batch, with its batch on request."""
+    cols = [c for c in log.columns if c not in keys and (with_batch or c != "batch_id")]
     latest = F.max_by(F.struct(*cols), F.col("batch_id"))
     return log.groupBy(*keys).agg(latest.alias("_r")).select(*keys, *[F.col(f"_r.{c}").alias(c) for c in cols])
 
 
+def current_totals(log: DataFrame, keys: list[str], table: str) -> DataFrame:
+    """Latest row per key of a change log, kept as a snapshot in ``table``.
+
+    Only changes after the newest snapshot are read and merged into the next
+    one, so the cost doesn't grow with the number of batches. A snapshot counts
+    once it is complete; until then the one before it and the log hold all.
+    """
+    spark = log.sparkSession
+    before = last_part(spark, table, log.schema)
+    upto = before.agg(F.max("batch_id")).first()[0]
+    changes = log if upto is None else log.where(F.col("batch_id") > upto)
+    merged = latest_per_key(before.unionByName(changes), keys, with_batch=True)
+    return spark.read.schema(merged.schema).parquet(add_part(spark, merged, table)).drop("batch_id")
+
+
 def write_changes(path: str, fmt: str = "parquet", **options: str):
     """foreachBatch writer: each batch's updated rows go to ``batch_id=<id>``;
     a replayed batch overwrites its own folder, so replays never double count."""
@@ -140,7 +156,7 @@ def streaming_topic_totals_job(spark: SparkSession, root: str, out: str | None =
                                files_per_trigger: int | None = None, source: str | None = None) -> DataFrame:
     """Per (page, section, topic) views and dwell kept up to date by SQL on the
     view stream; every micro-batch appends its updated totals to a change log,
-    and the current totals are the latest entry per key."""
+    and the current totals, the latest entry per key, are kept as a snapshot."""
     out = out or work_path(spark, "streaming_topic_totals")
     _source(spark, root, "page_views", source, files_per_trigger).createOrReplaceTempView("page_view_stream")
     totals = spark.sql("""
@@ -150,7 +166,7 @@ def streaming_topic_totals_job(spark: SparkSession, root: str, out: str | None =
         GROUP BY page_id, section, topic""")
     writer = totals.writeStream.outputMode("update").foreachBatch(write_changes(f"{out}/changes"))
     run_available(writer, f"{out}/checkpoint")
-    return latest_per_key(spark.read.parquet(f"{out}/changes"), ["page_id", "section", "topic"])
+    return current_totals(spark.read.parquet(f"{out}/changes"), ["page_id", "section", "topic"], f"{out}/totals")
 
 
 HASHTAG_SCHEMA = T.StructType([T.StructField("hour", T.StringType()), T.StructField("tag", T.StringType()),
@@ -171,7 +187,7 @@ def streaming_hashtag_counts_job(spark: SparkSession, root: str, out: str | None
     log = (spark.read.schema(HASHTAG_SCHEMA).option("sep", "|").option("ignoreLeadingWhiteSpace", "false")
            .option("ignoreTrailingWhiteSpace", "false").option("nullValue", NULL_TEXT).option("emptyValue", "")
            .csv(f"{out}/changes"))
-    return latest_per_key(log, ["hour", "tag"])
+    return current_totals(log, ["hour", "tag"], f"{out}/totals")
 
 
 # ---------------------------------------------------------------- filters and routing
@@ -270,9 +286,9 @@ def running_dwell_sum_job(spark: SparkSession, root: str, out: str | None = None
     """Cumulative dwell per section on the view stream, one output row per input view.
 
     Each micro-batch computes its rows' running sums in arrival order with
-    the bucketed scan, adds the section totals of all earlier batches, and
-    writes both its rows and its own per-section sums under its batch id; a
-    replayed batch overwrites its own folders, so totals never double.
+    the bucketed scan and adds the section totals that the batch before it left.
+    It leaves the new totals in one of two folders that take turns, so a
+    replayed batch finds the old ones, and totals never double.
     """
     out = out or work_path(spark, "running_dwell_sum")
 
@@ -280,18 +296,16 @@ def running_dwell_sum_job(spark: SparkSession, root: str, out: str | None = None
         rows = batch.select("seq", "section", "arrival_ts", dwell_ms().alias("_d"))
         running = O.running_sum(rows, ["section"], ["arrival_ts", "seq"], F.col("_d"),
                                 O.time_bucket("arrival_ts", 60), "_run")
-        try:
-            earlier = spark.read.parquet(f"{out}/sums").where(F.col("batch_id") < batch_id) \
-                .groupBy("section").agg(F.sum("total").alias("_before"))
-        except Exception as err:
-            if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
-                raise
-            earlier = spark.createDataFrame([], "section string, _before bigint")
-        result = running.join(earlier, "section", "left").select(
+        schema = "section string, total bigint"
+        before = (spark.read.schema(schema).parquet(f"{out}/sums/{(batch_id - 1) % 2}") if batch_id
+                  else spark.createDataFrame([], schema))
+        earlier = before.select(F.col("section").alias("_of"), F.col("total").alias("_before"))
+        result = running.join(earlier, F.col("section").eqNullSafe(F.col("_of")), "left").select(
             "seq", "section", (F.col("_run") + F.coalesce("_before", F.lit(0))).alias("running_dwell_ms"))
         result.write.mode("overwrite").parquet(f"{out}/rows/batch_id={batch_id}")
-        rows.groupBy("section").agg(F.coalesce(F.sum("_d"), F.lit(0)).alias("total")) \
-            .write.mode("overwrite").parquet(f"{out}/sums/batch_id={batch_id}")
+        own = rows.groupBy("section").agg(F.coalesce(F.sum("_d"), F.lit(0)).alias("total"))
+        own.unionByName(before).groupBy("section").agg(F.sum("total").alias("total")) \
+            .write.mode("overwrite").parquet(f"{out}/sums/{batch_id % 2}")
 
     stream = _source(spark, root, "page_views", source, files_per_trigger)
     run_available(stream.writeStream.foreachBatch(step), f"{out}/checkpoint")
