@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +12,8 @@ from pyspark.sql.functions import arrow_udf
 
 from eventide.llm.common import cut, read_table, text_bytes, with_columns
 
+log = logging.getLogger(__name__)
+
 PAIRS = 1 << 16
 SPACES = " \t\n\x0b\f\r"
 TARGETS = {"en": 0.4, "de": 0.2, "fr": 0.2, "es": 0.2}
@@ -78,35 +82,39 @@ def rate_column(shares: str, steps: list[list[float]]):
     return F.aggregate(past, F.lit(1.0), lambda r, g: F.greatest(F.lit(0.0), r - along(g)))
 
 
-def fit_rates(rows: DataFrame, targets: np.ndarray, tolerance: float = 1e-4, max_steps: int = 200) -> list[list[float]]:
+def fit_rates(rows: DataFrame, targets: np.ndarray, tolerance: float = 1e-4, max_steps: int = 40) -> list[list[float]]:
     """Gradient steps of the least-squares fit of nonnegative rates on ``rows(tokens, shares)``.
 
     The rows' rates follow from the steps, one number for each domain, so
     nothing but these is kept between passes and each pass brings back one sum
-    for each domain. Steps are scaled by the domains' own curvature, and start
-    from rate 1, so rates stay as near to 1 as the targets allow. They end when
-    all targets are met, or when steps no longer bring the sums nearer, as
-    where no rates can meet the targets. A fit that does neither is an error.
+    for each domain. Steps are scaled by the domains' curvature, which meets
+    the targets at once unless rates reach 0, and start from rate 1, so rates
+    stay as near to 1 as the targets allow. Domains that the shares hardly tell
+    apart can't be weighted against each other; where steps bring the sums no
+    nearer for such a reason, they end and the gap is logged. Running out of
+    steps is an error.
     """
     d = len(targets)
     cross = rows.agg(F.sum("tokens"), *[F.sum(F.col("tokens") * F.get("shares", F.lit(i)) * F.get("shares", F.lit(j))) for i in range(d) for j in range(d)]).first()
     if not cross[0]:
         return []
-    curve = np.array(cross[1:], float).reshape(d, d) / cross[0]
-    scale = 1 / np.maximum(np.diag(curve), 1e-12)
-    scale /= max(1e-12, np.linalg.eigvals(curve * np.sqrt(np.outer(scale, scale))).real.max())
+    scale = np.linalg.pinv(np.array(cross[1:], float).reshape(d, d) / cross[0], rcond=0.01, hermitian=True)
     steps: list[list[float]] = []
     before = np.inf
     while True:
         rate = rate_column("shares", steps)
         sums = rows.select("tokens", "shares", rate.alias("rate")).agg(*[F.sum(F.col("rate") * F.col("tokens") * F.get("shares", F.lit(i))) for i in range(d)]).first()
         off = np.array(sums, float) / cross[0] - targets
-        if np.abs(off).max() < tolerance or np.abs(off - before).max() < tolerance / 1000:
+        gap = np.abs(off).max()
+        if gap < tolerance:
+            return steps
+        if before - gap < tolerance:
+            log.warning("the token sums stay up to %.2f%% off their targets", 100 * gap)
             return steps
         if len(steps) == max_steps:
-            raise RuntimeError(f"the token sums are still {np.abs(off).max():.2%} off their targets after {max_steps} steps; allow more")
-        before = off
-        steps.append((off * scale).tolist())
+            raise RuntimeError(f"the token sums are still {gap:.2%} off their targets after {max_steps} steps; allow more")
+        before = gap
+        steps.append((scale @ off).tolist())
 
 
 def mix(docs: DataFrame, targets: dict[str, float] | None = None, id_col: str = "doc_id", text_col: str = "text",

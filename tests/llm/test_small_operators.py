@@ -52,7 +52,7 @@ def test_unreachable_targets_end_as_near_as_can_be(spark):
     assert rate == pytest.approx(1, abs=1e-3)
     mixed = spark.createDataFrame([(10, [0.9, 0.1]), (10, [0.4, 0.6])], "tokens long, shares array<double>")
     with pytest.raises(RuntimeError, match="allow more"):
-        fit_rates(mixed, np.array([0.5, 0.5]), max_steps=1)
+        fit_rates(mixed, np.array([0.5, 0.5]), max_steps=0)
 
 
 def test_mixing_without_rows_or_labels(spark):
