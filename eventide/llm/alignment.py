@@ -20,7 +20,7 @@ PIECE = 1 << 16
 #: Bytes of text that are encoded at once.
 STEP_BYTES = 1 << 20
 #: Links, and documents, of a block, whose pairs are counted together.
-BLOCK_LINKS, BLOCK_DOCS = 3 << 20, 1 << 16
+BLOCK_LINKS, BLOCK_DOCS = 1 << 20, 1 << 16
 #: How byte-level vocabularies cut a text before they merge bytes.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 ALIGNED = "struct<n_a:bigint,n_b:bigint,n_groups:bigint,n_links:bigint,groups:string,links:binary>"
