@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventide.plans import arrival, clickstream, custom, ingest, sensors, sessions, text, windows
 from eventide.streaming import jobs as streams
-from eventide.streaming import patterns, stateful
+from eventide.streaming import patterns, stateful, versions
 from eventide.streaming import windows as swindows
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -104,7 +104,7 @@ JOBS: dict[str, Job] = {
     "streaming_hashtag_counts": streams.streaming_hashtag_counts_job,
     "stream_long_reads": streams.stream_long_reads_job,
     "processing_time_windows": streams.processing_time_windows_job,
-    "map_with_state": stateful.map_with_state_job,
+    "map_with_state": versions.map_with_state_job,
     "flush_idle_windows": stateful.flush_idle_windows_job,
     "map_rows": custom.map_rows,
     "flat_map_rows": custom.flat_map_rows,

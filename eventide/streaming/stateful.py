@@ -1,4 +1,4 @@
-"""Keyed state on streams: caller functions with state, rule streams and idle flushing.
+"""Keyed state on streams: caller functions with state, panes and idle flushing.
 
 State lives in Spark's state store and is saved with every checkpoint, so a
 restarted query continues with the state it had. A key's rows of one
@@ -34,150 +34,58 @@ def map_with_state(stream: DataFrame, keys: Sequence[str], fn: StateFn, output_s
     return stream.groupBy(*keys).applyInPandasWithState(fn, output_schema, state_schema, mode, timeout)
 
 
-def tag_inputs(first: DataFrame, second: DataFrame, first_cols: dict[str, str],
-               second_cols: dict[str, str]) -> DataFrame:
-    """Two streams as one, each row tagged with its input (``input_no`` 0 or 1);
-    columns missing on a side are null. ``*_cols`` map output names to source columns."""
-    names = list(dict.fromkeys([*first_cols, *second_cols]))
-    a = first.select(F.lit(0).alias("input_no"), *[F.col(first_cols[n]).alias(n) if n in first_cols
-                                                 else F.lit(None).alias(n) for n in names])
-    b = second.select(F.lit(1).alias("input_no"), *[F.col(second_cols[n]).alias(n) if n in second_cols
-                                                  else F.lit(None).alias(n) for n in names])
-    return a.unionByName(b, allowMissingColumns=True)
-
-
-RULE_CHECK_SCHEMA = T.StructType([
-    T.StructField("reading_id", T.LongType()), T.StructField("machine", T.StringType()),
-    T.StructField("sensor_type", T.StringType()), T.StructField("value", T.DoubleType()),
-    T.StructField("rule_id", T.IntegerType()), T.StructField("threshold", T.IntegerType()),
-    T.StructField("status", T.StringType()),
-])
-RULE_STATE_SCHEMA = "rule_id int, threshold int, valid_from_us bigint"
-
-
-def check_against_rules(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per sensor type: keep the latest rule in state and check each reading
-    against the rule in force; a rule applies first on a tie of time."""
-    rows = pd.concat(list(chunks), ignore_index=True)
-    rows = rows.sort_values(["ts_us", "input_no", "id"], kind="stable")
-    if state.exists:
-        rule_id, threshold, since = state.get
-    else:
-        rule_id, threshold, since = None, None, None
-    out = []
-    for r in rows.itertuples(index=False):
-        if r.input_no == 0:
-            if since is None or r.ts_us >= since:
-                rule_id, threshold, since = int(r.rule_id), int(r.threshold), int(r.ts_us)
-            continue
-        if rule_id is None:
-            status = "NORULE"
-        elif pd.isna(r.value):
-            status = None
-        else:
-            status = "ALERT" if r.value < threshold else "NORMAL"
-        out.append((int(r.id), r.machine, key[0], None if pd.isna(r.value) else float(r.value),
-                    rule_id, threshold, status))
-    if rule_id is not None:
-        state.update((rule_id, threshold, since))
-    frame = pd.DataFrame.from_records(out, columns=RULE_CHECK_SCHEMA.names)
-    yield frame.astype({"reading_id": "int64", "rule_id": "Int32", "threshold": "Int32"})
-
-
-def rules_and_readings(rules: DataFrame, readings: DataFrame) -> DataFrame:
-    """The rule and reading streams connected by sensor type with keyed state."""
-    tagged = tag_inputs(
-        rules, readings,
-        {"sensor_type": "sensor_type", "ts_us": "_ts_us", "id": "_rule_id", "rule_id": "rule_id",
-         "threshold": "threshold"},
-        {"sensor_type": "sensor_type", "ts_us": "_ts_us", "id": "reading_id", "machine": "machine",
-         "value": "value"})
-    return map_with_state(tagged, ["sensor_type"], check_against_rules, RULE_CHECK_SCHEMA, RULE_STATE_SCHEMA,
-                          "append")
-
-
-def map_with_state_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Readings and rules read as two streams and checked with keyed state
-    (the latest rule per type); results appended to a table and read back."""
-    out = out or work_path(spark, "map_with_state")
-    rules = stream_table(spark, root, "alert_rules").select(
-        "*", F.unix_micros("valid_from").alias("_ts_us"), F.col("rule_id").cast("long").alias("_rule_id"))
-    readings = stream_table(spark, root, "machine_readings").select("*", F.unix_micros("ts").alias("_ts_us"))
-    checked = rules_and_readings(rules, readings)
-    run_available(checked.writeStream.format("parquet").option("path", f"{out}/rows").outputMode("append"),
-                  f"{out}/checkpoint")
-    return spark.read.parquet(f"{out}/rows")
-
-
 IDLE_OUTPUT = T.StructType([
     T.StructField("section", T.StringType()), T.StructField("window_start", T.TimestampType()),
     T.StructField("window_end", T.TimestampType()), T.StructField("views", T.LongType()),
     T.StructField("total_dwell_ms", T.LongType()), T.StructField("closed_by", T.StringType()),
 ])
-IDLE_STATE = "starts array<bigint>, views array<bigint>, known array<bigint>, sums array<bigint>"
+IDLE_STATE = "views bigint, known bigint, total bigint, watermark_ms bigint"
 
 
 def idle_flusher(size_us: int, idle_ms: int):
-    """State function: per section, open tumbling windows of start time; a window
-    closes when the watermark passes its end, and all open windows close when
-    the section sees no rows for ``idle_ms`` of processing time."""
-    def emit(section, windows, how):
-        rows = []
-        for start, (n, k, s) in sorted(windows.items()):
-            rows.append((section, pd.Timestamp(start, unit="us", tz="UTC"),
-                         pd.Timestamp(start + size_us, unit="us", tz="UTC"), n, s if k else None, how))
-        return pd.DataFrame.from_records(rows, columns=IDLE_OUTPUT.names)
+    """State function per section and window: one small state and one timeout for each open window.
 
+    The timeout looks every ``idle_ms`` of processing time whether the
+    watermark has passed the window's end, or has stood still since the last
+    look, which means that the whole input is quiet. Either closes the window.
+    """
     def fn(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        section = key[0]
-        windows: dict[int, list[int]] = {}
-        if state.exists:
-            starts, views, known, sums = state.get
-            windows = {int(a): [int(b), int(c), int(d)] for a, b, c, d in zip(starts, views, known, sums)}
+        section, start = key
+        views, known, total, seen = state.get if state.exists else (0, 0, 0, None)
+        mark = state.getCurrentWatermarkMs()
         if state.hasTimedOut:
-            state.remove()
-            if windows:
-                yield emit(section, windows, "idle")
-            return
-        for chunk in chunks:
-            for t, d in zip(chunk["ts_us"], chunk["dwell_ms"]):
-                start = int(t) - int(t) % size_us
-                w = windows.setdefault(start, [0, 0, 0])
-                w[0] += 1
-                if not pd.isna(d):
-                    w[1] += 1
-                    w[2] += int(d)
-        mark = state.getCurrentWatermarkMs() * 1000
-        closed = {s: w for s, w in windows.items() if s + size_us <= mark}
-        for s in closed:
-            windows.pop(s)
-        if windows:
-            items = sorted(windows.items())
-            state.update(([s for s, _ in items], [w[0] for _, w in items], [w[1] for _, w in items],
-                          [w[2] for _, w in items]))
-            state.setTimeoutDuration(idle_ms)
-        elif state.exists:
-            state.remove()
-        if closed:
-            yield emit(section, closed, "watermark")
+            passed = (start + size_us) // 1000 <= mark
+            if passed or mark == seen:
+                state.remove()
+                bounds = [pd.Timestamp(us, unit="us", tz="UTC") for us in (start, start + size_us)]
+                row = (section, *bounds, views, total if known else None, "watermark" if passed else "idle")
+                yield pd.DataFrame.from_records([row], columns=IDLE_OUTPUT.names)
+                return
+        else:
+            for chunk in chunks:
+                views += len(chunk)
+                known += int(chunk["dwell_ms"].count())
+                total += int(chunk["dwell_ms"].sum())
+        state.update((views, known, total, mark))
+        state.setTimeoutDuration(idle_ms)
     return fn
 
 
 def flush_idle_windows_job(spark: SparkSession, root: str, out: str | None = None,
                            size_us: int = 10_000_000, delay: str = "2 seconds", idle_ms: int = 2000,
                            poll_seconds: float = 1.0) -> DataFrame:
-    """Window the view stream per section by start time; windows close when
-    the watermark passes them, and a section that goes quiet for ``idle_ms``
-    of processing time has all its open windows closed by its timeout.
+    """Window the view stream per section by start time; windows close when the watermark passes
+    them, or when the whole input has been quiet for ``idle_ms`` of processing time.
 
     Runs on a processing-time trigger so that timeouts fire in batches
     without data, and stops when all input is read and no window is open.
-    Running again with the same ``out`` takes in new files only, if any.
+    Running again with the same ``out`` takes in new files only, if any. Views
+    that come after their window was closed are reported as one more row of it.
     """
     out = out or work_path(spark, "flush_idle_windows")
     views = stream_table(spark, root, "page_views").withWatermark("start_ts", delay).select(
-        "section", "start_ts", F.unix_micros("start_ts").alias("ts_us"), dwell_ms().alias("dwell_ms"))
-    flushed = map_with_state(views, ["section"], idle_flusher(size_us, idle_ms), IDLE_OUTPUT, IDLE_STATE,
+        "section", "start_ts", F.unix_micros(epoch_window_start("start_ts", size_us)).alias("window_us"), dwell_ms().alias("dwell_ms"))
+    flushed = map_with_state(views, ["section", "window_us"], idle_flusher(size_us, idle_ms), IDLE_OUTPUT, IDLE_STATE,
                              "append", GroupStateTimeout.ProcessingTimeTimeout)
     query = (flushed.writeStream.format("parquet").option("path", f"{out}/windows")
              .option("checkpointLocation", f"{out}/checkpoint").outputMode("append")

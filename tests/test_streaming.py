@@ -366,3 +366,46 @@ def test_fault_warnings_under_any_split(spark, small_root, scratch):
             got = machine_fault_warnings_job(spark, root, out, rules_root=small_root)
         results.append(sorted(spark_rows(got)))
     assert len(results[0]) > 20 and results[0] == results[1] == results[2]
+
+
+def test_late_readings_meet_the_rule_of_their_own_time(spark, small_root, scratch):
+    """Half of the readings land in a second run, when all rules are known; the result is that of one run."""
+    from eventide.operators.rules import apply_rules
+    from eventide.streaming.versions import STATE_STORE, map_with_state_job
+
+    readings, root, out = read_table(spark, small_root, "machine_readings"), os.path.join(scratch, "tables"), os.path.join(scratch, "out")
+    rules, store = read_table(spark, small_root, "alert_rules"), spark.conf.get(STATE_STORE)
+    rules.write.parquet(f"{root}/alert_rules.parquet")
+    readings.where("reading_id % 2 = 0").write.parquet(f"{root}/machine_readings.parquet")
+    map_with_state_job(spark, root, out)
+    readings.where("reading_id % 2 = 1").write.parquet(f"{root}/machine_readings-late.parquet")
+    got = map_with_state_job(spark, root, out)
+    want = apply_rules(readings, rules).select(got.columns)
+    assert sorted(spark_rows(got), key=repr) == sorted(spark_rows(want), key=repr)
+    assert got.where("rule_id is not null").select("rule_id").distinct().count() > 4  # not the newest of each type only
+    assert spark.conf.get(STATE_STORE) == store
+
+
+def test_versions_of_one_start_and_rows_before_any(spark, scratch):
+    """Made-up prices: of two that start together the greater id counts; null keys and large ids stay exact."""
+    from eventide.streaming.runner import run_available
+    from eventide.streaming.sources import stream_folder
+    from eventide.streaming.versions import ROCKSDB, STATE_STORE, map_with_versions
+
+    time = lambda s: F.timestamp_seconds(F.lit(1_700_000_000) + F.col(s))
+    big = 2**62 + 1
+    versions = spark.createDataFrame([("a", 10, 1, "x"), ("a", 10, 2, "y"), ("a", 20, 3, None), (None, 5, 4, "z")], "k string, s int, version int, price string")
+    rows = spark.createDataFrame([("a", 9, big), ("a", 10, 1), ("a", 25, 2), ("b", 25, 3), (None, 25, 4), ("a", None, 5)], "k string, t int, id bigint")
+    versions.withColumn("since", time("s")).write.parquet(f"{scratch}/versions")
+    rows.withColumn("ts", time("t")).select("k", "id", "ts").write.parquet(f"{scratch}/rows")
+    streams = [stream_folder(spark, f"{scratch}/{n}", spark.read.parquet(f"{scratch}/{n}").schema) for n in ("rows", "versions")]
+    joined = map_with_versions(*streams, "k", "ts", "since", "id", ["version", "price"], lambda rows: rows[["id", "version", "price"]],
+                               "id bigint, version int, price string", shares=3)
+    store = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        run_available(joined.writeStream.format("parquet").option("path", f"{scratch}/out"), f"{scratch}/checkpoint")
+    finally:
+        spark.conf.set(STATE_STORE, store)
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/out").collect())
+    assert got == [(1, 2, "y"), (2, 3, None), (3, None, None), (4, None, None), (big, None, None)]
