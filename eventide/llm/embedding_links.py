@@ -13,6 +13,8 @@ from eventide.llm.components import connected_components
 
 #: Neighbours in a list, rows of a sorted projection compared at once, and vectors of a component compared in one task.
 LIST, WINDOW, BLOCK = 8, 64, 1024
+#: Lists that are full of links grow up to this size; groups that fill even these are compared as a whole.
+LONGEST = 32
 #: To measure recall: vectors whose links are all looked up at once, and the part of the ids that is asked, those divisible by it.
 AUDIT, EVERY = 2048, 100
 
@@ -36,11 +38,11 @@ def _pack():
     return pack
 
 
-def _nearest(ids: np.ndarray, x: np.ndarray, out: list) -> None:
+def _nearest(ids: np.ndarray, x: np.ndarray, out: list, room: int = LIST) -> None:
     """Append each row's nearest others among ``x`` as (a, b, cosine)."""
     near = x @ x.T
     near[ids[:, None] == ids] = -2
-    k = min(LIST, len(ids) - 1)
+    k = min(room, len(ids) - 1)
     if k > 0:
         at = np.argpartition(-near, k - 1, axis=1)[:, :k]
         a = np.repeat(np.arange(len(ids)), k)
@@ -76,15 +78,45 @@ def _first_graph(vectors: DataFrame, size: int, tables: int, seed: int) -> DataF
     return placed.repartitionByRange("part", "code", "id").sortWithinPartitions("part", "code", "id").mapInArrow(compare, "a bigint, b bigint, cosine double")
 
 
-def _lists(graph: DataFrame) -> DataFrame:
-    """Each vector's ``LIST`` nearest found so far."""
-    best = F.slice(F.sort_array(F.collect_set(F.struct("cosine", "b")), asc=False), 1, LIST)
-    return graph.groupBy("a").agg(best.alias("best")).select("a", F.explode("best").alias("n")).select("a", "n.b", "n.cosine")
+def _lists(graph: DataFrame, least: float, room: int = LIST) -> DataFrame:
+    """Each vector's ``LIST`` nearest found so far, or ``room`` where these are all links."""
+    met = graph.repartition("a").groupBy("a", "b").agg(F.max("cosine").alias("cosine"))  # a pair's cosines may differ in their last digits
+    best = met.groupBy("a").agg(F.sort_array(F.collect_list(F.struct("cosine", "b")), asc=False).alias("best"))
+    full = F.get("best", F.lit(LIST - 1))["cosine"] >= least
+    kept = F.slice("best", F.lit(1), F.when(full, F.lit(room)).otherwise(F.lit(LIST)))
+    return best.select("a", F.explode(kept).alias("n")).select("a", "n.b", "n.cosine")
 
 
-def _refined(graph: DataFrame, vectors: DataFrame, size: int) -> DataFrame:
-    """The graph with what each vector's neighbours, and those that list it, find among each other."""
+def _full(graph: DataFrame, least: float, room: int) -> DataFrame:
+    """``id`` of the vectors with ``room`` links or more in their lists, which may thus lack some."""
+    return graph.where(F.col("cosine") >= least).groupBy(F.col("a").alias("id")).count().where(F.col("count") >= room).select("id")
+
+
+def _enlarged(graph: DataFrame, vectors: DataFrame, size: int, least: float, room: int) -> tuple[DataFrame, DataFrame, int]:
+    """The graph with room for more links where lists are full of them, the vectors whose lists are full even so, and that room.
+
+    The room doubles up to ``LONGEST``, and each time the neighbours of the vectors with full lists meet again. They meet
+    once more at the end, to fill the room made last.
+    """
+    first = full = cut(_full(graph, least, room))
+    while room < LONGEST and not full.isEmpty():
+        room *= 2
+        graph = cut(_refined(graph, vectors, size, least, room, full))
+        full = cut(_full(graph, least, room))
+    if room > LIST and not first.isEmpty():
+        graph = cut(_refined(graph, vectors, size, least, room, first))
+        full = cut(_full(graph, least, room))
+    return graph, full, room
+
+
+def _refined(graph: DataFrame, vectors: DataFrame, size: int, least: float, room: int = LIST, around: DataFrame | None = None) -> DataFrame:
+    """The graph with what each vector's neighbours, and those that list it, find among each other.
+
+    With ``around`` only the neighbours of these vectors meet.
+    """
     met = graph.select(F.col("a").alias("at"), F.col("b").alias("id")).unionByName(graph.select(F.col("b").alias("at"), F.col("a").alias("id")))
+    if around is not None:
+        met = met.join(around.withColumnRenamed("id", "at"), "at", "left_semi")
     many = met.groupBy("at").count().where(F.col("count") > BLOCK)  # listed by very many: these meet in several groups
     dealt = met.join(many, "at", "left").withColumn("part", F.pmod(F.xxhash64("id"), F.coalesce(F.ceil(F.col("count") / BLOCK), F.lit(1))))
 
@@ -94,12 +126,12 @@ def _refined(graph: DataFrame, vectors: DataFrame, size: int) -> DataFrame:
             at = np.append(np.flatnonzero(key_starts(table, ["at", "part"])), len(ids))
             out: list = []
             for i, j in zip(at, at[1:]):
-                _nearest(ids[i:j], x[i:j], out)
+                _nearest(ids[i:j], x[i:j], out, room)
             yield _emit(out)
 
     found = (dealt.select("at", "part", "id").distinct().join(vectors, "id").repartition("at", "part").sortWithinPartitions("at", "part")
              .mapInArrow(compare, "a bigint, b bigint, cosine double"))
-    return _lists(graph.unionByName(found))
+    return _lists(graph.unionByName(found), least, room)
 
 
 def _recall(vectors: DataFrame, points: DataFrame, roots: DataFrame, size: int, least: float) -> float:
@@ -138,15 +170,15 @@ def _recall(vectors: DataFrame, points: DataFrame, roots: DataFrame, size: int,
     return float(min(hits.sum() / links.sum(), (hits / links).mean())) if len(links) else 1.0
 
 
-def _bridges(graph: DataFrame, roots: DataFrame, points: DataFrame, size: int, least: float) -> DataFrame | None:
-    """Pairs ``(a, b)`` of components that a link joins which no list had room for; None if no list is full of links.
+def _bridges(full: DataFrame, roots: DataFrame, points: DataFrame, size: int, least: float) -> DataFrame | None:
+    """Pairs ``(a, b)`` of components that a link joins which no list had room for; None if no list stayed ``full``.
 
-    Such a link has a full list at both ends. Components are balls around their
-    smallest vector that hold those ends; all balls are compared, and the
-    vectors of those near enough to touch are compared with each other.
+    Such a link has a full list at both ends, so only components of more than
+    ``LONGEST`` vectors can have one. They are balls around their smallest
+    vector that hold those ends; these balls are compared, and the vectors of
+    those near enough to touch are compared with each other.
     """
-    full = graph.where(F.col("cosine") >= least).groupBy(F.col("a").alias("id")).count().where(F.col("count") >= LIST)
-    ends = cut(full.select("id").join(_members(roots), "id"))
+    ends = cut(full.join(_members(roots), "id"))
     if ends.isEmpty():
         return None
     centres = ends.select(F.col("component").alias("id")).distinct().join(points, "id").select(F.col("id").alias("component"), F.col("v").alias("centre"))
@@ -226,10 +258,10 @@ def near_vectors(rows: DataFrame, least: float = 0.95, recall: float = 0.98, rou
     Vectors link at a cosine of ``least`` or more. Equal vectors are one node
     of the graph and are counted, not compared. Neighbour lists start from
     sorted random projections and are refined through neighbours of
-    neighbours; their links make components. A list that is full may miss
-    links, so components with full lists are compared with each other and
-    joined where they link, and each vector is then compared with its whole
-    component. Each round is audited: all vectors whose id is divisible by 100
+    neighbours; their links make components. A list that is full of links may
+    miss some, so it is enlarged. Large groups fill even the longest lists:
+    these groups are compared with each other and joined where they link. Each
+    vector is then compared with its whole component. Each round is audited: all vectors whose id is divisible by 100
     are compared with the whole table. Up to ``rounds`` are made, from new
     projections, until ``recall`` is reached; it is an error if it is not.
 
@@ -245,12 +277,13 @@ def near_vectors(rows: DataFrame, least: float = 0.95, recall: float = 0.98, rou
     vectors = cut(packed.where(F.col("id").isNotNull() & (F.octet_length("v") == usual.n)).groupBy("id").agg(F.min("v").alias("v")).withColumn("same", F.md5("v")))
     nodes = cut(vectors.groupBy("same").agg(F.min("id").alias("id"), F.count("*").alias("n"), F.min("v").alias("v")))
     points = nodes.select("id", "v")
-    graph = None
+    graph, room = None, LIST
     for seed in range(rounds):
-        fresh = _lists(_first_graph(points, size, 8, seed))
-        graph = cut(_refined(cut(fresh if graph is None else _lists(graph.unionByName(fresh))), points, size))
+        fresh = _first_graph(points, size, 8, seed)
+        graph = cut(_lists(fresh if graph is None else graph.unionByName(fresh), least, room))
+        graph, full, room = _enlarged(cut(_refined(graph, points, size, least, room)), points, size, least, room)
         roots = cut(connected_components(graph.where(F.col("cosine") >= least).select("a", "b")))
-        bridges = _bridges(graph, roots, points, size, least)
+        bridges = _bridges(full, roots, points, size, least)
         if bridges is not None:
             roots = cut(connected_components(roots.toDF("a", "b").unionByName(bridges)))
         reached = _recall(vectors, points, roots, size, least)

@@ -42,6 +42,19 @@ def test_links_between_groups_of_near_copies(spark, monkeypatch):
     assert {r.vec_id: (r.n_links, r.component_id) for r in got} == {i: (99, 0) if i < 100 else (49, 100) for i in range(150)}
 
 
+def test_full_lists_grow_until_they_hold_all_links(spark):
+    """Groups of 20 like vectors: lists of eight can't hold their links, enlarged ones do, and no group is left to compare as a whole."""
+    rng = np.random.default_rng(7)
+    x = np.repeat(rng.standard_normal((40, 24)), 20, axis=0) + 0.01 * rng.standard_normal((800, 24))
+    points = spark.createDataFrame([(i, bytearray(v.tobytes())) for i, v in enumerate(x)], "id long, v binary").cache()
+    graph = embedding_links._lists(embedding_links._first_graph(points, 24, 8, 0), 0.95)
+    assert graph.groupBy("a").count().agg(F.max("count")).first()[0] == embedding_links.LIST
+    grown, full, room = embedding_links._enlarged(graph, points, 24, 0.95, embedding_links.LIST)
+    links = {(r.a, r.b) for r in grown.where("cosine >= 0.95").collect()}
+    assert all(a // 20 == b // 20 for a, b in links) and len(links) >= 0.98 * 800 * 19
+    assert full.count() == 0 and room == embedding_links.LONGEST
+
+
 def test_audit_sees_rare_links(spark):
     x = np.random.default_rng(3).standard_normal((3000, 16))
     x[1] = x[0] + 0.01
