@@ -34,46 +34,52 @@ def map_with_state(stream: DataFrame, keys: Sequence[str], fn: StateFn, output_s
     return stream.groupBy(*keys).applyInPandasWithState(fn, output_schema, state_schema, mode, timeout)
 
 
-IDLE_OUTPUT = T.StructType([
-    T.StructField("section", T.StringType()), T.StructField("window_start", T.TimestampType()),
-    T.StructField("window_end", T.TimestampType()), T.StructField("views", T.LongType()),
-    T.StructField("total_dwell_ms", T.LongType()), T.StructField("closed_by", T.StringType()),
-])
-IDLE_STATE = "views bigint, known bigint, total bigint, watermark_ms bigint"
+IDLE_OUTPUT = "section string, window_us bigint, views bigint, total_dwell_ms bigint, closed_by string"
+IDLE_STATE = "windows array<bigint>, views array<bigint>, known array<bigint>, total array<bigint>, due array<bigint>, seen array<bigint>"
 
 
 def idle_flusher(size_us: int, idle_ms: int):
-    """State function per section and window: one small state and one timeout for each open window.
+    """State function per section and span of time: holds all open windows of the span.
 
-    The timeout looks every ``idle_ms`` of processing time whether the
-    watermark has passed the window's end, or has stood still since the last
-    look, which means that the whole input is quiet. Either closes the window.
+    Every window has its own time for a look, ``idle_ms`` of processing time
+    after its latest view or look. The look asks whether the watermark has
+    passed the window's end, or has stood still since then, which means that
+    the whole input is quiet. Either closes the window. The timeout is set for
+    the earliest look.
     """
     def fn(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        section, start = key
-        views, known, total, seen = state.get if state.exists else (0, 0, 0, None)
-        mark = state.getCurrentWatermarkMs()
-        if state.hasTimedOut:
+        mark, now = state.getCurrentWatermarkMs(), state.getCurrentProcessingTimeMs()
+        held = {start: values for start, *values in zip(*state.get)} if state.exists else {}
+        if not state.hasTimedOut:
+            for chunk in chunks:
+                sums = chunk.groupby("window_us")["dwell_ms"].agg(["size", "count", "sum"])
+                for start, *new in zip(sums.index.tolist(), *(sums[c].tolist() for c in sums)):
+                    views, known, total = held.get(start, (0, 0, 0))[:3]
+                    held[start] = (views + new[0], known + new[1], total + int(new[2]), now + idle_ms, mark)
+        closed = []
+        for start, (views, known, total, due, seen) in list(held.items()):
+            if due > now:
+                continue
             passed = (start + size_us) // 1000 <= mark
             if passed or mark == seen:
-                state.remove()
-                bounds = [pd.Timestamp(us, unit="us", tz="UTC") for us in (start, start + size_us)]
-                row = (section, *bounds, views, total if known else None, "watermark" if passed else "idle")
-                yield pd.DataFrame.from_records([row], columns=IDLE_OUTPUT.names)
-                return
-        else:
-            for chunk in chunks:
-                views += len(chunk)
-                known += int(chunk["dwell_ms"].count())
-                total += int(chunk["dwell_ms"].sum())
-        state.update((views, known, total, mark))
-        state.setTimeoutDuration(idle_ms)
+                closed.append((key[0], start, views, total if known else None, "watermark" if passed else "idle"))
+                del held[start]
+            else:
+                held[start] = (views, known, total, now + idle_ms, mark)
+        if held:
+            state.update(tuple(map(list, zip(*((start, *values) for start, values in held.items())))))
+            state.setTimeoutDuration(max(1, min(values[3] for values in held.values()) - now))
+        elif state.exists:
+            state.remove()
+        if closed:
+            rows = pd.DataFrame.from_records(closed, columns=["section", "window_us", "views", "total_dwell_ms", "closed_by"])
+            yield rows.astype({"total_dwell_ms": "Int64"})
     return fn
 
 
 def flush_idle_windows_job(spark: SparkSession, root: str, out: str | None = None,
                            size_us: int = 10_000_000, delay: str = "2 seconds", idle_ms: int = 2000,
-                           poll_seconds: float = 1.0) -> DataFrame:
+                           poll_seconds: float = 1.0, span_windows: int = 360) -> DataFrame:
     """Window the view stream per section by start time; windows close when the watermark passes
     them, or when the whole input has been quiet for ``idle_ms`` of processing time.
 
@@ -81,12 +87,16 @@ def flush_idle_windows_job(spark: SparkSession, root: str, out: str | None = Non
     without data, and stops when all input is read and no window is open.
     Running again with the same ``out`` takes in new files only, if any. Views
     that come after their window was closed are reported as one more row of it.
+    Up to ``span_windows`` neighbouring windows of a section share one state.
     """
     out = out or work_path(spark, "flush_idle_windows")
     views = stream_table(spark, root, "page_views").withWatermark("start_ts", delay).select(
-        "section", "start_ts", F.unix_micros(epoch_window_start("start_ts", size_us)).alias("window_us"), dwell_ms().alias("dwell_ms"))
-    flushed = map_with_state(views, ["section", "window_us"], idle_flusher(size_us, idle_ms), IDLE_OUTPUT, IDLE_STATE,
+        "section", "start_ts", F.unix_micros(epoch_window_start("start_ts", size_us)).alias("window_us"), dwell_ms().alias("dwell_ms"),
+        F.unix_micros(epoch_window_start("start_ts", size_us * span_windows)).alias("span_us"))
+    flushed = map_with_state(views, ["section", "span_us"], idle_flusher(size_us, idle_ms), IDLE_OUTPUT, IDLE_STATE,
                              "append", GroupStateTimeout.ProcessingTimeTimeout)
+    flushed = flushed.select("section", F.timestamp_micros("window_us").alias("window_start"),
+                             F.timestamp_micros(F.col("window_us") + size_us).alias("window_end"), "views", "total_dwell_ms", "closed_by")
     query = (flushed.writeStream.format("parquet").option("path", f"{out}/windows")
              .option("checkpointLocation", f"{out}/checkpoint").outputMode("append")
              .trigger(processingTime=f"{int(poll_seconds * 1000)} milliseconds").start())
@@ -98,20 +108,19 @@ def flush_idle_windows_job(spark: SparkSession, root: str, out: str | None = Non
 
 
 def wait_until_flushed(query, poll_seconds: float) -> None:
-    """Block until the query waits for new input and holds no keyed state.
+    """Block until a batch found no new input and left no keyed state.
 
-    Timeouts keep scheduling batches while there is state, so
-    ``processAllAvailable`` would not return.
+    Timeouts keep scheduling batches, so ``processAllAvailable`` would not
+    return. Where a batch takes longer than the trigger's interval, the next one
+    starts at once, so the query is never seen at rest either.
     """
     while True:
         if query.exception():
             raise query.exception()
         if not query.isActive:
             raise RuntimeError("the stream was stopped before its windows were closed")
-        status = query.status
-        idle = not status["isDataAvailable"] and not status["isTriggerActive"]
-        last = query.lastProgress if idle else None
-        if last and not any(s["numRowsTotal"] for s in last["stateOperators"]):
+        last = query.lastProgress
+        if last and not last["numInputRows"] and not any(s["numRowsTotal"] for s in last["stateOperators"]) and not query.status["isDataAvailable"]:
             return
         time.sleep(poll_seconds / 4)
 

@@ -5,7 +5,7 @@ import os
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from eventide.functions import dwell_ms
+from eventide.functions import dwell_ms, epoch_window_start
 from eventide.operators import windows as W
 from eventide.plans import text
 from eventide.sources.tables import page_views, read_table
@@ -340,6 +340,21 @@ def test_idle_windows_hold_every_view_in_time(spark, small_root, scratch):
     assert got.agg(F.sum("total_dwell_ms")).first()[0] == views.agg(F.sum(dwell_ms())).first()[0]
 
 
+def test_idle_windows_end_when_batches_outlast_the_trigger(spark, scratch):
+    """Made-up views: 400 in two sections, then silence; every batch takes longer than the trigger's interval."""
+    from eventide.sources.tables import PAGE_VIEWS
+    from eventide.streaming import stateful
+
+    known = {"section": F.concat(F.lit("S"), F.col("id") % 2), "start_ts": F.timestamp_seconds(1741300000 + F.col("id") * 7),
+             "end_ts": F.when(F.col("id") % 10 > 0, F.timestamp_seconds(1741300003 + F.col("id") * 7))}
+    rows = spark.range(400).select(*[known.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in PAGE_VIEWS])
+    root = os.path.join(scratch, "tables")
+    rows.coalesce(1).write.parquet(f"{root}/page_views.parquet")
+    got = stateful.flush_idle_windows_job(spark, root, os.path.join(scratch, "out"), poll_seconds=0.01, span_windows=9)
+    want = rows.groupBy("section", epoch_window_start("start_ts", 10_000_000).alias("window_start")).agg(*W.dwell_aggs())
+    assert sorted(spark_rows(got.select(want.columns)), key=repr) == sorted(spark_rows(want), key=repr)
+
+
 def test_processing_time_windows_hold_every_view_and_no_lists(spark, small_root, scratch):
     got = jobs.processing_time_windows_job(spark, small_root, out=os.path.join(scratch, "out"))
     assert got.columns == ["window_start", "window_end", "section", "sub_section", "views", "total_dwell_ms"]
