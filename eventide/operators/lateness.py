@@ -50,6 +50,25 @@ def classify_lateness(df: DataFrame, source: str = "feed_id", order: Sequence[st
         label_lateness(with_p, progress, ts, size_us, lateness_us).alias("status")).drop("_pmax")
 
 
+def first_dropped(labelled: DataFrame, source: str, order: Sequence[str]) -> DataFrame:
+    """Per source and window that lost rows, the place (``first``) of its first dropped row in ``order``."""
+    dropped = labelled.where(F.col("status") == "dropped")
+    return dropped.groupBy(source, "window_start").agg(F.min(F.struct(*order)).alias("first"))
+
+
+def dropped_rows(df: DataFrame, first: DataFrame, source: str, order: Sequence[str], ts: str = "start_ts",
+                 size_us: int = 3_600_000_000) -> DataFrame:
+    """The rows of ``df`` at or after the first dropped one of their window, with ``window_start``.
+
+    ``first`` comes from :func:`first_dropped`. Stored, its size is known, and
+    Spark sends it to the rows instead of shuffling them.
+    """
+    rows = df.withColumn("window_start", epoch_window_start(ts, size_us))
+    first = first.select(F.col(source).alias("_source"), F.col("window_start").alias("_window"), "first")
+    same = F.col(source).eqNullSafe(F.col("_source")) & F.col("window_start").eqNullSafe(F.col("_window"))
+    return rows.join(first, same & (F.struct(*order) >= F.col("first"))).drop("_source", "_window", "first")
+
+
 def window_firings(labelled: DataFrame, source: str, order: Sequence[str], value: Column) -> DataFrame:
     """Every firing of every (source, window) of a labelled frame.
 

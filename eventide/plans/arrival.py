@@ -67,17 +67,20 @@ def classify_lateness(spark: SparkSession, root: str) -> DataFrame:
 def late_row_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Counts of on-time, late and dropped views per source and window.
 
-    The labels are written once as a narrow table; the counts come from it,
-    and so do the arrival numbers by which the dropped views are picked out
-    and kept whole in ``dropped`` for inspection.
+    The labels are written once as a narrow table, and the counts come from it.
+    A source's progress never falls, so from the first dropped view of a window
+    on, all its views are dropped. These first ones are few: with them the
+    dropped views are picked out where they are read, and kept whole in
+    ``dropped`` for inspection.
     """
     out = out or work_path(spark, "late_row_report")
     views = page_views(spark, root)
     labels = L.classify_lateness(views.select("seq", "feed_id", "start_ts", "arrival_ts"), bucket_seconds=scan_bucket_seconds(spark))
-    labels.select("seq", "feed_id", "window_start", "status").write.mode("overwrite").partitionBy("status").parquet(f"{out}/labels")
+    labels.select("seq", "arrival_ts", "feed_id", "window_start", "status").write.mode("overwrite").parquet(f"{out}/labels")
     stored = spark.read.parquet(f"{out}/labels")
-    dropped = stored.where(F.col("status") == "dropped").select("seq", "window_start").distinct()
-    views.join(dropped, "seq").write.mode("overwrite").parquet(f"{out}/dropped")
+    L.first_dropped(stored, "feed_id", ARRIVAL).write.mode("overwrite").parquet(f"{out}/first_dropped")
+    dropped = L.dropped_rows(views, spark.read.parquet(f"{out}/first_dropped"), "feed_id", ARRIVAL)
+    dropped.write.mode("overwrite").parquet(f"{out}/dropped")
     counts = stored.groupBy("feed_id", "window_start", "status").agg(F.count(F.lit(1)).alias("rows"))
     counts.write.mode("overwrite").parquet(f"{out}/counts")
     return spark.read.parquet(f"{out}/counts")

@@ -102,3 +102,21 @@ def test_periodic_progress_numbering_from_zero(spark, small_root):
     got = arrival.periodic_progress(spark, small_root, first_number=0).select(
         "seq", "feed_id", F.unix_micros("progress_ts").alias("p"), "on_time").collect()
     assert sorted((tuple(r) for r in got), key=repr) == sorted(want, key=repr)
+
+
+def test_dropped_views_are_picked_without_a_shuffle(spark, scratch, capsys):
+    """Made-up rows of two sources; some come twice, and some arrive hours late."""
+    late = F.when(F.col("id") % 7 == 0, (F.col("id") * 37) % 20_000).otherwise(0)
+    rows = spark.range(600).select(
+        (F.col("id") % 2).cast("int").alias("feed_id"), F.col("id").alias("seq"), F.timestamp_seconds(1741300000 + F.col("id") * 60).alias("arrival_ts"),
+        F.timestamp_seconds(1741300000 + F.col("id") * 60 - late).alias("start_ts"), F.lit("whole row").alias("topic"))
+    rows = rows.unionByName(rows.where("seq % 14 = 0"))
+    order = ["arrival_ts", "seq"]
+    labelled = L.classify_lateness(rows)
+    L.first_dropped(labelled, "feed_id", order).write.parquet(os.path.join(scratch, "first"))
+    got = L.dropped_rows(rows, spark.read.parquet(os.path.join(scratch, "first")), "feed_id", order)
+    want = labelled.where("status = 'dropped'").select(got.columns)
+    assert want.count() > 20
+    assert sorted(got.collect()) == sorted(want.collect())
+    got.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
