@@ -10,11 +10,11 @@ arrival time) and compute in three steps:
 1. a partial aggregate per (key, bucket), a small table;
 2. the prefix of those partials over earlier buckets, a window over the
    small table;
-3. the in-bucket running value, a window over ``partitionBy(key, bucket)``,
-   combined with the carried prefix.
+3. the in-bucket running value, a window over ``partitionBy(key, bucket)``
+   whose first row is the carried prefix.
 
-The join in step 3 and its window share the (key, bucket) hash partitioning,
-so Spark adds no exchange between them. ``bucket`` must not decrease along
+The prefix enters step 3 as a row of its own, so the rows are shuffled and
+sorted once and no join has to hold them. ``bucket`` must not decrease along
 ``order`` within a key. Rows with a null key column are a key of their own:
 the key columns are compared as one struct, whose null fields are equal.
 """
@@ -26,6 +26,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventide.operators.udf import python_partitions
+
 UNBOUNDED = Window.unboundedPreceding
 
 
@@ -44,6 +46,16 @@ def _order_cols(order: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order]
 
 
+def _led_by(rows: DataFrame, carry: DataFrame) -> DataFrame:
+    """``rows`` and the carried row of each of their buckets, which has ``_is_row`` false and so sorts first.
+
+    Adaptive execution merges partitions until there is one for each core, so
+    that a task's sort grows with the input; an explicit number is left alone.
+    """
+    both = rows.withColumn("_is_row", F.lit(True)).unionByName(carry.withColumn("_is_row", F.lit(False)), allowMissingColumns=True)
+    return both.repartition(python_partitions(rows), "_key", "_b")
+
+
 def running_sums(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
                  values: dict[str, Column], bucket: Column) -> DataFrame:
     """Inclusive cumulative sums per key in ``order``, one output column per value
@@ -57,12 +69,11 @@ def running_sums(df: DataFrame, keys: Sequence[str], order: Sequence[str | Colum
     per_bucket = b.groupBy(*keys, "_b").agg(*[F.sum(f"_v{i}").alias(f"_bs{i}") for i in range(len(names))])
     prior = Window.partitionBy(*keys).orderBy("_b").rowsBetween(UNBOUNDED, -1)
     carry = per_bucket.select(*keys, "_b", *[
-        F.coalesce(F.sum(f"_bs{i}").over(prior), F.lit(0)).alias(f"_c{i}") for i in range(len(names))])
-    joined = b.join(carry, [*keys, "_b"])
-    w = Window.partitionBy(*keys, "_b").orderBy(*_order_cols(order)).rowsBetween(UNBOUNDED, 0)
-    for i, n in enumerate(names):
-        joined = joined.withColumn(n, F.col(f"_c{i}") + F.sum(f"_v{i}").over(w))
-    return joined.drop("_key", "_b", *[f"_v{i}" for i in range(len(names))], *[f"_c{i}" for i in range(len(names))])
+        F.coalesce(F.sum(f"_bs{i}").over(prior), F.lit(0)).alias(f"_v{i}") for i in range(len(names))])
+    led = _led_by(b, carry)
+    w = Window.partitionBy(*keys, "_b").orderBy("_is_row", *_order_cols(order)).rowsBetween(UNBOUNDED, 0)
+    sums = led.withColumns({n: F.sum(f"_v{i}").over(w) for i, n in enumerate(names)})
+    return sums.where("_is_row").drop("_key", "_b", "_is_row", *[f"_v{i}" for i in range(len(names))])
 
 
 def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], value: Column,
@@ -91,25 +102,22 @@ def prior_max(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
     per_bucket = b.groupBy(*keys, "_b").agg(F.max("_v").alias("_bm"))
     carry = per_bucket.select(
         *keys, "_b",
-        F.max("_bm").over(Window.partitionBy(*keys).orderBy("_b").rowsBetween(UNBOUNDED, -1))
-        .alias("_carry"))
-    joined = b.join(carry, [*keys, "_b"])
-    before = F.max("_v").over(Window.partitionBy(*keys, "_b").orderBy(*ocols).rowsBetween(UNBOUNDED, -1))
-    joined = joined.withColumn("_pre", F.struct(before.isNotNull().alias("known"), before.alias("v")))
+        F.max("_bm").over(Window.partitionBy(*keys).orderBy("_b").rowsBetween(UNBOUNDED, -1)).alias("_v"))
+    led = _led_by(b, carry)
+    before = F.max("_v").over(Window.partitionBy(*keys, "_b").orderBy("_is_row", *ocols).rowsBetween(UNBOUNDED, -1))
+    led = led.withColumn("_pre", F.struct(before.isNotNull().alias("known"), before.alias("v")))
     # The running maximum never falls, so among rows equal in order the first
     # one (the smallest (known, v) pair) saw exactly the strictly earlier rows.
-    peers = Window.partitionBy(*keys, "_b", *ocols)
-    joined = joined.withColumn("_in", F.min("_pre").over(peers)["v"])
-    return joined.withColumn(out, F.greatest(F.col("_carry"), F.col("_in"))).drop(
-        "_key", "_b", "_v", "_carry", "_pre", "_in")
+    peers = Window.partitionBy(*keys, "_b", "_is_row", *ocols)
+    return led.withColumn(out, F.min("_pre").over(peers)["v"]).where("_is_row").drop("_key", "_b", "_is_row", "_v", "_pre")
 
 
 def previous_value(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], value: str,
                    bucket: Column, out: str, default: Column | None = None) -> DataFrame:
     """``value`` of the previous row per key in ``order`` (``default`` for the first).
 
-    Inside a bucket this is ``lag``; the first row of a bucket takes the last
-    value of the key's closest earlier non-empty bucket.
+    This is ``lag`` inside a bucket, which begins with the last value of the
+    key's closest earlier non-empty bucket.
     """
     df, keys = as_key(df, keys), ["_key"]
     ocols = _order_cols(order)
@@ -118,13 +126,11 @@ def previous_value(df: DataFrame, keys: Sequence[str], order: Sequence[str | Col
     b = b.select("*", *[c.alias(n) for c, n in zip(ocols, names)])
     last = b.groupBy(*keys, "_b").agg(
         F.max_by(F.col(value), F.struct(*names)).alias("_last"))
-    carry = last.select(*keys, "_b", F.lag(F.struct(F.lit(True).alias("has"), F.col("_last").alias("v")))
-                        .over(Window.partitionBy(*keys).orderBy("_b")).alias("_carry"))
-    joined = b.join(carry, [*keys, "_b"])
-    in_bucket = Window.partitionBy(*keys, "_b").orderBy(*[F.col(n) for n in names])
-    first_in_bucket = F.row_number().over(in_bucket) == 1
-    from_carry = F.col("_carry.v")
+    earlier = F.lag(F.struct(F.lit(True).alias("has"), F.col("_last").alias("v"))).over(Window.partitionBy(*keys).orderBy("_b"))
+    carry = last.select(*keys, "_b", earlier.alias("_carry"))
+    carried = F.col("_carry.v")
     if default is not None:
-        from_carry = F.when(F.col("_carry").isNull(), default).otherwise(from_carry)
-    prev = F.when(first_in_bucket, from_carry).otherwise(F.lag(value).over(in_bucket))
-    return joined.withColumn(out, prev).drop("_key", "_b", "_carry", *names)
+        carried = F.when(F.col("_carry").isNull(), default).otherwise(carried)
+    led = _led_by(b.withColumn("_value", F.col(value)), carry.select(*keys, "_b", carried.alias("_value")))
+    in_bucket = Window.partitionBy(*keys, "_b").orderBy("_is_row", *names)
+    return led.withColumn(out, F.lag("_value").over(in_bucket)).where("_is_row").drop("_key", "_b", "_is_row", "_value", *names)

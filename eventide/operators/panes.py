@@ -160,4 +160,5 @@ def idle_panes(df: DataFrame, key: str, order: Sequence[str], ts: str, n: int =
     rows = with_gap_session(df, [key], ts, idle_us, split_on_equal=True, out="_session")
     rows = row_number(rows, [key, "_session"], order, time_bucket(ts, chunk_seconds), "_place")
     opens = ((F.col("_place") - 1) % n == 0).cast("long")
-    return running_sum(rows, [key], order, opens, time_bucket(ts, chunk_seconds), "pane_no").drop("_session", "_place")
+    # Exact copies are equal in ``order``; their places keep the one that opens a pane first.
+    return running_sum(rows, [key], [*order, "_place"], opens, time_bucket(ts, chunk_seconds), "pane_no").drop("_session", "_place")

@@ -6,6 +6,7 @@ and gaps longer than a bucket, so every cross-bucket path is used.
 
 import datetime as dt
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -91,6 +92,14 @@ def test_previous_value(spark, raw):
     assert got == sorted(want)
 
 
+@pytest.mark.parametrize("scan", ["running_sum", "prior_max", "previous_value"])
+def test_scans_hold_rows_in_one_sort(spark, scan, capsys):
+    """A join would sort the rows of a task a second time, or hold them in memory."""
+    df, bucket = frame(spark, make_rows([("a", 0, 1), ("b", 5, 2)], {1})), O.time_bucket("t", 2)
+    getattr(O, scan)(df, ["k"], ["t", "seq"], "v" if scan == "previous_value" else F.col("v"), bucket, "out").explain()
+    assert "Join" not in capsys.readouterr().out
+
+
 @settings_
 @given(rows_strategy, st.sets(st.integers(0, 29), max_size=4), st.booleans())
 def test_gap_sessions(spark, raw, copies, split_on_equal):
