@@ -11,6 +11,7 @@ from eventide.operators import aggregates as A
 from eventide.operators import joins as J
 from eventide.operators import ordered as O
 from eventide.operators import relational as R
+from eventide.operators.udf import python_partitions
 from eventide.session import work_path
 from eventide.sources import sinks
 from eventide.sources.tables import articles, page_views
@@ -322,9 +323,12 @@ def reader_retention(spark: SparkSession, root: str) -> DataFrame:
 
 
 def first_arrivals(views: DataFrame, *columns: str | Column) -> DataFrame:
-    """``event_id`` and ``columns`` of every view as it first arrived."""
-    return R.first_row(views.select("event_id", "arrival_ts", "seq", *columns), "event_id", ["arrival_ts", "seq"]).drop(
-        "arrival_ts", "seq")
+    """``event_id`` and ``columns`` of every view as it first arrived.
+
+    The explicit number of partitions keeps the sorts of each task small.
+    """
+    rows = views.select("event_id", "arrival_ts", "seq", *columns)
+    return R.first_row(rows.repartition(python_partitions(rows), "event_id"), "event_id", ["arrival_ts", "seq"]).drop("arrival_ts", "seq")
 
 
 def revision_readership(spark: SparkSession, root: str) -> DataFrame:

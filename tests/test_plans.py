@@ -50,3 +50,12 @@ def test_pair_counts_do_not_materialise_pairs(spark, small_root):
     plan = plan_of(clickstream.same_page_pair_counts(spark, small_root))
     # both sides are aggregated per page before the join
     assert plan.count("HashAggregate") >= 4
+
+
+def test_first_arrivals_keep_their_partitions(spark, small_root):
+    """Merged partitions would give each core one sort that grows with the input."""
+    from eventide.plans.clickstream import first_arrivals
+    from eventide.sources.tables import page_views
+
+    first = first_arrivals(page_views(spark, small_root), "page_id")
+    assert first.rdd.getNumPartitions() >= int(spark.conf.get("spark.sql.shuffle.partitions"))
