count_or_idle_sums: find sessions from keys and times, shuffle whole views once

Symptom: count_or_idle_sums wrote four times as many bytes to shuffles as it read from its table.
Evidence: Three scans were stacked. Each shuffled the whole views again, and each ran the scans before it twice, once for its sums per bucket and once for its rows. Over 0.05 GB it wrote 199 MB to shuffles and read 201 MB.
Fix: Gap sessions are found from reader and time only and summed up to one row each. A view's pane follows from its place among the reader's views and the views and panes before its session. Gap sessions now use one shuffle for both of their passes, with a number of partitions that keeps each sort small.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 764 -> 576 s, shuffle 3.91 -> 1.82 GB, spill 0.14 -> 0.00 GB, read 0.58 -> 0.40 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 1008 -> 143 MB; at 6 GB of input CPU 2386 -> 1585 s, shuffle 21.47 -> 9.08 GB, spill 4.14 -> 0.00 GB, read 3.43 -> 2.33 GB, longest task 23 -> 9 s, peak JVM execution memory of a task 2284 -> 386 MB; with hot keys, at 1 GB of input CPU 660 -> 583 s, shuffle 3.91 -> 1.82 GB, spill 0.14 -> 0.00 GB, read 0.58 -> 0.40 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 1008 -> 143 MB.

@@ -57,10 +57,14 @@ def _led_by(rows: DataFrame, carry: DataFrame) -> DataFrame:
 
 
 def running_sums(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
-                 values: dict[str, Column], bucket: Column) -> DataFrame:
+                 values: dict[str, Column], bucket: Column, keep_buckets: bool = False) -> DataFrame:
     """Inclusive cumulative sums per key in ``order``, one output column per value
     (nulls add 0). Rows equal in ``order`` are summed one at a time in an
-    arbitrary order."""
+    arbitrary order.
+
+    With ``keep_buckets`` the result still has ``_key`` and ``_b``, by which its
+    rows lie together: a join on both doesn't shuffle them again.
+    """
     df, keys = as_key(df, keys), ["_key"]
     names = list(values)
     b = df.withColumn("_b", bucket)
@@ -73,20 +77,20 @@ def running_sums(df: DataFrame, keys: Sequence[str], order: Sequence[str | Colum
     led = _led_by(b, carry)
     w = Window.partitionBy(*keys, "_b").orderBy("_is_row", *_order_cols(order)).rowsBetween(UNBOUNDED, 0)
     sums = led.withColumns({n: F.sum(f"_v{i}").over(w) for i, n in enumerate(names)})
-    return sums.where("_is_row").drop("_key", "_b", "_is_row", *[f"_v{i}" for i in range(len(names))])
+    dropped = [] if keep_buckets else ["_key", "_b"]
+    return sums.where("_is_row").drop(*dropped, "_is_row", *[f"_v{i}" for i in range(len(names))])
 
 
 def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], value: Column,
-                bucket: Column, out: str) -> DataFrame:
+                bucket: Column, out: str, keep_buckets: bool = False) -> DataFrame:
     """Inclusive cumulative sum of ``value`` per key in ``order`` (nulls add 0)."""
-    return running_sums(df, keys, order, {out: value}, bucket)
+    return running_sums(df, keys, order, {out: value}, bucket, keep_buckets)
 
 
 def row_number(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], bucket: Column,
-               out: str) -> DataFrame:
+               out: str, keep_buckets: bool = False) -> DataFrame:
     """1-based position per key in ``order``; ties get distinct numbers in arbitrary order."""
-    out_df = running_sum(df, keys, order, F.lit(1).cast("long"), bucket, out)
-    return out_df
+    return running_sum(df, keys, order, F.lit(1).cast("long"), bucket, out, keep_buckets)
 
 
 def prior_max(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], value: Column,

@@ -4,8 +4,10 @@ Rows of a key are taken in order. A pane holds at most ``n`` rows; a row
 joins the open pane unless it is full or the row's time has reached the
 pane's latest row time (idle) or opening time (deadline) plus a limit.
 
-Idle panes are gap sessions cut into runs of ``n`` rows, and use the scans
-for these. Where a deadline pane ends depends on where the previous one
+Idle panes are gap sessions cut into runs of ``n`` rows. Sessions are found from
+keys and times alone and summed up, one row each; a row's pane then follows
+from its place in its key and the rows and panes before its session, so whole
+rows are shuffled once. Where a deadline pane ends depends on where the previous one
 began, so this is a sequential scan per key. To spread a very active key
 over many tasks, its rows are cut into time chunks and scanned in three
 passes:
@@ -33,7 +35,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventide.operators.ordered import row_number, running_sum, time_bucket
+from eventide.operators.ordered import as_key, row_number, running_sums, time_bucket
 from eventide.operators.sessions import with_gap_session
 from eventide.operators.udf import whole_groups
 
@@ -155,10 +157,20 @@ def idle_panes(df: DataFrame, key: str, order: Sequence[str], ts: str, n: int =
     """``df`` with every row's ``pane_no`` (from 1 per key, in order).
 
     Panes close at ``n`` rows or when the next row comes ``idle_us`` or more
-    after the latest. Rows with a null key are a key of their own.
+    after the latest. Rows with a null key are a key of their own; rows without
+    a time are left out.
     """
-    rows = with_gap_session(df, [key], ts, idle_us, split_on_equal=True, out="_session")
-    rows = row_number(rows, [key, "_session"], order, time_bucket(ts, chunk_seconds), "_place")
-    opens = ((F.col("_place") - 1) % n == 0).cast("long")
-    # Exact copies are equal in ``order``; their places keep the one that opens a pane first.
-    return running_sum(rows, [key], [*order, "_place"], opens, time_bucket(ts, chunk_seconds), "pane_no").drop("_session", "_place")
+    df = df.where(F.col(ts).isNotNull())
+    # A chunk is no shorter than a pause, so a session has rows in every chunk that it spans.
+    width = max(chunk_seconds, -(-idle_us // 1_000_000))
+    sessions = with_gap_session(df.select(key, ts), [key], ts, idle_us, split_on_equal=True, out="_from")
+    sessions = sessions.groupBy(key, "_from").agg(F.max(ts).alias("_to"), F.count(F.lit(1)).alias("_size"))
+    sessions = sessions.withColumn("_panes", F.ceil(F.col("_size") / n))
+    sessions = running_sums(sessions, [key], ["_from"], {"_rows_to": F.col("_size"), "_panes_to": F.col("_panes")}, time_bucket("_to", 3600))
+    chunks = as_key(sessions, [key]).select(
+        "_key", F.explode(F.sequence(time_bucket("_from", width), time_bucket("_to", width))).alias("_b"), "_from", "_to",
+        (F.col("_rows_to") - F.col("_size")).alias("_rows_before"), (F.col("_panes_to") - F.col("_panes")).alias("_panes_before"))
+    rows = row_number(df, [key], order, time_bucket(ts, width), "_place", keep_buckets=True)
+    found = rows.join(chunks, ["_key", "_b"]).where(F.col(ts).between(F.col("_from"), F.col("_to")))
+    pane = F.col("_panes_before") + F.ceil((F.col("_place") - F.col("_rows_before")) / n)
+    return found.select(*df.columns, pane.alias("pane_no"))

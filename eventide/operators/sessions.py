@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.operators.ordered import UNBOUNDED, as_key, time_bucket
+from eventide.operators.udf import python_partitions
 
 
 def with_gap_session(df: DataFrame, keys: Sequence[str], ts: str, gap_us: int,
@@ -26,15 +27,20 @@ def with_gap_session(df: DataFrame, keys: Sequence[str], ts: str, gap_us: int,
 
     A session starts at a key's first time and wherever the next distinct
     time is more than ``gap_us`` after the previous one (at least ``gap_us``
-    when ``split_on_equal``). Rows with a null key column are a key of their own.
+    when ``split_on_equal``). Rows with a null key column are a key of their own;
+    rows without a time are left out.
     """
-    df, keys = as_key(df, keys), ["_key"]
+    # The key travels once, in ``_key``, so that both scans of a bucket's rows read one shuffle.
+    columns, restored = dict.fromkeys([*df.columns, out]), {k: F.col("_key")[k] for k in keys}
+    df, keys = as_key(df, keys).drop(*keys), ["_key"]
 
     def cut(later, earlier):
         diff = F.unix_micros(later) - F.unix_micros(earlier)
         return diff >= F.lit(gap_us) if split_on_equal else diff > F.lit(gap_us)
 
-    rows = df.withColumn("_b", time_bucket(ts, bucket_seconds))
+    rows = df.withColumn("_b", time_bucket(ts, bucket_seconds)).where(F.col("_b").isNotNull())
+    # Adaptive execution would merge narrow rows into few partitions with large sorts.
+    rows = rows.repartition(python_partitions(rows), *keys, "_b")
     in_bucket = Window.partitionBy(*keys, "_b").orderBy(ts)
     rows = rows.withColumn("_prev", F.lag(ts).over(in_bucket))
     rows = rows.withColumn("_local", F.when(F.col("_prev").isNotNull() & cut(F.col(ts), F.col("_prev")),
@@ -52,5 +58,4 @@ def with_gap_session(df: DataFrame, keys: Sequence[str], ts: str, gap_us: int,
     starts_here = F.col("_local").isNotNull() | ((F.col(ts) == F.col("_first")) & F.col("_first_new"))
     rows = rows.withColumn("_start", F.when(starts_here, F.col(ts)))
     running = F.max("_start").over(in_bucket.rangeBetween(UNBOUNDED, 0))
-    return rows.withColumn(out, F.greatest(running, F.col("_carry"))).drop(
-        "_key", "_b", "_prev", "_local", "_first", "_first_new", "_carry", "_start")
+    return rows.withColumns({out: F.greatest(running, F.col("_carry")), **restored}).select(*columns)

@@ -5,6 +5,7 @@ and gaps longer than a bucket, so every cross-bucket path is used.
 """
 
 import datetime as dt
+import re
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -118,6 +119,25 @@ def test_gap_sessions(spark, raw, copies, split_on_equal):
     assert got == sorted(want)
 
 
+def test_idle_panes_of_null_keys_and_times(spark):
+    """Rows without a key are a key of their own; rows without a time have no pane."""
+    rows = [(k, None if sec is None else BASE + dt.timedelta(seconds=sec), i, 0)
+            for k in (None, "", "a") for i, sec in enumerate([None, 0, 1, 1, 2, 9, 9, None, 70])]
+    out = idle_panes(frame(spark, rows + rows[:1] + rows[8:9]), "k", ["t", "seq"], "t", chunk_seconds=5)
+    assert out.columns == ["k", "t", "seq", "v", "pane_no"]
+    got = sorted((r.k or repr(r.k), r.seq, r.pane_no) for r in out.collect())
+    panes = [(1, 1), (2, 1), (3, 1), (4, 2), (5, 3), (6, 3), (8, 4)]
+    assert got == sorted([(k, *p) for k in ("None", "''", "a") for p in panes] + [("None", 8, 4)])
+
+
+def test_idle_panes_shuffle_whole_rows_once(spark, capsys):
+    df = frame(spark, make_rows([("a", 0, 1), ("b", 5, 2)], {1}))
+    idle_panes(df, "k", ["t", "seq"], "t").explain("formatted")
+    shuffles = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert len([columns for columns in shuffles if re.search(r"\bv#", columns)]) == 1
+    assert len([columns for columns in shuffles if re.search(r"\bseq#", columns)]) == 1
+
+
 @settings_
 @given(rows_strategy, st.sets(st.integers(0, 29), max_size=4))
 def test_deadline_panes(spark, raw, copies):
