front_page_to_long_read: run both scans of a reader's views in one shuffle and sort

Symptom: front_page_to_long_read wrote three times as many bytes to shuffles as it read from its table, and read five times as many back.
Evidence: Its two scans have the same keys, order and hours, yet the second shuffled and sorted all views again. Each shuffle also carried the reader's id twice and the event id twice. Over 0.05 GB it wrote 162 MB to shuffles and read 264 MB.
Fix: A scan can now leave its rows in their buckets. The second scan takes them there in the order they have, and only the last value of each bucket is shuffled. All ordered scans send their key columns once.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 642 -> 651 s, shuffle 2.20 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 2156 -> 2142 s, shuffle 12.29 -> 7.49 GB, spill 0.00 -> 0.00 GB, read 2.06 -> 2.06 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 302 -> 201 MB; with hot keys, at 1 GB of input CPU 634 -> 608 s, shuffle 2.19 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -14,7 +14,8 @@ arrival time) and compute in three steps:
    whose first row is the carried prefix.
 
 The prefix enters step 3 as a row of its own, so the rows are shuffled and
-sorted once and no join has to hold them. ``bucket`` must not decrease along
+sorted once and no join has to hold them. A scan can leave its rows in their
+buckets for a second one in the same order. ``bucket`` must not decrease along
 ``order`` within a key. Rows with a null key column are a key of their own:
 the key columns are compared as one struct, whose null fields are equal.
 """
@@ -30,6 +31,9 @@ from eventide.operators.udf import python_partitions
 
 UNBOUNDED = Window.unboundedPreceding
 
+#: The columns by which a scan's rows lie together and in order, before the scan's own order.
+PLACE = ["_key", "_b", "_is_row"]
+
 
 def time_bucket(ts: str | Column, width_seconds: int = 60) -> Column:
     """Bucket number of a timestamp: whole ``width_seconds`` since the epoch."""
@@ -42,18 +46,29 @@ def as_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.withColumn("_key", F.struct(*keys))
 
 
+def _bucketed(df: DataFrame, keys: Sequence[str], bucket: Column) -> DataFrame:
+    """``df`` with ``_key`` and its bucket ``_b``; rows without a bucket are in one before all others."""
+    return as_key(df, keys).withColumn("_b", F.coalesce(bucket, F.lit(-2**63)))
+
+
 def _order_cols(order: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order]
 
 
-def _led_by(rows: DataFrame, carry: DataFrame) -> DataFrame:
+def _led_by(rows: DataFrame, carry: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``rows`` and the carried row of each of their buckets, which has ``_is_row`` false and so sorts first.
 
     Adaptive execution merges partitions until there is one for each core, so
     that a task's sort grows with the input; an explicit number is left alone.
+    The ``keys`` are shuffled once, in ``_key``, and taken from there.
     """
-    both = rows.withColumn("_is_row", F.lit(True)).unionByName(carry.withColumn("_is_row", F.lit(False)), allowMissingColumns=True)
-    return both.repartition(python_partitions(rows), "_key", "_b")
+    both = rows.drop(*keys).withColumn("_is_row", F.lit(True)).unionByName(carry.withColumn("_is_row", F.lit(False)), allowMissingColumns=True)
+    return both.repartition(python_partitions(rows), "_key", "_b").withColumns({k: F.col("_key")[k] for k in keys})
+
+
+def _rows_of(led: DataFrame, df: DataFrame, names: Sequence[str], keep_buckets: bool = False) -> DataFrame:
+    """The rows of ``df`` in ``led``, with the new columns ``names``."""
+    return led.where("_is_row").select(*dict.fromkeys([*df.columns, *names]), *(PLACE if keep_buckets else []))
 
 
 def running_sums(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
@@ -62,23 +77,21 @@ def running_sums(df: DataFrame, keys: Sequence[str], order: Sequence[str | Colum
     (nulls add 0). Rows equal in ``order`` are summed one at a time in an
     arbitrary order.
 
-    With ``keep_buckets`` the result still has ``_key`` and ``_b``, by which its
-    rows lie together: a join on both doesn't shuffle them again.
+    With ``keep_buckets`` the result still has the columns ``PLACE``: a join on
+    ``_key`` and ``_b`` doesn't shuffle or sort its rows again.
     """
-    df, keys = as_key(df, keys), ["_key"]
     names = list(values)
-    b = df.withColumn("_b", bucket)
+    b = _bucketed(df, keys, bucket)
     for i, n in enumerate(names):
         b = b.withColumn(f"_v{i}", F.coalesce(values[n], F.lit(0)))
-    per_bucket = b.groupBy(*keys, "_b").agg(*[F.sum(f"_v{i}").alias(f"_bs{i}") for i in range(len(names))])
-    prior = Window.partitionBy(*keys).orderBy("_b").rowsBetween(UNBOUNDED, -1)
-    carry = per_bucket.select(*keys, "_b", *[
+    per_bucket = b.groupBy("_key", "_b").agg(*[F.sum(f"_v{i}").alias(f"_bs{i}") for i in range(len(names))])
+    prior = Window.partitionBy("_key").orderBy("_b").rowsBetween(UNBOUNDED, -1)
+    carry = per_bucket.select("_key", "_b", *[
         F.coalesce(F.sum(f"_bs{i}").over(prior), F.lit(0)).alias(f"_v{i}") for i in range(len(names))])
-    led = _led_by(b, carry)
-    w = Window.partitionBy(*keys, "_b").orderBy("_is_row", *_order_cols(order)).rowsBetween(UNBOUNDED, 0)
+    led = _led_by(b, carry, keys)
+    w = Window.partitionBy("_key", "_b").orderBy("_is_row", *_order_cols(order)).rowsBetween(UNBOUNDED, 0)
     sums = led.withColumns({n: F.sum(f"_v{i}").over(w) for i, n in enumerate(names)})
-    dropped = [] if keep_buckets else ["_key", "_b"]
-    return sums.where("_is_row").drop(*dropped, "_is_row", *[f"_v{i}" for i in range(len(names))])
+    return _rows_of(sums, df, names, keep_buckets)
 
 
 def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], value: Column,
@@ -94,26 +107,26 @@ def row_number(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]
 
 
 def prior_max(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], value: Column,
-              bucket: Column, out: str) -> DataFrame:
+              bucket: Column, out: str, keep_buckets: bool = False) -> DataFrame:
     """Maximum of ``value`` over the key's rows strictly earlier in ``order``.
 
     Rows equal in every ``order`` column are not earlier than each other, so
     exact copies get the same result. Null when there is no earlier non-null value.
+    With ``keep_buckets`` the result still has the columns ``PLACE``.
     """
-    df, keys = as_key(df, keys), ["_key"]
     ocols = _order_cols(order)
-    b = df.withColumn("_b", bucket).withColumn("_v", value)
-    per_bucket = b.groupBy(*keys, "_b").agg(F.max("_v").alias("_bm"))
+    b = _bucketed(df, keys, bucket).withColumn("_v", value)
+    per_bucket = b.groupBy("_key", "_b").agg(F.max("_v").alias("_bm"))
     carry = per_bucket.select(
-        *keys, "_b",
-        F.max("_bm").over(Window.partitionBy(*keys).orderBy("_b").rowsBetween(UNBOUNDED, -1)).alias("_v"))
-    led = _led_by(b, carry)
-    before = F.max("_v").over(Window.partitionBy(*keys, "_b").orderBy("_is_row", *ocols).rowsBetween(UNBOUNDED, -1))
+        "_key", "_b",
+        F.max("_bm").over(Window.partitionBy("_key").orderBy("_b").rowsBetween(UNBOUNDED, -1)).alias("_v"))
+    led = _led_by(b, carry, keys)
+    before = F.max("_v").over(Window.partitionBy("_key", "_b").orderBy("_is_row", *ocols).rowsBetween(UNBOUNDED, -1))
     led = led.withColumn("_pre", F.struct(before.isNotNull().alias("known"), before.alias("v")))
     # The running maximum never falls, so among rows equal in order the first
     # one (the smallest (known, v) pair) saw exactly the strictly earlier rows.
-    peers = Window.partitionBy(*keys, "_b", "_is_row", *ocols)
-    return led.withColumn(out, F.min("_pre").over(peers)["v"]).where("_is_row").drop("_key", "_b", "_is_row", "_v", "_pre")
+    peers = Window.partitionBy("_key", "_b", "_is_row", *ocols)
+    return _rows_of(led.withColumn(out, F.min("_pre").over(peers)["v"]), df, [out], keep_buckets)
 
 
 def previous_value(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], value: str,
@@ -121,20 +134,28 @@ def previous_value(df: DataFrame, keys: Sequence[str], order: Sequence[str | Col
     """``value`` of the previous row per key in ``order`` (``default`` for the first).
 
     This is ``lag`` inside a bucket, which begins with the last value of the
-    key's closest earlier non-empty bucket.
+    key's closest earlier non-empty bucket. Rows that still have the columns
+    ``PLACE`` of a scan with the same keys, order and buckets stay where they
+    are, in the order they have: only the last value of each bucket is shuffled.
     """
-    df, keys = as_key(df, keys), ["_key"]
     ocols = _order_cols(order)
-    b = df.withColumn("_b", bucket)
+    if set(PLACE) <= set(df.columns):
+        near = F.lag(F.struct(F.col(value).alias("v"))).over(Window.partitionBy("_key", "_b").orderBy("_is_row", *ocols))
+        rows = df.withColumn("_near", near).join(_last_before(df, ocols, value), ["_key", "_b"])
+        return rows.withColumn(out, _carried(F.coalesce("_near", "_carry"), default)).drop(*PLACE, "_near", "_carry")
     names = [f"_o{i}" for i in range(len(ocols))]
-    b = b.select("*", *[c.alias(n) for c, n in zip(ocols, names)])
-    last = b.groupBy(*keys, "_b").agg(
-        F.max_by(F.col(value), F.struct(*names)).alias("_last"))
-    earlier = F.lag(F.struct(F.lit(True).alias("has"), F.col("_last").alias("v"))).over(Window.partitionBy(*keys).orderBy("_b"))
-    carry = last.select(*keys, "_b", earlier.alias("_carry"))
-    carried = F.col("_carry.v")
-    if default is not None:
-        carried = F.when(F.col("_carry").isNull(), default).otherwise(carried)
-    led = _led_by(b.withColumn("_value", F.col(value)), carry.select(*keys, "_b", carried.alias("_value")))
-    in_bucket = Window.partitionBy(*keys, "_b").orderBy("_is_row", *names)
-    return led.withColumn(out, F.lag("_value").over(in_bucket)).where("_is_row").drop("_key", "_b", "_is_row", "_value", *names)
+    b = _bucketed(df, keys, bucket).select("*", *[c.alias(n) for c, n in zip(ocols, names)])
+    carry = _last_before(b, names, value).select("_key", "_b", _carried(F.col("_carry"), default).alias("_value"))
+    led = _led_by(b.withColumn("_value", F.col(value)), carry, keys)
+    in_bucket = Window.partitionBy("_key", "_b").orderBy("_is_row", *names)
+    return _rows_of(led.withColumn(out, F.lag("_value").over(in_bucket)), df, [out])
+
+
+def _last_before(b: DataFrame, order: Sequence[str | Column], value: str) -> DataFrame:
+    """Per bucket, ``_carry``: the last ``value`` (as ``v``) of the key's bucket before; null for the first."""
+    last = b.groupBy("_key", "_b").agg(F.max_by(F.col(value), F.struct(*order)).alias("v"))
+    return last.select("_key", "_b", F.lag(F.struct("v")).over(Window.partitionBy("_key").orderBy("_b")).alias("_carry"))
+
+
+def _carried(carry: Column, default: Column | None) -> Column:
+    return carry["v"] if default is None else F.when(carry.isNull(), default).otherwise(carry["v"])

@@ -355,13 +355,13 @@ def front_page_to_long_read(spark: SparkSession, root: str, front_page: int = 1,
     views = first_arrivals(page_views(spark, root), "page_id", F.col("user.uuid").alias("uuid"), dwell_ms().alias("_d"),
                            F.unix_millis("start_ts").alias("_ms")).where("uuid is not null")
     # Negated, the order runs backwards: the greatest of the rows before is the nearest one after.
-    back = views.select("uuid", "event_id", "page_id", "_d", (-F.col("_ms")).alias("_t"), (-F.col("event_id")).alias("_e"))
+    back = views.select("uuid", "page_id", "_d", (-F.col("_ms")).alias("_t"), (-F.col("event_id")).alias("_e"))
     hour = F.floor(F.col("_t") / F.lit(3_600_000)).cast("long")
     long_read = F.when(F.col("_d") > min_ms, F.struct("_t", "_e"))
-    reads = O.prior_max(back, ["uuid"], ["_t", "_e"], long_read, hour, "_read")
-    steps = O.previous_value(reads.withColumn("_view", F.struct("event_id", "page_id", "_read")), ["uuid"], ["_t", "_e"],
+    reads = O.prior_max(back, ["uuid"], ["_t", "_e"], long_read, hour, "_read", keep_buckets=True)
+    steps = O.previous_value(reads.withColumn("_view", F.struct("_e", "page_id", "_read")), ["uuid"], ["_t", "_e"],
                              "_view", hour, "_next")
     found = steps.where((F.col("page_id") == front_page) & (F.col("_next.page_id") != front_page)).select(
-        F.col("event_id").alias("front_event_id"), "uuid", F.col("_next.event_id").alias("next_event_id"),
+        (-F.col("_e")).alias("front_event_id"), "uuid", (-F.col("_next._e")).alias("next_event_id"),
         (-F.col("_next._read._e")).alias("read_event_id"), (F.col("_t") - F.col("_next._read._t")).alias("elapsed_ms"))
     return found.where(F.col("elapsed_ms") < within_minutes * 60_000)

@@ -101,6 +101,34 @@ def test_scans_hold_rows_in_one_sort(spark, scan, capsys):
     assert "Join" not in capsys.readouterr().out
 
 
+def two_scans(df):
+    """The greatest value before each row's previous row, both scans in the same buckets."""
+    order, bucket = ["t", "seq"], O.time_bucket("t", 2)
+    first = O.prior_max(df, ["k"], order, F.col("v"), bucket, "pm", keep_buckets=True)
+    return O.previous_value(first.withColumn("both", F.struct("seq", "pm")), ["k"], order, "both", bucket, "prev").drop("both")
+
+
+@settings_
+@given(rows_strategy)
+def test_second_scan_in_the_same_buckets(spark, raw):
+    """Rows without a key are a key of their own, and rows without a time come first."""
+    rows = [(None if k == "b" else k, None if t.second == 40 else t, seq, v) for k, t, seq, v in make_rows(raw, set())]
+    want = []
+    for r in rows:
+        place = lambda x: (x[1] or dt.datetime.min, x[2])
+        before = sorted((x for x in rows if x[0] == r[0] and place(x) < place(r)), key=place)
+        known = [x[3] for x in before[:-1] if x[3] is not None]
+        want.append((*r, (before[-1][2], max(known, default=None)) if before else None))
+    out = two_scans(frame(spark, rows)).select("k", "t", "seq", "v", "prev").collect()
+    assert sorted(((*r[:4], r.prev and tuple(r.prev)) for r in out), key=repr) == sorted(want, key=repr)
+
+
+def test_second_scan_neither_shuffles_nor_sorts_rows_again(spark):
+    plan = two_scans(frame(spark, make_rows([("a", 0, 1), ("b", 5, 2)], {1})))._jdf.queryExecution().executedPlan().toString()
+    main = plan[:plan.index("Union")]  # the nodes above the first scan's rows, down its side of the join
+    assert len(re.findall(r"\bSort \[", main)) == 1 and len(re.findall(r"\bExchange ", main)) == 1
+
+
 @settings_
 @given(rows_strategy, st.sets(st.integers(0, 29), max_size=4), st.booleans())
 def test_gap_sessions(spark, raw, copies, split_on_equal):
