machine_fault_warnings: find each match in one scan, without joins

Symptom: machine_fault_warnings shuffled its readings many times over: 80 MB written for 250,000 readings.
Evidence: Copies were removed twice, and again for the readings that stay open. Two scans shuffled all readings one after the other, and the joins between the steps ran both scans again for each side. It wrote 80 MB to shuffles and read 95 MB.
Fix: Copies are removed once, and for open readings after those too old are gone. When no row comes twice and no step is relaxed, each row carries the rest of its match back to the row before it, so both scans share one shuffle and the steps aren't joined. The greatest earlier value is made from a row's columns after the shuffle, in all scans that use it.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 557 -> 393 s, shuffle 0.89 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.13 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 117 -> 101 MB; at 6 GB of input CPU 1105 -> 724 s, shuffle 5.49 -> 1.96 GB, spill 0.00 -> 0.00 GB, read 0.99 -> 0.81 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 436 -> 403 MB; with hot keys, at 1 GB of input CPU 524 -> 370 s, shuffle 0.89 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.13 GB, longest task 2 -> 3 s, peak JVM execution memory of a task 117 -> 84 MB.

@@ -115,12 +115,13 @@ def prior_max(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
     With ``keep_buckets`` the result still has the columns ``PLACE``.
     """
     ocols = _order_cols(order)
-    b = _bucketed(df, keys, bucket).withColumn("_v", value)
-    per_bucket = b.groupBy("_key", "_b").agg(F.max("_v").alias("_bm"))
+    b = _bucketed(df, keys, bucket)
+    per_bucket = b.groupBy("_key", "_b").agg(F.max(value).alias("_bm"))
     carry = per_bucket.select(
         "_key", "_b",
         F.max("_bm").over(Window.partitionBy("_key").orderBy("_b").rowsBetween(UNBOUNDED, -1)).alias("_v"))
-    led = _led_by(b, carry, keys)
+    # Rows are shuffled without their value, which is made from their columns where they arrive.
+    led = _led_by(b, carry, keys).withColumn("_v", F.when(F.col("_is_row"), value).otherwise(F.col("_v")))
     before = F.max("_v").over(Window.partitionBy("_key", "_b").orderBy("_is_row", *ocols).rowsBetween(UNBOUNDED, -1))
     led = led.withColumn("_pre", F.struct(before.isNotNull().alias("known"), before.alias("v")))
     # The running maximum never falls, so among rows equal in order the first

@@ -6,8 +6,8 @@ reports the matches that end in it. A key's rows are kept until they are older
 than the pattern's time bound, measured from the key's latest row. They are
 written by batch, in two folders that take turns: a replayed batch finds the
 rows as they were before it and overwrites its own results, so every match is
-stored once. Matching is a set of joins over time buckets, so a key with very
-many rows is spread over many tasks.
+stored once. Rows are matched in time buckets, so a key with very many rows is
+spread over many tasks.
 
 Rows may arrive in any order inside a batch. A batch should hold later rows
 than the one before; a row that comes later still can complete a match, but
@@ -47,16 +47,15 @@ def watch_sequence(stream: DataFrame, out: str, key: str, order: Sequence[str],
         if batch_id:
             kept = spark.read.schema(rows.schema).parquet(f"{out}/open/{(batch_id - 1) % 2}")
             rows = rows.unionByName(kept.withColumn("_new", F.lit(False)))
-        if not copies:
-            columns = [c for c in rows.columns if c != "_new"]
-            rows = rows.groupBy(*columns).agg(F.min("_new").alias("_new"))
-        found = match_sequence(rows, key, order, ts, steps, within, id_col, bucket_width, keep=["_new"])
+        columns = [c for c in rows.columns if c != "_new"]
+        once = lambda some: some if copies else some.groupBy(*columns).agg(F.min("_new").alias("_new"))
+        found = match_sequence(once(rows), key, order, ts, steps, within, id_col, bucket_width, keep=["_new"], copies=copies)
         fresh = [F.col(f"step{i}._new") for i in range(len(steps))]
         found = found.where(F.greatest(*fresh)).select(key, *[F.col(f"step{i}").dropFields("_new").alias(f"step{i}") for i in range(len(steps))])
         found.write.mode("overwrite").parquet(f"{out}/matches/batch_id={batch_id}")
         latest = rows.groupBy(F.col(key).alias("_of")).agg(F.max(ts).alias("_latest"))
         still_open = rows.join(latest, F.col(key) == F.col("_of")).where(F.col(ts) > F.col("_latest") - within)
-        still_open.drop("_of", "_latest").write.mode("overwrite").parquet(f"{out}/open/{batch_id % 2}")
+        once(still_open.drop("_of", "_latest")).write.mode("overwrite").parquet(f"{out}/open/{batch_id % 2}")
 
     run_available(stream.writeStream.foreachBatch(match), f"{out}/checkpoint")
     return spark.read.parquet(f"{out}/matches").drop("batch_id")
@@ -87,7 +86,7 @@ def machine_fault_warnings_job(spark: SparkSession, root: str, out: str | None =
     of its own time. Readings without a value are skipped and copies count once.
     """
     def judged(batch: DataFrame) -> DataFrame:
-        rows = apply_rules(batch.where("value is not null").distinct(), read_table(spark, rules_root or root, "alert_rules"))
+        rows = apply_rules(batch.where("value is not null"), read_table(spark, rules_root or root, "alert_rules"))
         return rows.select("machine", "reading_id", "sensor_type", "status", F.unix_micros("ts").alias("ts_us"))
 
     matches = watch_sequence(

@@ -260,3 +260,27 @@ def test_next_of_a_kind(spark, raw):
         if a[3] > 5 and later and later[0][3] < 2 and later[0][1] - a[1] < 8:
             want.append((a[2], later[0][2]))
     assert got == sorted(want)
+
+
+FOLLOWING = [["next", "next_of"], ["next_of", "next", "next"], ["next_of", "next_of"]]
+
+
+@settings_
+@given(st.lists(st.tuples(st.sampled_from(["a", "b", None]), st.one_of(st.none(), st.integers(0, 30)), st.one_of(st.none(), st.integers(0, 9))),
+                min_size=1, max_size=25), st.sampled_from(FOLLOWING))
+def test_match_sequence_finds_the_same_without_joins(spark, raw, kinds):
+    from eventide.operators.patterns import match_sequence
+    df = spark.createDataFrame([(k, t, i, v) for i, (k, t, v) in enumerate(raw)], "k string, t bigint, id bigint, v bigint")
+    steps = [("v > 3", "next"), *[("v < 7", kind, F.col("v") % 2 == 0) for kind in kinds]]
+    joined, single = (match_sequence(df, "k", ["t", "id"], "t", steps, 8, "id", bucket_width=4, copies=copies) for copies in (True, False))
+    assert single.columns == joined.columns
+    assert sorted(map(repr, single.collect())) == sorted(map(repr, joined.collect()))
+
+
+def test_match_sequence_of_distinct_rows_joins_none(spark):
+    from eventide.operators.patterns import match_sequence
+    df = spark.createDataFrame([("a", 1, 1, 6)], "k string, t bigint, id bigint, v bigint")
+    steps = [("v > 5", "next"), ("v < 5", "next"), ("v < 5", "next_of", F.col("v") < 7)]
+    plan = match_sequence(df, "k", ["t", "id"], "t", steps, 8, "id", copies=False)._jdf.queryExecution().executedPlan().toString()
+    rows = [line for line in plan.splitlines() if "REPARTITION_BY_NUM" in line]
+    assert plan.count("Join") == 1 and len(rows) == 2  # with each bucket's last row; both sides read the same shuffle
