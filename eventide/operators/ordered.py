@@ -116,7 +116,7 @@ def prior_max(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
     """
     ocols = _order_cols(order)
     b = _bucketed(df, keys, bucket)
-    per_bucket = b.groupBy("_key", "_b").agg(F.max(value).alias("_bm"))
+    per_bucket = b.withColumn("_v", value).groupBy("_key", "_b").agg(F.max("_v").alias("_bm"))
     carry = per_bucket.select(
         "_key", "_b",
         F.max("_bm").over(Window.partitionBy("_key").orderBy("_b").rowsBetween(UNBOUNDED, -1)).alias("_v"))
